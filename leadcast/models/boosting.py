@@ -41,7 +41,7 @@ class BoostingSettings:
         max_depth: The depth of each tree.
         tree_count: The number of trees; with held-out rows, the most that may be chosen.
         seed: Seeds the split into train and test rows as well as the fit.
-        step_size: The weight of each tree after the first.
+        step_size: The weight of each tree after the first. At even odds, 0.5 is a full Newton step.
         smoothing: How many rows of the prior each category level's conversion rate is mixed with.
         min_level_rows: Levels with fewer training rows are pooled.
         max_levels: Levels with under one in this many training rows are pooled as well.
@@ -50,7 +50,7 @@ class BoostingSettings:
     max_depth: int = 3
     tree_count: int = 100
     seed: int = DEFAULT_SEED
-    step_size: float = 0.1
+    step_size: float = 0.25
     smoothing: float = 100.0
     min_level_rows: int = 30
     max_levels: int = 2_000

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Session settings, with their defaults.
 ROWS_PER_SLICE = ("spark.leadcast.rowsPerSlice", 50_000)
-BROADCAST_ROWS = ("spark.leadcast.broadcastRows", 50_000)
+BROADCAST_ROWS = ("spark.leadcast.broadcastRows", 200_000)
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 10_000

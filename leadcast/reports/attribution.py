@@ -71,6 +71,8 @@ def channel_attribution(sessions: DataFrame, hits: DataFrame, days: int = 30) ->
         credits.unionByName(first_touches, allowMissingColumns=True)
         .groupBy(*CHANNEL)
         .agg(*(total(name).alias(name) for name in ("first_touch", "last_touch", "linear_credit")))
+        # A session that follows its client's last conversion on the same day is no touch.
+        .where(F.col("linear_credit") > 0)
     )
 
 
