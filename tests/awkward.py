@@ -52,7 +52,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
 
     def url() -> str | None:
         item, source = pick(ITEMS), pick(SOURCES + [f"once{chance.randrange(99)}"])
-        path = f"x/cars/all/{item}/1" if item else pick(["x/", "X/", "x/cars/all/ab"])
+        path = f"x/cars/all/{item}" if item else pick(["x/", "X/", "x/cars/all/ab"])
         query = "" if source is None else pick(["?", "?p=1&to=2&"]) + f"utm_source{pick(['', '_1'])}={source}"
         return pick([path + query] * 12 + ["", None])
 

@@ -48,7 +48,7 @@ def hits_table(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
 
 def hit(session_id, source=None, item=None, converts=False, **columns) -> dict:
     """A hit on a made-up site, whose URL names the given source and item."""
-    url = f"shop.example/cars/all/{item}/1" if item else "shop.example/"
+    url = f"shop.example/cars/all/{item}" if item else "shop.example/"
     return {
         "session_id": session_id,
         "hit_page_path": f"{url}?utm_source={source}" if source else url,
