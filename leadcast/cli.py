@@ -18,7 +18,7 @@ from leadcast.models.store import UnknownModelError, load_model
 from leadcast.plans import csv_pair, daily, retraining, upserts
 from leadcast.registry import all_queries
 from leadcast.schemas import SchemaError
-from leadcast.session import build_session, scratch_folder
+from leadcast.session import build_session, scratch_folder, temporary_tables
 from leadcast.sinks.stages import replace_table
 from leadcast.sources.drop_folder import watch_drop_folder
 from leadcast.streaming.backfill import await_all
@@ -36,7 +36,7 @@ OPTIONS = {
     "kind": {"choices": list(daily.RECORD_SCHEMAS), "help": "which records to read"},
     "output": {"help": "the folder to write results into"},
     "table": {"help": "the folder of the table to keep; created if absent"},
-    "log": {"help": "the folder of the prediction log; created if absent"},
+    "log": {"help": "the prediction log: a folder, table:NAME or a JDBC URL; created if absent"},
     "staging": {"help": "the folder for finished stages, from which a restart resumes"},
     "quarantine": {"help": "the folder for rejected input"},
     "data": {"help": "a folder of Parquet tables, such as sessions.parquet and hits.parquet"},
@@ -171,8 +171,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, function in sorted(all_queries().items()):
             print(f"{name:28}{function.__doc__.splitlines()[0]}")
         return 0
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        given.run(SparkSession.getActiveSession() or build_session(), given)
+        with temporary_tables(spark):
+            given.run(spark, given)
     except (SchemaError, UnknownModelError, OneClassError) as error:
         print(f"leadcast: {error}", file=sys.stderr)
         return 1

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from leadcast.config import RATE_FAMILIES
 from leadcast.features.rates import FEATURE
 from leadcast.features.sessions import attach, fill_categoricals, rate_lists
-from leadcast.functions.literals import sql_strings
+from leadcast.functions.literals import look_up
 from leadcast.operators.bounded import collect_bounded, local_table
 from leadcast.schemas import INT, STRING, schema_of
 from leadcast.sinks.stages import replace_table
 
-MAX_RATE_FEATURES = 20_000
+MAX_RATE_FEATURES = 1_000_000
+MAX_RATE_COLUMNS = 20_000
 
 COLUMN_MAPPING = schema_of(
     feature_family=STRING, feature_name=STRING, feature_no=INT, column_name=STRING
@@ -31,14 +32,35 @@ class Feature(NamedTuple):
     family: str
     name: str
 
+    @property
+    def key(self) -> str:
+        """One text that tells features apart; :func:`rate_key` gives the same for a row."""
+        return f"{self.family}:{self.name}"
+
+
+def rate_key(entry: Column) -> Column:
+    """The ``Feature.key`` of a struct with ``feature_family`` and ``feature_name``."""
+    return F.concat_ws(":", entry["feature_family"], entry["feature_name"])
+
+
+def rate_position(vocabulary: Sequence[Feature], entry: Column, first_position: int = 0) -> Column:
+    """Where the feature of ``entry`` stands in ``vocabulary``; null if it is not there."""
+    positions = {feature.key: at for at, feature in enumerate(vocabulary, first_position)}
+    return look_up(positions, rate_key(entry), "int")
+
+
+def rows_by_rate(rates: DataFrame, limit: int = MAX_RATE_FEATURES) -> dict[Feature, int]:
+    """Each feature's number of rows in ``rates``: sources, items, then brands, each by name."""
+    counts = rates.where(F.col("feature_family").isin(*RATE_FAMILIES)).groupBy(*FEATURE).count()
+    what = "sources, items and brands; raise FeatureRules.min_source_total"
+    listed = collect_bounded(counts, limit, what)
+    listed.sort(key=lambda row: (RATE_FAMILIES.index(row.feature_family), row.feature_name))
+    return {Feature(family, name): rows for family, name, rows in listed}
+
 
 def rate_vocabulary(rates: DataFrame) -> list[Feature]:
-    """The features in ``rates``: sources, then items, then brands, each sorted by name."""
-    names = rates.where(F.col("feature_family").isin(*RATE_FAMILIES)).select(*FEATURE).distinct()
-    rows = collect_bounded(
-        names, MAX_RATE_FEATURES, "sources, items and brands; raise FeatureRules.min_source_total"
-    )
-    return sorted((Feature(*row) for row in rows), key=lambda f: (RATE_FAMILIES.index(f.family), f))
+    """The features in ``rates``, in the order in which they become columns."""
+    return list(rows_by_rate(rates, MAX_RATE_COLUMNS))
 
 
 def column_name(feature: Feature) -> str:
@@ -55,16 +77,13 @@ def column_name(feature: Feature) -> str:
 
 def positioned_rates(vocabulary: Sequence[Feature], first_position: int = 0) -> Column:
     """The entries of ``rates`` that are in ``vocabulary``, as ``struct<position, value>``."""
-    keys = sql_strings(f"{feature.family}:{feature.name}" for feature in vocabulary)
-    known = F.expr(f"CAST(array({keys}) AS ARRAY<STRING>)")
 
     def positioned(entry: Column) -> Column:
-        key = F.concat_ws(":", entry["feature_family"], entry["feature_name"])
-        position = F.array_position(known, key).cast("int") - 1 + first_position
+        position = rate_position(vocabulary, entry, first_position)
         return F.struct(position.alias("position"), entry["rate"].alias("value"))
 
     entries = F.transform(F.coalesce("rates", F.array()), positioned)
-    return F.filter(entries, lambda entry: entry["position"] >= first_position)
+    return F.filter(entries, lambda entry: entry["position"].isNotNull())
 
 
 def with_dense_rates(rows: DataFrame, vocabulary: Sequence[Feature]) -> DataFrame:
@@ -107,16 +126,20 @@ def write_wide_table(
 
 def describe_rate_columns(wide: DataFrame, mapping: DataFrame) -> DataFrame:
     """The mapping of a wide table, with each column's filled cells, non-zero cells and sum."""
-    listed = collect_bounded(mapping.select("feature_no", "column_name"), MAX_RATE_FEATURES, "rates")
+    columns = mapping.select("feature_no", "column_name")
+    listed = collect_bounded(columns, MAX_RATE_COLUMNS, "rate columns")
     cells = F.expr(f"CAST(array({', '.join(name for _, name in sorted(listed))}) AS ARRAY<DOUBLE>)")
+    rate, rows = F.col("rate"), F.col("count")
+    # Most rows are all zeros, so equal rows are counted before they are taken apart.
     totals = (
-        wide.select(cells.alias("cells"))
-        .select(F.posexplode_outer("cells").alias("feature_no", "rate"))
+        wide.groupBy(cells.alias("cells"))
+        .count()
+        .select(rows, F.posexplode_outer("cells").alias("feature_no", "rate"))
         .groupBy("feature_no")
         .agg(
-            F.count("rate").alias("row_count"),
-            F.count_if(F.col("rate") > 0).alias("nonzero_rows"),
-            F.sum("rate").alias("rate_sum"),
+            F.sum(F.when(rate.isNotNull(), rows)).alias("row_count"),
+            F.sum(F.when(rate > 0, rows)).alias("nonzero_rows"),
+            F.sum(rate * rows).alias("rate_sum"),
         )
     )
     described = mapping.join(totals, "feature_no", "left").fillna(0)

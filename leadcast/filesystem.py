@@ -9,7 +9,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.exists(path)
 
 
@@ -20,7 +20,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside ``folder``; none if it does not exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
@@ -28,7 +28,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     stream = filesystem.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -38,7 +38,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small UTF-8 file; fails if it exists already."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     stream = filesystem.create(path, False)
     try:
         stream.write(text.encode())
@@ -46,6 +46,7 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,32 +1,38 @@
-"""SQL literals, for expressions that are too wide to assemble one ``Column`` call at a time."""
+"""Constant tables inside expressions, such as a model's leaves or a vocabulary.
+
+Each is passed to Spark as one JSON text, which the optimizer folds into a literal. Building it from
+one ``lit`` per element would cost a call into the JVM, and a node in the plan, for each.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+import json
+import zlib
+from collections.abc import Iterable, Mapping
 
-_NEEDS_NO_ESCAPES = re.compile(r"[A-Za-z0-9_ .,:/()%+-]*")
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_KEYS_PER_BUCKET = 4
 
-def sql_string(text: str) -> str:
-    """A literal for any text, whatever the session's settings for escapes and variables are."""
-    if _NEEDS_NO_ESCAPES.fullmatch(text):
-        return f"'{text}'"
-    return f"CAST(X'{text.encode().hex()}' AS STRING)"
 
+def constant(value: list, ddl: str) -> Column:
+    """A nested Python list as a literal of the array type ``ddl``."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)
 
-def sql_strings(texts: Iterable[str]) -> str:
-    """Comma-separated literals for the given texts."""
-    return ", ".join(sql_string(text) for text in texts)
 
+def look_up(mapping: Mapping[str, object], key: Column, value_ddl: str) -> Column:
+    """``mapping.get(key)`` as an expression, in constant time.
 
-def sql_double(value: float) -> str:
-    """A literal that reads back as exactly ``value``."""
-    text = repr(float(value))
-    return f"{text}D" if text[-1].isdigit() else f"CAST('{text}' AS DOUBLE)"
+    Spark searches a map from its start, so the keys are hashed into many small maps.
+    """
+    buckets: list[dict] = [{} for _ in range(len(mapping) // _KEYS_PER_BUCKET + 1)]
+    for text, value in mapping.items():
+        buckets[zlib.crc32(text.encode()) % len(buckets)][text] = value
+    maps = constant(buckets, f"array<map<string, {value_ddl}>>")
+    return F.try_element_at(maps[F.crc32(key.cast("binary")) % len(buckets)], key)
 
 
-def sql_doubles(values: Iterable[float]) -> str:
-    """An ``array<double>`` literal. It is one text, so a long one costs the optimizer nothing."""
-    listed = ",".join(repr(float(value)) for value in values)
-    return f"CAST(split('{listed}', ',') AS ARRAY<DOUBLE>)"
+def sql_array(numbers: Iterable[float], element_type: str) -> str:
+    """SQL text for a literal array of numbers."""
+    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS ARRAY<{element_type}>)"

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadcast.config import CATEGORICALS
-from leadcast.features.wide import Feature, positioned_rates
-from leadcast.functions.literals import sql_doubles
+from leadcast.features.wide import Feature, positioned_rates, rows_by_rate
+from leadcast.functions.events import filled
+from leadcast.functions.literals import constant, look_up
 from leadcast.functions.vectors import sparse_vector
 from leadcast.models.encoding import LevelBins, learn_level_bins
-from leadcast.models.export import Node, read_trees, to_tree_model
+from leadcast.models.export import Node, read_trees, symmetric_trees
 from leadcast.models.sampling import DEFAULT_SEED, ClassSizes, by_class
-from leadcast.models.scoring import SCORE_DECIMALS, level_group
+from leadcast.models.scoring import SCORE_DECIMALS
 from leadcast.models.trees import CATEGORY, NUMERIC, TreeModel
 from leadcast.session import checkpoint
 
@@ -43,8 +44,9 @@ class BoostingSettings:
         seed: Seeds the split into train and test rows as well as the fit.
         step_size: The weight of each tree after the first. At even odds, 0.5 is a full Newton step.
         smoothing: How many rows of the prior each category level's conversion rate is mixed with.
-        min_level_rows: Levels with fewer training rows are pooled.
-        max_levels: Levels with under one in this many training rows are pooled as well.
+        min_share: The smallest share of the training rows that a leaf may have. Category levels
+            with a smaller share are pooled.
+        min_level_rows: Levels with fewer training rows are pooled as well.
     """
 
     max_depth: int = 3
@@ -52,8 +54,8 @@ class BoostingSettings:
     seed: int = DEFAULT_SEED
     step_size: float = 0.25
     smoothing: float = 100.0
+    min_share: float = 0.0005
     min_level_rows: int = 30
-    max_levels: int = 2_000
 
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -61,45 +63,60 @@ DEFAULT_SETTINGS = BoostingSettings()
 
 @dataclass(frozen=True)
 class Encoder:
-    """Turns feature rows into weighted vectors, by what was learned from some training rows."""
+    """Turns feature rows into weighted vectors, by what was learned from some training rows.
+
+    Spark's trees work on dense rows, so every position of the vector costs time and memory. A rate
+    that is above 0 in fewer than ``min_leaf_rows`` rows cannot be split on, and gets no position.
+    That leaves the fit as it is, and bounds the vector however long the tail of sources grows.
+    """
 
     numbers: Sequence[str]
     level_bins: Mapping[str, LevelBins]
-    rates: Sequence[Feature]
+    rows_by_rate: Mapping[Feature, int]
     sizes: ClassSizes
+    min_leaf_rows: int
 
     @classmethod
-    def learn(
-        cls,
-        train: DataFrame,
-        numbers: Sequence[str],
-        rates: Sequence[Feature],
-        settings: BoostingSettings,
-    ) -> Encoder:
-        """Learn class weights and category bins. Raises ``OneClassError`` if a class is missing."""
+    def learn(cls, train: DataFrame, numbers: Sequence[str], settings: BoostingSettings) -> Encoder:
+        """Learn class weights, category bins and, if there is such a column, the ``rates``.
+
+        Raises ``OneClassError`` if a class is missing.
+        """
         sizes = ClassSizes.of(train).require_both()
-        bins = learn_level_bins(
-            train, sizes, MAX_BINS, settings.smoothing, settings.min_level_rows, settings.max_levels
-        )
-        return cls(numbers, bins, rates, sizes)
+        min_leaf_rows = max(1, math.ceil(settings.min_share * sum(sizes)))
+        min_level_rows = max(settings.min_level_rows, min_leaf_rows)
+        bins = learn_level_bins(train, sizes, MAX_BINS, settings.smoothing, min_level_rows)
+        rates = rows_by_rate(train.select(F.inline("rates"))) if "rates" in train.columns else {}
+        return cls(numbers, bins, rates, sizes, min_leaf_rows)
 
     @property
     def features(self) -> tuple[Feature, ...]:
+        """All inputs of the model."""
+        return (*self._columns, *self.rows_by_rate)
+
+    @property
+    def positions(self) -> tuple[Feature, ...]:
         """What each position of a vector holds."""
-        return (
-            *(Feature(NUMERIC, name) for name in self.numbers),
-            *(Feature(CATEGORY, name) for name in CATEGORICALS),
-            *self.rates,
-        )
+        return (*self._columns, *self._splittable_rates)
+
+    @property
+    def _columns(self) -> list[Feature]:
+        numbers = [Feature(NUMERIC, name) for name in self.numbers]
+        return numbers + [Feature(CATEGORY, name) for name in CATEGORICALS]
+
+    @property
+    def _splittable_rates(self) -> list[Feature]:
+        return [rate for rate, rows in self.rows_by_rate.items() if rows >= self.min_leaf_rows]
 
     def encode(self, rows: DataFrame, key: str, *kept: str) -> DataFrame:
         """A checkpoint of ``key``, ``kept``, ``is_action``, ``weight`` and ``vector``.
 
         Rows are laid out by their unique ``key``, so that a fit does not depend on their arrival.
         """
-        cells = sum(self.sizes) * len(self.features)
+        cells = sum(self.sizes) * len(self.positions)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, cells // _MIN_CELLS_PER_TASK), math.ceil(cells / _MAX_CELLS_PER_TASK))
+        worthwhile = min(cores, cells // _MIN_CELLS_PER_TASK)
+        tasks = max(worthwhile, math.ceil(cells / _MAX_CELLS_PER_TASK))
         weight = by_class(self.sizes.weights).alias("weight")
         encoded = rows.select(key, *kept, "is_action", weight, self._vector().alias("vector"))
         return checkpoint(encoded.repartition(tasks, key).sortWithinPartitions(key))
@@ -108,13 +125,14 @@ class Encoder:
         columns = [F.coalesce(F.col(name), F.lit(_NULL_NUMBER)) for name in self.numbers]
         for name in CATEGORICALS:
             learned = self.level_bins[name]
-            columns.append(level_group(name, learned.bins, otherwise=learned.rare_bin))
+            bins = {level: at for at, levels in enumerate(learned.bins) for level in levels}
+            columns.append(F.coalesce(look_up(bins, filled(name), "int"), F.lit(learned.rare_bin)))
         entries = F.arrays_zip(
             F.sequence(F.lit(0), F.lit(len(columns) - 1)), F.array(*columns)
         ).cast("array<struct<position: int, value: double>>")
-        if self.rates:
-            entries = F.concat(entries, positioned_rates(self.rates, first_position=len(columns)))
-        return sparse_vector(len(self.features), entries)
+        if self._splittable_rates:
+            entries = F.concat(entries, positioned_rates(self._splittable_rates, len(columns)))
+        return sparse_vector(len(self.positions), entries)
 
 
 @dataclass(frozen=True)
@@ -136,6 +154,7 @@ class Booster:
             maxIter=settings.tree_count,
             stepSize=settings.step_size,
             maxBins=MAX_BINS,
+            minInstancesPerNode=encoder.min_leaf_rows,
             seed=settings.seed,
         )
         return cls(encoder, classifier.fit(encoded))
@@ -147,8 +166,7 @@ class Booster:
 
     def staged_scores(self, encoded: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
         """Each row once per ``tree_count``, with the ``score`` of that many first trees."""
-        tables = ", ".join(sql_doubles(tree.leaf_values()) for tree in self._trees)
-        value_at = F.expr(f"array({tables})")
+        value_at = constant([tree.leaf_values() for tree in self._trees], "array<array<double>>")
         per_tree = F.transform(
             vector_to_array("leaves"), lambda leaf, tree: value_at[tree][leaf.cast("int")]
         )
@@ -163,7 +181,8 @@ class Booster:
 
     def to_model(self) -> TreeModel:
         """The same classifier over raw feature rows, with the encoder folded into its splits."""
-        return to_tree_model(self._trees, self.encoder.features, self.encoder.level_bins)
+        trees = symmetric_trees(self._trees, self.encoder.positions, self.encoder.level_bins)
+        return TreeModel(self.encoder.features, trees)
 
     @cached_property
     def _trees(self) -> list[Node]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,10 +12,12 @@ from leadcast.config import CATEGORICALS
 from leadcast.functions.events import category_levels
 from leadcast.functions.metrics import ratio
 from leadcast.models.sampling import ClassSizes
-from leadcast.operators.sequences import SLICE, slice_by_range
+from leadcast.operators.bounded import collect_bounded
+from leadcast.operators.sequences import SLICE, shuffle_partitions, slice_by_range
 from leadcast.session import materialize
 
 DEFAULT_SMOOTHING = 10.0
+MAX_NAMED_LEVELS = 200_000
 
 # Before any session of a value has been seen, half a conversion in one visit is assumed.
 _ORDERED_PRIOR = 0.5
@@ -73,21 +74,15 @@ def encode_categoricals(rows: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -
 
 
 def learn_level_bins(
-    train: DataFrame,
-    sizes: ClassSizes,
-    bin_count: int,
-    smoothing: float,
-    min_rows: int,
-    max_levels: int,
+    train: DataFrame, sizes: ClassSizes, bin_count: int, smoothing: float, min_rows: int
 ) -> dict[str, LevelBins]:
     """Order each categorical's levels by smoothed conversion rate and bin them for the trees.
 
-    A level is known by name if it has ``min_rows`` rows and one in ``max_levels`` of all rows.
-    The others are pooled, so that no tree can learn a row's label from the row's own rare value.
-    The second condition also bounds what is collected here and what the saved model lists.
+    Levels with fewer than ``min_rows`` rows are pooled, so that no tree can learn a row's label
+    from the row's own rare value, and a saved model need not list them.
     """
-    needed = max(min_rows, math.ceil(sum(sizes) / max_levels))
-    named = level_counts(train).where(F.col("train_rows") >= needed).collect()
+    common = level_counts(train).where(F.col("train_rows") >= min_rows)
+    named = collect_bounded(common, MAX_NAMED_LEVELS, f"levels with at least {min_rows} rows")
     return {
         name: _bin_levels([r for r in named if r.feature_name == name], sizes, bin_count, smoothing)
         for name in CATEGORICALS
@@ -135,7 +130,7 @@ def ordered_target_statistics(labelled: DataFrame) -> DataFrame:
 
     return (
         own.unionByName(opening, allowMissingColumns=True)
-        .repartition(SLICE)
+        .repartitionById(shuffle_partitions(labelled), SLICE)
         .select(*kept, *map(statistic, CATEGORICALS))
         .where(F.col("row_no").isNotNull())
     )

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from leadcast.features.rates import FEATURE
 from leadcast.features.wide import Feature
-from leadcast.functions.literals import sql_strings
-from leadcast.models.scoring import SCORE_DECIMALS, LeafLookup, predicted_class
+from leadcast.functions.literals import constant
+from leadcast.models.leaves import LeafFinder
+from leadcast.models.scoring import SCORE_DECIMALS, predicted_class
 from leadcast.models.trees import Tree, TreeModel
 from leadcast.operators.bounded import local_table
 from leadcast.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
@@ -40,9 +41,10 @@ def feature_importance(features: DataFrame, model: TreeModel) -> DataFrame:
 
     ``flipped_rows`` counts the rows whose prediction changes as well.
     """
-    raw_score = F.col("_raw_score")
-    score = F.round(raw_score, SCORE_DECIMALS)
-    blanked = F.round(raw_score - F.col("_effect"), SCORE_DECIMALS)
+    # Spark's own rounding goes through a decimal number, which is slow for every row and input.
+    raw_score, scale = F.col("_raw_score"), 10.0**SCORE_DECIMALS
+    score = F.rint(raw_score * scale) / scale
+    blanked = F.rint((raw_score - F.col("_effect")) * scale) / scale
     per_input = (
         _effects(features, model, _blanking_effect)
         .where(F.col("_effect") != 0)
@@ -80,19 +82,16 @@ def _effects(features: DataFrame, model: TreeModel, effect: Effect) -> DataFrame
             by_leaf = [effect(tree, feature, leaf) for leaf in range(len(tree.leaves))]
             tables.setdefault(feature, []).append((tree, by_leaf))
 
-    lookup = LeafLookup(model)
-    totals = ", ".join([lookup.raw_score(), *map(lookup.total, tables.values())])
-    labels = {
-        "feature_family": sql_strings(["", *(feature.family for feature in tables)]),
-        "feature_name": sql_strings(["", *(feature.name for feature in tables)]),
-    }
+    finder = LeafFinder(model)
+    totals = ", ".join([finder.raw_score(), *map(finder.total, tables.values())])
+    named = constant(list(tables), "array<array<string>>")[F.col("_at") - 1]
     return (
-        lookup.prepare(features)
+        finder.with_leaves(finder.with_cases(features))
         .withColumn("_totals", F.expr(f"array({totals})"))
         .withColumn("_raw_score", F.col("_totals")[0])
         .select("*", F.posexplode_outer("_totals").alias("_at", "_effect"))
         .where(F.col("_at") > 0)
-        .withColumns({name: F.expr(f"array({texts})[_at]") for name, texts in labels.items()})
+        .withColumns({"feature_family": named[0], "feature_name": named[1]})
     )
 
 

@@ -1,4 +1,4 @@
-"""Converting a fitted ``GBTClassificationModel`` to a :class:`TreeModel`.
+"""Converting a fitted ``GBTClassificationModel`` to the trees of a ``TreeModel``.
 
 Unlike the fitted model, the result can be cut to its best iteration, needs no encoder beside it,
 and goes through the same scoring and explanation as models exported by other tools.
@@ -15,7 +15,7 @@ from pyspark.ml.classification import GBTClassificationModel
 
 from leadcast.features.wide import Feature
 from leadcast.models.encoding import LevelBins
-from leadcast.models.trees import CATEGORY, Split, Tree, TreeModel
+from leadcast.models.trees import CATEGORY, Split, Tree
 
 _NODE = re.compile(r"If \(feature (?P<position>\d+) <= (?P<border>\S+)\)|Predict: (?P<value>\S+)")
 
@@ -49,14 +49,14 @@ def read_trees(fitted: GBTClassificationModel) -> list[Node]:
     return [read(2 * weight) for weight in fitted.treeWeights]
 
 
-def to_tree_model(
-    roots: Sequence[Node], features: Sequence[Feature], level_bins: Mapping[str, LevelBins]
-) -> TreeModel:
+def symmetric_trees(
+    roots: Sequence[Node], positions: Sequence[Feature], level_bins: Mapping[str, LevelBins]
+) -> tuple[Tree, ...]:
     """Restate each tree as symmetric ones: one per branch that has a leaf, and 0 off its path."""
 
     def restate(node: Node) -> tuple[Split, Node, Node]:
         """A branch as a split on the raw input, with the children where it fails and holds."""
-        feature = features[node.position]
+        feature = positions[node.position]
         if feature.family != CATEGORY:
             return Split(feature, border=node.border), node.low, node.high
         # An unlisted value fails every split, so the split lists the side without the rare bin.
@@ -81,4 +81,4 @@ def to_tree_model(
     trees: list[Tree] = []
     for number, root in enumerate(roots):
         trees += flatten(number, root, (), 0) if root.low else [Tree(number, (), (root.value,))]
-    return TreeModel(tuple(features), tuple(trees))
+    return tuple(trees)

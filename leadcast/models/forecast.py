@@ -53,7 +53,7 @@ def train_at_visit_start(
     rows = materialize(with_client_history(visits).dropna(subset=["is_action", "visit_date"]))
 
     earlier = rows.where(F.col("visit_date") < test_from)
-    training = fit_best(earlier, (*NUMBERS, *HISTORY_FEATURES), rates=(), settings=settings)
+    training = fit_best(earlier, (*NUMBERS, *HISTORY_FEATURES), settings=settings)
     save_model(rows.sparkSession, training.model, training.scores, model_folder, model_name)
 
     probability = sigmoid(F.col("score"))

@@ -28,7 +28,7 @@ from leadcast.models import (
     segments,
     training,
 )
-from leadcast.models.store import load_exported_models, load_model
+from leadcast.models.store import load_exported_models, load_model, save_model
 from leadcast.session import materialize, scratch_folder
 from leadcast.sources.tables import read_history, read_table
 
@@ -44,6 +44,21 @@ def predict_sessions(spark: SparkSession, data_dir: str, model_name: str = DEFAU
     return scoring.predict(*read_history(spark, data_dir), model).select(*ROW, "score", "prediction")
 
 
+def score_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's prediction beside the label, for every row of the feature table."""
+    features = session_features(*read_history(spark, data_dir))
+    scored = scoring.score_features(features, load_model(spark, data_dir))
+    return scored.select(*ROW, "is_action", "prediction")
+
+
+def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the exported model to a model folder, and score every row with it as loaded again."""
+    folder = scratch_folder(spark, "models")
+    save_model(spark, load_model(spark, data_dir), {}, folder)
+    scored = scoring.predict(*read_history(spark, data_dir), load_model(spark, folder))
+    return scored.select(*ROW, "score", "prediction")
+
+
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sessions row's inputs, in the order that the saved model lists them."""
     model = load_model(spark, data_dir)
@@ -86,6 +101,13 @@ def ordered_target_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.ordered_target_statistics(labelled)
 
 
+def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit all trees to all labelled rows, with none held out; each row's label and fitted score."""
+    rows = training.labelled_features(*read_history(spark, data_dir))
+    scored = scoring.score_features(rows, training.fit(rows))
+    return scored.select(*ROW, "is_action", "score", "prediction")
+
+
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier; each labelled row's split and prediction, and the split's F1."""
     trial = training.train(*read_history(spark, data_dir), scratch_folder(spark, "models")).trial

@@ -1,94 +1,27 @@
 """Applying a model.
 
-A model becomes one column expression, so scoring is a projection in the JVM: it needs no shuffle,
-no Python workers and no wide table of zeros.
+A model becomes column expressions, so scoring is a projection in the JVM: it needs no shuffle, no
+Python workers and no wide table of zeros. Inputs are matched by name. A rate that a row lacks is 0,
+and whatever the model does not name is ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadcast.config import DEFAULT_RULES, MISSING, FeatureRules
-from leadcast.features.rates import active_rates, mentions
+from leadcast.config import DEFAULT_RULES, FeatureRules
+from leadcast.features.rates import FEATURE, active_rates, mentions
 from leadcast.features.sessions import attach, rate_lists, require_session_inputs
-from leadcast.features.wide import Feature, positioned_rates, with_dense_rates
+from leadcast.features.wide import rate_position, with_dense_rates
 from leadcast.functions.events import filled
-from leadcast.functions.literals import sql_double, sql_doubles, sql_string, sql_strings
-from leadcast.models.trees import CATEGORY, NUMERIC, Split, Tree, TreeModel
+from leadcast.models.leaves import LeafFinder
+from leadcast.models.trees import CATEGORY, TreeModel
 from leadcast.operators.projection import computed_once
-from leadcast.schemas import INT, STRING, require_columns, schema_of
 
 # Scores are cut to this precision, so that equal sums compare equal in any order of addition.
 SCORE_DECIMALS = 9
 
-# Whole-stage code generation would put all trees into one method, too long for the JVM to compile
-# to machine code. It passes over any projection with a lambda, which is then generated as many
-# short methods and runs about six times as fast.
-_ZERO_WITH_LAMBDA = "aggregate(array(0D), 0D, (sum, zero) -> sum + zero)"
-
-
-class LeafLookup:
-    """Builds expressions that find each row's leaf in a tree and look up a value for it."""
-
-    def __init__(self, model: TreeModel):
-        self._model = model
-        tested = {split.feature for split in model.splits}
-        self._rates = [feature for feature in model.rate_features if feature in tested]
-        self._groups = {
-            feature: _level_groups([split for split in model.splits if split.feature == feature])
-            for feature in sorted(tested)
-            if feature.family == CATEGORY
-        }
-        self._conditions = {split: self._condition(split) for split in model.splits}
-
-    def prepare(self, features: DataFrame) -> DataFrame:
-        """Add the working columns that the expressions of :meth:`total` refer to."""
-        expected = {
-            **dict.fromkeys(self._model.columns(NUMERIC), INT),
-            **dict.fromkeys(self._model.columns(CATEGORY), STRING),
-        }
-        require_columns(features, "features", schema_of(**expected))
-        working = {
-            f"_group_{feature.name}": level_group(feature.name, list(groups.values()))
-            for feature, groups in self._groups.items()
-        }
-        if self._rates:
-            working["_rates"] = F.map_from_entries(positioned_rates(self._rates))
-        return features.withColumns(working)
-
-    def total(self, tables: Sequence[tuple[Tree, Sequence[float]]]) -> str:
-        """SQL for a sum of values, each taken from a table at the row's leaf in a tree."""
-        terms = [f"{sql_doubles(values)}[{self._leaf(tree)}]" for tree, values in tables]
-        return _balanced_sum(terms or ["0D"])
-
-    def raw_score(self) -> str:
-        """SQL for the sum of the model's trees."""
-        leaves = self.total([(tree, tree.leaves) for tree in self._model.trees])
-        return f"{leaves} + {_ZERO_WITH_LAMBDA}"
-
-    def _leaf(self, tree: Tree) -> str:
-        bits = [f"IF({self._conditions[s]}, {1 << bit}, 0)" for bit, s in enumerate(tree.splits)]
-        return " | ".join(bits) or "0"
-
-    def _condition(self, split: Split) -> str:
-        feature = split.feature
-        if feature.family == CATEGORY:
-            passing = [str(at) for at, passed in enumerate(self._groups[feature]) if split in passed]
-            return f"`_group_{feature.name}` IN ({', '.join(passing)})" if passing else "false"
-        if feature.family == NUMERIC:
-            return f"`{feature.name}` > {sql_double(split.border)}"
-        return f"coalesce(_rates[{self._rates.index(feature)}], 0D) > {sql_double(split.border)}"
-
-
-def level_group(column: str, groups: Sequence[Sequence[str]], otherwise: int = -1) -> Column:
-    """The index of the group that lists a categorical's value, with null as ``(none)``."""
-    value = f"coalesce(`{column}`, {sql_string(MISSING)})"
-    cases = [f"WHEN {value} IN ({sql_strings(g)}) THEN {at}" for at, g in enumerate(groups) if g]
-    return F.expr(f"CASE {' '.join(cases)} ELSE {otherwise} END") if cases else F.lit(otherwise)
-
 
 def predicted_class(score: Column) -> Column:
     """1 if a score is above 0, which means a probability above one half; otherwise 0."""
@@ -96,14 +29,9 @@ def predicted_class(score: Column) -> Column:
 
 
 def with_score(features: DataFrame, model: TreeModel, name: str = "score") -> DataFrame:
-    """Add the model's log-odds to a feature table.
-
-    Inputs are matched by name. A rate that the row lacks is 0, and whatever the model does not
-    name is ignored.
-    """
-    lookup = LeafLookup(model)
-    score = F.round(F.expr(lookup.raw_score()), SCORE_DECIMALS)
-    return computed_once(lookup.prepare(features), name, score).select(*features.columns, name)
+    """Add the model's log-odds to a feature table."""
+    finder = LeafFinder(model)
+    return _score_cases(finder.with_cases(features), finder, name).select(*features.columns, name)
 
 
 def score_features(features: DataFrame, model: TreeModel) -> DataFrame:
@@ -111,28 +39,28 @@ def score_features(features: DataFrame, model: TreeModel) -> DataFrame:
     return with_score(features, model).withColumn("prediction", predicted_class(F.col("score")))
 
 
-def known_rates(rates: DataFrame, wanted: Sequence[Feature]) -> DataFrame:
-    """The long-form rates of the given features, which bounds the rows of any one session."""
-    if not wanted:
-        return rates.limit(0)
-    keys = sql_strings(f"{feature.family}:{feature.name}" for feature in wanted)
-    return rates.where(f"concat(feature_family, ':', feature_name) IN ({keys})")
-
-
 def model_inputs(
     sessions: DataFrame, hits: DataFrame, model: TreeModel, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """``sessions`` with the ``rates`` that ``model`` knows, and without the label."""
     require_session_inputs(sessions)
-    rates = known_rates(active_rates(mentions(hits, rules), rules), model.rate_features)
-    return attach(sessions, rate_lists(rates))
+    is_known = rate_position(model.rate_features, F.struct(*FEATURE)).isNotNull()
+    return attach(sessions, rate_lists(active_rates(mentions(hits, rules), rules).where(is_known)))
 
 
 def predict(
     sessions: DataFrame, hits: DataFrame, model: TreeModel, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every ``sessions`` row, with or without hits, with its ``score`` and ``prediction``."""
-    return score_features(model_inputs(sessions, hits, model, rules), model).drop("rates")
+    """Every ``sessions`` row, with or without hits, with its ``score`` and ``prediction``.
+
+    Categoricals are reduced to small numbers before the join with the rates, so their texts are
+    shuffled only if the caller selects them.
+    """
+    require_session_inputs(sessions)
+    finder = LeafFinder(model)
+    inputs = model_inputs(finder.with_cases(sessions), hits, model, rules)
+    scored = _score_cases(inputs, finder, "score").select(*sessions.columns, "score")
+    return scored.withColumn("prediction", predicted_class(F.col("score")))
 
 
 def align_features(features: DataFrame, model: TreeModel) -> DataFrame:
@@ -144,24 +72,6 @@ def align_features(features: DataFrame, model: TreeModel) -> DataFrame:
     return with_dense_rates(features.withColumn("category_values", categories), model.rate_features)
 
 
-def _level_groups(splits: Sequence[Split]) -> dict[tuple[Split, ...], list[str]]:
-    """One categorical's levels, grouped by the splits that they pass.
-
-    A row's text is then compared once, and every split only tests a small number.
-    """
-    passed_by_level: dict[str, list[int]] = {}
-    for at, split in enumerate(splits):
-        for level in split.levels:
-            passed_by_level.setdefault(level, []).append(at)
-    groups: dict[tuple[int, ...], list[str]] = {}
-    for level, passed in passed_by_level.items():
-        groups.setdefault(tuple(passed), []).append(level)
-    return {tuple(splits[at] for at in passed): levels for passed, levels in groups.items()}
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """A sum nested by halves; a chain of hundreds of additions would exhaust the JVM's stack."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"
+def _score_cases(cases: DataFrame, finder: LeafFinder, name: str) -> DataFrame:
+    score = F.round(F.expr(finder.raw_score()), SCORE_DECIMALS)
+    return computed_once(finder.with_leaves(cases), name, score)

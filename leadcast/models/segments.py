@@ -7,7 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadcast.functions.literals import sql_doubles
+from leadcast.functions.literals import constant
 from leadcast.functions.vectors import sparse_vector
 from leadcast.models.sampling import DEFAULT_SEED
 from leadcast.operators.bounded import collect_bounded, local_table
@@ -74,8 +74,8 @@ def _with_distances(assigned: DataFrame, segments: int, width: int) -> tuple[Dat
     sizes = means.sum(axis=1).round()
     means /= sizes.clip(1)[:, None]
 
-    mean = F.expr(f"array({', '.join(map(sql_doubles, means))})[segment]")
-    mean_length = F.expr(f"{sql_doubles((means**2).sum(axis=1))}[segment]")
+    mean = constant(means.tolist(), "array<array<double>>")[F.col("segment")]
+    mean_length = constant((means**2).sum(axis=1).tolist(), "array<double>")[F.col("segment")]
     distance = F.aggregate(
         "mix",
         mean_length,

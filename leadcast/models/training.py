@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from leadcast import schemas
 from leadcast.config import DEFAULT_MODEL, DEFAULT_RULES, FeatureRules
 from leadcast.features.sessions import session_features
-from leadcast.features.wide import Feature, rate_vocabulary
 from leadcast.functions.metrics import confusion_counts, f1_score
 from leadcast.models.boosting import DEFAULT_SETTINGS, Booster, BoostingSettings, Encoder
 from leadcast.models.sampling import DEFAULT_TEST_SHARE, stratified_folds, stratified_split
@@ -109,7 +108,7 @@ def train(
     """
     check_model_name(model_name)
     rows = labelled_features(sessions, hits, rules)
-    training = fit_best(rows, NUMBERS, rates_in(rows), test_share, settings)
+    training = fit_best(rows, NUMBERS, test_share, settings)
     scores = {**training.scores, **(notes or {})}
     save_model(sessions.sparkSession, training.model, scores, model_folder, model_name)
     return training
@@ -123,15 +122,9 @@ def labelled_features(
     return materialize(session_features(sessions, hits, rules).where(F.col("is_action").isNotNull()))
 
 
-def rates_in(features: DataFrame) -> list[Feature]:
-    """Every rate that is above 0 in some row of a feature table."""
-    return rate_vocabulary(features.select(F.inline("rates")))
-
-
 def fit_best(
     rows: DataFrame,
-    numbers: Sequence[str],
-    rates: Sequence[Feature],
+    numbers: Sequence[str] = NUMBERS,
     test_share: float = DEFAULT_TEST_SHARE,
     settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> Training:
@@ -139,11 +132,11 @@ def fit_best(
 
     Args:
         rows: Stored, labelled rows with a unique ``row_no``.
-        numbers: The numeric input columns. The categoricals are always inputs.
-        rates: The entries of the column ``rates`` that are inputs.
+        numbers: The numeric input columns. The categoricals, and ``rates`` if the rows have
+            them, are inputs too.
     """
     split = materialize(stratified_split(rows, test_share, settings.seed))
-    encoder = Encoder.learn(_part(split, "train"), numbers, rates, settings)
+    encoder = Encoder.learn(_part(split, "train"), numbers, settings)
     encoded = encoder.encode(split, "row_no", "session_id", "split_name")
     if _part(encoded, "test").isEmpty():
         raise ValueError(f"A test share of {test_share} leaves no test rows")
@@ -153,12 +146,12 @@ def fit_best(
         return Trial(booster, encoded, booster.losses(_part(encoded, "test")))
 
     def refit(tree_count: int) -> TreeModel:
-        return fit(rows, numbers, rates, replace(settings, tree_count=tree_count))
+        return fit(rows, numbers, replace(settings, tree_count=tree_count))
 
     spark = rows.sparkSession
-    if encoded.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        # One fit leaves cores idle. A tree depends only on those before it, so the refit need
-        # not wait for the count: its surplus trees are cut off afterwards.
+    if encoded.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism:
+        # A fit of this size mostly waits between its many short jobs. A tree depends only on those
+        # before it, so the refit can run alongside and have its surplus trees cut off afterwards.
         trial, model = run_together(spark, [try_out, partial(refit, settings.tree_count)])
         return Training(model.first_trees(trial.best_tree_count), trial)
     trial = try_out()
@@ -166,13 +159,10 @@ def fit_best(
 
 
 def fit(
-    rows: DataFrame,
-    numbers: Sequence[str],
-    rates: Sequence[Feature],
-    settings: BoostingSettings = DEFAULT_SETTINGS,
+    rows: DataFrame, numbers: Sequence[str] = NUMBERS, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> TreeModel:
     """Fit exactly ``settings.tree_count`` trees to all of the given rows."""
-    encoder = Encoder.learn(rows, numbers, rates, settings)
+    encoder = Encoder.learn(rows, numbers, settings)
     return Booster.fit(encoder, encoder.encode(rows, "row_no"), settings).to_model()
 
 
@@ -190,11 +180,10 @@ def tune(
     equals the simplest setting.
     """
     spark = rows.sparkSession
-    rates = rates_in(rows)
     folded = materialize(stratified_folds(rows, folds, settings.seed))
 
     def prepare(fold: int) -> tuple[Encoder, DataFrame]:
-        encoder = Encoder.learn(folded.where(F.col("fold") != fold), NUMBERS, rates, settings)
+        encoder = Encoder.learn(folded.where(F.col("fold") != fold), NUMBERS, settings)
         return encoder, encoder.encode(folded, "row_no", "fold")
 
     prepared = run_together(spark, [partial(prepare, fold) for fold in range(folds)])

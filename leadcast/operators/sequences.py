@@ -19,6 +19,11 @@ from leadcast.session import materialize
 SLICE = "_slice"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slice_by_range(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
     """Add a slice number that never falls along ``order``, for slices of about equal size.
 
@@ -107,8 +112,7 @@ def shuffled_position(
     The numbers depend on the rows and the seed alone, not on partitioning. The hash's leading bits
     serve as slices. ``rows`` is read twice.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_bits = partitions.bit_length() + 2
+    slice_bits = shuffle_partitions(rows).bit_length() + 2
     hashed = rows.withColumn("_draw", F.xxhash64(F.lit(seed).cast("bigint"), *identity))
     sliced = hashed.withColumn(SLICE, F.shiftright("_draw", 64 - slice_bits))
     numbered = look_back(sliced, by, ["_draw", *identity], sums={name: F.lit(1)})

@@ -18,7 +18,8 @@ from leadcast.features.sessions import features_from_stored
 from leadcast.models.scoring import score_features
 from leadcast.models.store import load_model
 from leadcast.operators.latest import latest_per_key
-from leadcast.sinks.predictions import PredictionLog, write_csv
+from leadcast.sinks.prediction_log import open_log
+from leadcast.sinks.predictions import write_csv
 from leadcast.sinks.stages import Staging, fingerprint, replace_table
 from leadcast.sources.csv_lines import parse_lines, read_lines
 
@@ -120,14 +121,14 @@ def csv_to_log(
     sessions_csv: str | DataFrame,
     hits_csv: str | DataFrame,
     staging_folder: str,
-    log_folder: str,
+    log_location: str,
     run_time: datetime.datetime,
     model_folder: str,
     model_name: str = DEFAULT_MODEL,
     rules: FeatureRules = DEFAULT_RULES,
 ) -> None:
     """Write ``prediction.csv`` to the staging folder, then log one prediction per session."""
-    log = PredictionLog(spark, log_folder)
+    log = open_log(spark, log_location)
     if not log.has_run(LOG_JOB, run_time):
         predictions = csv_to_csv(
             spark, sessions_csv, hits_csv, staging_folder, staging_folder, model_folder, model_name, rules

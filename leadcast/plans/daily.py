@@ -24,7 +24,8 @@ from leadcast.operators.bounded import local_table
 from leadcast.operators.latest import latest_per_key
 from leadcast.schemas import DATE, schema_of
 from leadcast.sinks.dated import replace_dates
-from leadcast.sinks.predictions import PredictionLog, write_daily_json
+from leadcast.sinks.prediction_log import open_log
+from leadcast.sinks.predictions import write_daily_json
 from leadcast.sources.drop_folder import SCORING_FIELDS, Drop, parse_drop, read_drop_folder
 
 LOG_JOB = "daily"
@@ -116,7 +117,7 @@ def json_to_json(
 def json_to_log(
     spark: SparkSession,
     files: str | DataFrame,
-    log_folder: str,
+    log_location: str,
     quarantine_folder: str,
     run_time: datetime.datetime,
     model_folder: str,
@@ -127,7 +128,7 @@ def json_to_log(
 
     A session that is scored on two dates gets two rows, and an empty date adds none.
     """
-    log = PredictionLog(spark, log_folder)
+    log = open_log(spark, log_location)
     if not log.has_run(LOG_JOB, run_time):
         model = load_model(spark, model_folder, model_name)
         drop = open_drop(spark, files, quarantine_folder)

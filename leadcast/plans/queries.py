@@ -11,9 +11,11 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadcast.features.sessions import current_sessions
 from leadcast.plans import csv_pair, daily, retraining, upserts
 from leadcast.session import scratch_folder
 from leadcast.sinks import predictions
+from leadcast.sinks.prediction_log import open_log, stamp
 from leadcast.sinks.stages import replace_table
 from leadcast.sources.drop_folder import pair_batches, parse_drop
 from leadcast.sources.tables import read_history, read_table
@@ -74,7 +76,7 @@ def job_json_to_table(
     """Score the daily files into a copy of the prediction log."""
     log = _copy_log(spark, data_dir)
     daily.json_to_log(spark, _files(spark, data_dir), log, _quarantine(spark), run_time, data_dir)
-    return predictions.PredictionLog(spark, log).read()
+    return open_log(spark, log).read()
 
 
 def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def job_csv_to_table(
     """Score the two exports in stages into a copy of the prediction log."""
     staging, log = scratch_folder(spark, "staging"), _copy_log(spark, data_dir)
     csv_pair.csv_to_log(spark, *_exports(spark, data_dir), staging, log, run_time, data_dir)
-    return predictions.PredictionLog(spark, log).read()
+    return open_log(spark, log).read()
 
 
 def dedupe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +107,38 @@ def dedupe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_pair.last_prediction_per_session(log, "id")
 
 
+def stamp_predictions(
+    spark: SparkSession, data_dir: str, run_time: datetime.datetime = RUN_TIME
+) -> DataFrame:
+    """Each session's last logged prediction, reissued with the time of a new run."""
+    return stamp(dedupe_predictions(spark, data_dir), run_time)
+
+
+def sink_table(
+    spark: SparkSession, data_dir: str, run_time: datetime.datetime = RUN_TIME
+) -> DataFrame:
+    """A fresh log that starts with each session's last logged prediction."""
+    log = open_log(spark, scratch_folder(spark, "log"))
+    log.append(dedupe_predictions(spark, data_dir), "reissue", run_time)
+    return log.read()
+
+
+def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's last logged prediction, exported as a CSV."""
+    output = scratch_folder(spark, "predictions")
+    predictions.write_csv(dedupe_predictions(spark, data_dir), output)
+    return predictions.read_csv(spark, output)
+
+
+def sink_daily_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last logged predictions, exported as one JSON object per date of visit."""
+    dates = current_sessions(read_table(spark, data_dir, "sessions"), "visit_date").dropna()
+    dated = dedupe_predictions(spark, data_dir).join(dates, "session_id")
+    output = scratch_folder(spark, "predictions")
+    predictions.write_daily_json(dated.withColumnRenamed("visit_date", "batch_date"), output)
+    return predictions.read_daily_json(spark, output)
+
+
 def retrain_and_score_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model on the history, and score the daily files with it as loaded from storage."""
     sessions, hits = read_history(spark, data_dir)
@@ -151,5 +185,5 @@ def _quarantine(spark: SparkSession) -> str:
 
 def _copy_log(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "log")
-    predictions.PredictionLog(spark, folder).start_from(read_table(spark, data_dir, "prediction_log"))
+    open_log(spark, folder).start_from(read_table(spark, data_dir, "prediction_log"))
     return folder

@@ -12,7 +12,7 @@ from leadcast.models.store import load_model, load_scores
 from leadcast.models.training import train
 from leadcast.plans.daily import open_drop, publish_json, score_batches
 from leadcast.session import materialize
-from leadcast.sinks.predictions import run_name
+from leadcast.sinks.prediction_log import run_name
 
 
 def retrain_and_score(

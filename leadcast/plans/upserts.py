@@ -22,7 +22,7 @@ from leadcast.schemas import INT, STRING, TIMESTAMP, schema_of
 from leadcast.session import scratch_folder
 from leadcast.sinks.batch_table import KeyedTable
 from leadcast.sinks.dated import replace_dates
-from leadcast.sinks.predictions import run_name, stamp
+from leadcast.sinks.prediction_log import run_name, stamp
 
 HISTORY = "history"
 

@@ -5,13 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from leadcast import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -26,6 +30,8 @@ SESSION_DEFAULTS = {
 
 Result = TypeVar("Result")
 
+_written_tables: ContextVar[list[str]] = ContextVar("written_tables")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -67,10 +73,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    _written_tables.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """A block at whose end the tables that :func:`materialize` wrote inside it are removed.
+
+    It is for work that stores its results, such as a command or a micro-batch. No DataFrame made
+    inside may be used afterwards.
+    """
+    written: list[str] = []
+    outer = _written_tables.set(written)
+    try:
+        yield
+    finally:
+        _written_tables.reset(outer)
+        for folder in written:
+            hadoop, path = filesystem.resolve(spark, folder)
+            hadoop.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint, for when the partitions must stay exactly as they are."""
     shared_folder(rows.sparkSession)

@@ -1,19 +1,15 @@
-"""The three places that predictions go to: daily JSON objects, a CSV and the prediction log."""
+"""Prediction files: one JSON object per date, or one CSV."""
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadcast import filesystem, schemas
 from leadcast.operators.bounded import local_table
-from leadcast.operators.sequences import shuffled_position
 from leadcast.operators.skew import lookup_join
 from leadcast.schemas import STRING, schema_of
 from leadcast.session import materialize
-from leadcast.sinks.batch_table import BatchTable
 
 # The names of the outputs; the JSON one takes the date.
 JSON_NAME = "prediction_new_%s.json"
@@ -87,54 +83,3 @@ def write_csv(predictions: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """What :func:`write_csv` wrote."""
     return spark.read.options(**_CSV_OPTIONS).csv(f"{folder}/{CSV_NAME}", schemas.PREDICTIONS)
-
-
-def as_utc(moment: datetime.datetime) -> datetime.datetime:
-    """The same instant in UTC. A time without a zone is taken to be in UTC already."""
-    if moment.tzinfo is None:
-        return moment.replace(tzinfo=datetime.timezone.utc)
-    return moment.astimezone(datetime.timezone.utc)
-
-
-def run_name(job: str, run_time: datetime.datetime) -> str:
-    """The name under which tables remember that they have taken a run of a job."""
-    return f"{job}-{as_utc(run_time):%Y%m%dT%H%M%S.%f}"
-
-
-def stamp(predictions: DataFrame, run_time: datetime.datetime) -> DataFrame:
-    """Give every prediction of a run the same ``date_time``."""
-    return predictions.withColumn("date_time", F.lit(as_utc(run_time).isoformat()).cast("timestamp"))
-
-
-class PredictionLog:
-    """The append-only table of ``id``, ``session_id``, ``prediction`` and ``date_time``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = BatchTable(spark, folder, schemas.PREDICTION_LOG)
-
-    def start_from(self, earlier_log: DataFrame) -> None:
-        """Create the log as a copy of one kept elsewhere, ids included, unless it exists."""
-        if not self._table.batches():
-            self._table.append("imported", earlier_log)
-
-    def has_run(self, job: str, run_time: datetime.datetime) -> bool:
-        """Whether the rows of this run are in the log."""
-        return run_name(job, run_time) in self._table.batches()
-
-    def append(self, predictions: DataFrame, job: str, run_time: datetime.datetime) -> None:
-        """Append a run's predictions with the next free ids, creating the log if it is absent.
-
-        A run is known by its job and time, and its rows arrive together or not at all. So a
-        restart adds nothing twice, while a run with another time adds its sessions again.
-        """
-        if self.has_run(job, run_time):
-            return
-        last_id = self.read().agg(F.max("id")).first()[0] or 0
-        rows = materialize(predictions.select(*schemas.PREDICTIONS.names))
-        numbered = shuffled_position(rows, "position", schemas.PREDICTIONS.names)
-        with_ids = numbered.withColumn("id", F.col("position") + last_id + 1)
-        self._table.append(run_name(job, run_time), stamp(with_ids, run_time))
-
-    def read(self) -> DataFrame:
-        """The whole log."""
-        return self._table.read()

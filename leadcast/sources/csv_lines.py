@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from leadcast.functions.parsing import parse_as
 from leadcast.operators.projection import computed_once
+from leadcast.operators.skew import spread_over_cores
 from leadcast.schemas import STRING
 from leadcast.session import materialize
 
@@ -66,6 +67,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> ParsedLines:
     type. Text is kept exactly, so ids that look like numbers lose no digit.
     """
     line = F.col("line_text")
+    lines = spread_over_cores(lines.select(line))
     texts = computed_once(lines, "fields", _split_fields(line)).select(
         line,
         F.array_size("fields").alias("field_count"),

@@ -177,7 +177,14 @@ class SessionConversions(StreamJob):
 
 def _append_unseen(table: BatchTable, batch: str, rows: DataFrame, date_column: str) -> DataFrame:
     """Append the distinct rows that the table lacks, with null equal to null, and return them."""
-    arrived = rows.select(*table.schema.names).distinct().alias("arrived")
-    seen = on_dates_of(table.read(without=batch), rows, date_column).alias("seen")
-    same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in table.schema.names]
-    return table.append(batch, by_date(arrived.join(seen, same, "left_anti"), date_column))
+    columns = table.schema.names
+    seen = on_dates_of(table.read(without=batch), rows, date_column)
+    # One aggregate does the work of a distinct and an anti join, and collapses copies early.
+    unseen = (
+        seen.select(*columns, F.lit(False).alias("is_new"))
+        .union(rows.select(*columns, F.lit(True)))
+        .groupBy(*columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+    )
+    return table.append(batch, by_date(unseen, date_column))

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from leadcast.operators.bounded import collect_bounded
+from leadcast.session import temporary_tables
 from leadcast.sinks.batch_table import BatchTable
 
 # Keeps state on the executors' disks instead of their heaps, and checkpoints only its changes.
@@ -60,11 +61,16 @@ class StreamJob(ABC):
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Call ``handle`` with the name and the rows of each micro-batch."""
+
+        def take(rows: DataFrame, number: int) -> None:
+            with temporary_tables(self.spark):
+                handle(f"batch-{number}", rows)
+
         writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoints/{query_name}")
             .trigger(**self._trigger)
-            .foreachBatch(lambda rows, number: handle(f"batch-{number}", rows))
+            .foreachBatch(take)
         )
         with _state_settings(stream.sparkSession):
             return writer.start()

@@ -154,7 +154,7 @@ class DriftRetraining(DailyScoring):
         known = self._history.unionByName(daily.drop("batch_date"))
         rows = materialize(known.join(held_out, "session_id", "left_anti"))
 
-        challenger = training.fit(rows, training.NUMBERS, training.rates_in(rows), self.settings)
+        challenger = training.fit(rows, settings=self.settings)
         contest = {
             "held_out_f1": drift.f1_of(held_out, model),
             "challenger_f1": drift.f1_of(held_out, challenger),

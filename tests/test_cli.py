@@ -6,7 +6,8 @@ import pytest
 
 from leadcast.cli import main
 from leadcast.registry import all_queries
-from leadcast.sinks.predictions import PredictionLog, read_csv, read_daily_json
+from leadcast.sinks.prediction_log import open_log
+from leadcast.sinks.predictions import read_csv, read_daily_json
 from tests.support import assert_same_rows, data_dir, sql_result, tuples, write_files
 
 
@@ -36,7 +37,7 @@ def test_a_trained_model_scores_exports_alike_by_every_command(spark, run, tmp_p
 
     written = read_csv(spark, str(tmp_path / "out"))
     assert_same_rows(written, spark.read.parquet(str(tmp_path / "out/predictions")).drop("score"))
-    logged = PredictionLog(spark, str(tmp_path / "log")).read().where("date_time = '2024-08-01'")
+    logged = open_log(spark, str(tmp_path / "log")).read().where("date_time = '2024-08-01'")
     assert_same_rows(logged.select("session_id"), written.select("session_id").distinct())
 
 

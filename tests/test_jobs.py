@@ -12,7 +12,8 @@ from leadcast.models.store import save_model
 from leadcast.models.trees import Split, Tree, TreeModel
 from leadcast.plans import csv_pair, daily, queries, upserts
 from leadcast.plans.queries import RUN_TIME
-from leadcast.sinks.predictions import PredictionLog, read_csv, read_daily_json
+from leadcast.sinks.prediction_log import open_log
+from leadcast.sinks.predictions import read_csv, read_daily_json
 from leadcast.sql_twins import load_sql
 from tests.expected import csv_predictions, daily_predictions, numbered
 from tests.support import (
@@ -74,6 +75,12 @@ def test_the_last_line_of_each_session_is_appended_to_the_log(spark, supplied):
     assert_appended(queries.job_csv_to_table(spark, supplied), supplied, list(last.items()))
 
 
+def test_a_fresh_log_holds_the_last_predictions(spark, supplied):
+    log = queries.sink_table(spark, supplied)
+    assert_same_rows(log.drop("id"), sql_result(load_sql("stamp_predictions"), supplied))
+    assert_same_rows(log.select("id"), zip(range(1, log.count() + 1)))
+
+
 def test_staging_changes_no_feature(spark, supplied):
     exports = {kind: numbered(f"scan_{kind}_csv", supplied) for kind in ("sessions", "hits")}
     expected = sql_result(load_sql("session_features"), supplied, **exports)
@@ -153,7 +160,7 @@ def test_a_csv_job_resumes_after_its_last_finished_stage(spark, mail_model, tmp_
             for step in broken_steps:
                 patch.setattr(csv_pair, step, Mock(side_effect=InterruptedError(step)))
             csv_pair.csv_to_log(spark, str(sessions), str(hits), staging, log, run_time, mail_model)
-        return tuples(PredictionLog(spark, log).read().select("session_id", "prediction"))
+        return tuples(open_log(spark, log).read().select("session_id", "prediction"))
 
     steps = ["hit_features", "features_from_stored", "score_features", "write_csv"]
     for at, failing in enumerate(steps[1:]):

@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from leadcast.session import CHECKPOINT_SETTING, materialize, shared_folder
+from leadcast import filesystem
+from leadcast.session import CHECKPOINT_SETTING, materialize, shared_folder, temporary_tables
 
 
 def session_on(master: str, settings: dict) -> Mock:
@@ -35,3 +36,11 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert stored.count() == 3
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_block_removes_only_the_tables_written_inside_it(spark):
+    before = materialize(spark.range(1)).inputFiles()[0]
+    with temporary_tables(spark):
+        inside = materialize(spark.range(1)).inputFiles()[0]
+    after = materialize(spark.range(1)).inputFiles()[0]
+    assert [filesystem.exists(spark, f) for f in (before, inside, after)] == [True, False, True]

@@ -11,6 +11,7 @@ from leadcast.schemas import BIGINT, STRING, schema_of
 from leadcast.sinks import predictions
 from leadcast.sinks.batch_table import BatchTable, KeyedTable
 from leadcast.sinks.dated import replace_dates
+from leadcast.sinks.prediction_log import open_log
 from leadcast.sinks.stages import Staging, fingerprint
 from tests.support import assert_same_rows, july, table
 
@@ -111,14 +112,24 @@ def test_the_csv_keeps_every_character_and_spares_its_neighbours(spark, tmp_path
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
-def test_the_log_numbers_new_rows_and_takes_each_run_once(spark, configure, tmp_path):
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_the_log_numbers_new_rows_and_takes_each_run_once(spark, configure, tmp_path, in_catalog):
     configure("spark.sql.session.timeZone", "Asia/Kolkata")
     midnight = datetime.datetime(2024, 8, 1, tzinfo=datetime.timezone.utc)
     rows = table(spark, schemas.PREDICTIONS, [("a", 1), ("a", 1), ("b", 0)])
-    log = predictions.PredictionLog(spark, str(tmp_path / "absent"))
+    log = open_log(spark, "table:absent" if in_catalog else str(tmp_path / "absent"))
     log.append(rows, "job", midnight)
     log.append(rows, "job", midnight.replace(tzinfo=None))
     log.append(rows, "job", midnight.replace(day=2))
 
     expected = [(id_, midnight.replace(day=1 if id_ <= 3 else 2)) for id_ in range(1, 7)]
     assert_same_rows(log.read().select("id", "date_time"), expected)
+
+
+def test_a_restart_completes_a_run_of_which_a_table_took_only_a_part(spark):
+    rows = [("a", 1), ("a", 1), ("b", 0)]
+    log = open_log(spark, "table:interrupted")
+    for arrived in (rows[:1], rows):
+        log.append(table(spark, schemas.PREDICTIONS, arrived), "job", datetime.datetime(2024, 8, 1))
+    assert_same_rows(log.read().select("session_id", "prediction"), rows)
+    assert_same_rows(log.read().select("id"), zip([1, 2, 3]))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from leadcast import BoostingSettings, OneClassError, load_model, load_scores, score_features, train
+from leadcast.features.wide import rate_vocabulary
 from leadcast.models import forecast, training
 from leadcast.models.queries import TEST_FROM
 from leadcast.plans import retraining
@@ -60,7 +61,7 @@ def test_the_saved_model_and_scores_are_the_trained_ones(spark, trained, models,
         "tree_count": trained.model.tree_count,
     }
     assert load_model(spark, models, "fresh") == trained.model
-    assert trained.model.rate_features == training.rates_in(features)
+    assert trained.model.rate_features == rate_vocabulary(features.selectExpr("inline(rates)"))
 
 
 def test_the_converted_model_scores_as_the_fitted_one(trained, features):
@@ -95,7 +96,7 @@ def test_the_loss_curve_is_the_weighted_log_loss_of_the_first_trees(trained, fea
 
 def test_cutting_off_trees_equals_fitting_fewer(trained, features):
     settings = replace(SMALL, tree_count=min(3, trained.model.tree_count))
-    fewer = training.fit(features, training.NUMBERS, training.rates_in(features), settings)
+    fewer = training.fit(features, settings=settings)
     assert_same_rows(
         score_features(features, trained.model.first_trees(3)).select("row_no", "score"),
         score_features(features, fewer).select("row_no", "score"),
