@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +65,8 @@ def query_key_variants(hits: DataFrame, tags: Sequence[str] = CAMPAIGN_TAGS) ->
         )
         for tag in tags
     ]
-    keys = _keys_of_hits(hits).select(key).distinct()
+    has_a_tag = reduce(operator.or_, (F.col("hit_page_path").contains(tag) for tag in tags))
+    keys = _keys_of_hits(hits.where(has_a_tag)).select(key).distinct()
     return keys.agg(F.array(*spellings).alias("tags")).select(F.inline("tags"))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadcast.features import history, hits, rates, sessions, wide
 from leadcast.session import materialize, scratch_folder
@@ -150,4 +149,5 @@ def client_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _family_rates(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    return rates.action_rates(rates.mentions(read_table(spark, data_dir, "hits"), families=[family]))
+    named = rates.mentions(read_table(spark, data_dir, "hits"), families=[family])
+    return rates.action_rates(named)

@@ -7,5 +7,8 @@ listed AS (
     FROM sessions
     LEFT JOIN own USING (session_id)
 )
-SELECT row_no, session_id, [coalesce(rates[brand], 0) FOR brand IN coalesce(brands, [])] AS rate_values
+SELECT
+    row_no,
+    session_id,
+    [coalesce(rates[brand], 0) FOR brand IN coalesce(brands, [])] AS rate_values
 FROM listed

@@ -87,7 +87,7 @@ def positioned_rates(vocabulary: Sequence[Feature], first_position: int = 0) ->
 
 
 def with_dense_rates(rows: DataFrame, vocabulary: Sequence[Feature]) -> DataFrame:
-    """Replace ``rates`` by ``rate_values``: one value per feature of ``vocabulary``, 0 if absent."""
+    """Replace ``rates`` by ``rate_values``: one per feature of ``vocabulary``, 0 if absent."""
     known = F.col("rate_by_position")
     zeros = F.array_repeat(F.lit(0.0), len(vocabulary))
     looked_up = F.transform(zeros, lambda zero, at: F.coalesce(F.try_element_at(known, at), zero))

@@ -31,13 +31,14 @@ def profile(rows: DataFrame) -> DataFrame:
 
 
 def largest_shift(rows: DataFrame, baseline: Sequence[Row]) -> tuple[str, float]:
-    """The categorical that is furthest from a collected :func:`profile`, and its stability index."""
+    """The categorical furthest from a collected :func:`profile`, with its stability index."""
     before = local_table(rows.sparkSession, baseline, PROFILE)
     is_common = F.col("sessions").isNotNull()
     now = (
         _level_counts(rows)
         .join(F.broadcast(before), _LEVEL, "left")
-        .select("feature_name", F.when(is_common, F.col("level_value")).alias("level_value"), "count")
+        .withColumn("level_value", F.when(is_common, F.col("level_value")))
+        .drop("sessions")
     )
     indexes = (
         now.unionByName(before, allowMissingColumns=True)

@@ -105,16 +105,21 @@ def ordered_target_statistics(labelled: DataFrame) -> DataFrame:
     kept = ["session_id", "row_no", "is_action"]
     sliced = slice_by_range(labelled.select(*kept, *CATEGORICALS), ["row_no"])
     earlier = (Window.unboundedPreceding, -1)
-    by_slice = Window.partitionBy("feature_name", "level_value").orderBy(SLICE).rowsBetween(*earlier)
+    level = ["feature_name", "level_value"]
+    by_slice = Window.partitionBy(*level).orderBy(SLICE).rowsBetween(*earlier)
+    in_own_column = [
+        F.when(F.col("feature_name") == name, F.col("level_value")).alias(name)
+        for name in CATEGORICALS
+    ]
     opening = (
         sliced.select(SLICE, "is_action", category_levels())
-        .groupBy("feature_name", "level_value", SLICE)
+        .groupBy(*level, SLICE)
         .agg(F.count("*").alias("visits"), F.sum("is_action").alias("conversions"))
         .select(
             SLICE,
             F.sum("visits").over(by_slice).alias("visits"),
             F.sum("conversions").over(by_slice).alias("conversions"),
-            *(F.when(F.col("feature_name") == c, F.col("level_value")).alias(c) for c in CATEGORICALS),
+            *in_own_column,
         )
         .where(F.col("visits") > 0)
     )

@@ -31,7 +31,8 @@ def logged_run_scores(log: DataFrame, labels: DataFrame) -> DataFrame:
     A session counts once per run, by its last entry. Those without a label are ``unlabelled``.
     """
     entries = log.dropna(subset=["session_id", "prediction", "date_time"])
-    last = entries.groupBy("date_time", "session_id").agg(F.max_by("prediction", "id").alias("said"))
+    said = F.max_by("prediction", "id").alias("said")
+    last = entries.groupBy("date_time", "session_id").agg(said)
     label, tp = F.col("is_action"), F.col("tp")
     return (
         salted_join(last, labels, ["session_id"], "left", ["date_time"], sized_like=entries)
@@ -184,7 +185,8 @@ def feature_coverage(rates: DataFrame, model_features: DataFrame) -> DataFrame:
         .otherwise("shared")
     )
     compared = listed.join(observed, key, "full")
-    return compared.select(*key, status.alias("status"), "session_count", "active_sessions").fillna(0)
+    counts = ["session_count", "active_sessions"]
+    return compared.select(*key, status.alias("status"), *counts).fillna(0, counts)
 
 
 def _class_counts() -> list[Column]:

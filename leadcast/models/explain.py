@@ -47,18 +47,17 @@ def feature_importance(features: DataFrame, model: TreeModel) -> DataFrame:
     blanked = F.rint((raw_score - F.col("_effect")) * scale) / scale
     per_input = (
         _effects(features, model, _blanking_effect)
-        .where(F.col("_effect") != 0)
+        .where((F.col("_effect") != 0) | F.col("feature_name").isNull())
         .groupBy(*FEATURE)
         .agg(
-            F.sum(F.abs(score - blanked)),
-            F.count_if(predicted_class(score) != predicted_class(blanked)),
+            F.sum(F.abs(score - blanked)).alias("change"),
+            F.count_if(predicted_class(score) != predicted_class(blanked)).alias("flipped"),
+            F.count("*").alias("rows"),
         )
+        .collect()
     )
-    row_count = features.count()
-    found = {
-        Feature(family, name): (change / row_count, flipped)
-        for family, name, change, flipped in per_input.collect()
-    }
+    row_count = sum(row.rows for row in per_input if row.feature_name is None)
+    found = {Feature(*row[:2]): (row.change / row_count, row.flipped) for row in per_input}
     measured = [(*feature, *found.get(feature, (0.0, 0))) for feature in model.features]
     measured.sort(key=lambda row: -round(row[2], SCORE_DECIMALS))
     ranked = [(*row, rank) for rank, row in enumerate(measured, start=1)]
@@ -70,12 +69,15 @@ def contributions(features: DataFrame, model: TreeModel, keys: Sequence[str]) ->
 
     A row's contributions add up to its score minus the score of a row with only blank inputs.
     """
-    explained = _effects(features, model, _shapley_value).where(F.abs("_effect") > MIN_CONTRIBUTION)
+    matters = (F.abs("_effect") > MIN_CONTRIBUTION) & F.col("feature_name").isNotNull()
+    explained = _effects(features, model, _shapley_value).where(matters)
     return explained.select(*keys, *FEATURE, F.col("_effect").alias("contribution"))
 
 
 def _effects(features: DataFrame, model: TreeModel, effect: Effect) -> DataFrame:
-    """Each row once per tested input, with its ``_raw_score`` and the input's ``_effect``."""
+    """Each row with its ``_raw_score``: once without an input, and once with each tested input
+    and its ``_effect``.
+    """
     tables: dict[Feature, list[tuple[Tree, list[float]]]] = {}
     for tree in model.trees:
         for feature in tree.bits_by_feature:
@@ -84,13 +86,12 @@ def _effects(features: DataFrame, model: TreeModel, effect: Effect) -> DataFrame
 
     finder = LeafFinder(model)
     totals = ", ".join([finder.raw_score(), *map(finder.total, tables.values())])
-    named = constant(list(tables), "array<array<string>>")[F.col("_at") - 1]
+    named = constant([None, *tables], "array<array<string>>")[F.col("_at")]
     return (
         finder.with_leaves(finder.with_cases(features))
         .withColumn("_totals", F.expr(f"array({totals})"))
         .withColumn("_raw_score", F.col("_totals")[0])
         .select("*", F.posexplode_outer("_totals").alias("_at", "_effect"))
-        .where(F.col("_at") > 0)
         .withColumns({"feature_family": named[0], "feature_name": named[1]})
     )
 

@@ -66,7 +66,7 @@ def train_at_visit_start(
 
 
 def monthly_backtest(sessions: DataFrame, hits: DataFrame, smoothing: float = 100.0) -> DataFrame:
-    """Score each month with a classifier learned from all earlier months, if they hold both classes.
+    """Score each month by a classifier of all earlier months, if those hold both classes.
 
     The classifier is naive Bayes with equal class priors, over the categoricals and the magnitude
     of the visit number. Its state is a table of counts, so the models of all months are running

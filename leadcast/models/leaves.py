@@ -22,6 +22,7 @@ from leadcast.models.trees import CATEGORY, NUMERIC, Split, Tree, TreeModel
 from leadcast.schemas import INT, STRING, require_columns, schema_of
 
 _BITS_PER_WORD = 63
+_RATE_SPLITS = "array<struct<border: double, words: array<bigint>>>"
 
 # Whole-stage code generation would put all trees into one method, too long for the JVM to compile
 # to machine code. It passes over any projection that holds a lambda, which is then generated as
@@ -52,7 +53,7 @@ class LeafFinder:
         }
 
     def with_cases(self, rows: DataFrame) -> DataFrame:
-        """Reduce each tested number and categorical to a small integer, which is cheap to shuffle."""
+        """Reduce each tested number and categorical to an integer, which is cheap to shuffle."""
         expected = {
             **dict.fromkeys(self._model.columns(NUMERIC), INT),
             **dict.fromkeys(self._model.columns(CATEGORY), STRING),
@@ -63,7 +64,12 @@ class LeafFinder:
     def with_leaves(self, cases: DataFrame) -> DataFrame:
         """Add the packed leaf indexes, from the cases and from the column ``rates``."""
         rate_bits = {f: bits for f, bits in self._bits.items() if f.family in RATE_FAMILIES}
-        at_zero = sum(b for bits in rate_bits.values() for s, b in bits.items() if s.holds_when_blank)
+        at_zero = sum(
+            own
+            for bits in rate_bits.values()
+            for split, own in bits.items()
+            if split.holds_when_blank
+        )
         terms = [[f"{word}L"] for word in self._words(at_zero)]
         for name, (_, bits_by_case) in self._cases.items():
             for own, table in zip(terms, zip(*map(self._words, bits_by_case))):
@@ -97,8 +103,8 @@ class LeafFinder:
         }
 
         def flipped(entry: Column) -> Column:
-            own = look_up(splits, rate_key(entry), "array<struct<border double, words array<bigint>>>")
-            return F.filter(own, lambda split: (split["border"] < entry["rate"]) != (split["border"] < 0))
+            own = look_up(splits, rate_key(entry), _RATE_SPLITS)
+            return F.filter(own, lambda s: (s["border"] < entry["rate"]) != (s["border"] < 0))
 
         return F.flatten(F.array_compact(F.transform(F.coalesce("rates", F.array()), flipped)))
 

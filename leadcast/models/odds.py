@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,21 +39,18 @@ def odds_ratios(labelled: DataFrame, penalty: float = 0.0005) -> DataFrame:
     counted = level_counts(rows).select("feature_name", "level_value", "train_rows")
     levels = sorted(collect_bounded(counted, MAX_COEFFICIENTS, "values of the categoricals"))
 
-    ratios = [None] * (len(levels) + 1)
-    if all(sizes):
-        vocabulary = [f"{name}={value}" for name, value, _ in levels]
-        ratios = [math.exp(weight) for weight in _fit(rows, vocabulary, sizes, penalty)]
+    ratios = _fit(rows, len(levels), sizes, penalty) if all(sizes) else {}
     described = [*levels, (INTERCEPT, INTERCEPT, sum(sizes))]
-    result = [(*level, ratio) for level, ratio in zip(described, ratios)]
+    result = [(name, value, n, ratios.get(f"{name}={value}")) for name, value, n in described]
     return local_table(rows.sparkSession, result, ODDS_RATIOS)
 
 
-def _fit(rows: DataFrame, vocabulary: list[str], sizes: ClassSizes, penalty: float) -> list[float]:
-    """The coefficients in the order of ``vocabulary``, and last the intercept."""
+def _fit(rows: DataFrame, width: int, sizes: ClassSizes, penalty: float) -> dict[str, float]:
+    """The odds ratios by ``<categorical>=<value>``, for all ``width`` values and the intercept."""
     tokens = F.array(*(F.concat(F.lit(f"{name}="), name) for name in CATEGORICALS))
-    one_hot = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    encoded = one_hot.transform(rows.withColumn("tokens", tokens))
-    examples = encoded.select("is_action", "features", F.lit(1.0).alias("weight"))
+    listed = rows.withColumn("tokens", tokens)
+    one_hot = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=width).fit(listed)
+    examples = one_hot.transform(listed).select("is_action", "features", F.lit(1.0).alias("weight"))
     regression = LogisticRegression(
         labelCol="is_action",
         weightCol="weight",
@@ -62,8 +59,9 @@ def _fit(rows: DataFrame, vocabulary: list[str], sizes: ClassSizes, penalty: flo
         maxIter=1_000,
         tol=1e-9,
     )
-    fitted = regression.fit(examples.union(_scaling_row(rows, len(vocabulary), sizes, penalty)))
-    return [*fitted.coefficients.toArray().tolist(), fitted.intercept]
+    fitted = regression.fit(examples.union(_scaling_row(rows, width, sizes, penalty)))
+    names = [*one_hot.vocabulary, f"{INTERCEPT}={INTERCEPT}"]
+    return dict(zip(names, map(math.exp, [*fitted.coefficients.toArray(), fitted.intercept])))
 
 
 def _scaling_row(rows: DataFrame, width: int, sizes: ClassSizes, penalty: float) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadcast.config import CATEGORICALS, DEFAULT_MODEL
 from leadcast.features.hits import session_labels
-from leadcast.features.rates import hit_features
+from leadcast.features.rates import FEATURE, hit_features
 from leadcast.features.sessions import attach_label, labelled_sessions, session_features
 from leadcast.models import (
     encoding,
@@ -38,10 +38,13 @@ ROW = ("row_no", "session_id")
 TEST_FROM = datetime.date(2024, 6, 1)
 
 
-def predict_sessions(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+def predict_sessions(
+    spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
+) -> DataFrame:
     """A saved model's score and prediction for every sessions row."""
     model = load_model(spark, data_dir, model_name)
-    return scoring.predict(*read_history(spark, data_dir), model).select(*ROW, "score", "prediction")
+    scored = scoring.predict(*read_history(spark, data_dir), model)
+    return scored.select(*ROW, "score", "prediction")
 
 
 def score_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,8 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sessions row's inputs, in the order that the saved model lists them."""
     model = load_model(spark, data_dir)
-    aligned = scoring.align_features(scoring.model_inputs(*read_history(spark, data_dir), model), model)
+    inputs = scoring.model_inputs(*read_history(spark, data_dir), model)
+    aligned = scoring.align_features(inputs, model)
     return aligned.select(*ROW, "visit_number", "category_values", "rate_values")
 
 
@@ -72,7 +76,9 @@ def model_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.feature_coverage(rates, read_table(spark, data_dir, "model_features"))
 
 
-def stratified_split(spark: SparkSession, data_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, seed: int = sampling.DEFAULT_SEED
+) -> DataFrame:
     """The labelled rows, with a fifth of each class set aside for testing."""
     return sampling.stratified_split(_labelled_rows(spark, data_dir), seed=seed)
 
@@ -109,7 +115,7 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the classifier; each labelled row's split and prediction, and the split's F1."""
+    """Train and save the classifier; each labelled row's prediction and its split's F1."""
     trial = training.train(*read_history(spark, data_dir), scratch_folder(spark, "models")).trial
     f1 = trial.f1_scores
     split_f1 = F.when(F.col("split_name") == "test", f1["f1_test"]).otherwise(f1["f1_train"])
@@ -138,7 +144,7 @@ def train_without_leakage(
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's chance of converting, as a model of the months before it would have seen it."""
+    """Each session's chance of converting, according to a model of the months before it."""
     return forecast.monthly_backtest(*read_history(spark, data_dir))
 
 
@@ -172,15 +178,17 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's inputs, ranked by how much its scores depend on them."""
     model = load_model(spark, data_dir)
-    return explain.feature_importance(scoring.model_inputs(*read_history(spark, data_dir), model), model)
+    inputs = scoring.model_inputs(*read_history(spark, data_dir), model)
+    return explain.feature_importance(inputs, model)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each input contributes to the score of every predicted conversion."""
     model = load_model(spark, data_dir)
-    scored = scoring.score_features(scoring.model_inputs(*read_history(spark, data_dir), model), model)
+    inputs = scoring.model_inputs(*read_history(spark, data_dir), model)
+    scored = scoring.score_features(inputs, model)
     explained = explain.contributions(scored.where(F.col("prediction") == 1), model, ROW)
-    return explained.select("row_no", "feature_family", "feature_name", "session_id", "contribution")
+    return explained.select("row_no", *FEATURE, "session_id", "contribution")
 
 
 def conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def client_views(sessions: DataFrame, hits: DataFrame, before: datetime.date) ->
     return seen.join(clients, "session_id").select("client_id", "item").distinct()
 
 
-def recommend(views: DataFrame, count: int = 10, max_dense_items: int = MAX_DENSE_ITEMS) -> DataFrame:
+def recommend(
+    views: DataFrame, count: int = 10, max_dense_items: int = MAX_DENSE_ITEMS
+) -> DataFrame:
     """For each client in ``views``, the ``count`` unviewed items with the highest ``affinity``."""
     views = materialize(views)
     viewers = materialize(views.groupBy("item").agg(F.count("*").alias("viewers")))
@@ -62,8 +64,10 @@ def recommend(views: DataFrame, count: int = 10, max_dense_items: int = MAX_DENS
     return _rank_by_joins(views, links, popularity, count, item_count)
 
 
-def _rank_by_matrix(views: DataFrame, links: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Rank all items for a block of clients by one matrix product, so only the lists are emitted."""
+def _rank_by_matrix(
+    views: DataFrame, links: DataFrame, popularity: DataFrame, count: int
+) -> DataFrame:
+    """Rank all items for a block of clients by one matrix product, emitting only the lists."""
     catalog, linked = popularity.toArrow().sort_by("item"), links.toArrow()
     items, base = catalog["item"].combine_chunks(), catalog["affinity"].to_numpy()
     matrix = np.zeros((len(items), len(items)))
@@ -106,7 +110,7 @@ def _rank_by_joins(
     sliced = slice_by_range(popularity.withColumn("unpopularity", -F.col("affinity")), order)
     places = look_back(sliced, [], order, sums={"place": F.lit(1)}).select("place", "item")
     needed = F.sequence(F.lit(0), F.least(F.col("count") + count, F.lit(item_count)) - 1)
-    wanted = views.groupBy("client_id").count().select("client_id", F.explode(needed).alias("place"))
+    wanted = views.groupBy("client_id").count().withColumn("place", F.explode(needed))
 
     fill_ins = salted_join(wanted, places, ["place"], "inner", ["client_id"])
     pointed_to = salted_join(views, links, ["item"], "inner", ["client_id"])

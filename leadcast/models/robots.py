@@ -29,7 +29,9 @@ _DEVICE = ("device_category", "device_brand", "device_screen_resolution", "devic
 _MIN_SPREAD = math.log(2)
 
 
-def detect_robots(sessions: DataFrame, hits: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+def detect_robots(
+    sessions: DataFrame, hits: DataFrame, cutoff: float = DEFAULT_CUTOFF
+) -> DataFrame:
     """One row per session of either table, with its signals, two scores and a ``verdict``.
 
     The verdict is ``robot`` if the session's own hits or active days score above ``cutoff``,
@@ -45,7 +47,10 @@ def detect_robots(sessions: DataFrame, hits: DataFrame, cutoff: float = DEFAULT_
     clients = materialize(
         visits.where(F.col("client_id").isNotNull())
         .groupBy("client_id")
-        .agg(F.count("*").alias("client_sessions"), F.count_distinct("device").alias("client_devices"))
+        .agg(
+            F.count("*").alias("client_sessions"),
+            F.count_distinct("device").alias("client_devices"),
+        )
     )
 
     activity = activity.withColumn("robot_score", _learn_score(activity, SESSION_SIGNALS))

@@ -27,7 +27,8 @@ def segment_sessions(hits: DataFrame, segments: int = 5, seed: int = DEFAULT_SEE
     """
     known = hits.dropna(subset=["session_id", "event_action"])
     counts = materialize(known.groupBy("session_id", "event_action").count())
-    actions = sorted(collect_bounded(counts.select("event_action").distinct(), MAX_ACTIONS, "actions"))
+    distinct = counts.select("event_action").distinct()
+    actions = sorted(collect_bounded(distinct, MAX_ACTIONS, "actions"))
     if not actions:
         return local_table(hits.sparkSession, [], SEGMENTS)
 
@@ -50,7 +51,7 @@ def _action_mixes(counts: DataFrame, actions: list[str]) -> DataFrame:
     )
     mix = F.transform(
         "counts",
-        lambda entry: F.struct(entry["position"], (entry["count"] / F.col("hit_count")).alias("value")),
+        lambda own: F.struct(own["position"], (own["count"] / F.col("hit_count")).alias("value")),
     )
     return (
         counts.join(F.broadcast(positions), "event_action")

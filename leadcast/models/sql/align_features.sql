@@ -10,7 +10,8 @@ categories AS (
 keyed AS (
     SELECT
         *,
-        map_from_entries([(r.feature_family || ':' || r.feature_name, r.rate) FOR r IN rates]) AS own,
+        map_from_entries([(r.feature_family || ':' || r.feature_name, r.rate) FOR r IN rates])
+            AS own,
         (
             SELECT list(feature_family || ':' || feature_name ORDER BY feature_no)
             FROM inputs

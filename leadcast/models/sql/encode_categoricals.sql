@@ -10,7 +10,8 @@ SELECT
     level_value,
     count(is_action) AS train_rows,
     count(*) FILTER (is_action = 1) AS positives,
-    (positives + 10 * (SELECT coalesce(avg(is_action), 0) FROM training)) / (train_rows + 10) AS encoded
+    (positives + 10 * (SELECT coalesce(avg(is_action), 0) FROM training)) / (train_rows + 10)
+        AS encoded
 FROM category_levels
 LEFT JOIN training USING (row_no)
 GROUP BY feature_name, level_value

@@ -4,7 +4,7 @@ WITH judged AS (
         is_action,
         feature_family,
         len([r FOR r IN rates IF feature_family IN ('any', r.feature_family)]) > 0 AS flagged
-    FROM (SELECT *, unnest(['source', 'item', 'brand', 'any']) AS feature_family FROM session_features)
+    FROM session_features, unnest(['source', 'item', 'brand', 'any']) AS listed (feature_family)
 )
 SELECT
     feature_family,

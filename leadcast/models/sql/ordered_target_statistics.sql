@@ -5,7 +5,8 @@ WITH per_level AS (
         row_no,
         is_action,
         feature_name,
-        (coalesce(sum(is_action) OVER earlier, 0)::DOUBLE + 0.5) / (count(*) OVER earlier + 1) AS stat
+        (coalesce(sum(is_action) OVER earlier, 0)::DOUBLE + 0.5) / (count(*) OVER earlier + 1)
+            AS stat
     FROM current_sessions
     JOIN category_levels USING (row_no)
     WHERE is_action IS NOT NULL

@@ -140,7 +140,7 @@ def _to_document(model: TreeModel) -> dict:
         "features": model.features,
         "splits": [{"feature": s.feature, "border": s.border, "levels": s.levels} for s in place],
         "trees": [
-            {"number": tree.number, "splits": [place[s] for s in tree.splits], "leaves": tree.leaves}
+            dict(number=tree.number, splits=[place[s] for s in tree.splits], leaves=tree.leaves)
             for tree in model.trees
         ],
     }

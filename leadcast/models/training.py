@@ -65,7 +65,8 @@ class Trial:
         """The F1 of :attr:`predictions`, as ``f1_train`` and ``f1_test``."""
         counts = confusion_counts(F.col("is_action"), F.col("prediction") == 1)
         by_split = self.predictions.groupBy("split_name").agg(*counts)
-        return {f"f1_{name}": f1 for name, f1 in by_split.select("split_name", f1_score()).collect()}
+        scores = dict(by_split.select("split_name", f1_score()).collect())
+        return {"f1_train": scores["train"], "f1_test": scores["test"]}
 
     def loss_curve(self) -> DataFrame:
         """The log loss of both splits after each tree, weighted by the train rows' classes."""
@@ -119,7 +120,7 @@ def labelled_features(
 ) -> DataFrame:
     """The rows of the feature table that have a label, stored for the many passes of training."""
     require_columns(sessions, "sessions", fields_of(schemas.SESSIONS, ["row_no"]))
-    return materialize(session_features(sessions, hits, rules).where(F.col("is_action").isNotNull()))
+    return materialize(session_features(sessions, hits, rules).dropna(subset=["is_action"]))
 
 
 def fit_best(

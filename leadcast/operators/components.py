@@ -49,7 +49,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("target"))
         for end in ("a", "b")
     ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*drawn).alias("offer"))
+    offers = edges.withColumns({"node": F.explode(F.array("a", "b")), "offer": F.least(*drawn)})
     return offers.groupBy("node").agg(F.min("offer")["target"].alias("component"))
 
 

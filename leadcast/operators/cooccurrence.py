@@ -73,7 +73,7 @@ def pair_counts(
         .where(F.size("items") > 1)
         .withColumn("blocks", F.array_distinct(F.transform("items", block_of)))
         .withColumn("left_block", F.explode("blocks"))
-        .withColumn("right_block", F.explode(F.filter("blocks", lambda b: b >= F.col("left_block"))))
+        .withColumn("right_block", F.expr("explode(filter(blocks, block -> block >= left_block))"))
         .select(
             "left_block",
             "right_block",

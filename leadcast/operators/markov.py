@@ -48,7 +48,8 @@ def solve_chain(
     onward = moves.where(F.col("origin").isNotNull()).select("origin", "target", "count")
     listed = states.take(max_dense_states + 1)
     if len(listed) <= max_dense_states:
-        solved = local_table(moves.sparkSession, _invert(sorted(listed), onward.collect()), SOLUTION)
+        inverted = _invert(sorted(listed), onward.collect())
+        solved = local_table(moves.sparkSession, inverted, SOLUTION)
     else:
         solved = _iterate(materialize(states), onward, own_visits, tolerance)
     return solved if own_visits else solved.drop("own_visits")
@@ -73,7 +74,7 @@ def _invert(states: list[tuple[str, int]], moves: list[tuple[str, str | None, in
 
 
 def _iterate(states: DataFrame, moves: DataFrame, own_visits: bool, tolerance: float) -> DataFrame:
-    """Sum what walks collect after 0, 1, 2... moves; ``gain`` is the latest term of each ``sum``."""
+    """Sum what walks collect after 0, 1, 2... moves; ``gain`` is each ``sum``'s latest term."""
     origins = states.withColumnRenamed("state", "origin")
     shares = materialize(
         salted_join(moves, origins, ["origin"], "inner", ["target"]).select(
@@ -101,6 +102,9 @@ def _iterate(states: DataFrame, moves: DataFrame, own_visits: bool, tolerance: f
             .agg(F.sum("gain").alias("gain"), F.sum("sum").alias("sum"))
         )
 
-    measures = [total(F.when(F.col("measure") == m, F.col("sum"))).alias(m) for m in SOLUTION.names[2:]]
+    measures = [
+        total(F.when(F.col("measure") == name, F.col("sum"))).alias(name)
+        for name in ("win_probability", "expected_moves", "own_visits")
+    ]
     wanted = sums.where((F.col("measure") != "own_visits") | (F.col("of") == F.col("state")))
     return states.join(wanted.groupBy("state").agg(*measures), "state")

@@ -95,7 +95,8 @@ def look_back(
         sliced.where(F.col(SLICE).isNotNull())
         .groupBy(*by, SLICE)
         .agg(*(summary(name, value).alias(name) for name, value in wanted.items()))
-        .select(*by, SLICE, *(preceding(n, F.col(n), across).alias(f"_carried_{n}") for n in wanted))
+        .withColumns({f"_carried_{name}": preceding(name, F.col(name), across) for name in wanted})
+        .drop(*wanted)
     )
     return (
         sliced.withColumns({name: preceding(name, value, within) for name, value in wanted.items()})

@@ -73,7 +73,8 @@ class StagedPair:
 
         def compute() -> DataFrame:
             rates = self.rates()
-            return features_from_stored(self._read("sessions", ("row_no", *schemas.SESSION_INPUTS)), rates)
+            sessions = self._read("sessions", ("row_no", *schemas.SESSION_INPUTS))
+            return features_from_stored(sessions, rates)
 
         return self._staging.stage("features", self._all_inputs, compute)
 
@@ -82,7 +83,8 @@ class StagedPair:
         model = load_model(self._spark, model_folder, model_name)
 
         def compute() -> DataFrame:
-            return score_features(self.features(), model).select("row_no", "session_id", "prediction")
+            scored = score_features(self.features(), model)
+            return scored.select("row_no", "session_id", "prediction")
 
         return self._staging.stage("predictions", (self._all_inputs, model), compute)
 
@@ -129,8 +131,15 @@ def csv_to_log(
 ) -> None:
     """Write ``prediction.csv`` to the staging folder, then log one prediction per session."""
     log = open_log(spark, log_location)
-    if not log.has_run(LOG_JOB, run_time):
+    if not log.is_finished(LOG_JOB, run_time):
         predictions = csv_to_csv(
-            spark, sessions_csv, hits_csv, staging_folder, staging_folder, model_folder, model_name, rules
+            spark,
+            sessions_csv,
+            hits_csv,
+            staging_folder,
+            output_folder=staging_folder,
+            model_folder=model_folder,
+            model_name=model_name,
+            rules=rules,
         )
         log.append(last_prediction_per_session(predictions, "row_no"), LOG_JOB, run_time)

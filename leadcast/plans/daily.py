@@ -54,19 +54,25 @@ def open_drop(
 
 
 def ingest(
-    spark: SparkSession, files: str | DataFrame, kind: str, table_folder: str, quarantine_folder: str
+    spark: SparkSession,
+    files: str | DataFrame,
+    kind: str,
+    table_folder: str,
+    quarantine_folder: str,
 ) -> DataFrame:
     """Store the typed ``sessions`` or ``hits`` records by ``batch_date``; return the whole table.
 
     Repeated records are all kept. A rerun replaces the dates of its files and no others.
     """
     drop = open_drop(spark, files, quarantine_folder, RECORD_SCHEMAS[kind].names, kind)
-    return replace_dates(drop.sessions if kind == "sessions" else drop.hits, table_folder, drop.dates)
+    records = drop.sessions if kind == "sessions" else drop.hits
+    return replace_dates(records, table_folder, drop.dates)
 
 
 def skip_empty_batches(records: DataFrame, drop: Drop) -> DataFrame:
     """The records of the dates that have both sessions and hits."""
-    return records.where(F.col("batch_date").isin([b.date for b in drop.batches if b.can_be_scored]))
+    dates = [batch.date for batch in drop.batches if batch.can_be_scored]
+    return records.where(F.col("batch_date").isin(dates))
 
 
 def batch_features(drop: Drop, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
@@ -129,7 +135,7 @@ def json_to_log(
     A session that is scored on two dates gets two rows, and an empty date adds none.
     """
     log = open_log(spark, log_location)
-    if not log.has_run(LOG_JOB, run_time):
+    if not log.is_finished(LOG_JOB, run_time):
         model = load_model(spark, model_folder, model_name)
         drop = open_drop(spark, files, quarantine_folder)
         log.append(score_batches(drop, model, rules), LOG_JOB, run_time)

@@ -35,7 +35,8 @@ def retrain_and_score(
     spark = sessions.sparkSession
     run = run_name("retraining", run_time)
     if load_scores(spark, model_folder, model_name).get("run") != run:
-        train(sessions, hits, model_folder, model_name, settings=settings, rules=rules, notes={"run": run})
+        notes = {"run": run}
+        train(sessions, hits, model_folder, model_name, settings=settings, rules=rules, notes=notes)
 
     model = load_model(spark, model_folder, model_name)
     drop = open_drop(spark, files, quarantine_folder)

@@ -9,7 +9,8 @@ split AS (
         FOR field IN regexp_extract_all(terminated, '("(?:[^"]|"")*"|[^",][^,]*|),', 1)
     ] AS texts
     FROM lines
-    WHERE terminated ~ '(("([^"]|"")*"|[^",][^,]*|),)*' AND NOT starts_with(terminated, ',session_id,')
+    WHERE terminated ~ '(("([^"]|"")*"|[^",][^,]*|),)*'
+        AND NOT starts_with(terminated, ',session_id,')
 )
 SELECT
     kind,

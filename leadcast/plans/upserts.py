@@ -117,7 +117,8 @@ def upsert_predictions(
     """
     spark = log.sparkSession
     table = prediction_table(spark, table_folder)
-    start = latest_per_key(log.dropna(), ["session_id"], ["date_time", "id"], ["prediction", "date_time"])
+    columns = ["prediction", "date_time"]
+    start = latest_per_key(log.dropna(), ["session_id"], ["date_time", "id"], columns)
     table.upsert(HISTORY, start.withColumn("previous_prediction", F.lit(None)))
 
     run = run_name("run", run_time)

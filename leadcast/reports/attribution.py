@@ -94,8 +94,9 @@ def markov_attribution(sessions: DataFrame, hits: DataFrame) -> DataFrame:
         previous={"previous_medium": F.col("utm_medium")},
     ).where(F.col("earlier_conversions") == 0)
 
-    arrival = F.struct(F.col("previous_medium").alias("origin"), F.col("utm_medium").alias("target"))
-    win = F.struct(F.col("utm_medium").alias("origin"), F.lit(None).cast("string").alias("target"))
+    medium = F.col("utm_medium")
+    arrival = F.struct(F.col("previous_medium").alias("origin"), medium.alias("target"))
+    win = F.struct(medium.alias("origin"), F.lit(None).cast("string").alias("target"))
     steps = F.slice(F.array(arrival, win), 1, 1 + F.col("is_action"))
     moves = materialize(journeys.select(F.inline(steps)).groupBy("origin", "target").count())
 
@@ -148,8 +149,9 @@ def _same_day_credit(touches: DataFrame, sized_like: DataFrame) -> DataFrame:
     sliced = slice_hot_groups(touches, _CLIENT_DAY, _WITHIN_DAY, sized_like)
     placed = look_back(sliced, _CLIENT_DAY, _WITHIN_DAY, sums={"earlier_today": F.lit(1)})
     offers = placed.withColumn("share", F.expr("is_action / (recent_visits + earlier_today + 1)"))
+    later = {"later_today": F.col("share")}
     return (
-        look_back(offers, _CLIENT_DAY, _WITHIN_DAY, {"later_today": F.col("share")}, descending=True)
+        look_back(offers, _CLIENT_DAY, _WITHIN_DAY, later, descending=True)
         .groupBy(*_CLIENT_DAY, *CHANNEL)
         .agg(
             F.count("*").alias("touches"),

@@ -24,6 +24,7 @@ def cohort_retention(sessions: DataFrame, hits: DataFrame) -> DataFrame:
     Weeks start on Monday. Both windows run over one row per week, however busy a client is.
     """
     first_week = F.min("week").over(Window.partitionBy("client_id"))
+    week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
     # Every client of a cohort is active in its first week, so that week has the most.
     cohort_size = F.max("active_clients").over(Window.partitionBy("cohort_week"))
     return (
@@ -31,7 +32,7 @@ def cohort_retention(sessions: DataFrame, hits: DataFrame) -> DataFrame:
         .groupBy("client_id", F.trunc("visit_date", "week").alias("week"))
         .agg(F.max("is_action").alias("converts"))
         .withColumn("cohort_week", first_week)
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .groupBy("cohort_week", week_no.alias("week_no"))
         .agg(F.count("*").alias("active_clients"), F.sum("converts").alias("converting_clients"))
         .withColumn("cohort_size", cohort_size)
         .select("cohort_week", "week_no", "cohort_size", "active_clients", "converting_clients")

@@ -59,7 +59,12 @@ def campaign_performance(sessions: DataFrame, hits: DataFrame, z: float = 1.96)
     low, high = wilson_interval(conversions, visits, z)
     verdict = F.when(low > site_rate, "better").when(high < site_rate, "worse").otherwise("unclear")
     return campaigns.withColumns(
-        {"conversion_rate": conversions / visits, "rate_low": low, "rate_high": high, "verdict": verdict}
+        {
+            "conversion_rate": conversions / visits,
+            "rate_low": low,
+            "rate_high": high,
+            "verdict": verdict,
+        }
     )
 
 

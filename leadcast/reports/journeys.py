@@ -49,7 +49,7 @@ def landing_page_report(hits: DataFrame) -> DataFrame:
 
 
 def paths_to_conversion(hits: DataFrame) -> DataFrame:
-    """The last three actions before a session's first target action, and how often each path occurs.
+    """How often each path, of up to three actions, leads to a session's first target action.
 
     An action repeated in a row counts once. Steps that a short session lacks are null.
     """

@@ -84,7 +84,8 @@ def outlier_sessions(hits: DataFrame, percentile: int = 99) -> DataFrame:
     Distinct dates and pages are counted only for these few, after the others are filtered away.
     """
     sizes = materialize(session_labels(hits).drop("is_action"))
-    by_size = sorted(collect_bounded(sizes.groupBy("hit_count").count(), MAX_SESSION_SIZES, "sizes"))
+    histogram = sizes.groupBy("hit_count").count()
+    by_size = sorted(collect_bounded(histogram, MAX_SESSION_SIZES, "session sizes"))
     all_hits = sum(size * count for size, count in by_size)
     cutoff, missing = 0, percentile * sum(count for _, count in by_size)
     for cutoff, count in by_size:

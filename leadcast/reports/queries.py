@@ -42,7 +42,8 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_leads_per_day(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Each day's most promising visits that did not convert."""
-    return leads.top_leads_per_day(*read_history(spark, data_dir), load_model(spark, data_dir), count)
+    model = load_model(spark, data_dir)
+    return leads.top_leads_per_day(*read_history(spark, data_dir), model, count)
 
 
 def top_items_per_brand(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
@@ -122,7 +123,7 @@ def prediction_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_client_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct clients of each source per day, month and overall, from stored daily sketches."""
+    """Each source's distinct clients per day, month and overall, from stored daily sketches."""
     summaries = sketches.daily_reach_summaries(read_table(spark, data_dir, "sessions"))
     return sketches.client_reach(replace_table(summaries, scratch_folder(spark, "reach"), "daily"))
 
@@ -139,5 +140,5 @@ def approx_frequent_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and cardinality of every column of sessions and hits."""
-    tables = {name: read_table(spark, data_dir, name).drop("row_no") for name in ("sessions", "hits")}
-    return sketches.column_profile(tables)
+    sessions, hits = (table.drop("row_no") for table in read_history(spark, data_dir))
+    return sketches.column_profile({"sessions": sessions, "hits": hits})

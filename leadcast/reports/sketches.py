@@ -1,4 +1,4 @@
-"""Estimates from fixed-size summaries, for questions whose exact answer would shuffle every value."""
+"""Estimates from fixed-size summaries, where an exact answer would shuffle every value."""
 
 from __future__ import annotations
 
@@ -36,9 +36,9 @@ def daily_reach_summaries(sessions: DataFrame) -> DataFrame:
 
 
 def client_reach(summaries: DataFrame) -> DataFrame:
-    """Each source's distinct clients per ``day``, ``month`` and ``all``, from daily summaries alone."""
+    """Each source's distinct clients per ``day``, ``month`` and ``all``, from daily summaries."""
     periods = F.expr(
-        "stack(3, 'day', visit_date, 'month', trunc(visit_date, 'month'), 'all', CAST(NULL AS DATE))"
+        "stack(3, 'day', visit_date, 'month', trunc(visit_date, 'month'), 'all', NULL)"
     )
     return (
         summaries.select("*", periods.alias("period_kind", "period_start"))
@@ -48,7 +48,7 @@ def client_reach(summaries: DataFrame) -> DataFrame:
 
 
 def session_depth(sessions: DataFrame, hits: DataFrame) -> DataFrame:
-    """Quantiles of the hits per session, by kind of device and outcome, to a rank error of 0.01%."""
+    """Quantiles of the hits per session by kind of device and outcome, within 0.01% in rank."""
     quantiles = F.percentile_approx("hit_count", list(DEPTH_QUANTILES.values()), 10_000)
     return (
         fill_categoricals(current_sessions(sessions, "device_category"))
@@ -72,7 +72,7 @@ def frequent_pages(hits: DataFrame, share: float = 0.002) -> DataFrame:
     leaders, tracked = math.ceil(8 / share), math.ceil(40 / share)
     summaries = materialize(
         hits.where(F.col("hit_page_path").isNotNull())
-        .select(urls.page(F.col("hit_page_path")).alias("page"), F.spark_partition_id().alias("task"))
+        .withColumns({"page": urls.page(F.col("hit_page_path")), "task": F.spark_partition_id()})
         .groupBy("task")
         .agg(F.count("*").alias("hits"), F.expr(f"approx_top_k(page, {leaders}, {tracked}) AS top"))
     )
@@ -87,7 +87,7 @@ def frequent_pages(hits: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, empty texts and estimated distinct values of every column, in one scan per table."""
+    """Every column's rows, nulls, empty texts and estimated distinct values, in one scan."""
     return reduce(DataFrame.unionByName, (_profile(name, rows) for name, rows in tables.items()))
 
 

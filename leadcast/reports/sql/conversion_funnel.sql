@@ -19,7 +19,8 @@ starts AS (
 ),
 completions AS (
     FROM steps
-    SEMI JOIN starts ON starts.session_id = steps.session_id AND starts.hit_number < steps.hit_number
+    SEMI JOIN starts
+        ON starts.session_id = steps.session_id AND starts.hit_number < steps.hit_number
     WHERE step = 3
 )
 SELECT

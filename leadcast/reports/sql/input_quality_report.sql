@@ -5,7 +5,8 @@ WITH of_sessions AS (
         count(*) - count(DISTINCT session_id) AS repeated_session_id,
         (SELECT count(*) FROM sessions ANTI JOIN hits USING (session_id)) AS no_hits,
         count(*) - count(visit_date) AS null_visit_date,
-        count(*) - count(*) FILTER (visit_time ~ '([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AS bad_visit_time,
+        count(*) - count(*) FILTER (visit_time ~ '([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+            AS bad_visit_time,
         count(*) - count(*) FILTER (visit_number >= 1) AS bad_visit_number,
         count(*) - count(*) FILTER (client_id ~ '\d+\.\d{10}') AS bad_client_id
     FROM sessions

@@ -11,7 +11,10 @@ tagged AS (
     WHERE token IS NOT NULL AND source IS NOT NULL
 ),
 per_token AS (
-    SELECT token, count(DISTINCT session_id) AS tagged_sessions, count(DISTINCT source) AS source_count
+    SELECT
+        token,
+        count(DISTINCT session_id) AS tagged_sessions,
+        count(DISTINCT source) AS source_count
     FROM tagged
     GROUP BY token
 )

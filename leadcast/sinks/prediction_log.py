@@ -1,4 +1,4 @@
-"""The prediction log: an append-only table of ``id``, ``session_id``, ``prediction``, ``date_time``.
+"""The prediction log: an append-only table of each run's numbered and stamped predictions.
 
 All rows of a run share its time. A restart of a run, which gives the same time, adds nothing twice,
 while a run with another time adds its sessions again. A log expects one writer at a time.
@@ -80,7 +80,8 @@ class TableLog(ABC):
         """Append a run's predictions with the next free ids, creating the log if it is absent."""
         self._write(local_table(self.spark, [], PREDICTION_LOG))
         logged = self.read().where(F.col("date_time") == as_utc(run_time))
-        missing = predictions.select(*PREDICTIONS.names).exceptAll(logged.select(*PREDICTIONS.names))
+        columns = PREDICTIONS.names
+        missing = predictions.select(*columns).exceptAll(logged.select(*columns))
         self._write(_as_entries(missing, self.read(), run_time))
 
     @abstractmethod
@@ -107,7 +108,7 @@ class CatalogLog(TableLog):
 
 
 class DatabaseLog(TableLog):
-    """A log kept in a database that all executors can reach. Its JDBC jar must be on the class path."""
+    """A log kept in a database that all executors can reach. Spark needs its JDBC jar."""
 
     def __init__(
         self, spark: SparkSession, url: str, table: str = "predictions", connections: int = 8

@@ -64,7 +64,7 @@ def write_daily_json(predictions: DataFrame, folder: str) -> None:
 def read_daily_json(spark: SparkSession, folder: str) -> DataFrame:
     """What :func:`write_daily_json` wrote, with a null session and prediction for each ``{}``."""
     lines = local_table(spark, [], _JSON_LINES)
-    if filesystem.exists(spark, folder):
+    if any(name.startswith("file=") for name in filesystem.list_names(spark, folder)):
         lines = spark.read.schema(_JSON_LINES).text(folder)
     entry = F.col("value").substr(F.lit(2), F.length("value") - 2)
     parsed = F.from_json(F.concat(F.lit("{"), entry, F.lit("}")), "map<string, int>")

@@ -157,11 +157,12 @@ def unpack_envelopes(
     checked = opened.withColumn("reason", F.when(is_data, _envelope_problem()))
     is_rejected = F.col("reason").isNotNull()
     records = F.when(is_data & ~is_rejected, _envelope_records())
+    status = F.when(is_rejected, "rejected").when(is_data, "accepted").otherwise("ignored")
     per_file = checked.select(
         "file_path",
         "file_kind",
         "batch_date",
-        F.when(is_rejected, "rejected").when(is_data, "accepted").otherwise("ignored").alias("status"),
+        status.alias("status"),
         F.array_size(records).cast("bigint").alias("record_count"),
         "reason",
         F.when(is_rejected, F.col("body")).alias("content"),
@@ -205,7 +206,8 @@ def pair_batches(drop: Drop) -> DataFrame:
         F.count_if(~no_sessions & no_hits).alias("sessions_without_hits"),
         total(F.when(no_sessions, F.col("hit_records"))).alias("orphan_hits"),
     )
-    outcome = F.when(F.col("session_files") == 0, "no_sessions").when(no_sessions | no_hits, "empty")
+    no_files = F.col("session_files") == 0
+    outcome = F.when(no_files, "no_sessions").when(no_sessions | no_hits, "empty")
     return per_date.withColumn("outcome", outcome.otherwise("score"))
 
 

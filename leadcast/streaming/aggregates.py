@@ -49,7 +49,7 @@ class _RunningAggregate(StreamJob):
 
 
 class SessionRates(_RunningAggregate):
-    """Every session's counts and action rate per source, item and brand, with sources as they are."""
+    """Every session's counts and action rate per item, brand and unmerged, unpruned source."""
 
     SCHEMA = schema_of(*rates.COUNTS, rate=DOUBLE)
     KEYS = ("session_id", *rates.FEATURE)

@@ -170,9 +170,11 @@ class SessionConversions(StreamJob):
         old_actions = on_dates_of(self._actions.read(without=batch), new_visits, "visit_date")
 
         def match(actions: DataFrame, visits: DataFrame) -> DataFrame:
-            return salted_join(actions, visits, ["session_id", "visit_date"], "inner", ["hit_row_no"])
+            on = ["session_id", "visit_date"]
+            return salted_join(actions, visits, on, "inner", spread_by=["hit_row_no"])
 
-        self._leads.append(batch, match(new_actions, all_visits).union(match(old_actions, new_visits)))
+        leads = match(new_actions, all_visits).union(match(old_actions, new_visits))
+        self._leads.append(batch, leads)
 
 
 def _append_unseen(table: BatchTable, batch: str, rows: DataFrame, date_column: str) -> DataFrame:

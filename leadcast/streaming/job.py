@@ -87,7 +87,7 @@ def by_date(rows: DataFrame, column: str) -> DataFrame:
 
 
 def on_dates_of(stored: DataFrame, arrived: DataFrame, column: str) -> DataFrame:
-    """The stored rows of the dates that occur in an increment, by a filter that reaches the scan."""
+    """The stored rows of an increment's dates, by a filter that reaches the scan."""
     dates = collect_bounded(arrived.select(column).distinct(), MAX_DATES, "dates")
     return stored.where(F.col(column).isin([date for date, in dates]))
 

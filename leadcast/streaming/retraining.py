@@ -1,9 +1,9 @@
-"""Scoring the drop folders with a model that is replaced when the traffic has moved away from it."""
+"""Scoring the drop folders with a model that is replaced when the traffic has moved on."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +101,8 @@ class DriftRetraining(DailyScoring):
     @cached_property
     def _history(self) -> DataFrame:
         staging = Staging(self.spark, self.folder)
-        return staging.stage("history", None, lambda: training.labelled_features(*self._raw_history))
+        compute = partial(training.labelled_features, *self._raw_history)
+        return staging.stage("history", None, compute)
 
     def _update(self, batch: str, changed_dates: Drop) -> None:
         features = materialize(_keyed(batch_features(changed_dates)))
@@ -129,7 +130,7 @@ class DriftRetraining(DailyScoring):
         baseline = self._baseline(batch, model)
         shifted, psi = drift.largest_shift(recent, baseline)
         f1, expected_f1 = drift.f1_of(recent, model), baseline[0].f1
-        decision |= {"most_shifted_input": shifted, "psi": psi, "f1": f1, "expected_f1": expected_f1}
+        decision.update(most_shifted_input=shifted, psi=psi, f1=f1, expected_f1=expected_f1)
         if psi <= self.policy.max_psi and f1 >= expected_f1 - self.policy.max_f1_drop:
             return decision | {"outcome": "no_drift"}
 
@@ -141,14 +142,18 @@ class DriftRetraining(DailyScoring):
         self._set_baseline(batch, recent, f1)
         return decision | contest | {"outcome": "kept"}
 
-    def _challenge(self, name: str, model: TreeModel, recent: DataFrame, changed_dates: Drop) -> dict:
-        """Train and save a challenger, unless an interrupted run has; give both held-out F1 values."""
+    def _challenge(
+        self, name: str, model: TreeModel, recent: DataFrame, changed_dates: Drop
+    ) -> dict:
+        """Both models' held-out F1. A challenger that an interrupted run has saved is kept."""
         contest = load_scores(self.spark, self.challenger_folder, name)
         if contest:
             return contest
-        split = materialize(stratified_split(recent, self.policy.held_out_share, self.settings.seed))
+        share = self.policy.held_out_share
+        split = materialize(stratified_split(recent, share, self.settings.seed))
         held_out = split.where(F.col("split_name") == "test")
-        other_dates = Drop(self._entries.read().where(~F.col("batch_date").isin(changed_dates.dates)))
+        is_recent = F.col("batch_date").isin(changed_dates.dates)
+        other_dates = Drop(self._entries.read().where(~is_recent))
         daily = recent.unionByName(_keyed(batch_features(other_dates)).dropna(subset=["is_action"]))
         # A held-out visit may be restated in the history or on another date, and must stay unseen.
         known = self._history.unionByName(daily.drop("batch_date"))

@@ -21,7 +21,9 @@ from leadcast.schemas import BIGINT, schema_of
 from tests.support import START, TARGET
 
 LEVELS = ["a", "a", "a", "A", "b", " b", "", "(none)", "it's ${x}\\", "я", "😀", "ﬀ", None]
-SOURCES = ["google", "google_poisk", "google_poisk_web", "Google", "vk", "mail", "a.b", "ab", "", None]
+SOURCES = [
+    "google", "google_poisk", "google_poisk_web", "Google", "vk", "mail", "a.b", "ab", "", None
+]
 ITEMS = ["ab/cd", "ab/cd", "ab/ef", "AB/cd", "gh-ij", "gh-ij/k", "лада/веста", "ab/c6-allway", None]
 ACTIONS = ["view"] * 6 + ["tap"] * 3 + ["View", "", START, TARGET, f"{TARGET} ", None]
 RATES = [
@@ -34,14 +36,19 @@ RATES = [
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     chance = random.Random(seed)
     pick = chance.choice
-    days = [datetime.date(2024, 3, 30) + datetime.timedelta(n) for n in (0, 1, 2, 9, 31, 32, 63, 64)]
+    days = [
+        datetime.date(2024, 3, 30) + datetime.timedelta(n) for n in (0, 1, 2, 9, 31, 32, 63, 64)
+    ]
     days += [days[4]] * 4 + [datetime.date(2024, 9, 1), None]
     ids = [f"{chance.randrange(110)}.{n}" for n in range(150)]
 
+    def client(n: int) -> str | None:
+        return pick(["1.0000000001", f"{chance.randrange(40)}.17", f"2.{n:010}"] * 3 + [None])
+
     sessions = [
         {
             "session_id": session_id,
-            "client_id": pick(["1.0000000001", f"{chance.randrange(40)}.17", f"2.{n:010}", None][: 3 + n % 2]),
+            "client_id": client(n),
             "visit_date": pick(days),
             "visit_time": pick(["00:00:00", "23:59:59", "10:00:00", "24:00:00", "9:00", "", None]),
             "visit_number": pick([1, 1, 2, 3, 9, 0, -1, None]),
@@ -53,7 +60,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     def url() -> str | None:
         item, source = pick(ITEMS), pick(SOURCES + [f"once{chance.randrange(99)}"])
         path = f"x/cars/all/{item}" if item else pick(["x/", "X/", "x/cars/all/ab"])
-        query = "" if source is None else pick(["?", "?p=1&to=2&"]) + f"utm_source{pick(['', '_1'])}={source}"
+        key = pick(["?", "?p=1&to=2&"]) + pick(["utm_source", "utm_source_1"])
+        query = "" if source is None else f"{key}={source}"
         return pick([path + query] * 12 + ["", None])
 
     hits = [
@@ -89,14 +97,21 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     for model, listed in (("last", inputs), ("previous", inputs[:-3])):
         for number, (family, name) in enumerate(listed):
             features.append(
-                {"model_name": model, "feature_no": number, "feature_family": family, "feature_name": name}
+                {
+                    "model_name": model,
+                    "feature_no": number,
+                    "feature_family": family,
+                    "feature_name": name,
+                }
             )
         for number in range(12):
             tested = [pick(listed[:4] + listed[14:]) for _ in range(3)]
             tested[2] = pick(tested)
             leaves = [chance.randint(-8, 8) / 8 for _ in range(8)]
             splits = [_split(chance, *feature) for feature in tested]
-            trees.append({"model_name": model, "tree_no": number, "splits": splits, "leaf_values": leaves})
+            trees.append(
+                {"model_name": model, "tree_no": number, "splits": splits, "leaf_values": leaves}
+            )
 
     for name, rows, schema in (
         ("sessions", sessions, schemas.SESSIONS),
@@ -107,7 +122,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     ):
         keys = chance.sample(range(-50, 10**12, 997), len(rows))
         keyed = [{schema.names[0]: key, **row} for key, row in zip(keys, rows)]
-        pq.write_table(pa.Table.from_pylist(keyed, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(keyed, to_arrow_schema(schema)), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 

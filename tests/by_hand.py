@@ -27,7 +27,9 @@ def input_values(row: dict, model: TreeModel) -> dict[Feature, object]:
 def score(values: dict[Feature, object], model: TreeModel) -> float:
     def holds(split: Split) -> bool:
         value = values[split.feature]
-        return value in split.levels if split.border is None else value is not None and value > split.border
+        if split.border is None:
+            return value in split.levels
+        return value is not None and value > split.border
 
     leaves = (sum(holds(s) << bit for bit, s in enumerate(tree.splits)) for tree in model.trees)
     return sum(tree.leaves[leaf] for tree, leaf in zip(model.trees, leaves))
@@ -40,6 +42,8 @@ def f1(rows: Sequence[dict]) -> float:
 
 def auc(rows: Sequence[dict]) -> float:
     negatives, positives = (
-        np.array([row["probability"] for row in rows if row["is_action"] == label]) for label in (0, 1)
+        np.array(
+            [row["probability"] for row in rows if row["is_action"] == label]
+        ) for label in (0, 1)
     )
     return float((np.sign(positives[:, None] - negatives).mean() + 1) / 2)

@@ -12,9 +12,8 @@ from tests.support import records, sql_result
 
 def numbered(name: str, folder: str, condition: str = "true") -> pa.Table:
     """The rows of a statement that meet a condition, with a fresh ``row_no``."""
-    others = "COLUMNS(lambda name: name != 'row_no')"
-    sql = f"SELECT row_number() OVER () AS row_no, {others} FROM ({load_sql(name)}) WHERE {condition}"
-    return sql_result(sql, folder)
+    columns = "row_number() OVER () AS row_no, COLUMNS(lambda name: name != 'row_no')"
+    return sql_result(f"SELECT {columns} FROM ({load_sql(name)}) WHERE {condition}", folder)
 
 
 def predictions_by_row(folder: str, sessions: pa.Table, hits: pa.Table) -> dict[int, int]:
@@ -48,4 +47,6 @@ def csv_predictions(folder: str) -> list[tuple]:
     lines = sql_result(load_sql("scan_sessions_csv"), folder)
     sessions = lines.set_column(0, "row_no", pa.array(range(lines.num_rows)))
     predicted = predictions_by_row(folder, sessions, numbered("scan_hits_csv", folder))
-    return [(row["row_no"], row["session_id"], predicted[at]) for at, row in enumerate(records(lines))]
+    return [
+        (row["row_no"], row["session_id"], predicted[at]) for at, row in enumerate(records(lines))
+    ]

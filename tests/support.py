@@ -97,7 +97,9 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
 def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """Rows as plain nested tuples, in an order that depends only on their values."""
     listed = records(rows) if isinstance(rows, DataFrame | pa.Table) else rows
-    return sorted(map(_plain, listed), key=lambda row: (_sort_key(row, False), _sort_key(row, True)))
+    return sorted(
+        map(_plain, listed), key=lambda row: (_sort_key(row, False), _sort_key(row, True))
+    )
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:

@@ -10,7 +10,16 @@ import pytest
 
 from leadcast.reports import attribution, journeys, queries
 from leadcast.sql_twins import load_sql
-from tests.support import assert_same_rows, data_dir, hit, hits_table, july, records, sessions_table, sql_result
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    hit,
+    hits_table,
+    july,
+    records,
+    sessions_table,
+    sql_result,
+)
 
 START, WON, LOST = 0, 1, 2
 
@@ -61,7 +70,9 @@ def test_the_odds_of_converting_from_each_action(spark, folder):
 
 
 def test_the_effect_of_removing_each_medium(spark, folder):
-    ordered = f"SELECT client_id, utm_medium, converts FROM ({load_sql('client_visits')}) ORDER BY place"
+    ordered = f"""
+        SELECT client_id, utm_medium, converts FROM ({load_sql("client_visits")}) ORDER BY place
+    """
     walks = walks_of(ordered, folder, keep_converting_step=True)
     touches = Counter(state for walk in walks for state in walk[1:-1])
     chance = solve(walks)[0][START]
@@ -69,7 +80,10 @@ def test_the_effect_of_removing_each_medium(spark, folder):
     per_effect = sum(walk[-1] == WON for walk in walks) / sum(effects.values())
     assert_same_rows(
         queries.markov_attribution(spark, folder),
-        [(medium, touches[medium], effect, effect * per_effect) for medium, effect in effects.items()],
+        [
+            (medium, touches[medium], effect, effect * per_effect)
+            for medium, effect in effects.items()
+        ],
     )
 
 

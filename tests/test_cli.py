@@ -17,17 +17,20 @@ def run(spark, tmp_path):
     folder = data_dir("sf0.001")
     write_files(tmp_path, tuples(sql_result("SELECT file_path, body FROM daily_files", folder)))
     for kind in ("sessions", "hits"):
-        text = f"SELECT '{kind}.csv', string_agg(line_text, chr(10) ORDER BY line_no) FROM {kind}_csv"
-        write_files(tmp_path, tuples(sql_result(text, folder)))
+        lines = sql_result(f"FROM {kind}_csv ORDER BY line_no", folder)["line_text"].to_pylist()
+        write_files(tmp_path, [(f"{kind}.csv", "\n".join(lines))])
 
     def run_command(command: str) -> int:
-        return main([word.replace("@", f"{tmp_path}/").replace("DATA", folder) for word in command.split()])
+        return main(
+            [word.replace("@", f"{tmp_path}/").replace("DATA", folder) for word in command.split()]
+        )
 
     return run_command
 
 
 def test_a_trained_model_scores_exports_alike_by_every_command(spark, run, tmp_path, capsys):
-    assert run("train --sessions DATA/sessions.parquet --hits DATA/hits.parquet --models @m --trees 2") == 0
+    history = "--sessions DATA/sessions.parquet --hits DATA/hits.parquet"
+    assert run(f"train {history} --models @m --trees 2") == 0
     assert json.loads(capsys.readouterr().out).keys() == {"f1_train", "f1_test", "tree_count"}
 
     exports = "--sessions-csv @sessions.csv --hits-csv @hits.csv --staging @staging --models @m"
@@ -51,11 +54,13 @@ def test_watching_a_folder_gives_the_same_json_as_the_batch_command(spark, run,
 
 def test_queries_are_listed_and_run_by_name(spark, run, tmp_path, capsys):
     assert run("list") == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == sorted(all_queries())
     assert run("query --name query_key_variants --data DATA --save-to @out") == 0
     assert spark.read.parquet(str(tmp_path / "out/query_key_variants")).count() == 2
 
 
 def test_an_unknown_model_is_a_message_and_a_failure(run, capsys):
-    assert run("json-to-json --drop @drop --output @out --quarantine @bad --models DATA --model x") == 1
+    folders = "--drop @drop --output @out --quarantine @bad"
+    assert run(f"json-to-json {folders} --models DATA --model x") == 1
     assert "There is no model 'x'" in capsys.readouterr().err

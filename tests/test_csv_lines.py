@@ -64,7 +64,9 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
         writer = csv.writer(written, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
         writer.writerow([number, *FIELDS[1:7], text, *FIELDS[8:]])
         lines.append(written.getvalue().removesuffix("\r\n"))
-    expected = [(number, None if text in NULL_TOKENS else text) for number, text in enumerate(texts)]
+    expected = [
+        (number, None if text in NULL_TOKENS else text) for number, text in enumerate(texts)
+    ]
     assert_same_rows(parse(spark, lines).good.select("row_no", "hit_page_path"), expected)
 
 

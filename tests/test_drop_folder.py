@@ -38,7 +38,9 @@ BODIES = {
 
 
 def parse(spark, bodies, fields):
-    return parse_drop(files_table(spark, [(f"{n}/{NAME}", b) for n, b in enumerate(bodies)]), fields)
+    return parse_drop(
+        files_table(spark, [(f"{n}/{NAME}", b) for n, b in enumerate(bodies)]), fields
+    )
 
 
 def record_counts(spark, bodies) -> dict[str, int | None]:
@@ -60,12 +62,15 @@ def test_a_file_is_accepted_or_rejected_as_a_whole(spark):
 
 
 def test_damaged_files_are_judged_as_by_a_json_parser(spark):
-    whole = '{"a": {"b": [true]}, "2024-07-01": [{"session_id": 10.5, "c": "\\n"}, {"hit_number": NaN}]}'
+    held = '[{"session_id": 10.5, "c": "\\n"}, {"hit_number": NaN}]'
+    whole = '{"a": {"b": [true]}, "2024-07-01": ' + held + "}"
     chance = random.Random(3)
     bodies = {whole[:cut] for cut in range(len(whole) + 1)}
     for _ in range(1500):
         at = chance.randrange(len(whole))
-        bodies.add(whole[:at] + chance.choice(['', *'{}[]",: \\0x']) + whole[at + chance.randrange(3) :])
+        bodies.add(
+            whole[:at] + chance.choice(["", *'{}[]",: \\0x']) + whole[at + chance.randrange(3) :]
+        )
 
     def by_hand(body: str) -> int | None:
         try:
@@ -98,7 +103,9 @@ def test_a_value_that_does_not_fit_becomes_null_and_its_record_stays(spark):
             (5, "s", None, None, None, None),
         ],
     )
-    assert_same_rows(drop.rejects.select("record_no", "content"), [(1, '{"hit_type":"lost"}'), (6, "{}")])
+    assert_same_rows(
+        drop.rejects.select("record_no", "content"), [(1, '{"hit_type":"lost"}'), (6, "{}")]
+    )
 
 
 def test_files_pair_by_date_across_folders(spark):

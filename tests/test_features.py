@@ -31,7 +31,12 @@ def sessions(spark):
 
 def test_rates_worked_out_by_hand(spark, sessions):
     features = session_features(sessions, hits_table(spark, HITS))
-    s1 = [("brand", "ab", 2 / 3), ("item", "ab/cd", 0.5), ("item", "ab/ef", 1.0), ("source", "google", 1.5)]
+    s1 = [
+        ("brand", "ab", 2 / 3),
+        ("item", "ab/cd", 0.5),
+        ("item", "ab/ef", 1.0),
+        ("source", "google", 1.5),
+    ]
     assert_same_rows(
         features.select("session_id", "geo_city", "is_action", "rates"),
         [
@@ -49,7 +54,9 @@ def test_rates_worked_out_by_hand(spark, sessions):
 
 
 def test_rules_can_be_changed(spark):
-    rules = FeatureRules(source_aliases=(("outlook", "vk"),), min_source_total=2.5, denied_sources=())
+    rules = FeatureRules(
+        source_aliases=(("outlook", "vk"),), min_source_total=2.5, denied_sources=()
+    )
     sources = hit_features(hits_table(spark, HITS), rules).where("feature_family = 'source'")
     assert_same_rows(sources, [("s2", "source", "vk", 2.0), ("s3", "source", "vk", 1.0)])
 
@@ -70,7 +77,9 @@ def test_missing_and_mistyped_columns_are_named(spark, sessions):
 
 def test_the_wide_table_keeps_similar_names_apart(spark, sessions, tmp_path):
     names = ["ab-cd", "AB-cd", "ab_cd/e", "ab-cd/e"]
-    hits = hits_table(spark, [hit(f"s{n}", item=name, converts=True) for n, name in enumerate(names)])
+    hits = hits_table(
+        spark, [hit(f"s{n}", item=name, converts=True) for n, name in enumerate(names)]
+    )
     table, mapping = wide.write_wide_table(sessions, hit_features(hits), str(tmp_path))
 
     columns = {(row.feature_family, row.feature_name): row.column_name for row in mapping.collect()}

@@ -108,7 +108,9 @@ def test_a_new_run_replaces_older_predictions(spark, supplied):
     assert_same_rows(queries.upsert_predictions(spark, supplied), expected)
 
 
-def test_sources_are_pruned_per_date_and_a_rerun_touches_only_its_dates(spark, mail_model, tmp_path):
+def test_sources_are_pruned_per_date_and_a_rerun_touches_only_its_dates(
+    spark, mail_model, tmp_path
+):
     visits = [{"session_id": "a"}, {"session_id": "b"}]
     mails = [hit("a", "mail", converts=True), hit("orphan", "mail", converts=True)]
     first = [
@@ -135,7 +137,9 @@ def test_sources_are_pruned_per_date_and_a_rerun_touches_only_its_dates(spark, m
 def test_ingestion_quarantines_and_a_rerun_replaces(spark, tmp_path):
     def run(files: list):
         quarantine = str(tmp_path / "quarantine")
-        stored = daily.ingest(spark, files_table(spark, files), "hits", str(tmp_path / "hits"), quarantine)
+        stored = daily.ingest(
+            spark, files_table(spark, files), "hits", str(tmp_path / "hits"), quarantine
+        )
         rejects = spark.read.parquet(quarantine).select("batch_date", "reason")
         return tuples(stored.select("batch_date", "session_id")), tuples(rejects)
 
@@ -146,7 +150,9 @@ def test_ingestion_quarantines_and_a_rerun_replaces(spark, tmp_path):
         [(july(1), "a")],
         [without_id, (july(2), "not one complete JSON object")],
     )
-    assert run([envelope("hits", 2, [hit("b")])]) == ([(july(1), "a"), (july(2), "b")], [without_id])
+    assert run([envelope("hits", 2, [hit("b")])]) == (
+        [(july(1), "a"), (july(2), "b")], [without_id]
+    )
 
 
 def test_a_csv_job_resumes_after_its_last_finished_stage(spark, mail_model, tmp_path, monkeypatch):
@@ -174,11 +180,15 @@ def test_a_csv_job_resumes_after_its_last_finished_stage(spark, mail_model, tmp_
 
 
 def test_session_records_merge_the_same_in_any_order(spark, tmp_path):
-    history = sessions_table(spark, [{"session_id": s, "geo_city": c} for s, c in ("a0", "a1", "b1")])
+    history = sessions_table(
+        spark, [{"session_id": s, "geo_city": c} for s, c in ("a0", "a1", "b1")]
+    )
     days = {
         1: [envelope("sessions", 1, [{"session_id": s, "geo_city": "early"} for s in "bc"], "z")],
         2: [
-            envelope("sessions", 2, [{"session_id": "b", "geo_city": "x"}, {"session_id": "b"}], "b"),
+            envelope(
+                "sessions", 2, [{"session_id": "b", "geo_city": "x"}, {"session_id": "b"}], "b"
+            ),
             envelope("sessions", 2, [{}, {}, {"session_id": "b", "geo_city": "y"}], "a"),
         ],
     }
@@ -187,7 +197,11 @@ def test_session_records_merge_the_same_in_any_order(spark, tmp_path):
         merged = upserts.merge_daily_sessions(history, files_table(spark, days[day]), *folders)
     assert_same_rows(
         merged.select("session_id", "geo_city", "batch_date", "change_kind"),
-        [("a", "1", None, "kept"), ("b", None, july(2), "updated"), ("c", "early", july(1), "inserted")],
+        [
+            ("a", "1", None, "kept"),
+            ("b", None, july(2), "updated"),
+            ("c", "early", july(1), "inserted"),
+        ],
     )
 
 
@@ -209,7 +223,9 @@ def test_a_pruned_source_returns_and_a_date_counts_once(spark, tmp_path):
 
 def test_a_run_merged_twice_changes_nothing_and_spares_newer_rows(spark, mail_model, tmp_path):
     earlier = RUN_TIME.replace(month=7)
-    rows = [(1, "a", 0, earlier), (2, "a", 1, earlier), (3, "a", None, RUN_TIME), (4, "b", 1, RUN_TIME)]
+    rows = [
+        (1, "a", 0, earlier), (2, "a", 1, earlier), (3, "a", None, RUN_TIME), (4, "b", 1, RUN_TIME)
+    ]
     visits = [{"session_id": name} for name in "abc"]
     files = files_table(spark, [envelope("sessions", 1, visits), envelope("hits", 1, visits)])
     folders = str(tmp_path / "table"), str(tmp_path / "quarantine")

@@ -28,7 +28,9 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, skewed, how):
     lookup = table(spark, "key bigint, name string", [(0, "a"), (0, "b"), (5, "c"), (None, "d")])
-    assert_same_rows(salted_join(skewed, lookup, ["key"], how, ["id"]), skewed.join(lookup, "key", how))
+    assert_same_rows(
+        salted_join(skewed, lookup, ["key"], how, ["id"]), skewed.join(lookup, "key", how)
+    )
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(as_if_large, skewed):
@@ -40,7 +42,9 @@ def test_a_salted_join_spreads_hot_and_null_keys(as_if_large, skewed):
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, as_if_large, skewed):
     for keys, is_salted in (([0], False), ([0, 5], True)):
-        joined = lookup_join(skewed, table(spark, "key bigint", zip(keys)), ["key"], "inner", ["id"])
+        joined = lookup_join(
+            skewed, table(spark, "key bigint", zip(keys)), ["key"], "inner", ["id"]
+        )
         assert ("_salt" in joined._jdf.queryExecution().toString()) == is_salted
         assert joined.count() == skewed.where(F.col("key").isin(keys)).count()
 
@@ -70,9 +74,12 @@ def test_shuffled_positions_have_no_gaps_even_among_copies(skewed):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, small_graph):
     chain = [f"c{n}" for n in random.Random(0).sample(range(150), 150)]
     star = [f"s{n}" for n in range(60)]
-    edges = [*zip(chain, chain[1:]), *((star[7], node) for node in star if node != star[7]), ("x", "y")]
+    edges = [
+        *zip(chain, chain[1:]), *((star[7], node) for node in star if node != star[7]), ("x", "y")
+    ]
     groups: dict[str, set[str]] = {}
-    for row in connected_components(table(spark, "a string, b string", edges), small_graph).collect():
+    components = connected_components(table(spark, "a string, b string", edges), small_graph)
+    for row in components.collect():
         groups.setdefault(row.component, set()).add(row.node)
     assert sorted(groups.values(), key=len) == [{"x", "y"}, set(star), set(chain)]
     assert all(component in nodes for component, nodes in groups.items())
@@ -85,7 +92,9 @@ def test_pair_counts_equal_the_listed_pairs(spark, items_per_block):
     baskets = [items] + [chance.sample(items, chance.randint(1, 5)) for _ in range(25_000)]
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     counted = pair_counts(
-        table(spark, "basket int, item string", entries), "basket", len(items), 600_000, items_per_block
+        table(
+            spark, "basket int, item string", entries
+        ), "basket", len(items), 600_000, items_per_block
     )
     expected = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     assert_same_rows(counted, [(*pair, count) for pair, count in expected.items()])

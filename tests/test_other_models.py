@@ -69,7 +69,9 @@ def test_odds_ratios_are_null_with_one_class(spark):
     labelled = labelled_sessions(
         sessions_table(spark, [{"session_id": "a"}]), hits_table(spark, [hit("a")]), *CATEGORICALS
     )
-    assert_same_rows(odds.odds_ratios(labelled).select("session_count", "odds_ratio"), [(1, None)] * 14)
+    assert_same_rows(
+        odds.odds_ratios(labelled).select("session_count", "odds_ratio"), [(1, None)] * 14
+    )
 
 
 def test_the_backtest_has_skill_in_every_month(spark):
@@ -93,12 +95,17 @@ def test_the_backtest_has_skill_in_every_month(spark):
 def test_the_backtest_never_sees_the_labels_of_its_own_month(spark):
     visits = [(f"{month}{city}", month, city) for month in (1, 2, 3) for city in ("a", "b", None)]
     sessions = sessions_table(
-        spark, [{"session_id": s, "visit_date": datetime.date(2024, m, 9), "geo_city": c} for s, m, c in visits]
+        spark, [
+            {"session_id": s, "visit_date": datetime.date(2024, m, 9), "geo_city": c}
+            for s, m, c in visits
+        ]
     )
 
     def forecasts(*converting: str) -> dict[str, float]:
         hits = hits_table(spark, [hit(name, converts=name in converting) for name, _, _ in visits])
-        return dict(tuples(forecast.monthly_backtest(sessions, hits).select("session_id", "probability")))
+        return dict(
+            tuples(forecast.monthly_backtest(sessions, hits).select("session_id", "probability"))
+        )
 
     march = forecasts("2a", "3b")
     assert march == forecasts("2a", "3a", "3None")
@@ -116,7 +123,9 @@ def test_segments_are_tight_and_their_distances_exact(spark):
     mixes = counts.loc[found.index].to_numpy() / found[["hit_count"]].to_numpy()
     own = found["segment"].to_numpy()
     assert set(own) == set(range(5))
-    distances = np.stack([((mixes - mixes[own == s].mean(axis=0)) ** 2).sum(axis=1) for s in range(5)])
+    distances = np.stack(
+        [((mixes - mixes[own == s].mean(axis=0)) ** 2).sum(axis=1) for s in range(5)]
+    )
     assert found["squared_distance"].to_numpy() == pytest.approx(np.choose(own, distances))
     assert (distances.argmin(axis=0) == own).mean() > 0.99
     assert found["squared_distance"].sum() < 0.75 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
@@ -127,7 +136,11 @@ def test_no_segment_stays_empty_while_mixes_differ(spark, monkeypatch, distinct)
     # Asking k-means for two centres stands in for a fit that loses some.
     k_means = segments.KMeans
     monkeypatch.setattr(segments, "KMeans", lambda **settings: k_means(**{**settings, "k": 2}))
-    hits = [{"session_id": f"{n}.{size}", "event_action": str(n)} for n in range(distinct) for size in (1, 2, 2)]
+    hits = [
+        {"session_id": f"{n}.{size}", "event_action": str(n)}
+        for n in range(distinct)
+        for size in (1, 2, 2)
+    ]
     found = segments.segment_sessions(hits_table(spark, hits)).collect()
     assert len({row.segment for row in found}) == min(distinct, 5)
     assert len({(row.session_id[0], row.segment) for row in found}) == distinct
@@ -151,17 +164,29 @@ def test_recommendations_beat_the_most_popular_items(spark):
         unviewed = catalog - earlier[client]
         assert len(items) == len(unviewed.intersection(items)) == min(10, len(unviewed))
 
-    popular = [item for item, _ in Counter(i for items in earlier.values() for i in items).most_common()]
+    popular = [
+        item for item, _ in Counter(i for items in earlier.values() for i in items).most_common()
+    ]
     found = sum(bool(later[c] & set(lists[c])) for c in lists)
     found_by_popularity = sum(
-        bool(later[c] & set([item for item in popular if item not in earlier[c]][:10])) for c in lists
+        bool(
+            later[c] & set([item for item in popular if item not in earlier[c]][:10])
+        ) for c in lists
     )
     assert found > 1.2 * found_by_popularity
 
 
 @pytest.mark.parametrize("max_dense_items", [0, 100])
 def test_recommendations_rank_every_unviewed_item(spark, max_dense_items):
-    viewed = {"all": "abcdefg", "most": "abcdeh", "x": "ab", "y": "ab", "z": "bc", "alone": "i", "one": "a"}
+    viewed = {
+        "all": "abcdefg",
+        "most": "abcdeh",
+        "x": "ab",
+        "y": "ab",
+        "z": "bc",
+        "alone": "i",
+        "one": "a",
+    }
     viewers = Counter("".join(viewed.values()))
 
     def affinity(items: str, other: str) -> float:
@@ -173,7 +198,9 @@ def test_recommendations_rank_every_unviewed_item(spark, max_dense_items):
     for client, items in viewed.items():
         ranked = sorted((-affinity(items, other), other) for other in viewers if other not in items)
         expected += [(client, rank, item, -loss) for rank, (loss, item) in enumerate(ranked[:3], 1)]
-    views = table(spark, "client_id string, item string", [(c, i) for c in viewed for i in viewed[c]])
+    views = table(
+        spark, "client_id string, item string", [(c, i) for c in viewed for i in viewed[c]]
+    )
     assert_same_rows(recommend.recommend(views, 3, max_dense_items), expected)
 
 
@@ -182,7 +209,8 @@ def test_a_planted_robot_and_terminal_are_found_and_can_be_left_out(spark):
     terminal = [{"session_id": f"t{n}", "client_id": "kiosk"} for n in range(60)]
     activity = [hit(f"p{n}", hit_date=july(1)) for n in range(190) for _ in range(1 + n % 6)]
     activity += [hit("bot", hit_date=july(1 + n % 30), event_action=TARGET) for n in range(400)]
-    sessions, hits = sessions_table(spark, people + terminal), hits_table(spark, [*activity, hit(None)])
+    sessions = sessions_table(spark, people + terminal)
+    hits = hits_table(spark, [*activity, hit(None)])
 
     verdicts = robots.detect_robots(sessions, hits)
     assert_same_rows(

@@ -39,7 +39,8 @@ def test_scoring_is_one_projection_in_the_jvm_made_of_short_methods(spark):
 def test_expensive_parsing_is_not_repeated_in_filters(spark):
     folder = data_dir("sf0.001")
     assert plan_of(item_hits(read_table(spark, folder, "hits"))).count("regexp_extract_all") == 1
-    assert plan_of(unpack_envelopes(read_table(spark, folder, "daily_files"))).count("from_json") == 1
+    files = read_table(spark, folder, "daily_files")
+    assert plan_of(unpack_envelopes(files)).count("from_json") == 1
 
 
 def test_leads_are_cut_before_their_shuffle_and_need_no_urls(spark):

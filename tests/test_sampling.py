@@ -40,7 +40,9 @@ def test_a_split_depends_on_the_seed_and_not_on_the_layout(labelled, configure):
 
 
 def test_folds_are_even_within_each_class(labelled):
-    sizes = Counter((row.is_action, row.fold) for row in sampling.stratified_folds(labelled, 3).collect())
+    sizes = Counter(
+        (row.is_action, row.fold) for row in sampling.stratified_folds(labelled, 3).collect()
+    )
     assert sizes == {(0, 0): 302, (0, 1): 302, (0, 2): 301, (1, 0): 33, (1, 1): 33, (1, 2): 32}
 
 

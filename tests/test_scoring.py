@@ -21,10 +21,17 @@ MODEL = TreeModel(
     (NUMBER, CITY, ITEM, BRAND),
     (
         Tree(0, (), (-1.0,)),
-        Tree(1, (Split(NUMBER, -5.0), Split(CITY, levels=("(none)", "я\\"))), (0.0, 0.5, 1.0, -2.0)),
+        Tree(
+            1, (Split(NUMBER, -5.0), Split(CITY, levels=("(none)", "я\\"))), (0.0, 0.5, 1.0, -2.0)
+        ),
         Tree(
             2,
-            (Split(ITEM, 0.0), Split(BRAND, 0.5), Split(ITEM, 0.5), Split(CITY, levels=("", "я\\"))),
+            (
+                Split(ITEM, 0.0),
+                Split(BRAND, 0.5),
+                Split(ITEM, 0.5),
+                Split(CITY, levels=("", "я\\")),
+            ),
             tuple(leaf * leaf % 7 / 4 for leaf in range(16)),
         ),
     ),

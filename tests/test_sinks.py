@@ -22,7 +22,9 @@ AWKWARD_IDS = ["1.10", ' a,"b" ', "#c", "d\\", "{e}", "я😀", "f\r\ng", "NULL"
 
 def json_objects(folder) -> dict[str, dict]:
     return {
-        output.name: json.loads("".join(p.read_text("utf-8") for p in sorted(output.glob("part-*"))))
+        output.name: json.loads(
+            "".join(p.read_text("utf-8") for p in sorted(output.glob("part-*")))
+        )
         for output in folder.glob("file=*")
     }
 
@@ -35,7 +37,9 @@ def test_a_batch_is_taken_once_and_an_unfinished_one_not_at_all(spark, tmp_path)
 
     # What a write leaves if it stops between moving its files into place and marking them.
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    table(spark, COUNTS, [("half", 0)]).write.options(**unmarked).parquet(str(tmp_path / "00000002-b"))
+    table(spark, COUNTS, [("half", 0)]).write.options(**unmarked).parquet(
+        str(tmp_path / "00000002-b")
+    )
     assert_same_rows(batches.read(), [("x", 1)])
     batches.append("b", table(spark, COUNTS, [("y", 3)]))
     assert_same_rows(BatchTable(spark, str(tmp_path), COUNTS).read(), [("x", 1), ("y", 3)])
@@ -59,13 +63,18 @@ def test_compaction_changes_no_row_and_forgets_no_upsert(spark, tmp_path):
 def test_a_run_replaces_its_own_dates_even_with_nothing(spark, tmp_path):
     first = [(july(day), "old", 0) for day in (1, 2, 3)]
     replace_dates(table(spark, DATED, first), str(tmp_path), map(july, (1, 2, 3)))
-    again = replace_dates(table(spark, DATED, [(july(2), "new", 1)]), str(tmp_path), map(july, (2, 3)))
+    again = replace_dates(
+        table(spark, DATED, [(july(2), "new", 1)]), str(tmp_path), map(july, (2, 3))
+    )
     assert_same_rows(again, [first[0], (july(2), "new", 1)])
 
 
 def test_a_stage_is_reused_only_for_the_same_inputs(spark, tmp_path):
     staging = Staging(spark, str(tmp_path))
-    sizes = [staging.stage("s", inputs, lambda: spark.range(size)).count() for size, inputs in enumerate("aab", 1)]
+    sizes = [
+        staging.stage("s", inputs, lambda: spark.range(size)).count()
+        for size, inputs in enumerate("aab", 1)
+    ]
     assert sizes == [1, 1, 3]
 
 
@@ -84,7 +93,9 @@ def test_fingerprints_follow_content_and_files(spark, tmp_path):
 
 def test_a_day_written_by_many_tasks_is_one_json_object(spark, as_if_large, tmp_path):
     busy = {name: len(name) % 2 for name in [*AWKWARD_IDS, "", *map(str, range(300))]}
-    rows = [*((july(1), *entry) for entry in busy.items()), (july(2), None, None), (july(3), "x", 1)]
+    rows = [
+        *((july(1), *entry) for entry in busy.items()), (july(2), None, None), (july(3), "x", 1)
+    ]
     predictions.write_daily_json(table(spark, DATED, rows), str(tmp_path))
 
     assert len(list(tmp_path.glob("*2024-07-01.json/part-*"))) > 4
@@ -100,6 +111,11 @@ def test_a_day_written_by_many_tasks_is_one_json_object(spark, as_if_large, tmp_
     assert_same_rows(predictions.read_daily_json(spark, str(tmp_path)), [emptied, *rows[-2:]])
 
 
+def test_a_run_without_any_date_reads_back_as_nothing(spark, tmp_path):
+    predictions.write_daily_json(table(spark, DATED, []), str(tmp_path))
+    assert_same_rows(predictions.read_daily_json(spark, str(tmp_path)), table(spark, DATED, []))
+
+
 def test_the_csv_keeps_every_character_and_spares_its_neighbours(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     predictions.write_csv(table(spark, schemas.PREDICTIONS, [("old", 0)]), str(tmp_path))
@@ -107,7 +123,9 @@ def test_the_csv_keeps_every_character_and_spares_its_neighbours(spark, tmp_path
     predictions.write_csv(table(spark, schemas.PREDICTIONS, rows), str(tmp_path))
 
     assert_same_rows(predictions.read_csv(spark, str(tmp_path)), rows)
-    headers = {part.read_text("utf-8").split("\n")[0] for part in tmp_path.glob("prediction.csv/part-*")}
+    headers = {
+        part.read_text("utf-8").split("\n")[0] for part in tmp_path.glob("prediction.csv/part-*")
+    }
     assert headers == {"session_id,prediction"}
     assert (tmp_path / "notes.txt").read_text() == "mine"
 

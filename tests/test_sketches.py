@@ -53,7 +53,11 @@ def test_a_profile_counts_empty_texts_but_not_nulls(spark):
     rows = table(spark, "text string, nothing double", [("", None), ("", None)])
     assert_same_rows(
         sketches.column_profile({"some": rows, "none": rows.select("text").limit(0)}),
-        [("some", "text", 2, 0, 2, 1), ("some", "nothing", 2, 2, 0, 0), ("none", "text", 0, 0, 0, 0)],
+        [
+            ("some", "text", 2, 0, 2, 1),
+            ("some", "nothing", 2, 2, 0, 0),
+            ("none", "text", 0, 0, 0, 0),
+        ],
     )
 
 
@@ -62,7 +66,9 @@ def test_frequent_pages(spark, folder, share, tasks):
     pages = "SELECT string_split(hit_page_path, '?')[1] AS page FROM hits WHERE page IS NOT NULL"
     exact = dict(tuples(sql_result(f"SELECT page, count(*) FROM ({pages}) GROUP BY page", folder)))
     all_hits = sum(exact.values())
-    found = tuples(sketches.frequent_pages(read_table(spark, folder, "hits").repartition(tasks), share))
+    found = tuples(
+        sketches.frequent_pages(read_table(spark, folder, "hits").repartition(tasks), share)
+    )
 
     frequent = {page for page, count in exact.items() if count >= share * all_hits}
     assert frequent and frequent <= {page for page, _, _ in found}

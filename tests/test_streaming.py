@@ -127,7 +127,9 @@ def test_a_late_file_in_a_watched_folder_changes_only_its_own_date(spark, tmp_pa
     assert_same_rows(job.quarantine.read().select("reason"), [("record without session_id",)])
 
 
-def test_a_model_is_replaced_once_when_the_traffic_moves_on(spark, tmp_path, stop_after_second_batch):
+def test_a_model_is_replaced_once_when_the_traffic_moves_on(
+    spark, tmp_path, stop_after_second_batch
+):
     def traffic(day: int, brand: str, count: int = 90) -> tuple[list, list]:
         names = [f"{day}.{n}" for n in range(count)]
         hits = [hit(name, item=f"{brand}/x", converts=n % 3 == 0) for n, name in enumerate(names)]
@@ -139,7 +141,9 @@ def test_a_model_is_replaced_once_when_the_traffic_moves_on(spark, tmp_path, sto
 
     def deliver(day: int, *kind_of_traffic) -> DriftRetraining:
         sessions, hits = traffic(day, *kind_of_traffic)
-        drop = write_files(tmp_path / "in", [envelope("sessions", day, sessions), envelope("hits", day, hits)])
+        drop = write_files(
+            tmp_path / "in", [envelope("sessions", day, sessions), envelope("hits", day, hits)]
+        )
         settings = BoostingSettings(tree_count=3)
         job = DriftRetraining(spark, str(tmp_path / "job"), history, models, settings=settings)
         await_all(job.start(watch_drop_folder(spark, drop)))
@@ -158,6 +162,8 @@ def test_a_model_is_replaced_once_when_the_traffic_moves_on(spark, tmp_path, sto
             (3, 1.0, "no_drift", None, "challenger-batch-1"),
         ],
     )
-    assert_same_rows(job.decisions.read().where("psi > 0.2").select("most_shifted_input"), [("geo_city",)])
+    assert_same_rows(
+        job.decisions.read().where("psi > 0.2").select("most_shifted_input"), [("geo_city",)]
+    )
     predicted = job.read().groupBy("batch_date").sum("prediction")
     assert_same_rows(predicted, [(july(1), 0), (july(2), 30), (july(3), 30)])

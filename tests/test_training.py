@@ -84,7 +84,9 @@ def test_the_loss_curve_is_the_weighted_log_loss_of_the_first_trees(trained, fea
 
     expected, scores = [], {}
     for count in range(1, SMALL.tree_count + 1):
-        scores[count] = np.array([by_hand.score(values, model.first_trees(count)) for values in inputs])
+        scores[count] = np.array(
+            [by_hand.score(values, model.first_trees(count)) for values in inputs]
+        )
         loss = np.log1p(np.exp((1 - 2 * label) * scores[count]))
         means = [np.average(loss[part], weights=weight[part]) for part in (is_train, ~is_train)]
         expected.append((count, is_train.sum(), (~is_train).sum(), *means))
@@ -129,7 +131,8 @@ def test_a_model_of_the_visit_start_has_skill_on_a_later_month(spark, tmp_path):
     folder = data_dir("sf0.1")
     sessions, hits = read_history(spark, folder)
     scored = forecast.train_at_visit_start(sessions, hits, TEST_FROM, str(tmp_path), settings=SMALL)
-    later = f"FROM ({load_sql('current_sessions')}) WHERE visit_date >= '{TEST_FROM}' AND hit_count > 0"
+    current = load_sql("current_sessions")
+    later = f"FROM ({current}) WHERE visit_date >= '{TEST_FROM}' AND hit_count > 0"
     forecasts = scored.toArrow()
     labels = ["session_id", "is_action"]
     assert_same_rows(forecasts.select(labels), sql_result(later, folder).select(labels))
@@ -152,5 +155,7 @@ def test_a_restart_after_training_only_scores(spark, history, tmp_path, monkeypa
     scored = run()
 
     sessions = [row[:2] for row in daily_predictions(folder) if row[1] is not None]
-    assert_same_rows(scored.where("prediction IN (0, 1)").select("batch_date", "session_id"), sessions)
+    assert_same_rows(
+        scored.where("prediction IN (0, 1)").select("batch_date", "session_id"), sessions
+    )
     assert_same_rows(read_daily_json(spark, output).dropna(), scored.drop("is_action"))

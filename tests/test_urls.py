@@ -43,7 +43,9 @@ def parse(spark, listed):
     url = F.col("url")
     item = urls.item(url)
     rows = table(spark, "url string", zip(listed))
-    return rows.select(url, item, urls.brand(item), urls.source(url), urls.query_keys(url).alias("keys"))
+    return rows.select(
+        url, item, urls.brand(item), urls.source(url), urls.query_keys(url).alias("keys")
+    )
 
 
 def parse_by_hand(url: str) -> tuple:
