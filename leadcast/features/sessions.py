@@ -62,12 +62,21 @@ def rate_lists(rates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def join_features(sessions: DataFrame, labels: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add ``is_action`` and ``rates``, which is empty for a session that has none above 0."""
-    per_session = labels.select("session_id", "is_action").join(
-        rate_lists(rates), "session_id", "left"
-    )
-    return attach(sessions, per_session).withColumn("rates", F.coalesce("rates", F.array()))
+def session_facts(
+    hits: DataFrame, rules: FeatureRules = DEFAULT_RULES, with_label: bool = True
+) -> DataFrame:
+    """What the hits say about each session: its ``is_action`` and, if it has any, its ``rates``.
+
+    Without the label, only the sessions that have rates get a row.
+    """
+    rates = rate_lists(active_rates(mentions(hits, rules), rules))
+    return _labels(hits, rules).join(rates, "session_id", "left") if with_label else rates
+
+
+def join_features(sessions: DataFrame, facts: DataFrame) -> DataFrame:
+    """The feature table for :func:`session_facts`; ``rates`` is empty where there are none."""
+    features = attach(project_features(sessions), facts)
+    return features.withColumn("rates", F.coalesce("rates", F.array()))
 
 
 def session_features(
@@ -78,9 +87,8 @@ def session_features(
     A rate that is not listed is 0. Hits without a ``sessions`` row give no row, but count when
     sources are pruned.
     """
-    attributes = project_features(sessions)
-    rates = active_rates(mentions(hits, rules), rules)
-    return join_features(attributes, _labels(hits, rules), rates)
+    require_session_inputs(sessions)
+    return join_features(sessions, session_facts(hits, rules))
 
 
 def features_from_stored(sessions: DataFrame, hit_features: DataFrame) -> DataFrame:
@@ -88,7 +96,7 @@ def features_from_stored(sessions: DataFrame, hit_features: DataFrame) -> DataFr
     labels = hit_features.where(F.col("feature_family") == LABEL_FAMILY).select(
         "session_id", F.col("rate").cast("int").alias("is_action")
     )
-    return join_features(project_features(sessions), labels, hit_features)
+    return join_features(sessions, labels.join(rate_lists(hit_features), "session_id", "left"))
 
 
 def split_label(features: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -43,12 +43,6 @@ def rate_key(entry: Column) -> Column:
     return F.concat_ws(":", entry["feature_family"], entry["feature_name"])
 
 
-def rate_position(vocabulary: Sequence[Feature], entry: Column, first_position: int = 0) -> Column:
-    """Where the feature of ``entry`` stands in ``vocabulary``; null if it is not there."""
-    positions = {feature.key: at for at, feature in enumerate(vocabulary, first_position)}
-    return look_up(positions, rate_key(entry), "int")
-
-
 def rows_by_rate(rates: DataFrame, limit: int = MAX_RATE_FEATURES) -> dict[Feature, int]:
     """Each feature's number of rows in ``rates``: sources, items, then brands, each by name."""
     counts = rates.where(F.col("feature_family").isin(*RATE_FAMILIES)).groupBy(*FEATURE).count()
@@ -77,9 +71,10 @@ def column_name(feature: Feature) -> str:
 
 def positioned_rates(vocabulary: Sequence[Feature], first_position: int = 0) -> Column:
     """The entries of ``rates`` that are in ``vocabulary``, as ``struct<position, value>``."""
+    positions = {feature.key: at for at, feature in enumerate(vocabulary, first_position)}
 
     def positioned(entry: Column) -> Column:
-        position = rate_position(vocabulary, entry, first_position)
+        position = look_up(positions, rate_key(entry), "int")
         return F.struct(position.alias("position"), entry["rate"].alias("value"))
 
     entries = F.transform(F.coalesce("rates", F.array()), positioned)

@@ -22,6 +22,7 @@ from leadcast.models.export import Node, read_trees, symmetric_trees
 from leadcast.models.sampling import DEFAULT_SEED, ClassSizes, by_class
 from leadcast.models.scoring import SCORE_DECIMALS
 from leadcast.models.trees import CATEGORY, NUMERIC, TreeModel
+from leadcast.operators.skew import task_count
 from leadcast.session import checkpoint
 
 MAX_BINS = 32
@@ -114,9 +115,7 @@ class Encoder:
         Rows are laid out by their unique ``key``, so that a fit does not depend on their arrival.
         """
         cells = sum(self.sizes) * len(self.positions)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, cells // _MIN_CELLS_PER_TASK)
-        tasks = max(worthwhile, math.ceil(cells / _MAX_CELLS_PER_TASK))
+        tasks = task_count(rows, cells, _MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK)
         weight = by_class(self.sizes.weights).alias("weight")
         encoded = rows.select(key, *kept, "is_action", weight, self._vector().alias("vector"))
         return checkpoint(encoded.repartition(tasks, key).sortWithinPartitions(key))

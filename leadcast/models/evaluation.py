@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from leadcast.config import DEFAULT_MODEL, RATE_FAMILIES
 from leadcast.features.rates import FEATURE
+from leadcast.functions.events import filled
 from leadcast.functions.metrics import confusion_counts, f1_score, ratio, softplus, total
-from leadcast.models.scoring import predicted_class, with_score
+from leadcast.models.scoring import labelled_scores, predicted_class
 from leadcast.models.trees import TreeModel
 from leadcast.operators.bounded import collect_bounded
 from leadcast.operators.sequences import look_back, slice_hot_groups
@@ -52,19 +53,19 @@ def logged_run_scores(log: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def compare_models(
-    labelled: DataFrame,
+    sessions: DataFrame,
+    hits: DataFrame,
     models: Mapping[str, TreeModel],
     baseline: str = DEFAULT_MODEL,
     segment: str = "device_category",
 ) -> DataFrame:
     """F1, AUC and log loss of each model per ``segment``, and overall where that is null.
 
-    All models score the feature table in one pass. ``disagreements`` counts the rows on which a
+    All models score the labelled rows in one pass. ``disagreements`` counts the rows on which a
     model's prediction differs from that of ``baseline``.
     """
-    columns = {name: f"_score_{at}" for at, name in enumerate(models)}
-    for name, model in models.items():
-        labelled = with_score(labelled, model, columns[name])
+    columns = {name: f"score_{at}" for at, name in enumerate(models)}
+    labelled = labelled_scores(sessions, hits, {columns[name]: models[name] for name in models})
     scores = F.create_map(*(x for name in models for x in (F.lit(name), F.col(columns[name]))))
     differs = predicted_class(F.col("score")) != predicted_class(F.col(columns[baseline]))
     # Groups are joined on, so the overall one is marked by a flag and not by a null.
@@ -72,7 +73,7 @@ def compare_models(
     counts = (
         labelled.select("*", F.explode(scores).alias("model_name", "score"))
         .withColumn("is_overall", F.explode(F.lit([True, False])))
-        .withColumn(segment, F.when(F.col("is_overall"), "").otherwise(F.col(segment)))
+        .withColumn(segment, F.when(F.col("is_overall"), "").otherwise(filled(segment)))
         .groupBy(*group, "score")
         .agg(*_class_counts(), F.count_if(differs).alias("disagreements"))
     )
@@ -147,7 +148,7 @@ def calibrate(scored: DataFrame) -> DataFrame:
     return regression.fit(observed).transform(observed).drop("observed")
 
 
-def leakage_audit(labelled: DataFrame) -> DataFrame:
+def leakage_audit(features: DataFrame) -> DataFrame:
     """How well the rule "some rate is above 0" recovers the label, per family and for ``any``."""
     present = F.col("rates.feature_family")
     rules = {family: F.array_contains(present, family) for family in RATE_FAMILIES}
@@ -156,7 +157,7 @@ def leakage_audit(labelled: DataFrame) -> DataFrame:
         F.struct(F.lit(family).alias("feature_family"), *confusion_counts(F.col("is_action"), rule))
         for family, rule in rules.items()
     ]
-    counted = labelled.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    counted = features.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     return counted.withColumn("f1", f1_score())
 
 

@@ -18,7 +18,7 @@ from leadcast.features.rates import FEATURE
 from leadcast.features.wide import Feature
 from leadcast.functions.literals import constant
 from leadcast.models.leaves import LeafFinder
-from leadcast.models.scoring import SCORE_DECIMALS, predicted_class
+from leadcast.models.scoring import SCORE_DECIMALS, locate_sessions, predicted_class, with_score
 from leadcast.models.trees import Tree, TreeModel
 from leadcast.operators.bounded import local_table
 from leadcast.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
@@ -36,17 +36,18 @@ IMPORTANCE = schema_of(
 Effect = Callable[[Tree, Feature, int], float]
 
 
-def feature_importance(features: DataFrame, model: TreeModel) -> DataFrame:
+def feature_importance(sessions: DataFrame, hits: DataFrame, model: TreeModel) -> DataFrame:
     """Rank the model's inputs by the mean absolute change of score when each alone is blanked.
 
     ``flipped_rows`` counts the rows whose prediction changes as well.
     """
+    finder = LeafFinder(model)
     # Spark's own rounding goes through a decimal number, which is slow for every row and input.
     raw_score, scale = F.col("_raw_score"), 10.0**SCORE_DECIMALS
     score = F.rint(raw_score * scale) / scale
     blanked = F.rint((raw_score - F.col("_effect")) * scale) / scale
     per_input = (
-        _effects(features, model, _blanking_effect)
+        _effects(locate_sessions(sessions, hits, [finder]), finder, _blanking_effect)
         .where((F.col("_effect") != 0) | F.col("feature_name").isNull())
         .groupBy(*FEATURE)
         .agg(
@@ -61,7 +62,7 @@ def feature_importance(features: DataFrame, model: TreeModel) -> DataFrame:
     measured = [(*feature, *found.get(feature, (0.0, 0))) for feature in model.features]
     measured.sort(key=lambda row: -round(row[2], SCORE_DECIMALS))
     ranked = [(*row, rank) for rank, row in enumerate(measured, start=1)]
-    return local_table(features.sparkSession, ranked, IMPORTANCE)
+    return local_table(sessions.sparkSession, ranked, IMPORTANCE)
 
 
 def contributions(features: DataFrame, model: TreeModel, keys: Sequence[str]) -> DataFrame:
@@ -69,27 +70,39 @@ def contributions(features: DataFrame, model: TreeModel, keys: Sequence[str]) ->
 
     A row's contributions add up to its score minus the score of a row with only blank inputs.
     """
+    finder = LeafFinder(model)
+    return _contributions(finder.locate(features), finder, keys)
+
+
+def explain_conversions(
+    sessions: DataFrame, hits: DataFrame, model: TreeModel, keys: Sequence[str]
+) -> DataFrame:
+    """The :func:`contributions` for the ``sessions`` rows that the model predicts to convert."""
+    finder = LeafFinder(model)
+    scored = with_score(locate_sessions(sessions, hits, [finder]), finder)
+    return _contributions(scored.where(predicted_class(F.col("score")) == 1), finder, keys)
+
+
+def _contributions(located: DataFrame, finder: LeafFinder, keys: Sequence[str]) -> DataFrame:
     matters = (F.abs("_effect") > MIN_CONTRIBUTION) & F.col("feature_name").isNotNull()
-    explained = _effects(features, model, _shapley_value).where(matters)
+    explained = _effects(located, finder, _shapley_value).where(matters)
     return explained.select(*keys, *FEATURE, F.col("_effect").alias("contribution"))
 
 
-def _effects(features: DataFrame, model: TreeModel, effect: Effect) -> DataFrame:
+def _effects(located: DataFrame, finder: LeafFinder, effect: Effect) -> DataFrame:
     """Each row with its ``_raw_score``: once without an input, and once with each tested input
     and its ``_effect``.
     """
     tables: dict[Feature, list[tuple[Tree, list[float]]]] = {}
-    for tree in model.trees:
+    for tree in finder.model.trees:
         for feature in tree.bits_by_feature:
             by_leaf = [effect(tree, feature, leaf) for leaf in range(len(tree.leaves))]
             tables.setdefault(feature, []).append((tree, by_leaf))
 
-    finder = LeafFinder(model)
     totals = ", ".join([finder.raw_score(), *map(finder.total, tables.values())])
     named = constant([None, *tables], "array<array<string>>")[F.col("_at")]
     return (
-        finder.with_leaves(finder.with_cases(features))
-        .withColumn("_totals", F.expr(f"array({totals})"))
+        located.withColumn("_totals", F.expr(f"array({totals})"))
         .withColumn("_raw_score", F.col("_totals")[0])
         .select("*", F.posexplode_outer("_totals").alias("_at", "_effect"))
         .withColumns({"feature_family": named[0], "feature_name": named[1]})

@@ -19,7 +19,7 @@ from leadcast.functions.events import category_levels
 from leadcast.functions.metrics import sigmoid, total
 from leadcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from leadcast.models.encoding import smoothed_rate
-from leadcast.models.scoring import with_score
+from leadcast.models.scoring import score_features
 from leadcast.models.store import check_model_name, save_model
 from leadcast.models.training import NUMBERS, fit_best
 from leadcast.operators.bounded import collect_bounded, local_table
@@ -57,7 +57,7 @@ def train_at_visit_start(
     save_model(rows.sparkSession, training.model, training.scores, model_folder, model_name)
 
     probability = sigmoid(F.col("score"))
-    return with_score(rows.where(F.col("visit_date") >= test_from), training.model).select(
+    return score_features(rows.where(F.col("visit_date") >= test_from), training.model).select(
         "session_id",
         "is_action",
         probability.alias("probability"),

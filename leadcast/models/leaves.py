@@ -1,9 +1,9 @@
 """Finding a row's leaf in every tree of a model, with a few table lookups in the JVM.
 
 The leaf indexes of all trees are packed side by side into 64-bit words, one bit per split. The
-values of an input fall into a few cases, within each of which its splits all come out alike. So an
-input costs one lookup per word, however many splits test it, and a rate that the row lacks costs
-nothing.
+values of a number or a categorical fall into a few *cases*, within each of which its splits all
+come out alike, so it costs one lookup per word however many splits test it. Rates start out as 0,
+and only those that a session has *flip* any bits.
 """
 
 from __future__ import annotations
@@ -22,98 +22,130 @@ from leadcast.models.trees import CATEGORY, NUMERIC, Split, Tree, TreeModel
 from leadcast.schemas import INT, STRING, require_columns, schema_of
 
 _BITS_PER_WORD = 63
-_RATE_SPLITS = "array<struct<border: double, words: array<bigint>>>"
 
 # Whole-stage code generation would put all trees into one method, too long for the JVM to compile
 # to machine code. It passes over any projection that holds a lambda, which is then generated as
 # many short methods and runs several times as fast.
 _ZERO_WITH_LAMBDA = "aggregate(array(0D), 0D, (sum, zero) -> sum + zero)"
 
+# For each split on one input, the packed bits that are set when it holds.
+SplitBits = dict[Split, int]
+
 
 class LeafFinder:
-    """The expressions for one model: :meth:`with_cases`, then :meth:`with_leaves`, then sums."""
-
-    def __init__(self, model: TreeModel):
-        self._model = model
-        self._first_bit: dict[Tree, int] = {}
-        self._bits: dict[Feature, dict[Split, int]] = defaultdict(lambda: defaultdict(int))
-        used = 0
-        for tree in dict.fromkeys(model.trees):
-            if used % _BITS_PER_WORD + len(tree.splits) > _BITS_PER_WORD:
-                used += -used % _BITS_PER_WORD
-            self._first_bit[tree] = used
-            for bit, split in enumerate(tree.splits, start=used):
-                self._bits[split.feature][split] |= 1 << bit
-            used += len(tree.splits)
-        self._word_count = used // _BITS_PER_WORD + 1
+    """The expressions for one model.
+
+    Args:
+        name: Keeps this model's working columns apart from another's in the same table.
+    """
+
+    def __init__(self, model: TreeModel, name: str = "score"):
+        self.model = model
+        self.name = name
+        self._first_bit, bit_count = _pack(model.trees)
+        self._word_numbers = range(bit_count // _BITS_PER_WORD + 1)
+
+        bits: dict[Feature, SplitBits] = defaultdict(lambda: defaultdict(int))
+        for tree, first in self._first_bit.items():
+            for bit, split in enumerate(tree.splits, first):
+                bits[split.feature][split] |= 1 << bit
+        self._rate_bits = {f: own for f, own in bits.items() if f.family in RATE_FAMILIES}
         self._cases = {
-            f"_case_{feature.name}": _CASES[feature.family](feature.name, bits)
-            for feature, bits in self._bits.items()
+            self._column("case", at): _CASES[feature.family](feature.name, own)
+            for at, (feature, own) in enumerate(bits.items())
             if feature.family in _CASES
         }
 
+    def locate(self, features: DataFrame) -> DataFrame:
+        """All three steps below at once, for a feature table."""
+        return self.with_leaves(self.with_flips(self.with_cases(features)))
+
     def with_cases(self, rows: DataFrame) -> DataFrame:
-        """Reduce each tested number and categorical to an integer, which is cheap to shuffle."""
+        """Add the case of each tested number and categorical."""
         expected = {
-            **dict.fromkeys(self._model.columns(NUMERIC), INT),
-            **dict.fromkeys(self._model.columns(CATEGORY), STRING),
+            **dict.fromkeys(self.model.columns(NUMERIC), INT),
+            **dict.fromkeys(self.model.columns(CATEGORY), STRING),
         }
         require_columns(rows, "features", schema_of(**expected))
         return rows.withColumns({name: case for name, (case, _) in self._cases.items()})
 
-    def with_leaves(self, cases: DataFrame) -> DataFrame:
-        """Add the packed leaf indexes, from the cases and from the column ``rates``."""
-        rate_bits = {f: bits for f, bits in self._bits.items() if f.family in RATE_FAMILIES}
-        at_zero = sum(
+    def with_flips(self, rows: DataFrame) -> DataFrame:
+        """Add the bits of the splits that ``rates`` decides otherwise than zeros would."""
+        if not self._rate_bits:
+            return rows
+        splits = {
+            feature.key: [{"border": s.border, "words": self._words(b)} for s, b in bits.items()]
+            for feature, bits in self._rate_bits.items()
+        }
+
+        def flipped(entry: Column) -> Column:
+            ddl = "array<struct<border: double, words: array<bigint>>>"
+            own = look_up(splits, rate_key(entry), ddl)
+            return F.filter(own, lambda s: (s["border"] < entry["rate"]) != (s["border"] < 0))
+
+        words = (
+            f"aggregate(_flipped, 0L, (word, split) -> word ^ split.words[{at}])"
+            f" AS {self._column('flips', at)}"
+            for at in self._word_numbers
+        )
+        listed = F.flatten(F.array_compact(F.transform("rates", flipped)))
+        return rows.withColumn("_flipped", listed).selectExpr("*", *words).drop("_flipped")
+
+    def with_leaves(self, rows: DataFrame) -> DataFrame:
+        """Add the packed leaf indexes, from the cases and the flips; null flips are none."""
+        with_zero_rates = sum(
             own
-            for bits in rate_bits.values()
+            for bits in self._rate_bits.values()
             for split, own in bits.items()
             if split.holds_when_blank
         )
-        terms = [[f"{word}L"] for word in self._words(at_zero)]
-        for name, (_, bits_by_case) in self._cases.items():
-            for own, table in zip(terms, zip(*map(self._words, bits_by_case))):
+        words = []
+        for at in self._word_numbers:
+            terms = [f"{self._words(with_zero_rates)[at]}L"]
+            if self._rate_bits:
+                terms.append(f"coalesce({self._column('flips', at)}, 0L)")
+            for name, (_, bits_by_case) in self._cases.items():
+                table = [self._words(bits)[at] for bits in bits_by_case]
                 if any(table):
-                    own.append(f"{sql_array(table, 'BIGINT')}[`{name}`]")
-        if rate_bits:
-            cases = cases.withColumn("_flips", self._flips(rate_bits))
-            for at, own in enumerate(terms):
-                own.append(f"aggregate(_flips, 0L, (word, flip) -> word ^ flip.words[{at}])")
-        words = (f"{' ^ '.join(own)} AS _word_{at}" for at, own in enumerate(terms))
-        return cases.selectExpr("*", *words)
+                    terms.append(f"{sql_array(table, 'BIGINT')}[{name}]")
+            if at == 0:
+                terms.append(f"bigint({_ZERO_WITH_LAMBDA})")
+            words.append(f"{' ^ '.join(terms)} AS {self._column('word', at)}")
+        return rows.selectExpr("*", *words)
 
     def total(self, tables: Iterable[tuple[Tree, Sequence[float]]]) -> str:
         """SQL for a sum of values, each taken from a table at the row's leaf in a tree."""
         terms = []
         for tree, values in tables:
             word, shift = divmod(self._first_bit[tree], _BITS_PER_WORD)
-            leaf = f"shiftright(_word_{word}, {shift}) & {len(values) - 1}L"
+            leaf = f"shiftright({self._column('word', word)}, {shift}) & {len(values) - 1}L"
             terms.append(f"{sql_array(values, 'DOUBLE')}[{leaf}]")
         return _balanced_sum(terms or ["0D"])
 
     def raw_score(self) -> str:
         """SQL for the sum of the model's trees."""
-        return f"{self.total((t, t.leaves) for t in self._model.trees)} + {_ZERO_WITH_LAMBDA}"
-
-    def _flips(self, rate_bits: dict[Feature, dict[Split, int]]) -> Column:
-        """The splits that the row's rates decide otherwise than a rate of 0 would."""
-        splits = {
-            feature.key: [{"border": s.border, "words": self._words(b)} for s, b in bits.items()]
-            for feature, bits in rate_bits.items()
-        }
+        return f"{self.total((t, t.leaves) for t in self.model.trees)} + {_ZERO_WITH_LAMBDA}"
 
-        def flipped(entry: Column) -> Column:
-            own = look_up(splits, rate_key(entry), _RATE_SPLITS)
-            return F.filter(own, lambda s: (s["border"] < entry["rate"]) != (s["border"] < 0))
-
-        return F.flatten(F.array_compact(F.transform(F.coalesce("rates", F.array()), flipped)))
+    def _column(self, kind: str, number: int) -> str:
+        return f"_{self.name}_{kind}_{number}"
 
     def _words(self, bits: int) -> list[int]:
         full = (1 << _BITS_PER_WORD) - 1
-        return [bits >> at * _BITS_PER_WORD & full for at in range(self._word_count)]
+        return [(bits >> at * _BITS_PER_WORD) & full for at in self._word_numbers]
+
+
+def _pack(trees: Sequence[Tree]) -> tuple[dict[Tree, int], int]:
+    """Each tree's first bit, such that no tree spans two words, and the number of bits used."""
+    first_bit, used = {}, 0
+    for tree in dict.fromkeys(trees):
+        if used % _BITS_PER_WORD + len(tree.splits) > _BITS_PER_WORD:
+            used += -used % _BITS_PER_WORD
+        first_bit[tree] = used
+        used += len(tree.splits)
+    return first_bit, used
 
 
-def _category_cases(column: str, bits: dict[Split, int]) -> tuple[Column, list[int]]:
+def _category_cases(column: str, bits: SplitBits) -> tuple[Column, list[int]]:
     """A value's case and each case's bits. Case 0 is for the values that no split lists."""
     by_level: dict[str, int] = defaultdict(int)
     for split, own in bits.items():
@@ -124,7 +156,7 @@ def _category_cases(column: str, bits: dict[Split, int]) -> tuple[Column, list[i
     return F.coalesce(case, F.lit(0)), list(cases)
 
 
-def _numeric_cases(column: str, bits: dict[Split, int]) -> tuple[Column, list[int]]:
+def _numeric_cases(column: str, bits: SplitBits) -> tuple[Column, list[int]]:
     """A number's case, which is how many borders it exceeds, and each case's bits."""
     rising = sorted(bits, key=lambda split: split.border)
     borders = sql_array((split.border for split in rising), "DOUBLE")

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from leadcast.config import CATEGORICALS, DEFAULT_MODEL
 from leadcast.features.hits import session_labels
 from leadcast.features.rates import FEATURE, hit_features
-from leadcast.features.sessions import attach_label, labelled_sessions, session_features
+from leadcast.features.sessions import (
+    attach_label,
+    join_features,
+    labelled_sessions,
+    session_facts,
+    session_features,
+)
 from leadcast.models import (
     encoding,
     evaluation,
@@ -65,7 +71,8 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sessions row's inputs, in the order that the saved model lists them."""
     model = load_model(spark, data_dir)
-    inputs = scoring.model_inputs(*read_history(spark, data_dir), model)
+    sessions, hits = read_history(spark, data_dir)
+    inputs = join_features(sessions, session_facts(hits, with_label=False))
     aligned = scoring.align_features(inputs, model)
     return aligned.select(*ROW, "visit_number", "category_values", "rate_values")
 
@@ -150,7 +157,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the label each family of rates gives away without any model."""
-    return evaluation.leakage_audit(_labelled_features(spark, data_dir))
+    return evaluation.leakage_audit(session_features(*read_history(spark, data_dir)))
 
 
 def f1_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +169,7 @@ def f1_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1, AUC and log loss of all exported models, overall and per kind of device."""
     models = load_exported_models(spark, data_dir)
-    return evaluation.compare_models(_labelled_features(spark, data_dir), models)
+    return evaluation.compare_models(*read_history(spark, data_dir), models)
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,17 +184,13 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's inputs, ranked by how much its scores depend on them."""
-    model = load_model(spark, data_dir)
-    inputs = scoring.model_inputs(*read_history(spark, data_dir), model)
-    return explain.feature_importance(inputs, model)
+    return explain.feature_importance(*read_history(spark, data_dir), load_model(spark, data_dir))
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each input contributes to the score of every predicted conversion."""
     model = load_model(spark, data_dir)
-    inputs = scoring.model_inputs(*read_history(spark, data_dir), model)
-    scored = scoring.score_features(inputs, model)
-    explained = explain.contributions(scored.where(F.col("prediction") == 1), model, ROW)
+    explained = explain.explain_conversions(*read_history(spark, data_dir), model, ROW)
     return explained.select("row_no", *FEATURE, "session_id", "contribution")
 
 
@@ -218,9 +221,6 @@ def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(attach_label(sessions.select(*ROW), hits, how="inner"))
 
 
-def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session_features(*read_history(spark, data_dir)).where(F.col("is_action").isNotNull())
-
-
 def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.with_score(_labelled_features(spark, data_dir), load_model(spark, data_dir))
+    model = load_model(spark, data_dir)
+    return scoring.labelled_scores(*read_history(spark, data_dir), {"score": model})

@@ -7,13 +7,14 @@ and whatever the model does not name is ignored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadcast.config import DEFAULT_RULES, FeatureRules
-from leadcast.features.rates import FEATURE, active_rates, mentions
-from leadcast.features.sessions import attach, rate_lists, require_session_inputs
-from leadcast.features.wide import rate_position, with_dense_rates
+from leadcast.features.sessions import attach, require_session_inputs, session_facts
+from leadcast.features.wide import with_dense_rates
 from leadcast.functions.events import filled
 from leadcast.models.leaves import LeafFinder
 from leadcast.models.trees import CATEGORY, TreeModel
@@ -28,39 +29,64 @@ def predicted_class(score: Column) -> Column:
     return (score > 0).cast("int")
 
 
-def with_score(features: DataFrame, model: TreeModel, name: str = "score") -> DataFrame:
-    """Add the model's log-odds to a feature table."""
-    finder = LeafFinder(model)
-    return _score_cases(finder.with_cases(features), finder, name).select(*features.columns, name)
-
-
 def score_features(features: DataFrame, model: TreeModel) -> DataFrame:
-    """Add ``score`` and ``prediction`` to a feature table."""
-    return with_score(features, model).withColumn("prediction", predicted_class(F.col("score")))
+    """Add the model's log-odds as ``score``, and its ``prediction``, to a feature table."""
+    finder = LeafFinder(model)
+    return _predicted(with_score(finder.locate(features), finder), features.columns)
 
 
-def model_inputs(
+def predict(
     sessions: DataFrame, hits: DataFrame, model: TreeModel, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
-    """``sessions`` with the ``rates`` that ``model`` knows, and without the label."""
-    require_session_inputs(sessions)
-    is_known = rate_position(model.rate_features, F.struct(*FEATURE)).isNotNull()
-    return attach(sessions, rate_lists(active_rates(mentions(hits, rules), rules).where(is_known)))
+    """Every ``sessions`` row, with or without hits, with its ``score`` and ``prediction``."""
+    finder = LeafFinder(model)
+    located = locate_sessions(sessions, hits, [finder], rules)
+    return _predicted(with_score(located, finder), sessions.columns)
 
 
-def predict(
-    sessions: DataFrame, hits: DataFrame, model: TreeModel, rules: FeatureRules = DEFAULT_RULES
+def labelled_scores(
+    sessions: DataFrame,
+    hits: DataFrame,
+    models: Mapping[str, TreeModel],
+    rules: FeatureRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The ``sessions`` rows that have hits, with ``is_action`` and a column of scores per model.
+
+    Args:
+        models: The models, by the names of their columns.
+    """
+    finders = [LeafFinder(model, column) for column, model in models.items()]
+    rows = locate_sessions(sessions, hits, finders, rules, labelled=True)
+    for finder in finders:
+        rows = with_score(rows, finder)
+    return rows.select(*sessions.columns, "is_action", *models)
+
+
+def locate_sessions(
+    sessions: DataFrame,
+    hits: DataFrame,
+    finders: Sequence[LeafFinder],
+    rules: FeatureRules = DEFAULT_RULES,
+    labelled: bool = False,
 ) -> DataFrame:
-    """Every ``sessions`` row, with or without hits, with its ``score`` and ``prediction``.
+    """``sessions`` with their leaves; if ``labelled``, only those with hits, and their label.
 
-    Categoricals are reduced to small numbers before the join with the rates, so their texts are
-    shuffled only if the caller selects them.
+    Both sides are reduced to a few numbers before they are joined. So texts are shuffled only if
+    the caller selects them, and a session's rates are tested once however many rows it has.
     """
     require_session_inputs(sessions)
-    finder = LeafFinder(model)
-    inputs = model_inputs(finder.with_cases(sessions), hits, model, rules)
-    scored = _score_cases(inputs, finder, "score").select(*sessions.columns, "score")
-    return scored.withColumn("prediction", predicted_class(F.col("score")))
+    facts = session_facts(hits, rules, with_label=labelled)
+    for finder in finders:
+        sessions, facts = finder.with_cases(sessions), finder.with_flips(facts)
+    rows = attach(sessions, facts.drop("rates"), "inner" if labelled else "left")
+    for finder in finders:
+        rows = finder.with_leaves(rows)
+    return rows
+
+
+def with_score(located: DataFrame, finder: LeafFinder) -> DataFrame:
+    """Add the score, under the finder's name, to rows whose leaves it has found."""
+    return computed_once(located, finder.name, F.round(F.expr(finder.raw_score()), SCORE_DECIMALS))
 
 
 def align_features(features: DataFrame, model: TreeModel) -> DataFrame:
@@ -72,6 +98,5 @@ def align_features(features: DataFrame, model: TreeModel) -> DataFrame:
     return with_dense_rates(features.withColumn("category_values", categories), model.rate_features)
 
 
-def _score_cases(cases: DataFrame, finder: LeafFinder, name: str) -> DataFrame:
-    score = F.round(F.expr(finder.raw_score()), SCORE_DECIMALS)
-    return computed_once(finder.with_leaves(cases), name, score)
+def _predicted(scored: DataFrame, kept: Sequence[str]) -> DataFrame:
+    return scored.select(*kept, "score", predicted_class(F.col("score")).alias("prediction"))

@@ -15,8 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadcast.operators.skew import task_count
+
 ITEMS_PER_BLOCK = 512
-ENTRIES_PER_TASK = 500_000
+MIN_ENTRIES_PER_TASK = 20_000
+MAX_ENTRIES_PER_TASK = 500_000
 _BASKETS_PER_PRODUCT = 8_192
 
 
@@ -35,7 +38,7 @@ def pair_counts(
         entry_count: About how many rows ``entries`` has; likewise.
     """
     blocks = max(1, math.ceil(item_count / items_per_block))
-    shards = max(1, math.ceil(entry_count / ENTRIES_PER_TASK))
+    shards = task_count(entries, entry_count, MIN_ENTRIES_PER_TASK, MAX_ENTRIES_PER_TASK)
 
     def block_of(item: Column) -> Column:
         return F.pmod(F.xxhash64(item), F.lit(blocks))

@@ -6,13 +6,14 @@ rows with their own aggregate, the usual shape in this library, does not qualify
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Session settings, with their defaults.
-ROWS_PER_SLICE = ("spark.leadcast.rowsPerSlice", 50_000)
+ROWS_PER_SLICE = ("spark.leadcast.rowsPerSlice", 20_000)
 BROADCAST_ROWS = ("spark.leadcast.broadcastRows", 200_000)
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -95,6 +96,12 @@ def spread_over_cores(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def task_count(rows: DataFrame, work: int, least_per_task: int, most_per_task: int) -> int:
+    """Enough tasks to use every core, unless that would make them too small or too large."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, work // least_per_task), math.ceil(work / most_per_task))
+
+
 def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
     name, default = setting
     return int(rows.sparkSession.conf.get(name, str(default)))

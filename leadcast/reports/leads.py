@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadcast.config import CATEGORICALS
 from leadcast.features.sessions import client_visits, require_session_inputs
-from leadcast.models.scoring import with_score
+from leadcast.models.scoring import score_features
 from leadcast.models.trees import TreeModel
 from leadcast.schemas import RATE_LIST
 
@@ -28,7 +28,7 @@ def top_leads_per_day(
     )
     ranking = Window.partitionBy("visit_date").orderBy(F.desc("score"), "session_id")
     return (
-        with_score(candidates, model)
+        score_features(candidates, model)
         .withColumn("lead_rank", F.row_number().over(ranking))
         .where(F.col("lead_rank") <= count)
         .select("visit_date", "lead_rank", "session_id", "client_id", "score")
