@@ -119,8 +119,8 @@ def densify_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sessions row's rate for every brand, in the order of the brands' names."""
     brands = materialize(brand_rates(spark, data_dir))
     visits = read_table(spark, data_dir, "sessions").select(*ROW)
-    listed = sessions.attach(visits, sessions.rate_lists(brands))
-    return wide.with_dense_rates(listed, wide.rate_vocabulary(brands))
+    vocabulary = wide.rate_vocabulary(brands)
+    return wide.attach_dense_rates(visits, sessions.rate_lists(brands), vocabulary)
 
 
 def join_features(spark: SparkSession, data_dir: str) -> DataFrame:

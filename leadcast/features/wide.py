@@ -69,36 +69,37 @@ def column_name(feature: Feature) -> str:
     return f"{feature.family}__{plain}__{hashlib.sha256(feature.name.encode()).hexdigest()[:12]}"
 
 
-def positioned_rates(vocabulary: Sequence[Feature], first_position: int = 0) -> Column:
-    """The entries of ``rates`` that are in ``vocabulary``, as ``struct<position, value>``."""
-    positions = {feature.key: at for at, feature in enumerate(vocabulary, first_position)}
+def with_dense_rates(rows: DataFrame, vocabulary: Sequence[Feature]) -> DataFrame:
+    """Replace ``rates`` by ``rate_values``: one per feature of ``vocabulary``, 0 if absent."""
+    positions = {feature.key: at for at, feature in enumerate(vocabulary)}
 
     def positioned(entry: Column) -> Column:
-        position = look_up(positions, rate_key(entry), "int")
-        return F.struct(position.alias("position"), entry["rate"].alias("value"))
-
-    entries = F.transform(F.coalesce("rates", F.array()), positioned)
-    return F.filter(entries, lambda entry: entry["position"].isNotNull())
+        return F.struct(look_up(positions, rate_key(entry), "int").alias("at"), entry["rate"])
 
-
-def with_dense_rates(rows: DataFrame, vocabulary: Sequence[Feature]) -> DataFrame:
-    """Replace ``rates`` by ``rate_values``: one per feature of ``vocabulary``, 0 if absent."""
-    known = F.col("rate_by_position")
-    zeros = F.array_repeat(F.lit(0.0), len(vocabulary))
-    looked_up = F.transform(zeros, lambda zero, at: F.coalesce(F.try_element_at(known, at), zero))
+    known = F.filter(F.transform("rates", positioned), lambda entry: entry["at"].isNotNull())
+    by_position, zeros = F.col("_by_position"), _zeros(vocabulary)
+    values = F.transform(zeros, lambda zero, at: F.ifnull(F.try_element_at(by_position, at), zero))
     return (
-        rows.withColumn("rate_by_position", F.map_from_entries(positioned_rates(vocabulary)))
-        .withColumn("rate_values", F.when(F.size(known) > 0, looked_up).otherwise(zeros))
-        .drop("rates", "rate_by_position")
+        rows.withColumn("_by_position", F.map_from_entries(known))
+        .withColumn("rate_values", F.when(F.size(by_position) > 0, values).otherwise(zeros))
+        .drop("rates", "_by_position")
     )
 
 
-def widen(sessions: DataFrame, rates: DataFrame, vocabulary: Sequence[Feature]) -> DataFrame:
-    """``sessions`` with filled categoricals and one column of rates, never null, per feature.
+def attach_dense_rates(
+    sessions: DataFrame, listed: DataFrame, vocabulary: Sequence[Feature]
+) -> DataFrame:
+    """Give every ``sessions`` row the ``rate_values`` of its session's ``rates`` in ``listed``.
 
-    Rates travel through the join as sparse lists and become columns only after the last shuffle.
+    Only the few sessions that have rates take an array through the join.
     """
-    dense = with_dense_rates(attach(fill_categoricals(sessions), rate_lists(rates)), vocabulary)
+    joined = attach(sessions, with_dense_rates(listed, vocabulary))
+    return joined.withColumn("rate_values", F.coalesce("rate_values", _zeros(vocabulary)))
+
+
+def widen(sessions: DataFrame, rates: DataFrame, vocabulary: Sequence[Feature]) -> DataFrame:
+    """``sessions`` with filled categoricals and one column of rates, never null, per feature."""
+    dense = attach_dense_rates(fill_categoricals(sessions), rate_lists(rates), vocabulary)
     cells = [f"rate_values[{at}] AS {column_name(f)}" for at, f in enumerate(vocabulary)]
     return dense.selectExpr("*", *cells).drop("rate_values")
 
@@ -139,3 +140,7 @@ def describe_rate_columns(wide: DataFrame, mapping: DataFrame) -> DataFrame:
     )
     described = mapping.join(totals, "feature_no", "left").fillna(0)
     return described.select(*mapping.columns, "row_count", "nonzero_rows", "rate_sum")
+
+
+def _zeros(vocabulary: Sequence[Feature]) -> Column:
+    return F.array_repeat(F.lit(0.0), len(vocabulary))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """As ``rows.inputFiles()``, but with one call into the JVM instead of one for each file."""
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join(" ", rows._jdf.inputFiles()).split()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = resolve(spark, location)

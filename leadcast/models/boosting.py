@@ -8,21 +8,21 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadcast.config import CATEGORICALS
-from leadcast.features.wide import Feature, positioned_rates, rows_by_rate
+from leadcast.features.wide import Feature, rows_by_rate, with_dense_rates
 from leadcast.functions.events import filled
 from leadcast.functions.literals import constant, look_up
-from leadcast.functions.vectors import sparse_vector
 from leadcast.models.encoding import LevelBins, learn_level_bins
 from leadcast.models.export import Node, read_trees, symmetric_trees
 from leadcast.models.sampling import DEFAULT_SEED, ClassSizes, by_class
 from leadcast.models.scoring import SCORE_DECIMALS
 from leadcast.models.trees import CATEGORY, NUMERIC, TreeModel
 from leadcast.operators.skew import task_count
+from leadcast.schemas import RATE_LIST
 from leadcast.session import checkpoint
 
 MAX_BINS = 32
@@ -116,22 +116,26 @@ class Encoder:
         """
         cells = sum(self.sizes) * len(self.positions)
         tasks = task_count(rows, cells, _MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK)
-        weight = by_class(self.sizes.weights).alias("weight")
-        encoded = rows.select(key, *kept, "is_action", weight, self._vector().alias("vector"))
-        return checkpoint(encoded.repartition(tasks, key).sortWithinPartitions(key))
+        rates = F.col("rates") if self.rows_by_rate else F.array().cast(RATE_LIST)
+        compact = rows.select(
+            key, *kept, "is_action", self._column_values().alias("values"), rates.alias("rates")
+        )
+        laid_out = compact.repartition(tasks, key).sortWithinPartitions(key)
+        encoded = with_dense_rates(laid_out, self._splittable_rates).withColumns(
+            {
+                "weight": by_class(self.sizes.weights),
+                "vector": array_to_vector(F.concat("values", "rate_values")),
+            }
+        )
+        return checkpoint(encoded.drop("values", "rate_values"))
 
-    def _vector(self) -> Column:
-        columns = [F.coalesce(F.col(name), F.lit(_NULL_NUMBER)) for name in self.numbers]
+    def _column_values(self) -> Column:
+        values = [F.coalesce(F.col(name), F.lit(_NULL_NUMBER)) for name in self.numbers]
         for name in CATEGORICALS:
             learned = self.level_bins[name]
             bins = {level: at for at, levels in enumerate(learned.bins) for level in levels}
-            columns.append(F.coalesce(look_up(bins, filled(name), "int"), F.lit(learned.rare_bin)))
-        entries = F.arrays_zip(
-            F.sequence(F.lit(0), F.lit(len(columns) - 1)), F.array(*columns)
-        ).cast("array<struct<position: int, value: double>>")
-        if self._splittable_rates:
-            entries = F.concat(entries, positioned_rates(self._splittable_rates, len(columns)))
-        return sparse_vector(len(self.positions), entries)
+            values.append(F.coalesce(look_up(bins, filled(name), "int"), F.lit(learned.rare_bin)))
+        return F.array(*values).cast("array<double>")
 
 
 @dataclass(frozen=True)

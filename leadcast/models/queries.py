@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 from leadcast.config import CATEGORICALS, DEFAULT_MODEL
 from leadcast.features.hits import session_labels
 from leadcast.features.rates import FEATURE, hit_features
-from leadcast.features.sessions import (
-    attach_label,
-    join_features,
-    labelled_sessions,
-    session_facts,
-    session_features,
-)
+from leadcast.features.sessions import attach_label, labelled_sessions, session_features
 from leadcast.models import (
     encoding,
     evaluation,
@@ -70,10 +64,7 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sessions row's inputs, in the order that the saved model lists them."""
-    model = load_model(spark, data_dir)
-    sessions, hits = read_history(spark, data_dir)
-    inputs = join_features(sessions, session_facts(hits, with_label=False))
-    aligned = scoring.align_features(inputs, model)
+    aligned = scoring.align_features(*read_history(spark, data_dir), load_model(spark, data_dir))
     return aligned.select(*ROW, "visit_number", "category_values", "rate_values")
 
 

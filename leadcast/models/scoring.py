@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadcast.config import DEFAULT_RULES, FeatureRules
 from leadcast.features.sessions import attach, require_session_inputs, session_facts
-from leadcast.features.wide import with_dense_rates
+from leadcast.features.wide import attach_dense_rates
 from leadcast.functions.events import filled
 from leadcast.models.leaves import LeafFinder
 from leadcast.models.trees import CATEGORY, TreeModel
@@ -89,13 +89,20 @@ def with_score(located: DataFrame, finder: LeafFinder) -> DataFrame:
     return computed_once(located, finder.name, F.round(F.expr(finder.raw_score()), SCORE_DECIMALS))
 
 
-def align_features(features: DataFrame, model: TreeModel) -> DataFrame:
-    """Lay out each row's ``category_values`` and ``rate_values`` in the model's order of inputs.
+def align_features(
+    sessions: DataFrame, hits: DataFrame, model: TreeModel, rules: FeatureRules = DEFAULT_RULES
+) -> DataFrame:
+    """``sessions`` with ``category_values`` and ``rate_values`` in the model's order of inputs.
 
     Scoring here does not need this. It is for handing rows to a scorer that reads by position.
     """
+    require_session_inputs(sessions)
     categories = F.array(*map(filled, model.columns(CATEGORY))).cast("array<string>")
-    return with_dense_rates(features.withColumn("category_values", categories), model.rate_features)
+    return attach_dense_rates(
+        sessions.withColumn("category_values", categories),
+        session_facts(hits, rules, with_label=False),
+        model.rate_features,
+    )
 
 
 def _predicted(scored: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadcast import schemas
+from leadcast import filesystem, schemas
 from leadcast.functions.metrics import total
 from leadcast.functions.parsing import parse_as
 from leadcast.operators.bounded import collect_bounded, local_table
@@ -112,7 +112,7 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     files = _as_files(found)
     # Spark lists files of length 0 but gives them no row, and an empty delivery must be reported.
-    listed = local_table(spark, zip(found.inputFiles()), schema_of(file_path=STRING))
+    listed = local_table(spark, zip(filesystem.input_files(found)), schema_of(file_path=STRING))
     empty = listed.select(_plain_uri(F.col("file_path"))).join(files, "file_path", "left_anti")
     return files.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
 
