@@ -8,6 +8,7 @@ import json
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from leadcast.config import DEFAULT_MODEL
@@ -175,7 +176,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with temporary_tables(spark):
             given.run(spark, given)
-    except (SchemaError, UnknownModelError, OneClassError) as error:
+    except (SchemaError, UnknownModelError, OneClassError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"leadcast: {error}", file=sys.stderr)
         return 1
     return 0

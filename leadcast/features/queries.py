@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadcast.features import history, hits, rates, sessions, wide
+from leadcast.features.vocabulary import rate_vocabulary
 from leadcast.session import materialize, scratch_folder
 from leadcast.sinks.stages import replace_table
 from leadcast.sources.tables import read_history, read_table
@@ -119,8 +120,7 @@ def densify_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sessions row's rate for every brand, in the order of the brands' names."""
     brands = materialize(brand_rates(spark, data_dir))
     visits = read_table(spark, data_dir, "sessions").select(*ROW)
-    vocabulary = wide.rate_vocabulary(brands)
-    return wide.attach_dense_rates(visits, sessions.rate_lists(brands), vocabulary)
+    return wide.attach_dense_rates(visits, sessions.rate_lists(brands), rate_vocabulary(brands))
 
 
 def join_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from leadcast import schemas
 from leadcast.config import CATEGORICALS, DEFAULT_RULES, MISSING, RATE_FAMILIES, FeatureRules
 from leadcast.features.hits import converting_sessions, session_labels
 from leadcast.features.rates import FEATURE, LABEL_FAMILY, active_rates, mentions
+from leadcast.features.vocabulary import Feature, only_features
 from leadcast.operators.latest import latest_per_key
 from leadcast.operators.skew import salted_join
 from leadcast.schemas import fields_of, require_columns
@@ -63,13 +64,19 @@ def rate_lists(rates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def session_facts(
-    hits: DataFrame, rules: FeatureRules = DEFAULT_RULES, with_label: bool = True
+    hits: DataFrame,
+    rules: FeatureRules = DEFAULT_RULES,
+    with_label: bool = True,
+    wanted: Sequence[Feature] | None = None,
 ) -> DataFrame:
     """What the hits say about each session: its ``is_action`` and, if it has any, its ``rates``.
 
-    Without the label, only the sessions that have rates get a row.
+    Args:
+        with_label: Without the label, only the sessions that have rates get a row.
+        wanted: Keep only these rates, such as those that a model knows.
     """
-    rates = rate_lists(active_rates(mentions(hits, rules), rules))
+    active = active_rates(mentions(hits, rules), rules)
+    rates = rate_lists(active if wanted is None else only_features(active, wanted))
     return _labels(hits, rules).join(rates, "session_id", "left") if with_label else rates
 
 

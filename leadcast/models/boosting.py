@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadcast.config import CATEGORICALS
-from leadcast.features.wide import Feature, rows_by_rate, with_dense_rates
+from leadcast.features.vocabulary import Feature, rows_by_rate
+from leadcast.features.wide import with_dense_rates
 from leadcast.functions.events import filled
 from leadcast.functions.literals import constant, look_up
 from leadcast.models.encoding import LevelBins, learn_level_bins

@@ -13,7 +13,7 @@ from leadcast.functions.events import category_levels
 from leadcast.functions.metrics import ratio
 from leadcast.models.sampling import ClassSizes
 from leadcast.operators.bounded import collect_bounded
-from leadcast.operators.sequences import SLICE, shuffle_partitions, slice_by_range
+from leadcast.operators.sequences import SLICE, slice_by_range
 from leadcast.session import materialize
 
 DEFAULT_SMOOTHING = 10.0
@@ -104,6 +104,7 @@ def ordered_target_statistics(labelled: DataFrame) -> DataFrame:
     """
     kept = ["session_id", "row_no", "is_action"]
     sliced = slice_by_range(labelled.select(*kept, *CATEGORICALS), ["row_no"])
+    last_slice = sliced.agg(F.max(SLICE)).first()[0] or 0
     earlier = (Window.unboundedPreceding, -1)
     level = ["feature_name", "level_value"]
     by_slice = Window.partitionBy(*level).orderBy(SLICE).rowsBetween(*earlier)
@@ -135,7 +136,7 @@ def ordered_target_statistics(labelled: DataFrame) -> DataFrame:
 
     return (
         own.unionByName(opening, allowMissingColumns=True)
-        .repartitionById(shuffle_partitions(labelled), SLICE)
+        .repartitionById(last_slice + 1, SLICE)
         .select(*kept, *map(statistic, CATEGORICALS))
         .where(F.col("row_no").isNotNull())
     )

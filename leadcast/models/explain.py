@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadcast.features.rates import FEATURE
-from leadcast.features.wide import Feature
+from leadcast.features.vocabulary import Feature
 from leadcast.functions.literals import constant
 from leadcast.models.leaves import LeafFinder
 from leadcast.models.scoring import SCORE_DECIMALS, locate_sessions, predicted_class, with_score

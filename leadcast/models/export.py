@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
 
-from leadcast.features.wide import Feature
+from leadcast.features.vocabulary import Feature
 from leadcast.models.encoding import LevelBins
 from leadcast.models.trees import CATEGORY, Split, Tree
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadcast.config import RATE_FAMILIES
-from leadcast.features.wide import Feature, rate_key
+from leadcast.features.vocabulary import Feature, rate_key
 from leadcast.functions.events import filled
 from leadcast.functions.literals import look_up, sql_array
 from leadcast.models.trees import CATEGORY, NUMERIC, Split, Tree, TreeModel

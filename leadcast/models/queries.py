@@ -28,6 +28,7 @@ from leadcast.models import (
     segments,
     training,
 )
+from leadcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from leadcast.models.store import load_exported_models, load_model, save_model
 from leadcast.session import materialize, scratch_folder
 from leadcast.sources.tables import read_history, read_table
@@ -105,16 +106,20 @@ def ordered_target_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.ordered_target_statistics(labelled)
 
 
-def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_classifier(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Fit all trees to all labelled rows, with none held out; each row's label and fitted score."""
     rows = training.labelled_features(*read_history(spark, data_dir))
-    scored = scoring.score_features(rows, training.fit(rows))
+    scored = scoring.score_features(rows, training.fit(rows, settings=settings))
     return scored.select(*ROW, "is_action", "score", "prediction")
 
 
-def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_model(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train and save the classifier; each labelled row's prediction and its split's F1."""
-    trial = training.train(*read_history(spark, data_dir), scratch_folder(spark, "models")).trial
+    trial = _trial(spark, data_dir, settings)
     f1 = trial.f1_scores
     split_f1 = F.when(F.col("split_name") == "test", f1["f1_test"]).otherwise(f1["f1_train"])
     return trial.predictions.select(
@@ -122,10 +127,11 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refit_best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+def refit_best_iteration(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train and save the classifier; the train and test loss after each tree."""
-    trained = training.train(*read_history(spark, data_dir), scratch_folder(spark, "models"))
-    return trained.trial.loss_curve()
+    return _trial(spark, data_dir, settings).loss_curve()
 
 
 def tune_depth_and_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +213,11 @@ def detect_robot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return robots.detect_robots(*read_history(spark, data_dir))
 
 
+def _trial(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> training.Trial:
+    folder = scratch_folder(spark, "models")
+    return training.train(*read_history(spark, data_dir), folder, settings=settings).trial
+
+
 def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions, hits = read_history(spark, data_dir)
     return materialize(attach_label(sessions.select(*ROW), hits, how="inner"))

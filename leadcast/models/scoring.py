@@ -75,7 +75,8 @@ def locate_sessions(
     the caller selects them, and a session's rates are tested once however many rows it has.
     """
     require_session_inputs(sessions)
-    facts = session_facts(hits, rules, with_label=labelled)
+    wanted = [feature for finder in finders for feature in finder.model.rate_features]
+    facts = session_facts(hits, rules, with_label=labelled, wanted=wanted)
     for finder in finders:
         sessions, facts = finder.with_cases(sessions), finder.with_flips(facts)
     rows = attach(sessions, facts.drop("rates"), "inner" if labelled else "left")
@@ -100,7 +101,7 @@ def align_features(
     categories = F.array(*map(filled, model.columns(CATEGORY))).cast("array<string>")
     return attach_dense_rates(
         sessions.withColumn("category_values", categories),
-        session_facts(hits, rules, with_label=False),
+        session_facts(hits, rules, with_label=False, wanted=model.rate_features),
         model.rate_features,
     )
 

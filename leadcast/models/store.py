@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from leadcast import filesystem
 from leadcast.config import DEFAULT_MODEL
-from leadcast.features.wide import Feature
+from leadcast.features.vocabulary import Feature
 from leadcast.models.trees import Split, Tree, TreeModel
 from leadcast.operators.bounded import collect_bounded
 from leadcast.schemas import DOUBLE, INT, STRING, schema_of

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from leadcast.config import MISSING, RATE_FAMILIES
-from leadcast.features.wide import Feature
+from leadcast.features.vocabulary import Feature
 
 NUMERIC = "numeric"
 CATEGORY = "category"

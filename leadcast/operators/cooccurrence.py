@@ -43,8 +43,9 @@ def pair_counts(
     def block_of(item: Column) -> Column:
         return F.pmod(F.xxhash64(item), F.lit(blocks))
 
-    def items_in(block: str) -> Column:
-        return F.filter("items", lambda item: block_of(item) == F.col(block))
+    def piece(block: Column) -> Column:
+        items = F.filter("items", lambda item: block_of(item) == block)
+        return F.struct(block.alias("block"), items.alias("items"))
 
     def multiply(tile: pa.Table) -> pa.Table:
         def side(name: str):
@@ -74,15 +75,16 @@ def pair_counts(
         entries.groupBy(basket)
         .agg(F.collect_list("item").alias("items"))
         .where(F.size("items") > 1)
-        .withColumn("blocks", F.array_distinct(F.transform("items", block_of)))
-        .withColumn("left_block", F.explode("blocks"))
-        .withColumn("right_block", F.expr("explode(filter(blocks, block -> block >= left_block))"))
+        .withColumn("pieces", F.transform(F.array_distinct(F.transform("items", block_of)), piece))
+        .withColumn("a", F.explode_outer("pieces"))
+        .withColumn("b", F.explode_outer("pieces"))
+        .where(F.col("a.block") <= F.col("b.block"))
         .select(
-            "left_block",
-            "right_block",
+            F.col("a.block").alias("left_block"),
+            F.col("b.block").alias("right_block"),
             F.pmod(F.xxhash64(basket), F.lit(shards)).alias("shard"),
-            items_in("left_block").alias("left"),
-            items_in("right_block").alias("right"),
+            F.col("a.items").alias("left"),
+            F.col("b.items").alias("right"),
         )
     )
     return (

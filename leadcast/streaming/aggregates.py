@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -17,17 +17,44 @@ from leadcast import schemas
 from leadcast.features import rates
 from leadcast.operators.latest import latest_per_key
 from leadcast.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
+from leadcast.session import changed_settings
 from leadcast.sinks.batch_table import BatchTable, KeyedTable
 from leadcast.streaming.job import StreamJob, first_missing
 
+# Keeps state on the executors' disks instead of their heaps, and checkpoints only its changes.
+# A session that sets these itself keeps its own choice.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class _RunningAggregate(StreamJob):
-    """A streaming aggregate by ``KEYS``, whose column ``COUNTER`` rises with every update."""
+    """A streaming aggregate by ``KEYS``, whose column ``COUNTER`` rises with every update.
+
+    Args:
+        state_partitions: Into how many stores the state is divided; by default the session's
+            shuffle partitions. The first start fixes this for good, and every increment visits all.
+    """
 
     SCHEMA: T.StructType
     KEYS: tuple[str, ...]
     COUNTER: str
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(spark, folder, interval)
+        self._settings = {name: spark.conf.get(name, own) for name, own in STATE_SETTINGS.items()}
+        if state_partitions:
+            self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+
     def read(self) -> DataFrame:
         """The current row of every key, as of the last finished increment."""
         return self._current.read()
@@ -41,6 +68,11 @@ class _RunningAggregate(StreamJob):
 
         return KeyedTable(self.spark, f"{self.folder}/current", self.SCHEMA, newest)
 
+    def _keep_current(self, aggregate: DataFrame) -> StreamingQuery:
+        # A query copies the session's settings when it starts.
+        with changed_settings(self.spark, self._settings):
+            return self._start(aggregate, self._upsert, output_mode="update")
+
     def _upsert(self, batch: str, changes: DataFrame) -> None:
         if batch in self._current.applied():
             # The table has this batch, but the state only moves on when its rows are computed.
@@ -59,7 +91,7 @@ class SessionRates(_RunningAggregate):
         """Follow a stream of hits."""
         counts = rates.sum_counts(rates.mentions(hits))
         current = counts.withColumn("rate", F.col("action_count") / F.col("hit_count"))
-        return [self._start(current, self._upsert, output_mode="update")]
+        return [self._keep_current(current)]
 
 
 class LatestPredictions(_RunningAggregate):
@@ -100,6 +132,6 @@ class LatestPredictions(_RunningAggregate):
         )
         set_aside = checked.where(F.col("reason").isNotNull())
         return [
-            self._start(current, self._upsert, output_mode="update"),
+            self._keep_current(current),
             self._start(set_aside, self.quarantine.append, "quarantine"),
         ]

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +14,6 @@ from leadcast.operators.bounded import collect_bounded
 from leadcast.session import temporary_tables
 from leadcast.sinks.batch_table import BatchTable
 
-# Keeps state on the executors' disks instead of their heaps, and checkpoints only its changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 MAX_DATES = 3_660_000
 
 
@@ -66,14 +57,13 @@ class StreamJob(ABC):
             with temporary_tables(self.spark):
                 handle(f"batch-{number}", rows)
 
-        writer = (
+        return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoints/{query_name}")
             .trigger(**self._trigger)
             .foreachBatch(take)
+            .start()
         )
-        with _state_settings(stream.sparkSession):
-            return writer.start()
 
 
 def first_missing(*columns: str) -> Column:
@@ -90,16 +80,3 @@ def on_dates_of(stored: DataFrame, arrived: DataFrame, column: str) -> DataFrame
     """The stored rows of an increment's dates, by a filter that reaches the scan."""
     dates = collect_bounded(arrived.select(column).distinct(), MAX_DATES, "dates")
     return stored.where(F.col(column).isin([date for date, in dates]))
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those :data:`STATE_SETTINGS` that are unset, while a starting query copies them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadcast.operators.skew import task_count
 from leadcast.session import scratch_folder
 from leadcast.sources.tables import read_history, read_table
 from leadcast.streaming.aggregates import LatestPredictions, SessionRates
@@ -28,13 +29,15 @@ ARRIVAL_ORDER = {
 
 def stream_session_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's action rates, kept current while hits stream in."""
-    job = SessionRates(spark, scratch_folder(spark, "session-rates"))
+    stores = _state_partitions(read_table(spark, data_dir, "hits"))
+    job = SessionRates(spark, scratch_folder(spark, "session-rates"), state_partitions=stores)
     return _backfilled(job, data_dir, "hits").read()
 
 
 def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's newest prediction, kept current while the log grows."""
-    job = LatestPredictions(spark, scratch_folder(spark, "latest-predictions"))
+    stores = _state_partitions(read_table(spark, data_dir, "prediction_log"))
+    job = LatestPredictions(spark, scratch_folder(spark, "predictions"), state_partitions=stores)
     return _backfilled(job, data_dir, "prediction_log").read()
 
 
@@ -70,6 +73,10 @@ def stream_retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.decisions.read()
 
 
+def _state_partitions(history: DataFrame) -> int:
+    return task_count(history, history.count(), least_per_task=10_000, most_per_task=20_000_000)
+
+
 def _backfilled(job: StreamJob, data_dir: str, *tables: str) -> StreamJob:
     inputs = [(read_table(job.spark, data_dir, name), ARRIVAL_ORDER[name]) for name in tables]
     backfill(job.start, inputs, f"{job.folder}/landing")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from leadcast.config import MISSING
-from leadcast.features.wide import Feature
+from leadcast.features.vocabulary import Feature
 from leadcast.models.trees import CATEGORY, NUMERIC, Split, TreeModel
 
 

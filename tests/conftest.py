@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import pytest
 
 from leadcast.operators.skew import BROADCAST_ROWS, ROWS_PER_SLICE
-from leadcast.session import build_session
+from leadcast.session import build_session, changed_settings
 from tests.awkward import write_awkward_tables
 
 
@@ -30,18 +32,8 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: str(value)}))
 
 
 @pytest.fixture

@@ -60,7 +60,24 @@ def test_queries_are_listed_and_run_by_name(spark, run, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out/query_key_variants")).count() == 2
 
 
-def test_an_unknown_model_is_a_message_and_a_failure(run, capsys):
-    folders = "--drop @drop --output @out --quarantine @bad"
-    assert run(f"json-to-json {folders} --models DATA --model x") == 1
-    assert "There is no model 'x'" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("ingest --kind hits --table @t", "t/batch_date=2024-07-01"),
+        ("merge-sessions --sessions DATA/sessions.parquet --table @t", "t/*-files-*"),
+        ("refresh-rates --hits DATA/hits.parquet --table @t --output @o", "o/hit_features/*=brand"),
+        ("json-to-log --log @t --run-time 2024-08-01 --models DATA", "t/*-daily-20240801T*"),
+    ],
+)
+def test_commands_write_where_they_are_told(run, tmp_path, command, written):
+    assert run(f"{command} --drop @drop/*/*-07-01.json --quarantine @bad") == 0
+    assert list(tmp_path.glob(f"{written}/*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("options", "message"),
+    [("--drop @drop --model x", "There is no model 'x'"), ("--drop @x", "Path does not exist")],
+)
+def test_a_mistake_is_a_message_and_a_failure(run, capsys, options, message):
+    assert run(f"json-to-json {options} --output @out --quarantine @bad --models DATA") == 1
+    assert message in capsys.readouterr().err

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from leadcast import schemas
-from leadcast.features.wide import Feature
+from leadcast.features.vocabulary import Feature
 from leadcast.models.store import save_model
 from leadcast.models.trees import Split, Tree, TreeModel
 from leadcast.plans import csv_pair, daily, queries, upserts

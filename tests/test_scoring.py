@@ -5,7 +5,7 @@ from itertools import permutations, product
 import pytest
 
 from leadcast import SchemaError, UnknownModelError, load_model, load_scores, save_model, schemas
-from leadcast.features.wide import Feature
+from leadcast.features.vocabulary import Feature
 from leadcast.models import explain
 from leadcast.models.scoring import score_features
 from leadcast.models.trees import Split, Tree, TreeModel

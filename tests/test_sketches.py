@@ -78,6 +78,11 @@ def test_frequent_pages(spark, folder, share, tasks):
         assert abs(estimate - exact[page]) <= share / 4 * all_hits
 
 
+def test_any_text_can_be_a_frequent_page(spark):
+    hits = table(spark, "hit_page_path string", zip(["", "?a", "я😀?b", "Я😀", None]))
+    assert_same_rows(sketches.frequent_pages(hits), [("", 2, 4), ("я😀", 1, 4), ("Я😀", 1, 4)])
+
+
 def test_session_depth(spark, folder):
     sessions = f"SELECT device_category, is_action, hit_count FROM ({load_sql('current_sessions')})"
     depths = defaultdict(list)

@@ -7,17 +7,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from leadcast import BoostingSettings, save_model
-from leadcast.features.wide import Feature
+from leadcast.features.vocabulary import Feature
 from leadcast.models.trees import Split, Tree, TreeModel
 from leadcast.sources.drop_folder import watch_drop_folder
 from leadcast.sources.tables import read_table
 from leadcast.sql_twins import load_sql
 from leadcast.streaming import queries
-from leadcast.streaming.aggregates import LatestPredictions, SessionRates
+from leadcast.streaming.aggregates import STATE_SETTINGS, LatestPredictions, SessionRates
 from leadcast.streaming.backfill import await_all, backfill
 from leadcast.streaming.daily_files import DailyScoring
 from leadcast.streaming.events import DistinctHits, HourlyTraffic, SessionConversions
-from leadcast.streaming.job import STATE_SETTINGS, StreamJob
+from leadcast.streaming.job import StreamJob
 from leadcast.streaming.retraining import DriftRetraining
 from tests.expected import daily_predictions
 from tests.support import (

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from leadcast import BoostingSettings, OneClassError, load_model, load_scores, score_features, train
-from leadcast.features.wide import rate_vocabulary
-from leadcast.models import forecast, training
+from leadcast.features.vocabulary import rate_vocabulary
+from leadcast.models import boosting, forecast, queries, training
 from leadcast.models.queries import TEST_FROM
 from leadcast.plans import retraining
 from leadcast.plans.queries import RUN_TIME
@@ -111,6 +111,37 @@ def test_the_first_model_learns_nothing_from_the_test_rows(trained):
     assert trained.trial.booster.encoder.sizes == (counts[0], counts[1])
 
 
+def test_a_table_too_large_for_two_fits_at_once_is_refitted_afterwards(features, monkeypatch):
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    monkeypatch.setattr(boosting, "task_count", Mock(return_value=cores + 1))
+    monkeypatch.setattr(training, "run_together", Mock(side_effect=AssertionError("at once")))
+    trained = training.fit_best(features, settings=replace(SMALL, tree_count=2))
+    assert trained.model.tree_count == trained.trial.best_tree_count
+
+
+def test_a_rate_too_rare_for_a_leaf_is_an_input_without_a_position(features):
+    encoder = boosting.Encoder.learn(features, training.NUMBERS, replace(SMALL, min_share=0.004))
+    rare = {rate for rate, rows in encoder.rows_by_rate.items() if rows < 0.004 * features.count()}
+    assert 0 < len(rare) < len(encoder.rows_by_rate)
+    assert set(encoder.features) - set(encoder.positions) == rare
+
+
+def test_the_training_query_reports_the_split_and_its_f1(spark):
+    folder = data_dir("sf0.001")
+    result = queries.train_model(spark, folder, replace(SMALL, tree_count=3)).toArrow()
+    split = queries.stratified_split(spark, folder)
+    assert_same_rows(result.select(split.columns), split)
+    for name in ("train", "test"):
+        rows = [row for row in records(result) if row["split_name"] == name]
+        assert {row["split_f1"] for row in rows} == {by_hand.f1(rows)}
+
+
+def test_a_classifier_is_fitted_to_awkward_rows(spark, awkward):
+    rows = records(queries.fit_classifier(spark, awkward, SMALL))
+    assert all(math.isfinite(row["score"]) for row in rows)
+    assert by_hand.f1(rows) > 0.8
+
+
 def test_training_needs_both_classes(spark, tmp_path):
     sessions = sessions_table(spark, [{"session_id": name} for name in "abcdef"])
     with pytest.raises(OneClassError, match="0 converting"):
