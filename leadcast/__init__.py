@@ -4,7 +4,7 @@ from leadcast.config import FeatureRules
 from leadcast.features.rates import hit_features
 from leadcast.features.sessions import session_features, split_label
 from leadcast.features.vocabulary import rate_vocabulary
-from leadcast.features.wide import widen
+from leadcast.features.wide import wide_features, widen
 from leadcast.models.boosting import BoostingSettings
 from leadcast.models.sampling import OneClassError
 from leadcast.models.scoring import align_features, predict, score_features
@@ -33,5 +33,6 @@ __all__ = [
     "session_features",
     "split_label",
     "train",
+    "wide_features",
     "widen",
 ]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadcast.features import history, hits, rates, sessions, wide
 from leadcast.features.vocabulary import rate_vocabulary
+from leadcast.operators.skew import spread_over_cores
 from leadcast.session import materialize, scratch_folder
 from leadcast.sinks.stages import replace_table
 from leadcast.sources.tables import read_history, read_table
@@ -136,7 +137,8 @@ def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide session table from stored rates, and describe each of its rate columns."""
-    visits, stored_rates = read_table(spark, data_dir, "sessions"), hit_features(spark, data_dir)
+    visits = spread_over_cores(read_table(spark, data_dir, "sessions"), "row_no")
+    stored_rates = hit_features(spark, data_dir)
     table, mapping = wide.write_wide_table(visits, stored_rates, scratch_folder(spark, "wide"))
     return wide.describe_rate_columns(table, mapping)
 

@@ -64,8 +64,17 @@ def attach_dense_rates(
 def widen(sessions: DataFrame, rates: DataFrame, vocabulary: Sequence[Feature]) -> DataFrame:
     """``sessions`` with filled categoricals and one column of rates, never null, per feature."""
     dense = attach_dense_rates(fill_categoricals(sessions), rate_lists(rates), vocabulary)
-    cells = [f"rate_values[{at}] AS {column_name(f)}" for at, f in enumerate(vocabulary)]
-    return dense.selectExpr("*", *cells).drop("rate_values")
+    return _as_columns(dense, vocabulary)
+
+
+def wide_features(features: DataFrame, vocabulary: Sequence[Feature] | None = None) -> DataFrame:
+    """A feature table with a column per rate in place of ``rates``.
+
+    Without a ``vocabulary``, such as a model's ``rate_features``, it is the table's own.
+    """
+    if vocabulary is None:
+        vocabulary = rate_vocabulary(features.select(F.inline("rates")))
+    return _as_columns(with_dense_rates(features, vocabulary), vocabulary)
 
 
 def write_wide_table(
@@ -106,5 +115,10 @@ def describe_rate_columns(wide: DataFrame, mapping: DataFrame) -> DataFrame:
     return described.select(*mapping.columns, "row_count", "nonzero_rows", "rate_sum")
 
 
+def _as_columns(dense: DataFrame, vocabulary: Sequence[Feature]) -> DataFrame:
+    cells = [f"rate_values[{at}] AS {column_name(f)}" for at, f in enumerate(vocabulary)]
+    return dense.selectExpr("*", *cells).drop("rate_values")
+
+
 def _zeros(vocabulary: Sequence[Feature]) -> Column:
     return F.array_repeat(F.lit(0.0), len(vocabulary))

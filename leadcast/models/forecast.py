@@ -22,13 +22,12 @@ from leadcast.models.encoding import smoothed_rate
 from leadcast.models.scoring import score_features
 from leadcast.models.store import check_model_name, save_model
 from leadcast.models.training import NUMBERS, fit_best
-from leadcast.operators.bounded import collect_bounded, local_table
+from leadcast.operators.bounded import CALENDAR_DAYS, collect_bounded, local_table
 from leadcast.operators.skew import lookup_join
 from leadcast.schemas import BIGINT, DATE, DOUBLE, schema_of
 from leadcast.session import materialize
 
 VISIT_START_MODEL = "visit_start"
-MAX_MONTHS = 120_000
 
 
 def train_at_visit_start(
@@ -113,8 +112,9 @@ def monthly_backtest(sessions: DataFrame, hits: DataFrame, smoothing: float = 10
 def _training_periods(rows: DataFrame) -> DataFrame:
     """The months that can be scored, with the size and conversion rate of all before them."""
     per_month = rows.groupBy("visit_month").agg(F.count("*"), F.sum("is_action"))
+    months = collect_bounded(per_month, CALENDAR_DAYS, "months")
     periods, seen, positives = [], 0, 0
-    for month, own_rows, own_positives in sorted(collect_bounded(per_month, MAX_MONTHS, "months")):
+    for month, own_rows, own_positives in sorted(months):
         if 0 < positives < seen:
             periods.append((month, seen, positives / seen))
         seen, positives = seen + own_rows, positives + own_positives

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+# All dates with a four-digit year, and so the bound of any table with one row per date.
+CALENDAR_DAYS = 10_000 * 366
+
 
 class TooManyRowsError(RuntimeError):
     """A table that has to fit in memory is larger than its stated limit."""

@@ -19,9 +19,8 @@ from leadcast.models.store import load_model
 from leadcast.operators.latest import latest_per_key
 from leadcast.plans.daily import BATCH, RECORD_ORDER, open_drop, score_batches
 from leadcast.schemas import INT, STRING, TIMESTAMP, schema_of
-from leadcast.session import scratch_folder
+from leadcast.session import materialize
 from leadcast.sinks.batch_table import KeyedTable
-from leadcast.sinks.dated import replace_dates
 from leadcast.sinks.prediction_log import run_name, stamp
 
 HISTORY = "history"
@@ -94,10 +93,10 @@ def refresh_hit_features(
     if dates:
         hits = drop.hits.where(F.col("batch_date").isin(dates))
         counts = rates.sum_counts(rates.mentions(hits, rules, BATCH, rates.ALL_FAMILIES), BATCH)
-        by_date = replace_dates(counts, scratch_folder(spark, "counts"), dates)
+        by_date = materialize(counts, partition_by=BATCH)
         for date in dates:
             table.upsert(str(date), by_date.where(F.col("batch_date") == date))
-    return rates.features_from_counts(table.read(), rules)
+    return rates.features_from_counts(table.read_uncombined(), rules)
 
 
 def upsert_predictions(

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadcast.features.sessions import client_visits
-from leadcast.operators.bounded import collect_bounded, local_table
+from leadcast.operators.bounded import CALENDAR_DAYS, collect_bounded, local_table
 from leadcast.operators.components import connected_components
 from leadcast.operators.skew import salted_join
 from leadcast.schemas import BIGINT, DOUBLE, INT, schema_of
 from leadcast.session import materialize
 
-# One row per day of ten thousand years, for converted and for censored clients.
-MAX_DURATIONS = 2 * 3_660_000
-
 SURVIVAL = schema_of(day_no=INT, at_risk=BIGINT, converted=BIGINT, censored=BIGINT, survival=DOUBLE)
 
 
@@ -61,7 +58,7 @@ def time_to_conversion(sessions: DataFrame, hits: DataFrame) -> DataFrame:
     per_day = clients.groupBy(waited.alias("waited"), waiting_since.alias("waiting_since")).agg(
         F.count("*").alias("clients"), F.max("last_day").alias("last_day")
     )
-    groups = collect_bounded(per_day, MAX_DURATIONS, "durations")
+    groups = collect_bounded(per_day, 2 * CALENDAR_DAYS, "durations")
 
     horizon = max((group.last_day for group in groups), default=0)
     converted = {g.waited: g.clients for g in groups if g.waited is not None}

@@ -81,7 +81,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/leadcast-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and return that table.
 
     This cuts the lineage and survives the loss of executors, as a checkpoint does. Later readers
@@ -89,7 +89,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
     _written_tables.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

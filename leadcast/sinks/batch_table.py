@@ -56,7 +56,11 @@ class BatchTable:
 
     def read(self, without: str | None = None) -> DataFrame:
         """The rows of all batches, or of all but the one named."""
-        return self.scan([path for name, path in self.batches().items() if name != without])
+        return self.scan(self._paths(without))
+
+    def read_last(self, without: str | None = None) -> DataFrame:
+        """As :meth:`read`, but only the newest of those batches."""
+        return self.scan(self._paths(without)[-1:])
 
     def scan(self, paths: list[str]) -> DataFrame:
         """The rows of the batches at the given locations."""
@@ -64,6 +68,9 @@ class BatchTable:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _paths(self, without: str | None) -> list[str]:
+        return [path for name, path in self.batches().items() if name != without]
+
     def _folders(self) -> list[re.Match]:
         names = filesystem.list_names(self.spark, self.folder)
         return [found for name in names if (found := _BATCH_FOLDER.fullmatch(name))]
@@ -114,6 +121,10 @@ class KeyedTable:
         rows = self._table.scan(live)
         return self._combine(rows).select(*rows.columns) if len(live) > 1 else rows
 
+    def read_uncombined(self) -> DataFrame:
+        """The stored rows, several per key, for a reader whose own aggregate combines them."""
+        return self._table.scan(self._live())
+
     def _live(self) -> list[str]:
         live: list[str] = []
         for name, path in self._table.batches().items():

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from leadcast import filesystem, schemas
 from leadcast.functions.metrics import total
 from leadcast.functions.parsing import parse_as
-from leadcast.operators.bounded import collect_bounded, local_table
+from leadcast.operators.bounded import CALENDAR_DAYS, collect_bounded, local_table
 from leadcast.operators.skew import spread_over_cores
 from leadcast.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, schema_of
 from leadcast.session import materialize
@@ -31,8 +31,6 @@ DATA_FILE_NAME = r"\Aga_(sessions|hits)_new_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json\z
 ALL_FIELDS = (*schemas.SESSION_RECORD.names, *schemas.HIT_RECORD.names)
 SCORING_FIELDS = (*schemas.SESSION_INPUTS, *schemas.HIT_INPUTS)
 
-MAX_DATES = 100_000
-
 REJECTS = schema_of(*schemas.RECORD_ORIGIN, reason=STRING, content=STRING)
 
 _FILE_FACTS = schema_of(*REJECTS, file_kind=STRING, status=STRING, record_count=BIGINT)
@@ -94,7 +92,7 @@ class Drop:
         """The dates that have a data file, accepted or not, from the earliest to the latest."""
         data = self.entries.where(F.col("batch_date").isNotNull())
         counts = data.groupBy("batch_date").agg(*_arrival_counts()).drop("rejected_files")
-        return [Batch(*row) for row in sorted(collect_bounded(counts, MAX_DATES, "batch dates"))]
+        return [Batch(*row) for row in sorted(collect_bounded(counts, CALENDAR_DAYS, "dates"))]
 
     @property
     def dates(self) -> list[datetime.date]:

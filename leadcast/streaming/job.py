@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from leadcast.operators.bounded import collect_bounded
+from leadcast.operators.bounded import CALENDAR_DAYS, collect_bounded
 from leadcast.session import temporary_tables
 from leadcast.sinks.batch_table import BatchTable
 
-MAX_DATES = 3_660_000
-
 
 class StreamJob(ABC):
     """A streaming job that keeps its tables and checkpoints in one folder.
@@ -78,5 +76,5 @@ def by_date(rows: DataFrame, column: str) -> DataFrame:
 
 def on_dates_of(stored: DataFrame, arrived: DataFrame, column: str) -> DataFrame:
     """The stored rows of an increment's dates, by a filter that reaches the scan."""
-    dates = collect_bounded(arrived.select(column).distinct(), MAX_DATES, "dates")
+    dates = collect_bounded(arrived.select(column).distinct(), CALENDAR_DAYS, "dates")
     return stored.where(F.col(column).isin([date for date, in dates]))

@@ -1,7 +1,7 @@
 """The streaming jobs, backfilled from a data folder.
 
 Each takes ``(spark, data_dir)``, streams the folder's tables through a new job in several
-increments, and returns the job's stored result.
+increments, in the order in which their rows arrived, and returns the job's stored result.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadcast.operators.skew import task_count
+from leadcast.schemas import HIT_INPUTS
 from leadcast.session import scratch_folder
 from leadcast.sources.tables import read_history, read_table
 from leadcast.streaming.aggregates import LatestPredictions, SessionRates
@@ -18,66 +19,59 @@ from leadcast.streaming.events import DistinctHits, HourlyTraffic, SessionConver
 from leadcast.streaming.job import StreamJob
 from leadcast.streaming.retraining import DriftRetraining
 
-# The column in whose order each table's rows arrived.
-ARRIVAL_ORDER = {
-    "sessions": "row_no",
-    "hits": "row_no",
-    "prediction_log": "id",
-    "daily_files": "modified_at",
-}
-
 
 def stream_session_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's action rates, kept current while hits stream in."""
-    stores = _state_partitions(read_table(spark, data_dir, "hits"))
-    job = SessionRates(spark, scratch_folder(spark, "session-rates"), state_partitions=stores)
-    return _backfilled(job, data_dir, "hits").read()
+    hits = read_table(spark, data_dir, "hits").select("row_no", *HIT_INPUTS)
+    job = SessionRates(spark, scratch_folder(spark, "rates"), state_partitions=_stores(hits))
+    return _backfill(job, (hits, "row_no"))
 
 
 def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's newest prediction, kept current while the log grows."""
-    stores = _state_partitions(read_table(spark, data_dir, "prediction_log"))
-    job = LatestPredictions(spark, scratch_folder(spark, "predictions"), state_partitions=stores)
-    return _backfilled(job, data_dir, "prediction_log").read()
+    log = read_table(spark, data_dir, "prediction_log")
+    job = LatestPredictions(spark, scratch_folder(spark, "latest"), state_partitions=_stores(log))
+    return _backfill(job, (log, "id"))
 
 
 def stream_distinct_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once, although the trackers send some hits again."""
     job = DistinctHits(spark, scratch_folder(spark, "distinct-hits"))
-    return _backfilled(job, data_dir, "hits").read()
+    return _backfill(job, (read_table(spark, data_dir, "hits"), "row_no"))
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits and first visits per hour and medium, counted while sessions stream in."""
     job = HourlyTraffic(spark, scratch_folder(spark, "hourly-traffic"))
-    return _backfilled(job, data_dir, "sessions").read()
+    return _backfill(job, (read_table(spark, data_dir, "sessions"), "row_no"))
 
 
 def stream_session_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target actions with their campaigns, matched while hits and sessions stream in."""
+    sessions, hits = read_history(spark, data_dir)
+    hits = hits.select("row_no", "hit_date", *HIT_INPUTS)
     job = SessionConversions(spark, scratch_folder(spark, "conversions"))
-    return _backfilled(job, data_dir, "sessions", "hits").read()
+    return _backfill(job, (sessions, "row_no"), (hits, "row_no"))
 
 
 def stream_score_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's predictions, brought up to date as its files land."""
     job = DailyScoring(spark, scratch_folder(spark, "daily-scoring"), data_dir)
-    return _backfilled(job, data_dir, "daily_files").read()
+    return _backfill(job, (read_table(spark, data_dir, "daily_files"), "modified_at"))
 
 
 def stream_retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each increment of daily files: whether it drifted, and which model scored it."""
     history = read_history(spark, data_dir)
     job = DriftRetraining(spark, scratch_folder(spark, "retraining"), history, data_dir)
-    _backfilled(job, data_dir, "daily_files")
+    _backfill(job, (read_table(spark, data_dir, "daily_files"), "modified_at"))
     return job.decisions.read()
 
 
-def _state_partitions(history: DataFrame) -> int:
+def _stores(history: DataFrame) -> int:
     return task_count(history, history.count(), least_per_task=10_000, most_per_task=20_000_000)
 
 
-def _backfilled(job: StreamJob, data_dir: str, *tables: str) -> StreamJob:
-    inputs = [(read_table(job.spark, data_dir, name), ARRIVAL_ORDER[name]) for name in tables]
+def _backfill(job: StreamJob, *inputs: tuple[DataFrame, str]) -> DataFrame:
     backfill(job.start, inputs, f"{job.folder}/landing")
-    return job
+    return job.read()

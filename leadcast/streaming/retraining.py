@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leadcast.config import DEFAULT_MODEL
+from leadcast.features.sessions import attach
 from leadcast.models import drift, training
 from leadcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from leadcast.models.sampling import ClassSizes, stratified_split
@@ -40,8 +41,6 @@ DECISIONS = schema_of(
     model_after=STRING,
 )
 
-_CHALLENGER = "challenger-"
-
 
 @dataclass(frozen=True)
 class DriftPolicy:
@@ -134,7 +133,7 @@ class DriftRetraining(DailyScoring):
         if psi <= self.policy.max_psi and f1 >= expected_f1 - self.policy.max_f1_drop:
             return decision | {"outcome": "no_drift"}
 
-        challenger = f"{_CHALLENGER}{batch}"
+        challenger = f"challenger-{batch}"
         contest = self._challenge(challenger, model, recent, changed_dates)
         if contest["challenger_f1"] > contest["held_out_f1"]:
             self._set_baseline(batch, recent, contest["challenger_f1"])
@@ -157,7 +156,7 @@ class DriftRetraining(DailyScoring):
         daily = recent.unionByName(_keyed(batch_features(other_dates)).dropna(subset=["is_action"]))
         # A held-out visit may be restated in the history or on another date, and must stay unseen.
         known = self._history.unionByName(daily.drop("batch_date"))
-        rows = materialize(known.join(held_out, "session_id", "left_anti"))
+        rows = materialize(attach(known, held_out.select("session_id"), "left_anti"))
 
         challenger = training.fit(rows, settings=self.settings)
         contest = {
@@ -170,14 +169,13 @@ class DriftRetraining(DailyScoring):
     def _baseline(self, batch: str, model: TreeModel) -> list[Row]:
         if not self._baselines.batches():
             self._set_baseline("history", self._history, drift.f1_of(self._history, model))
-        earlier = [path for name, path in self._baselines.batches().items() if name != batch]
-        return self._baselines.scan(earlier[-1:]).collect()
+        return self._baselines.read_last(without=batch).collect()
 
     def _set_baseline(self, name: str, rows: DataFrame, f1: float) -> None:
         self._baselines.append(name, drift.profile(rows).withColumn("f1", F.lit(f1)))
 
     def _model_in_use(self) -> str:
-        last = self.decisions.scan(list(self.decisions.batches().values())[-1:]).first()
+        last = self.decisions.read_last().first()
         return last.model_after if last else self.model_name
 
     def _load(self, name: str) -> TreeModel:

@@ -53,6 +53,21 @@ def test_rates_worked_out_by_hand(spark, sessions):
     assert set(features.columns) - set(inputs.columns) == {"is_action"}
 
 
+def test_rates_can_be_had_as_columns(spark, sessions):
+    table = wide.wide_features(session_features(sessions, hits_table(spark, HITS)))
+    assert_same_rows(
+        table.select("session_id", "is_action", "source__google", "source__mail", "brand__ab"),
+        [
+            ("s1", 1, 1.5, 0, 2 / 3),
+            ("s2", 1, 0, 0, 1),
+            ("s3", 1, 0, 0.5, 0),
+            ("s3", 1, 0, 0.5, 0),
+            ("s4", 0, 0, 0, 0),
+            ("s5", None, 0, 0, 0),
+        ],
+    )
+
+
 def test_rules_can_be_changed(spark):
     rules = FeatureRules(
         source_aliases=(("outlook", "vk"),), min_source_total=2.5, denied_sources=()
