@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadcast import filesystem
+from leadcast.operators.skew import spread_over_cores
 from leadcast.sinks.stages import replace_table
 
 
@@ -53,6 +54,7 @@ def _stretches(table: DataFrame, order: str, count: int) -> list[DataFrame]:
     """The table in ``count`` consecutive parts that cover equal ranges of ``order``."""
     column = F.col(order)
     low, high = table.agg(F.min(column).cast("bigint"), F.max(column).cast("bigint")).first()
+    table = spread_over_cores(table)
     parts, rest = [], table
     for number in range(1, count):
         border = 0 if low is None else low + (high - low + 1) * number // count

@@ -65,6 +65,24 @@ def test_looking_back_across_slices_equals_a_plain_window(as_if_large, skewed, d
     )
 
 
+def test_results_are_the_same_after_a_part_of_every_shuffle_is_lost(spark, as_if_large, skewed):
+    joined = salted_join(skewed, skewed.groupBy("key").count(), ["key"], "left", ["id"])
+    numbered = shuffled_position(joined, "position", ["id"])
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    outputs, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+
+    def shuffles() -> set[int]:
+        return set(map(int, outputs.shuffleStatuses().keySet().mkString(" ").split()))
+
+    earlier = shuffles()
+    before = numbered.collect()
+    own = shuffles() - earlier
+    for shuffle in own:
+        outputs.unregisterMapOutput(shuffle, 0, executor)
+    assert own
+    assert_same_rows(numbered.collect(), before)
+
+
 def test_shuffled_positions_have_no_gaps_even_among_copies(skewed):
     numbered = shuffled_position(skewed, "position", ["key"])
     assert sorted(row.position for row in numbered.collect()) == list(range(600))
