@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from leadcast.functions.events import category_levels
 from leadcast.functions.metrics import confusion_counts, f1_score, stability_index, total
+from leadcast.models.sampling import ClassSizes
 from leadcast.models.scoring import score_features
 from leadcast.models.trees import TreeModel
 from leadcast.operators.bounded import local_table
@@ -23,6 +26,33 @@ PROFILE = schema_of(feature_name=STRING, level_value=STRING, sessions=BIGINT)
 _LEVEL = ["feature_name", "level_value"]
 
 
+@dataclass(frozen=True)
+class DriftPolicy:
+    """When a model is challenged.
+
+    Attributes:
+        max_psi: The highest population stability index of a categorical that is no drift.
+        max_f1_drop: How far F1 may fall below its expected value.
+        min_class_rows: Dates with fewer converting, or other, sessions are too few to judge by.
+        held_out_share: The share of the recent sessions on which the two models compete.
+    """
+
+    max_psi: float = 0.2
+    max_f1_drop: float = 0.05
+    min_class_rows: int = 20
+    held_out_share: float = 0.5
+
+    def has_drifted(self, sizes: ClassSizes, psi: float, f1: float, expected_f1: float) -> bool:
+        """Whether a measure is beyond its limit by more than chance explains in so many rows."""
+        # Without any shift, the index is on average the number of levels over the number of rows.
+        psi_noise = 2 / MIN_LEVEL_SHARE / sum(sizes)
+        f1_noise = 2 * math.sqrt(expected_f1 * (1 - expected_f1) / sizes.positives)
+        return psi > self.max_psi + psi_noise or expected_f1 - f1 > self.max_f1_drop + f1_noise
+
+
+DEFAULT_POLICY = DriftPolicy()
+
+
 def profile(rows: DataFrame) -> DataFrame:
     """The ``sessions`` of each common level of each categorical; a null level pools the others."""
     is_common = F.col("count") >= MIN_LEVEL_SHARE * rows.agg(F.count("*")).scalar()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -42,23 +41,6 @@ DECISIONS = schema_of(
 )
 
 
-@dataclass(frozen=True)
-class DriftPolicy:
-    """When a model is challenged.
-
-    Attributes:
-        max_psi: The highest population stability index of a categorical that is no drift.
-        max_f1_drop: How far F1 may fall below its expected value.
-        min_class_rows: Dates with fewer converting, or other, sessions are too few to judge by.
-        held_out_share: The share of the recent sessions on which the two models compete.
-    """
-
-    max_psi: float = 0.2
-    max_f1_drop: float = 0.05
-    min_class_rows: int = 20
-    held_out_share: float = 0.5
-
-
 class DriftRetraining(DailyScoring):
     """Daily scoring that first checks each increment's dates for drift, and logs a decision.
 
@@ -78,7 +60,7 @@ class DriftRetraining(DailyScoring):
         history: tuple[DataFrame, DataFrame],
         model_folder: str,
         model_name: str = DEFAULT_MODEL,
-        policy: DriftPolicy = DriftPolicy(),
+        policy: drift.DriftPolicy = drift.DEFAULT_POLICY,
         settings: BoostingSettings = DEFAULT_SETTINGS,
         interval: str | None = None,
     ):
@@ -130,7 +112,7 @@ class DriftRetraining(DailyScoring):
         shifted, psi = drift.largest_shift(recent, baseline)
         f1, expected_f1 = drift.f1_of(recent, model), baseline[0].f1
         decision.update(most_shifted_input=shifted, psi=psi, f1=f1, expected_f1=expected_f1)
-        if psi <= self.policy.max_psi and f1 >= expected_f1 - self.policy.max_f1_drop:
+        if not self.policy.has_drifted(sizes, psi, f1, expected_f1):
             return decision | {"outcome": "no_drift"}
 
         challenger = f"challenger-{batch}"

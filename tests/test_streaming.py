@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from leadcast import BoostingSettings, save_model
 from leadcast.features.vocabulary import Feature
+from leadcast.models.drift import DEFAULT_POLICY
+from leadcast.models.sampling import ClassSizes
 from leadcast.models.trees import Split, Tree, TreeModel
 from leadcast.sources.drop_folder import watch_drop_folder
 from leadcast.sources.tables import read_table
@@ -167,3 +169,9 @@ def test_a_model_is_replaced_once_when_the_traffic_moves_on(
     )
     predicted = job.read().groupBy("batch_date").sum("prediction")
     assert_same_rows(predicted, [(july(1), 0), (july(2), 30), (july(3), 30)])
+
+
+@pytest.mark.parametrize(("psi", "f1"), [(0.3, 0.9), (0.0, 0.8)])
+def test_what_is_drift_in_many_sessions_is_chance_in_few(psi, f1):
+    assert DEFAULT_POLICY.has_drifted(ClassSizes(20_000, 2_000), psi, f1, expected_f1=0.9)
+    assert not DEFAULT_POLICY.has_drifted(ClassSizes(200, 20), psi, f1, expected_f1=0.9)
