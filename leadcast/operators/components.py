@@ -1,74 +1,66 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node merges into the neighbour with the lowest hash, or stays if its own is the
-lowest. The graph shrinks by a constant factor per pass whatever its shape, so even a very long
-chain needs only logarithmically many passes, each cheaper than the one before.
+lowest. The graph shrinks by a constant factor whatever its shape, so even a very long chain needs
+only logarithmically many passes, each cheaper than the one before. They go on until no edge is
+left, and each is stored, so a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadcast.operators.bounded import local_table
 from leadcast.operators.skew import salted_join
-from leadcast.schemas import STRING, schema_of
 from leadcast.session import materialize
 
-SMALL_GRAPH_EDGES = 20_000
+# A hub that has become the lowest node around takes in all its neighbours if the hash is kept.
+PASSES_PER_HASH = 3
 
 
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with a ``component`` that is one of the nodes it reaches.
 
     Args:
-        edges: Undirected edges between the different, non-null texts ``a`` and ``b``.
-        small_graph: Contraction stops at this many edges, for which further passes would be all
-            overhead; they are finished in memory.
+        edges: Undirected edges between ``a`` and ``b``, which may be of any type that sorts.
+            Repeated edges count once. Loops and edges with a null end are ignored.
     """
     merges: list[DataFrame] = []
-    edges = materialize(edges.select("a", "b").distinct())
-    while edges.count() > small_graph:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+    edges = materialize(_simple(edges))
+    while not (merges and edges.isEmpty()):
+        merged = materialize(_merge_targets(edges, seed=len(merges) // PASSES_PER_HASH))
         for end, other in (("a", "b"), ("b", "a")):
-            edges = _renamed(edges, end, merges[-1], spread_by=other)
-        ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+            degrees = merged.select(F.col("node").alias(end), "count")
+            edges = _renamed(edges, end, merged, other, degrees)
+        edges = materialize(_simple(edges))
+        merges.append(merged.drop("count"))
 
-    finished = _union_find(edges.collect()).items()
-    components = local_table(edges.sparkSession, finished, schema_of(node=STRING, component=STRING))
+    components = merges.pop()
     for merged in reversed(merges):
-        components = materialize(_renamed(merged, "component", components, spread_by="node"))
+        components = materialize(_renamed(merged, "component", components, "node"))
     return components
 
 
+def _simple(edges: DataFrame) -> DataFrame:
+    proper = edges.where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     drawn = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("target"))
         for end in ("a", "b")
     ]
     offers = edges.withColumns({"node": F.explode(F.array("a", "b")), "offer": F.least(*drawn)})
-    return offers.groupBy("node").agg(F.min("offer")["target"].alias("component"))
+    return offers.groupBy("node").agg(
+        F.min("offer")["target"].alias("component"), F.count("*").alias("count")
+    )
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame, spread_by: str) -> DataFrame:
+def _renamed(
+    rows: DataFrame, column: str, names: DataFrame, spread_by: str, counts: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in ``column`` by their components; a node without one stays."""
     lookup = names.select(F.col("node").alias(column), F.col("component").alias("_new"))
-    joined = salted_join(rows, lookup, [column], "left", [spread_by])
+    joined = salted_join(rows, lookup, [column], "left", [spread_by], counts=counts)
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
-
-
-def _union_find(edges: Iterable[tuple[str, str]]) -> dict[str, str]:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in edges:
-        parent[root(a)] = root(b)
-    return {node: root(node) for node in parent}

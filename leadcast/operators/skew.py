@@ -27,11 +27,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     At most ``MAX_HOT_KEYS`` of the largest are returned, so the result is safe to broadcast. A key
     left out holds under a ten-thousandth of the rows and is simply processed in one piece.
     """
-    slices = F.ceil(F.col("count") / _setting(rows, ROWS_PER_SLICE))
+    return _largest(rows.groupBy(*keys).count(), keys)
+
+
+def _largest(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    slices = F.ceil(F.col("count") / _setting(counts, ROWS_PER_SLICE))
     return (
-        rows.groupBy(*keys)
-        .count()
-        .where(slices > 1)
+        counts.where(slices > 1)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*keys, F.least(slices, F.lit(MAX_SLICES)).alias("_slices"))
@@ -45,6 +47,7 @@ def salted_join(
     how: str,
     spread_by: Sequence[str],
     sized_like: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The result of ``rows.join(lookup, on, how)``, with hot keys of ``rows`` spread over tasks.
 
@@ -55,11 +58,14 @@ def salted_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: Columns of ``rows`` that vary within a key.
         sized_like: A table that is cheaper to count than ``rows`` and has about the same keys.
+        counts: The keys of ``rows`` with their ``count``, if that is known already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of kind '{how}'")
     on = list(on)
-    hot = F.broadcast(hot_keys(rows if sized_like is None else sized_like, on))
+    if counts is None:
+        counts = (rows if sized_like is None else sized_like).groupBy(*on).count()
+    hot = F.broadcast(_largest(counts, on))
     slices = F.coalesce(F.col("_slices"), F.lit(1))
     spread = F.xxhash64(*spread_by)
     # Rows with a null key match nothing, so they can go anywhere.

@@ -88,21 +88,25 @@ def test_shuffled_positions_have_no_gaps_even_among_copies(skewed):
     assert sorted(row.position for row in numbered.collect()) == list(range(600))
 
 
-@pytest.mark.parametrize("small_graph", [10, 1000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, small_graph):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [f"c{n}" for n in random.Random(0).sample(range(150), 150)]
     star = [f"s{n}" for n in range(60)]
     edges = [
         *zip(chain, chain[1:]), *((star[7], node) for node in star if node != star[7]), ("x", "y")
     ]
     groups: dict[str, set[str]] = {}
-    components = connected_components(table(spark, "a string, b string", edges), small_graph)
+    components = connected_components(table(spark, "a string, b string", edges))
     for row in components.collect():
         groups.setdefault(row.component, set()).add(row.node)
     assert sorted(groups.values(), key=len) == [{"x", "y"}, set(star), set(chain)]
     assert all(component in nodes for component, nodes in groups.items())
 
 
+def test_loops_and_null_ends_make_no_component(spark):
+    edges = table(spark, "a long, b long", [(1, 1), (None, 2), (3, None)])
+    assert connected_components(edges).collect() == []
+
+
 @pytest.mark.parametrize("items_per_block", [7, 512])
 def test_pair_counts_equal_the_listed_pairs(spark, items_per_block):
     chance = random.Random(2)
