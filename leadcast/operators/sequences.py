@@ -100,6 +100,12 @@ def look_back(
     )
 
 
+def numbered(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """A vocabulary, stored with each row's place in ``order`` as an int, from 0 without gaps."""
+    counted = look_back(slice_by_range(rows, order), [], order, sums={name: F.lit(1)})
+    return materialize(counted.select(*rows.columns, F.col(name).cast("int")))
+
+
 def shuffled_position(
     rows: DataFrame, name: str, identity: Sequence[str], by: Sequence[str] = (), seed: int = 0
 ) -> DataFrame:
@@ -110,7 +116,12 @@ def shuffled_position(
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_bits = partitions.bit_length() + 2
-    hashed = rows.withColumn("_draw", F.xxhash64(F.lit(seed).cast("bigint"), *identity))
+    hashed = rows.withColumn("_draw", seeded_hash(seed, identity))
     sliced = hashed.withColumn(SLICE, F.shiftright("_draw", 64 - slice_bits))
     numbered = look_back(sliced, by, ["_draw", *identity], sums={name: F.lit(1)})
     return numbered.drop("_draw", SLICE)
+
+
+def seeded_hash(seed: int, identity: Sequence[str]) -> Column:
+    """The pseudo-random number by which :func:`shuffled_position` orders rows."""
+    return F.xxhash64(F.lit(seed).cast("bigint"), *identity)

@@ -19,6 +19,7 @@ BROADCAST_ROWS = ("spark.leadcast.broadcastRows", 200_000)
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 20_000
+SAMPLED_ROWS_PER_SLICE = 100
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,16 +31,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _largest(rows.groupBy(*keys).count(), keys)
 
 
-def _largest(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    slices = F.ceil(F.col("count") / _setting(counts, ROWS_PER_SLICE))
-    return (
-        counts.where(slices > 1)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(slices, F.lit(MAX_SLICES)).alias("_slices"))
-    )
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -57,14 +48,15 @@ def salted_join(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: Columns of ``rows`` that vary within a key.
-        sized_like: A table that is cheaper to count than ``rows`` and has about the same keys.
+        sized_like: A table that is cheaper to count than ``rows`` and has about the same keys,
+            with the columns ``spread_by``.
         counts: The keys of ``rows`` with their ``count``, if that is known already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of kind '{how}'")
     on = list(on)
     if counts is None:
-        counts = (rows if sized_like is None else sized_like).groupBy(*on).count()
+        counts = _estimated_counts(rows if sized_like is None else sized_like, on, spread_by)
     hot = F.broadcast(_largest(counts, on))
     slices = F.coalesce(F.col("_slices"), F.lit(1))
     spread = F.xxhash64(*spread_by)
@@ -108,6 +100,26 @@ def task_count(rows: DataFrame, work: int, least_per_task: int, most_per_task: i
     return max(1, min(cores, work // least_per_task), math.ceil(work / most_per_task))
 
 
+def _largest(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    slices = F.ceil(F.col("count") / _setting(counts, ROWS_PER_SLICE))
+    return (
+        counts.where(slices > 1)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(slices, F.lit(MAX_SLICES)).alias("_slices"))
+    )
+
+
+def _estimated_counts(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Each key's ``count``, near enough to find the hot ones, without shuffling all the others.
+
+    The rows that are counted are picked by hash, so every use and every retry agrees on them.
+    """
+    stride = max(1, _setting(rows, ROWS_PER_SLICE) // SAMPLED_ROWS_PER_SLICE)
+    sample = rows.where(F.xxhash64(*keys, *spread_by) % stride == 0)
+    return sample.groupBy(*keys).agg((F.count("*") * stride).alias("count"))
+
+
 def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
     name, default = setting
     return int(rows.sparkSession.conf.get(name, str(default)))
