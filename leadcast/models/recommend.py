@@ -3,38 +3,37 @@
 A client's affinity for an item is the sum, over the items it has viewed, of the share of their
 viewers who also viewed that item. A faint term for popularity orders the items that no view points
 to, so that every client gets a full list. No item is ever ruled out beforehand.
+
+A task ranks one block of the catalog for one shard of the clients, and returns only each client's
+best items of that block.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from leadcast.features.hits import item_hits
 from leadcast.features.sessions import current_sessions
 from leadcast.functions.metrics import total
 from leadcast.operators.cooccurrence import pair_counts
-from leadcast.operators.sequences import look_back, slice_by_range
-from leadcast.operators.skew import salted_join
-from leadcast.schemas import DOUBLE, INT, STRING, schema_of
 from leadcast.session import materialize
 
-# Up to this many items, all their links fit in a broadcast matrix of 32 MB.
-MAX_DENSE_ITEMS = 2_000
+ITEMS_PER_BLOCK = 256
+VIEWS_PER_SHARD = 20_000
 
 # Added to an item's viewers, so that shares among very few of them count for little.
 SHRINKAGE = 10
 POPULARITY_WEIGHT = 1e-3
 
-RECOMMENDATIONS = schema_of(client_id=STRING, item_rank=INT, item=STRING, affinity=DOUBLE)
-
-_CLIENTS_PER_PRODUCT = 1_024
+_CANDIDATES = pa.schema({"client_id": pa.string(), "item": pa.string(), "affinity": pa.float64()})
 
 
 def client_views(sessions: DataFrame, hits: DataFrame, before: datetime.date) -> DataFrame:
@@ -45,88 +44,72 @@ def client_views(sessions: DataFrame, hits: DataFrame, before: datetime.date) ->
 
 
 def recommend(
-    views: DataFrame, count: int = 10, max_dense_items: int = MAX_DENSE_ITEMS
+    views: DataFrame, count: int = 10, items_per_block: int = ITEMS_PER_BLOCK
 ) -> DataFrame:
     """For each client in ``views``, the ``count`` unviewed items with the highest ``affinity``."""
     views = materialize(views)
     viewers = materialize(views.groupBy("item").agg(F.count("*").alias("viewers")))
     item_count, view_count = viewers.agg(F.count("*"), total("viewers")).first()
-    faint = F.col("viewers") * (POPULARITY_WEIGHT / max(view_count, 1))
-    popularity = viewers.select("item", faint.alias("affinity"))
+    blocks, shards = 1 + item_count // items_per_block, 1 + view_count // VIEWS_PER_SHARD
+
+    def by_block(links: DataFrame, *keys: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("linked"), F.lit(blocks)).alias("block")
+        listed = F.collect_list(F.struct("linked", "affinity")).alias("links")
+        return links.groupBy(*keys, block).agg(listed)
 
     both_ways = pair_counts(views, "client_id", item_count, view_count).selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (item, linked)", "together"
     )
     share = F.col("together") / (F.col("viewers") + SHRINKAGE)
-    links = both_ways.join(viewers, "item").select("item", "linked", share.alias("affinity"))
-    if item_count <= max_dense_items:
-        return _rank_by_matrix(views, links, popularity, count)
-    return _rank_by_joins(views, links, popularity, count, item_count)
+    links = by_block(both_ways.join(viewers, "item").withColumn("affinity", share), "item")
+    faint = F.col("viewers") * (POPULARITY_WEIGHT / max(view_count, 1))
+    popularity = by_block(viewers.select(F.col("item").alias("linked"), faint.alias("affinity")))
 
+    def each_of(how_many: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(how_many - 1)))
+
+    sharded = views.withColumn("shard", F.pmod(F.xxhash64("client_id"), F.lit(shards)))
+    needed = sharded.select("shard", "item").distinct().join(links, "item")
+    everywhere = popularity.withColumn("shard", each_of(shards))
+    known = needed.unionByName(everywhere, allowMissingColumns=True)
+    asking = sharded.withColumn("block", each_of(blocks))
+    # Fresh names keep the two sides apart, although one is derived from the other.
+    known = known.toDF(*known.columns)
+    tasks = asking.groupBy("shard", "block").cogroup(known.groupBy("shard", "block"))
 
-def _rank_by_matrix(
-    views: DataFrame, links: DataFrame, popularity: DataFrame, count: int
-) -> DataFrame:
-    """Rank all items for a block of clients by one matrix product, emitting only the lists."""
-    catalog, linked = popularity.toArrow().sort_by("item"), links.toArrow()
-    items, base = catalog["item"].combine_chunks(), catalog["affinity"].to_numpy()
-    matrix = np.zeros((len(items), len(items)))
-    rows, columns = (pc.index_in(linked[end], items).to_numpy() for end in ("item", "linked"))
-    matrix[rows, columns] = linked["affinity"].to_numpy()
-    shared = views.sparkSession.sparkContext.broadcast(matrix)
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, _CLIENTS_PER_PRODUCT):
-                clients, lists = batch.slice(first, _CLIENTS_PER_PRODUCT).columns
-                viewed = np.zeros((len(clients), len(items)))
-                owners = np.repeat(np.arange(len(clients)), lists.value_lengths().to_numpy())
-                viewed[owners, pc.index_in(lists.flatten(), items).to_numpy()] = 1
-                affinity = np.where(viewed, -np.inf, viewed @ shared.value + base)
-                best = np.argsort(-affinity, axis=1, kind="stable")[:, :count]
-                best_affinity = np.take_along_axis(affinity, best, axis=1)
-                client, place = np.nonzero(np.isfinite(best_affinity))
-                yield pa.record_batch(
-                    {
-                        "client_id": clients.take(client),
-                        "item_rank": (place + 1).astype(np.int32),
-                        "item": items.take(best[client, place]),
-                        "affinity": best_affinity[client, place],
-                    }
-                )
-
-    return views.groupBy("client_id").agg(F.collect_list("item")).mapInArrow(rank, RECOMMENDATIONS)
-
-
-def _rank_by_joins(
-    views: DataFrame, links: DataFrame, popularity: DataFrame, count: int, item_count: int
-) -> DataFrame:
-    """The same lists for a catalog of any size.
-
-    An item that no view links to can only make a list by popularity, and then it is among the most
-    popular ``count`` plus as many as the client has viewed.
-    """
-    order = ["unpopularity", "item"]
-    sliced = slice_by_range(popularity.withColumn("unpopularity", -F.col("affinity")), order)
-    places = look_back(sliced, [], order, sums={"place": F.lit(1)}).select("place", "item")
-    needed = F.sequence(F.lit(0), F.least(F.col("count") + count, F.lit(item_count)) - 1)
-    wanted = views.groupBy("client_id").count().withColumn("place", F.explode(needed))
-
-    fill_ins = salted_join(wanted, places, ["place"], "inner", ["client_id"])
-    pointed_to = salted_join(views, links, ["item"], "inner", ["client_id"])
-    candidates = (
-        pointed_to.selectExpr("client_id", "linked AS item", "affinity", "false AS is_viewed")
-        .union(fill_ins.selectExpr("client_id", "item", "0D", "false"))
-        .union(views.selectExpr("client_id", "item", "0D", "true"))
-        .groupBy("client_id", "item")
-        .agg(F.sum("affinity").alias("from_views"), F.bool_or("is_viewed").alias("is_viewed"))
-        .where(~F.col("is_viewed"))
-    )
     ranking = Window.partitionBy("client_id").orderBy(F.desc("affinity"), "item")
     return (
-        salted_join(materialize(candidates), popularity, ["item"], "inner", ["client_id"])
-        .withColumn("affinity", F.col("from_views") + F.col("affinity"))
-        .withColumn("item_rank", F.row_number().over(ranking))
+        tasks.applyInArrow(_block_ranker(count), from_arrow_schema(_CANDIDATES))
+        .select("client_id", F.row_number().over(ranking).alias("item_rank"), "item", "affinity")
         .where(F.col("item_rank") <= count)
-        .select(*RECOMMENDATIONS.names)
     )
+
+
+def _block_ranker(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def best_of_block(views: pa.Table, known: pa.Table) -> pa.Table:
+        """``known`` has the links of each viewed item into the block, and popularity under null."""
+        if not len(views) or not len(known):
+            return _CANDIDATES.empty_table()
+        lists = known["links"].combine_chunks()
+        linked, weights = lists.flatten().flatten()
+        items = linked.unique().sort()
+        # The last row, of zeros, serves the viewed items that have no link into the block.
+        matrix = np.zeros((len(known) + 1, len(items)))
+        matrix[pc.list_parent_indices(lists), pc.index_in(linked, items)] = weights
+
+        views = views.sort_by([("client_id", "ascending"), ("item", "ascending")])
+        clients = views["client_id"].combine_chunks().dictionary_encode()
+        owners = clients.indices.to_numpy()
+        rows = pc.index_in(views["item"], known["item"]).fill_null(len(known))
+        affinity = np.add.reduceat(matrix[rows], np.flatnonzero(np.diff(owners, prepend=-1)))
+        affinity += matrix[pc.index(known["item"].is_null(), True).as_py()]
+        seen = pc.index_in(views["item"], items)
+        affinity[owners[seen.is_valid()], seen.drop_null().to_numpy()] = -np.inf
+
+        best = np.argsort(-affinity, axis=1, kind="stable")[:, :count]
+        client, place = np.nonzero(np.isfinite(np.take_along_axis(affinity, best, axis=1)))
+        item = best[client, place]
+        found = [clients.dictionary.take(client), items.take(item), affinity[client, item]]
+        return pa.table(found, schema=_CANDIDATES)
+
+    return best_of_block

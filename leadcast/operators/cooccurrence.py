@@ -1,8 +1,9 @@
 """Counting how many baskets hold each pair of items, without listing any basket's pairs.
 
 The counts are the matrix product of the basket-by-item table with itself. Items are hashed into
-blocks, and a task multiplies one block by another for a bounded share of the baskets. A basket
-with very many items is thus spread over many tasks, and a pair leaves a task only as a total.
+blocks, and a task multiplies one block by another for a bounded share of the baskets. A row holds
+only a basket's items of one block, so a basket with very many items is spread over many tasks. A
+pair leaves a task only as a total.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadcast.operators.skew import task_count
+from leadcast.session import materialize
 
 ITEMS_PER_BLOCK = 512
 MIN_ENTRIES_PER_TASK = 20_000
@@ -40,51 +42,48 @@ def pair_counts(
     blocks = max(1, math.ceil(item_count / items_per_block))
     shards = task_count(entries, entry_count, MIN_ENTRIES_PER_TASK, MAX_ENTRIES_PER_TASK)
 
-    def block_of(item: Column) -> Column:
-        return F.pmod(F.xxhash64(item), F.lit(blocks))
-
-    def piece(block: Column) -> Column:
-        items = F.filter("items", lambda item: block_of(item) == block)
-        return F.struct(block.alias("block"), items.alias("items"))
-
     def multiply(tile: pa.Table) -> pa.Table:
-        def side(name: str):
-            lists = tile[name].combine_chunks()
+        def side(block: str):
+            pieces = tile.filter(pc.field("block") == pc.field(block)).sort_by(basket)
+            lists = pieces["items"].combine_chunks()
             encoded = lists.flatten().dictionary_encode()
             rows, columns = pc.list_parent_indices(lists).to_numpy(), encoded.indices.to_numpy()
 
             def dense(first: int) -> np.ndarray:
-                height = min(_BASKETS_PER_PRODUCT, tile.num_rows - first)
+                height = min(_BASKETS_PER_PRODUCT, len(lists) - first)
                 inside = slice(*np.searchsorted(rows, [first, first + height]))
                 matrix = np.zeros((height, len(encoded.dictionary)), np.float32)
                 matrix[rows[inside] - first, columns[inside]] = 1
                 return matrix
 
-            return encoded.dictionary, dense
+            return encoded.dictionary, map(dense, range(0, len(lists), _BASKETS_PER_PRODUCT))
 
-        (left_items, left), (right_items, right) = side("left"), side("right")
+        (left_items, left), (right_items, right) = side("left_block"), side("right_block")
         counts = np.zeros((len(left_items), len(right_items)), np.int64)
-        for first in range(0, tile.num_rows, _BASKETS_PER_PRODUCT):
-            counts += (left(first).T @ right(first)).astype(np.int64)
+        for left_rows, right_rows in zip(left, right):
+            counts += (left_rows.T @ right_rows).astype(np.int64)
         if tile["left_block"][0] == tile["right_block"][0]:
             counts = np.triu(counts, 1)
         a, b = np.nonzero(counts)
         return pa.table({"a": left_items.take(a), "b": right_items.take(b), "n": counts[a, b]})
 
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
+    pieces = materialize(entries.groupBy(basket, block).agg(F.collect_list("item").alias("items")))
+    partners = (
+        pieces.groupBy(basket)
+        .agg(F.collect_list("block").alias("partners"), F.sum(F.size("items")).alias("size"))
+        .where("size > 1")
+    )
     tiles = (
-        entries.groupBy(basket)
-        .agg(F.collect_list("item").alias("items"))
-        .where(F.size("items") > 1)
-        .withColumn("pieces", F.transform(F.array_distinct(F.transform("items", block_of)), piece))
-        .withColumn("a", F.explode_outer("pieces"))
-        .withColumn("b", F.explode_outer("pieces"))
-        .where(F.col("a.block") <= F.col("b.block"))
+        pieces.join(partners, basket)
+        # A basket's pieces part ways before each is copied for all its partners.
+        .repartition(shards, basket, "block")
+        .withColumn("partner", F.explode("partners"))
         .select(
-            F.col("a.block").alias("left_block"),
-            F.col("b.block").alias("right_block"),
+            *pieces.columns,
+            F.least("block", "partner").alias("left_block"),
+            F.greatest("block", "partner").alias("right_block"),
             F.pmod(F.xxhash64(basket), F.lit(shards)).alias("shard"),
-            F.col("a.items").alias("left"),
-            F.col("b.items").alias("right"),
         )
     )
     return (

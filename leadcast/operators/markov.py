@@ -1,110 +1,128 @@
-"""First-order Markov chains, estimated from observed walks that end as won or lost."""
+"""First-order Markov chains, estimated from observed walks that end as won or lost.
+
+The shares of the moves form a matrix, which is kept as a table of square tiles. Blocks of states
+are eliminated in turn (Kleene's algorithm): each round adds to every tile the walks that pass
+through one more block. In the end a cell holds the expected number of arrivals at its column in a
+walk from its row. There is one round per block however long the walks are, and since nothing is
+ever subtracted, what cannot be reached stays exactly 0.
+"""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadcast.functions.metrics import total
-from leadcast.operators.bounded import local_table
-from leadcast.operators.skew import salted_join
-from leadcast.schemas import BIGINT, DOUBLE, STRING, schema_of
+from leadcast.operators.sequences import numbered
+from leadcast.operators.skew import lookup_join
 from leadcast.session import materialize
 
-MAX_DENSE_STATES = 1_000
+STATES_PER_BLOCK = 256
 
-SOLUTION = schema_of(
-    state=STRING,
-    occurrences=BIGINT,
-    win_probability=DOUBLE,
-    expected_moves=DOUBLE,
-    own_visits=DOUBLE,
-)
+_TILE = ["row_block", "column_block"]
 
 
-def solve_chain(
-    moves: DataFrame,
-    own_visits: bool = False,
-    max_dense_states: int = MAX_DENSE_STATES,
-    tolerance: float = 1e-12,
-) -> DataFrame:
-    """For each ``state``: its ``occurrences``, ``win_probability`` and ``expected_moves``.
+def solve_chain(moves: DataFrame, states_per_block: int = STATES_PER_BLOCK) -> DataFrame:
+    """For each ``state``: ``occurrences``, ``win_probability``, ``expected_moves``, ``own_visits``.
 
-    States are a vocabulary, such as media or actions, and usually few. Up to ``max_dense_states``
-    the chain is solved by one matrix inversion, and beyond that by joins.
+    The last is the expected number of visits to a state in a walk that starts there.
 
     Args:
         moves: Stored counts of moves: ``origin``, ``target`` and ``count``. A null origin starts a
             walk and a null target wins it. Walks that leave a state by no listed move are lost.
-        own_visits: Also give the expected number of visits to a state in a walk that starts there.
-        tolerance: The joins go on until all but this share of the walks have ended.
     """
-    states = (
-        moves.where(F.col("target").isNotNull())
-        .groupBy(F.col("target").alias("state"))
-        .agg(F.sum("count").alias("occurrences"))
+    arrivals = moves.where(F.col("target").isNotNull()).groupBy(F.col("target").alias("state"))
+    states = numbered(arrivals.agg(F.sum("count").alias("occurrences")), "state_no", ["state"])
+    won = states.count()
+    blocks = won // states_per_block + 1
+
+    tiles = materialize(_tiled(_shares(moves, states, won), blocks, states_per_block))
+    for block in range(blocks):
+        tiles = materialize(_through(tiles, block, states_per_block))
+    return states.join(_row_totals(tiles, won, states_per_block), "state_no").select(
+        "state",
+        "occurrences",
+        F.least("wins", F.lit(1.0)).alias("win_probability"),
+        (1 + F.col("arrivals")).alias("expected_moves"),
+        (1 + F.col("returns")).alias("own_visits"),
     )
-    onward = moves.where(F.col("origin").isNotNull()).select("origin", "target", "count")
-    listed = states.take(max_dense_states + 1)
-    if len(listed) <= max_dense_states:
-        inverted = _invert(sorted(listed), onward.collect())
-        solved = local_table(moves.sparkSession, inverted, SOLUTION)
-    else:
-        solved = _iterate(materialize(states), onward, own_visits, tolerance)
-    return solved if own_visits else solved.drop("own_visits")
-
-
-def _invert(states: list[tuple[str, int]], moves: list[tuple[str, str | None, int]]) -> list[tuple]:
-    size = len(states)
-    place = {state: at for at, (state, _) in enumerate(states)} | {None: size}
-    shares = np.zeros((size, size + 1))
-    for origin, target, count in moves:
-        shares[place[origin], place[target]] = count / states[place[origin]][1]
-    onward, winning = shares[:, :size], shares[:, size]
-
-    visits = np.linalg.inv(np.eye(size) - onward)
-    # The inverse carries noise, while a state that cannot win must get exactly 0.
-    can_win = winning > 0
-    while (reached := ~can_win & (onward @ can_win > 0)).any():
-        can_win |= reached
-    wins = np.where(can_win, np.clip(visits @ winning, 0, 1), 0)
-    results = np.column_stack([wins, visits.sum(axis=1).clip(1), visits.diagonal().clip(1)])
-    return [(*state, *result) for state, result in zip(states, results.tolist())]
-
-
-def _iterate(states: DataFrame, moves: DataFrame, own_visits: bool, tolerance: float) -> DataFrame:
-    """Sum what walks collect after 0, 1, 2... moves; ``gain`` is each ``sum``'s latest term."""
-    origins = states.withColumnRenamed("state", "origin")
-    shares = materialize(
-        salted_join(moves, origins, ["origin"], "inner", ["target"]).select(
-            "origin", F.col("target").alias("state"), F.expr("count / occurrences AS share")
-        )
+
+
+def _shares(moves: DataFrame, states: DataFrame, won: int) -> DataFrame:
+    """The cells of the matrix. Winning is one more state, which no move leaves."""
+    origins = states.selectExpr("state AS origin", "state_no AS row_no", "occurrences")
+    targets = states.selectExpr("state AS target", "state_no AS column_no")
+    onward = lookup_join(moves, origins, ["origin"], "inner", ["target"])
+    return lookup_join(onward, targets, ["target"], "left", ["origin"]).selectExpr(
+        "row_no", f"coalesce(column_no, {won}) AS column_no", "count / occurrences AS share"
+    )
+
+
+def _tiled(cells: DataFrame, blocks: int, size: int) -> DataFrame:
+    def fill(own: pa.Table) -> pa.Table:
+        tile = np.zeros((size, size))
+        places = tuple(own[name].to_numpy() % size for name in ("row_no", "column_no"))
+        np.add.at(tile, places, own["share"].to_numpy())
+        return own.select(_TILE)[:1].append_column("tile", [[tile.tobytes()]])
+
+    # A tile without a move can still gain walks, so each starts with a 0 in its corner.
+    corners = cells.sparkSession.range(blocks**2).selectExpr(
+        f"id DIV {blocks} * {size}", f"id % {blocks} * {size}", "0D"
     )
+    return (
+        cells.union(corners)
+        .selectExpr("*", f"row_no DIV {size} AS row_block", f"column_no DIV {size} AS column_block")
+        .groupBy(*_TILE)
+        .applyInArrow(fill, "row_block long, column_block long, tile binary")
+    )
+
 
-    def reward(rows: DataFrame, state: str, measure: str, of, gain) -> DataFrame:
-        columns = {"state": F.col(state), "measure": F.lit(measure), "of": of, "gain": gain}
-        return rows.withColumns(columns).select(*columns, F.col("gain").alias("sum"))
-
-    winning = shares.where(F.col("state").isNull())
-    sums = reward(winning, "origin", "win_probability", F.lit(""), F.col("share"))
-    sums = sums.union(reward(states, "state", "expected_moves", F.lit(""), F.lit(1.0)))
-    if own_visits:
-        sums = sums.union(reward(states, "state", "own_visits", F.col("state"), F.lit(1.0)))
-
-    while sums.agg(F.max("gain")).first()[0] > tolerance:
-        passed_back = salted_join(shares, sums.where("gain > 0"), ["state"], "inner", ["origin"])
-        gains = passed_back.selectExpr("origin", "measure", "of", "share * gain", "share * gain")
-        sums = materialize(
-            sums.withColumn("gain", F.lit(0.0))
-            .union(gains)
-            .groupBy("state", "measure", "of")
-            .agg(F.sum("gain").alias("gain"), F.sum("sum").alias("sum"))
+def _through(tiles: DataFrame, block: int, size: int) -> DataFrame:
+    """Add to each tile the walks that enter a block, move about in it, and go on from there."""
+
+    def unpack(packed: pa.Scalar) -> np.ndarray:
+        return np.frombuffer(packed.as_py()).reshape(size, size)
+
+    @F.arrow_udf("binary")
+    def any_number_of(inner: pa.Array) -> pa.Array:
+        # Each doubling covers walks twice as long, until none is left inside the block.
+        walks, longer = np.eye(size), unpack(inner[0])
+        for _ in range(64):
+            if longer.max() < 1e-30:
+                break
+            walks, longer = walks + walks @ longer, longer @ longer
+        return pa.array([walks.tobytes()])
+
+    @F.arrow_udf("binary")
+    def extended(own: pa.Array, into: pa.Array, within: pa.Array, onward: pa.Array) -> pa.Array:
+        operands = (map(unpack, row) for row in zip(own, into, within, onward))
+        return pa.array([(a + b @ c @ d).tobytes() for a, b, c, d in operands])
+
+    into = tiles.where(F.col("column_block") == block).selectExpr("row_block", "tile AS `into`")
+    onward = tiles.where(F.col("row_block") == block).selectExpr("column_block", "tile AS onward")
+    (within,) = onward.where(F.col("column_block") == block).select(any_number_of("onward")).first()
+    # Tiles of zeros are tiny on disk, so their stored size must not tempt Spark to broadcast them.
+    joined = tiles.join(into.hint("merge"), "row_block").join(onward.hint("merge"), "column_block")
+    return joined.select(*_TILE, extended("tile", "into", F.lit(within), "onward").alias("tile"))
+
+
+def _row_totals(tiles: DataFrame, won: int, size: int) -> DataFrame:
+    """From each state: the expected ``wins``, ``arrivals`` at states, and ``returns`` to itself."""
+
+    def summarise(tile: pa.Table) -> pa.Table:
+        (own,) = tile.to_pylist()
+        cells = np.frombuffer(own["tile"]).reshape(size, size)
+        rows, columns = (own[name] * size + np.arange(size) for name in _TILE)
+        return pa.table(
+            {
+                "state_no": rows,
+                "wins": cells @ (columns == won),
+                "arrivals": cells @ (columns != won),
+                "returns": cells.diagonal() * (rows == columns),
+            }
         )
 
-    measures = [
-        total(F.when(F.col("measure") == name, F.col("sum"))).alias(name)
-        for name in ("win_probability", "expected_moves", "own_visits")
-    ]
-    wanted = sums.where((F.col("measure") != "own_visits") | (F.col("of") == F.col("state")))
-    return states.join(wanted.groupBy("state").agg(*measures), "state")
+    schema = "state_no long, wins double, arrivals double, returns double"
+    parts = tiles.groupBy(*_TILE).applyInArrow(summarise, schema)
+    return parts.groupBy("state_no").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))

@@ -102,7 +102,7 @@ def markov_attribution(sessions: DataFrame, hits: DataFrame) -> DataFrame:
 
     wins = F.lit(moves.where(F.col("target").isNull()).agg(total("count")).first()[0])
     lost_wins = F.col("occurrences") / F.col("own_visits") * F.col("win_probability")
-    effects = solve_chain(moves, own_visits=True).select(
+    effects = solve_chain(moves).select(
         F.col("state").alias("utm_medium"),
         F.col("occurrences").alias("touches"),
         F.least(ratio(lost_wins, wins), F.lit(1.0)).alias("removal_effect"),

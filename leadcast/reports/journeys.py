@@ -76,7 +76,8 @@ def action_conversion_odds(hits: DataFrame) -> DataFrame:
     """
     target = F.when(F.col("is_action") == 0, F.col("event_action")).alias("target")
     moves = _walks(hits).groupBy(F.col("previous_action").alias("origin"), target).count()
-    return solve_chain(materialize(moves)).withColumnRenamed("state", "event_action")
+    solved = solve_chain(materialize(moves)).drop("own_visits")
+    return solved.withColumnRenamed("state", "event_action")
 
 
 def _walks(hits: DataFrame) -> DataFrame:

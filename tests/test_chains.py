@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from leadcast.operators.markov import solve_chain
 from leadcast.reports import attribution, journeys, queries
 from leadcast.sql_twins import load_sql
 from tests.support import (
@@ -19,6 +20,7 @@ from tests.support import (
     records,
     sessions_table,
     sql_result,
+    table,
 )
 
 START, WON, LOST = 0, 1, 2
@@ -92,3 +94,25 @@ def test_without_conversions_all_chances_are_exactly_zero(spark):
     hits = hits_table(spark, [hit("a"), hit("a")])
     assert_same_rows(attribution.markov_attribution(sessions, hits), [("(none)", 1, 0.0, 0.0)], 0)
     assert_same_rows(journeys.action_conversion_odds(hits), [("view", 2, 0.0, 2.0)], 0)
+
+
+def test_a_large_chain_with_very_long_walks_equals_its_inverse(spark):
+    size, chance = 2000, np.random.default_rng(0)
+    walks = [[None, *chance.integers(size, size=20).tolist()] for _ in range(2000)]
+    walks[0] += [7] * 300_000
+    counts = Counter(
+        move for n, walk in enumerate(walks) for move in pairwise(walk + [None] * (n % 2))
+    )
+    occurrences = np.bincount([state for walk in walks for state in walk[1:]])
+    shares = np.zeros((size, size + 1))
+    for (origin, target), count in counts.items():
+        if origin is not None:
+            shares[origin, size if target is None else target] = count / occurrences[origin]
+    assert shares[7, 7] > 0.9999
+
+    visits = np.linalg.inv(np.eye(size) - shares[:, :size])
+    expected = (
+        range(size), occurrences, visits @ shares[:, size], visits.sum(1), visits.diagonal()
+    )
+    moves = table(spark, "origin int, target int, count long", [(*m, n) for m, n in counts.items()])
+    assert_same_rows(solve_chain(moves), zip(*expected))

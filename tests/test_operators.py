@@ -122,13 +122,13 @@ def test_pair_counts_equal_the_listed_pairs(spark, items_per_block):
     assert_same_rows(counted, [(*pair, count) for pair, count in expected.items()])
 
 
-@pytest.mark.parametrize("max_dense_states", [0, 10])
-def test_a_chain_solved_by_hand(spark, max_dense_states):
+@pytest.mark.parametrize("states_per_block", [1, 10])
+def test_a_chain_solved_by_hand(spark, states_per_block):
     # "a" stays with chance 1/1000 and goes on to "b" with 1/2. "b" wins with 1/5, and "c" never.
     counts = [(None, "a", 999), ("a", "a", 1), ("a", "b", 500), ("b", None, 100), ("b", "c", 250)]
     moves = table(spark, "origin string, target string, count bigint", counts)
     assert_same_rows(
-        solve_chain(moves, own_visits=True, max_dense_states=max_dense_states),
+        solve_chain(moves, states_per_block),
         [
             ("a", 1000, 0.1 / 0.999, 1.75 / 0.999, 1 / 0.999),
             ("b", 500, 0.2, 1.5, 1.0),

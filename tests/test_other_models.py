@@ -176,8 +176,8 @@ def test_recommendations_beat_the_most_popular_items(spark):
     assert found > 1.2 * found_by_popularity
 
 
-@pytest.mark.parametrize("max_dense_items", [0, 100])
-def test_recommendations_rank_every_unviewed_item(spark, max_dense_items):
+@pytest.mark.parametrize("items_per_block", [2, 100])
+def test_recommendations_rank_every_unviewed_item(spark, items_per_block):
     viewed = {
         "all": "abcdefg",
         "most": "abcdeh",
@@ -201,7 +201,7 @@ def test_recommendations_rank_every_unviewed_item(spark, max_dense_items):
     views = table(
         spark, "client_id string, item string", [(c, i) for c in viewed for i in viewed[c]]
     )
-    assert_same_rows(recommend.recommend(views, 3, max_dense_items), expected)
+    assert_same_rows(recommend.recommend(views, 3, items_per_block), expected)
 
 
 def test_a_planted_robot_and_terminal_are_found_and_can_be_left_out(spark):
