@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadcast.config import CATEGORICALS
+from leadcast.functions.events import category_levels
 from leadcast.models.encoding import level_counts
 from leadcast.models.sampling import ClassSizes
-from leadcast.operators.bounded import collect_bounded, local_table
+from leadcast.operators.bounded import local_table
+from leadcast.operators.logistic import fit_logistic
+from leadcast.operators.sequences import numbered
+from leadcast.operators.skew import lookup_join
 from leadcast.schemas import BIGINT, DOUBLE, STRING, schema_of
 from leadcast.session import materialize
 
 INTERCEPT = "(intercept)"
-MAX_COEFFICIENTS = 2_000_000
+
+_LEVEL = ["feature_name", "level_value"]
 
 ODDS_RATIOS = schema_of(
     feature_name=STRING, level_value=STRING, session_count=BIGINT, odds_ratio=DOUBLE
@@ -34,49 +36,30 @@ def odds_ratios(labelled: DataFrame, penalty: float = 0.0005) -> DataFrame:
     Args:
         labelled: One row per session, with ``is_action`` and filled categoricals.
     """
-    rows = materialize(labelled.select("is_action", *CATEGORICALS))
+    example = F.monotonically_increasing_id().alias("example")
+    rows = materialize(labelled.select(example, "is_action", *CATEGORICALS))
     sizes = ClassSizes.of(rows)
-    counted = level_counts(rows).select("feature_name", "level_value", "train_rows")
-    levels = sorted(collect_bounded(counted, MAX_COEFFICIENTS, "values of the categoricals"))
-
-    ratios = _fit(rows, len(levels), sizes, penalty) if all(sizes) else {}
-    described = [*levels, (INTERCEPT, INTERCEPT, sum(sizes))]
-    result = [(name, value, n, ratios.get(f"{name}={value}")) for name, value, n in described]
-    return local_table(rows.sparkSession, result, ODDS_RATIOS)
-
+    counted = level_counts(rows).select(*_LEVEL, F.col("train_rows").alias("session_count"))
+    levels = numbered(counted, "position", _LEVEL)
 
-def _fit(rows: DataFrame, width: int, sizes: ClassSizes, penalty: float) -> dict[str, float]:
-    """The odds ratios by ``<categorical>=<value>``, for all ``width`` values and the intercept."""
-    tokens = F.array(*(F.concat(F.lit(f"{name}="), name) for name in CATEGORICALS))
-    listed = rows.withColumn("tokens", tokens)
-    one_hot = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=width).fit(listed)
-    examples = one_hot.transform(listed).select("is_action", "features", F.lit(1.0).alias("weight"))
-    regression = LogisticRegression(
-        labelCol="is_action",
-        weightCol="weight",
-        regParam=2 * penalty,
-        standardization=False,
-        maxIter=1_000,
-        tol=1e-9,
+    ratios, base_odds = _fit(rows, levels, sizes, penalty) if all(sizes) else (np.zeros(0), None)
+    spark = rows.sparkSession
+    fitted = spark.createDataFrame(
+        pa.table({"position": np.arange(len(ratios)), "odds_ratio": ratios})
     )
-    fitted = regression.fit(examples.union(_scaling_row(rows, width, sizes, penalty)))
-    names = [*one_hot.vocabulary, f"{INTERCEPT}={INTERCEPT}"]
-    return dict(zip(names, map(math.exp, [*fitted.coefficients.toArray(), fitted.intercept])))
-
-
-def _scaling_row(rows: DataFrame, width: int, sizes: ClassSizes, penalty: float) -> DataFrame:
-    """A row that conditions the optimisation and leaves its minimum where it is.
-
-    Spark searches in a space in which each input is divided by its standard deviation. There a
-    rare value's penalty is so steep that the number of passes grows with the size of the table.
-    This row, with huge inputs and almost no weight, adds the penalty's share of the curvature to
-    every variance, while its pull on the gradient stays below a trillionth of that share.
-    """
-    huge = 1e12
-    label_variance = sizes.positives * sizes.negatives / sum(sizes) ** 2
-    added_variance = 2 * penalty / label_variance
-    return rows.sparkSession.range(1, numPartitions=1).select(
-        F.lit(0).alias("is_action"),
-        array_to_vector(F.array_repeat(F.lit(huge), width)).alias("features"),
-        F.lit(added_variance * sum(sizes) / huge**2).alias("weight"),
+    intercept = local_table(spark, [(INTERCEPT, INTERCEPT, sum(sizes), base_odds)], ODDS_RATIOS)
+    return levels.join(fitted, "position", "left").select(*ODDS_RATIOS.names).union(intercept)
+
+
+def _fit(
+    rows: DataFrame, levels: DataFrame, sizes: ClassSizes, penalty: float
+) -> tuple[np.ndarray, float]:
+    """The odds ratios by the ``position`` of their level, and the odds of the intercept."""
+    listed = rows.select("example", F.col("is_action").alias("label"), category_levels())
+    ones = F.collect_list(F.struct("position", F.lit(1.0).alias("value"))).alias("entries")
+    positioned = lookup_join(listed, levels, _LEVEL, "inner", ["example"])
+    examples = materialize(positioned.groupBy("example", "label").agg(ones).drop("example"))
+    coefficients, intercept = fit_logistic(
+        examples, levels.count(), 2 * penalty * sum(sizes), 1e-12
     )
+    return np.exp(coefficients), float(np.exp(intercept))

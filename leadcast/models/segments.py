@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from leadcast.functions.literals import constant
 from leadcast.functions.vectors import sparse_vector
 from leadcast.models.sampling import DEFAULT_SEED
-from leadcast.operators.bounded import collect_bounded, local_table
+from leadcast.operators.bounded import local_table
+from leadcast.operators.sequences import numbered
+from leadcast.operators.skew import lookup_join
 from leadcast.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 from leadcast.session import materialize
 
-MAX_ACTIONS = 200_000
-
 SEGMENTS = schema_of(session_id=STRING, hit_count=BIGINT, segment=INT, squared_distance=DOUBLE)
 
 
@@ -27,16 +27,16 @@ def segment_sessions(hits: DataFrame, segments: int = 5, seed: int = DEFAULT_SEE
     """
     known = hits.dropna(subset=["session_id", "event_action"])
     counts = materialize(known.groupBy("session_id", "event_action").count())
-    distinct = counts.select("event_action").distinct()
-    actions = sorted(collect_bounded(distinct, MAX_ACTIONS, "actions"))
-    if not actions:
+    actions = numbered(counts.select("event_action").distinct(), "position", ["event_action"])
+    width = actions.count()
+    if not width:
         return local_table(hits.sparkSession, [], SEGMENTS)
 
-    mixes = materialize(_action_mixes(counts, [action for action, in actions]))
+    mixes = materialize(_action_mixes(counts, actions, width))
     k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
     assigned = k_means.fit(mixes).transform(mixes)
     while True:
-        measured, empty = _with_distances(assigned, segments, len(actions))
+        measured, empty = _with_distances(assigned, segments, width)
         # K-means can leave a segment empty. It then gets the mix that fits its own segment worst.
         outlier = _worst_fitting_mix(measured) if empty else None
         if outlier is None:
@@ -45,23 +45,20 @@ def segment_sessions(hits: DataFrame, segments: int = 5, seed: int = DEFAULT_SEE
         assigned = assigned.withColumn("segment", moved)
 
 
-def _action_mixes(counts: DataFrame, actions: list[str]) -> DataFrame:
-    positions = local_table(
-        counts.sparkSession, enumerate(actions), schema_of(position=INT, event_action=STRING)
-    )
+def _action_mixes(counts: DataFrame, actions: DataFrame, width: int) -> DataFrame:
     mix = F.transform(
         "counts",
         lambda own: F.struct(own["position"], (own["count"] / F.col("hit_count")).alias("value")),
     )
     return (
-        counts.join(F.broadcast(positions), "event_action")
+        lookup_join(counts, actions, ["event_action"], "inner", ["session_id"])
         .groupBy("session_id")
         .agg(
             F.sum("count").alias("hit_count"),
             F.sort_array(F.collect_list(F.struct("position", "count"))).alias("counts"),
         )
         .select("session_id", "hit_count", mix.alias("mix"))
-        .withColumn("features", sparse_vector(len(actions), F.col("mix")))
+        .withColumn("features", sparse_vector(width, F.col("mix")))
     )
 
 
