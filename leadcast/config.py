@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 # The event_action values that count as a conversion.
@@ -64,5 +65,14 @@ class FeatureRules:
     min_source_total: float = 1.0
     denied_sources: tuple[str, ...] = ("yandex_poisk", "yandex_poisk_web", "dzen", "vk", "fb")
 
+    @classmethod
+    def from_document(cls, document: Mapping) -> FeatureRules:
+        """The rules in a JSON object of these attributes. Those it lacks keep their default."""
+
+        def frozen(value):
+            return tuple(map(frozen, value)) if isinstance(value, list) else value
+
+        return cls(**{name: frozen(value) for name, value in document.items()})
+
 
 DEFAULT_RULES = FeatureRules()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadcast.features import history, hits, rates, sessions, wide
-from leadcast.features.vocabulary import rate_vocabulary
+from leadcast.features.vocabulary import number_features
 from leadcast.operators.skew import spread_over_cores
 from leadcast.session import materialize, scratch_folder
 from leadcast.sinks.stages import replace_table
@@ -121,7 +121,7 @@ def densify_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sessions row's rate for every brand, in the order of the brands' names."""
     brands = materialize(brand_rates(spark, data_dir))
     visits = read_table(spark, data_dir, "sessions").select(*ROW)
-    return wide.attach_dense_rates(visits, sessions.rate_lists(brands), rate_vocabulary(brands))
+    return wide.attach_dense_rates(visits, brands, number_features(brands))
 
 
 def join_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +139,8 @@ def enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide session table from stored rates, and describe each of its rate columns."""
     visits = spread_over_cores(read_table(spark, data_dir, "sessions"), "row_no")
     stored_rates = hit_features(spark, data_dir)
-    table, mapping = wide.write_wide_table(visits, stored_rates, scratch_folder(spark, "wide"))
-    return wide.describe_rate_columns(table, mapping)
+    tables, mapping = wide.write_wide_table(visits, stored_rates, scratch_folder(spark, "wide"))
+    return wide.describe_rate_columns(tables, mapping)
 
 
 def client_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,18 +131,11 @@ def source_totals(rates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def prune_sources(
-    rates: DataFrame,
-    rules: FeatureRules = DEFAULT_RULES,
-    scope: Sequence[str] = (),
-    judged_by: DataFrame | None = None,
+    rates: DataFrame, rules: FeatureRules = DEFAULT_RULES, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Remove the sources whose total does not exceed ``rules.min_source_total``.
-
-    Args:
-        judged_by: The same source rates in a table that is cheaper to compute than ``rates``.
-    """
+    """Remove from stored rates the sources whose total is at most ``rules.min_source_total``."""
     keys = [*scope, *FEATURE]
-    kept = _strong_sources(rates if judged_by is None else judged_by, rules, scope)
+    kept = _strong_sources(rates, rules, scope)
     return (
         lookup_join(rates, kept.withColumn("kept", F.lit(True)), keys, "left", ["session_id"])
         .where(~_is_source() | F.col("kept"))
@@ -158,19 +151,15 @@ def drop_sources(rates: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataF
 def hit_features(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Each session's label and rates, observed zeros included, with sources merged and pruned.
 
-    A light first pass settles which sources stay. The main pass is then one scan and one shuffle
-    for all families, with no table in between.
+    One scan and one shuffle serve all families, so every URL is parsed once.
     """
-    counts = mentions(hits, rules, families=ALL_FAMILIES)
-    return features_from_counts(counts, rules, judged_by=source_rates(hits, rules))
+    return features_from_counts(mentions(hits, rules, families=ALL_FAMILIES), rules)
 
 
-def features_from_counts(
-    counts: DataFrame, rules: FeatureRules = DEFAULT_RULES, judged_by: DataFrame | None = None
-) -> DataFrame:
-    """As :func:`hit_features`, from stored :data:`COUNTS` in place of raw hits."""
+def features_from_counts(counts: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+    """As :func:`hit_features`, from :data:`COUNTS` in place of raw hits."""
     rates = action_rates(counts, source_aliases=rules.source_aliases)
-    return drop_sources(prune_sources(rates, rules, judged_by=judged_by), rules)
+    return prune_sources(materialize(drop_sources(rates, rules)), rules)
 
 
 def active_rates(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +11,7 @@ from pyspark.sql import functions as F
 from leadcast.config import RATE_FAMILIES
 from leadcast.features.rates import FEATURE
 from leadcast.functions.literals import look_up
-from leadcast.operators.bounded import collect_bounded
-
-# How many rates a model may list, and how many may become columns of one table.
-MAX_RATE_FEATURES = 1_000_000
-MAX_RATE_COLUMNS = 20_000
+from leadcast.operators.sequences import numbered
 
 
 class Feature(NamedTuple):
@@ -41,15 +37,29 @@ def only_features(rates: DataFrame, wanted: Iterable[Feature]) -> DataFrame:
     return rates.where(look_up(keys, rate_key(F.struct(*FEATURE)), "boolean"))
 
 
-def rows_by_rate(rates: DataFrame, limit: int = MAX_RATE_FEATURES) -> dict[Feature, int]:
-    """Each feature's number of rows in ``rates``: sources, items, then brands, each by name."""
-    counts = rates.where(F.col("feature_family").isin(*RATE_FAMILIES)).groupBy(*FEATURE).count()
-    what = "sources, items and brands; raise FeatureRules.min_source_total"
-    listed = collect_bounded(counts, limit, what)
-    listed.sort(key=lambda row: (RATE_FAMILIES.index(row.feature_family), row.feature_name))
-    return {Feature(family, name): rows for family, name, rows in listed}
+def positioned_rates(vocabulary: Sequence[Feature], first: int = 0) -> Column:
+    """The ``position``, from ``first``, and ``value`` of the ``rates`` in a vocabulary."""
+    positions = {feature.key: at for at, feature in enumerate(vocabulary, first)}
+
+    def positioned(entry: Column) -> Column:
+        position = look_up(positions, rate_key(entry), "int")
+        return F.struct(position.alias("position"), entry["rate"].alias("value"))
+
+    return F.filter(F.transform("rates", positioned), lambda entry: entry["position"].isNotNull())
 
 
 def rate_vocabulary(rates: DataFrame) -> list[Feature]:
-    """The features in ``rates``, in the order in which they become columns."""
-    return list(rows_by_rate(rates, MAX_RATE_COLUMNS))
+    """The features in ``rates``, in a model's order: sources, items, then brands, each by name."""
+    listed = [Feature(*row) for row in _distinct_features(rates).collect()]
+    return sorted(listed, key=lambda feature: (RATE_FAMILIES.index(feature.family), feature.name))
+
+
+def number_features(rates: DataFrame) -> DataFrame:
+    """The :func:`rate_vocabulary` as a stored table of any size, with a ``feature_no`` from 0."""
+    family_no = F.array_position(F.lit(list(RATE_FAMILIES)), F.col("feature_family"))
+    features = _distinct_features(rates).withColumn("family_no", family_no)
+    return numbered(features, "feature_no", ["family_no", "feature_name"]).drop("family_no")
+
+
+def _distinct_features(rates: DataFrame) -> DataFrame:
+    return rates.where(F.col("feature_family").isin(*RATE_FAMILIES)).select(*FEATURE).distinct()

@@ -1,70 +1,65 @@
-"""The wide session table, with one column per source, item and brand, for tools that need one."""
+"""The wide session table, with one column per source, item and brand, for tools that need one.
+
+A table of very many columns is more than Spark can plan, and URLs can bring any number of names.
+The stored table is therefore cut into groups of columns, which ``row_no`` ties together.
+"""
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadcast.features.sessions import attach, fill_categoricals, rate_lists
-from leadcast.features.vocabulary import MAX_RATE_COLUMNS, Feature, rate_key, rate_vocabulary
-from leadcast.functions.literals import look_up
-from leadcast.operators.bounded import collect_bounded, local_table
+from leadcast.features.rates import FEATURE
+from leadcast.features.sessions import attach, fill_categoricals
+from leadcast.features.vocabulary import Feature, number_features, positioned_rates, rate_vocabulary
+from leadcast.operators.bounded import local_table
+from leadcast.operators.skew import lookup_join
 from leadcast.schemas import INT, STRING, schema_of
 from leadcast.sinks.stages import replace_table
 
-COLUMN_MAPPING = schema_of(
-    feature_family=STRING, feature_name=STRING, feature_no=INT, column_name=STRING
-)
+COLUMNS_PER_TABLE = 1_000
+WIDE_TABLE, MAPPING_TABLE = "wide_sessions", "wide_columns"
 
 
-def column_name(feature: Feature) -> str:
-    """A plain column name that depends on nothing but the feature.
+def column_name() -> Column:
+    """A plain column name that depends on nothing but a row's feature.
 
     Spark ignores case in column names and reads a dot as a field access. A name that has to be
     simplified therefore gets a digest of the original, which keeps ``Google`` from ``google``.
     """
-    plain = re.sub(r"[^a-z0-9]", "_", feature.name.lower())[:60]
-    if plain == feature.name and "__" not in plain:
-        return f"{feature.family}__{plain}"
-    return f"{feature.family}__{plain}__{hashlib.sha256(feature.name.encode()).hexdigest()[:12]}"
+    name = F.col("feature_name")
+    plain = F.left(F.regexp_replace(F.lower(name), "[^a-z0-9]", "_"), F.lit(60))
+    digest = F.when((plain != name) | plain.contains("__"), F.left(F.sha2(name, 256), F.lit(12)))
+    return F.concat_ws("__", "feature_family", plain, digest).alias("column_name")
 
 
 def with_dense_rates(rows: DataFrame, vocabulary: Sequence[Feature]) -> DataFrame:
     """Replace ``rates`` by ``rate_values``: one per feature of ``vocabulary``, 0 if absent."""
-    positions = {feature.key: at for at, feature in enumerate(vocabulary)}
-
-    def positioned(entry: Column) -> Column:
-        return F.struct(look_up(positions, rate_key(entry), "int").alias("at"), entry["rate"])
-
-    known = F.filter(F.transform("rates", positioned), lambda entry: entry["at"].isNotNull())
-    by_position, zeros = F.col("_by_position"), _zeros(vocabulary)
-    values = F.transform(zeros, lambda zero, at: F.ifnull(F.try_element_at(by_position, at), zero))
-    return (
-        rows.withColumn("_by_position", F.map_from_entries(known))
-        .withColumn("rate_values", F.when(F.size(by_position) > 0, values).otherwise(zeros))
-        .drop("rates", "_by_position")
-    )
+    placed = rows.withColumn("rates", F.map_from_entries(positioned_rates(vocabulary)))
+    return _densified(placed, len(vocabulary))
 
 
-def attach_dense_rates(
-    sessions: DataFrame, listed: DataFrame, vocabulary: Sequence[Feature]
-) -> DataFrame:
-    """Give every ``sessions`` row the ``rate_values`` of its session's ``rates`` in ``listed``.
+def attach_dense_rates(sessions: DataFrame, rates: DataFrame, features: DataFrame) -> DataFrame:
+    """Give every ``sessions`` row ``rate_values``: its rate for each of ``features``, else 0.
 
-    Only the few sessions that have rates take an array through the join.
+    Only the rates above 0 go through the join. The zeros are filled in after it.
+
+    Args:
+        features: Stored features with a ``feature_no`` from 0, as from ``number_features``.
     """
-    joined = attach(sessions, with_dense_rates(listed, vocabulary))
-    return joined.withColumn("rate_values", F.coalesce("rate_values", _zeros(vocabulary)))
+    active = lookup_join(rates.where(F.col("rate") > 0), features, FEATURE, "inner", ["session_id"])
+    by_position = F.map_from_entries(F.collect_list(F.struct("feature_no", "rate")))
+    per_session = active.groupBy("session_id").agg(by_position.alias("rates"))
+    return _densified(attach(sessions, per_session), features.count())
 
 
 def widen(sessions: DataFrame, rates: DataFrame, vocabulary: Sequence[Feature]) -> DataFrame:
     """``sessions`` with filled categoricals and one column of rates, never null, per feature."""
-    dense = attach_dense_rates(fill_categoricals(sessions), rate_lists(rates), vocabulary)
-    return _as_columns(dense, vocabulary)
+    features = _as_table(sessions.sparkSession, vocabulary)
+    return _as_columns(attach_dense_rates(fill_categoricals(sessions), rates, features), features)
 
 
 def wide_features(features: DataFrame, vocabulary: Sequence[Feature] | None = None) -> DataFrame:
@@ -74,51 +69,78 @@ def wide_features(features: DataFrame, vocabulary: Sequence[Feature] | None = No
     """
     if vocabulary is None:
         vocabulary = rate_vocabulary(features.select(F.inline("rates")))
-    return _as_columns(with_dense_rates(features, vocabulary), vocabulary)
+    columns = _as_table(features.sparkSession, vocabulary)
+    return _as_columns(with_dense_rates(features, vocabulary), columns)
 
 
-def write_wide_table(
-    sessions: DataFrame, rates: DataFrame, folder: str
-) -> tuple[DataFrame, DataFrame]:
-    """Overwrite ``wide_sessions`` and ``wide_columns`` inside ``folder``; return both, read back.
+def column_mapping(rates: DataFrame, columns_per_table: int = COLUMNS_PER_TABLE) -> DataFrame:
+    """Each feature in ``rates`` with its ``feature_no``, ``column_name`` and ``table_name``."""
+    group = F.floor(F.col("feature_no") / columns_per_table)
+    table_name = F.concat_ws("_", F.lit(WIDE_TABLE), F.nullif(group, F.lit(0)))
+    return number_features(rates).select("*", column_name(), table_name.alias("table_name"))
 
-    The second table maps each rate column of the first to its family and raw name.
-    """
-    vocabulary = rate_vocabulary(rates)
-    described = [(*feature, at, column_name(feature)) for at, feature in enumerate(vocabulary)]
-    mapping = local_table(sessions.sparkSession, described, COLUMN_MAPPING)
-    return (
-        replace_table(widen(sessions, rates, vocabulary), folder, "wide_sessions"),
-        replace_table(mapping, folder, "wide_columns"),
-    )
 
+def write_wide_table(
+    sessions: DataFrame, rates: DataFrame, folder: str, columns_per_table: int = COLUMNS_PER_TABLE
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Overwrite the wide table inside ``folder``; return its groups by name, and its mapping.
 
-def describe_rate_columns(wide: DataFrame, mapping: DataFrame) -> DataFrame:
+    ``wide_sessions`` has the columns of ``sessions`` and the first rates. ``wide_sessions_1`` and
+    so on have ``row_no`` and further rates. ``wide_columns``, the :func:`column_mapping`, is
+    written last and says which tables belong to this run.
+    """
+    mapping, tables = column_mapping(rates, columns_per_table), {}
+    firsts = dict(mapping.groupBy("table_name").agg(F.min("feature_no")).collect())
+    for name, first in ({WIDE_TABLE: 0} | firsts).items():
+        own = mapping.where(F.col("table_name") == name)
+        features = own.select(*FEATURE, (F.col("feature_no") - first).alias("feature_no"))
+        rows = sessions.select("row_no", "session_id") if first else fill_categoricals(sessions)
+        wide = _as_columns(attach_dense_rates(rows, rates, features), features)
+        tables[name] = replace_table(wide, folder, name)
+    return tables, replace_table(mapping, folder, MAPPING_TABLE)
+
+
+def describe_rate_columns(tables: dict[str, DataFrame], mapping: DataFrame) -> DataFrame:
     """The mapping of a wide table, with each column's filled cells, non-zero cells and sum."""
-    columns = mapping.select("feature_no", "column_name")
-    listed = collect_bounded(columns, MAX_RATE_COLUMNS, "rate columns")
-    cells = F.expr(f"CAST(array({', '.join(name for _, name in sorted(listed))}) AS ARRAY<DOUBLE>)")
-    rate, rows = F.col("rate"), F.col("count")
-    # Most rows are all zeros, so equal rows are counted before they are taken apart.
-    totals = (
-        wide.groupBy(cells.alias("cells"))
-        .count()
-        .select(rows, F.posexplode_outer("cells").alias("feature_no", "rate"))
-        .groupBy("feature_no")
-        .agg(
-            F.sum(F.when(rate.isNotNull(), rows)).alias("row_count"),
-            F.sum(F.when(rate > 0, rows)).alias("nonzero_rows"),
-            F.sum(rate * rows).alias("rate_sum"),
+
+    def describe(name: str, wide: DataFrame) -> DataFrame:
+        own = mapping.where(F.col("table_name") == name)
+        listed = sorted(own.select("feature_no", "column_name").collect())
+        cells = f"CAST(array({', '.join(column for _, column in listed)}) AS ARRAY<DOUBLE>)"
+        rate = F.col("rate")
+        # Nearly all cells are 0. Each task sums the others before anything is shuffled.
+        totals = (
+            wide.select(F.posexplode_outer(F.expr(cells)).alias("place", "rate"))
+            .where(~rate.eqNullSafe(0))
+            .groupBy((F.col("place") + min(listed, default=[0])[0]).alias("feature_no"))
+            .agg(
+                F.count_if(rate.isNull()).alias("null_rows"),
+                F.count_if(rate > 0).alias("nonzero_rows"),
+                F.sum(rate).alias("rate_sum"),
+            )
         )
+        described = own.join(totals, "feature_no", "left").fillna(0)
+        return described.withColumn("row_count", wide.count() - F.col("null_rows"))
+
+    return reduce(DataFrame.union, map(describe, tables, tables.values())).select(
+        *FEATURE, "feature_no", "column_name", "row_count", "nonzero_rows", "rate_sum"
     )
-    described = mapping.join(totals, "feature_no", "left").fillna(0)
-    return described.select(*mapping.columns, "row_count", "nonzero_rows", "rate_sum")
 
 
-def _as_columns(dense: DataFrame, vocabulary: Sequence[Feature]) -> DataFrame:
-    cells = [f"rate_values[{at}] AS {column_name(f)}" for at, f in enumerate(vocabulary)]
-    return dense.selectExpr("*", *cells).drop("rate_values")
+def _densified(rows: DataFrame, width: int) -> DataFrame:
+    """Replace ``rates``, a map by position or null, by an array of so many ``rate_values``."""
+    zeros, rates = F.array_repeat(F.lit(0.0), width), F.col("rates")
+    values = F.transform(zeros, lambda zero, at: F.ifnull(F.try_element_at(rates, at), zero))
+    dense = F.when(F.size(rates) > 0, values).otherwise(zeros)
+    return rows.withColumn("rate_values", dense).drop("rates")
 
 
-def _zeros(vocabulary: Sequence[Feature]) -> Column:
-    return F.array_repeat(F.lit(0.0), len(vocabulary))
+def _as_table(spark: SparkSession, vocabulary: Sequence[Feature]) -> DataFrame:
+    schema = schema_of(feature_family=STRING, feature_name=STRING, feature_no=INT)
+    return local_table(spark, [(*feature, at) for at, feature in enumerate(vocabulary)], schema)
+
+
+def _as_columns(dense: DataFrame, features: DataFrame) -> DataFrame:
+    named = sorted(features.select("feature_no", column_name()).collect())
+    cells = [f"rate_values[{at}] AS {name}" for at, name in named]
+    return dense.selectExpr("*", *cells).drop("rate_values")

@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadcast.config import CATEGORICALS
-from leadcast.features.vocabulary import Feature, rows_by_rate
-from leadcast.features.wide import with_dense_rates
+from leadcast.features.vocabulary import Feature, positioned_rates, rate_vocabulary
 from leadcast.functions.events import filled
 from leadcast.functions.literals import constant, look_up
+from leadcast.functions.vectors import sparse_vector
 from leadcast.models.encoding import LevelBins, learn_level_bins
 from leadcast.models.export import Node, read_trees, symmetric_trees
 from leadcast.models.sampling import DEFAULT_SEED, ClassSizes, by_class
 from leadcast.models.scoring import SCORE_DECIMALS
 from leadcast.models.trees import CATEGORY, NUMERIC, TreeModel
 from leadcast.operators.skew import task_count
-from leadcast.schemas import RATE_LIST
 from leadcast.session import checkpoint
 
 MAX_BINS = 32
@@ -32,7 +30,7 @@ MAX_BINS = 32
 _NULL_NUMBER = -(2.0**64)
 
 # Every level of every tree is one pass over the rows, so small inputs run best on few tasks.
-_MIN_CELLS_PER_TASK = 1_000_000
+_MIN_CELLS_PER_TASK = 3_000_000
 _MAX_CELLS_PER_TASK = 50_000_000
 
 
@@ -46,9 +44,10 @@ class BoostingSettings:
         seed: Seeds the split into train and test rows as well as the fit.
         step_size: The weight of each tree after the first. At even odds, 0.5 is a full Newton step.
         smoothing: How many rows of the prior each category level's conversion rate is mixed with.
-        min_share: The smallest share of the training rows that a leaf may have. Category levels
-            with a smaller share are pooled.
-        min_level_rows: Levels with fewer training rows are pooled as well.
+        min_level_rows: Category levels with fewer training rows share one encoding, so that no
+            tree can read a row's label off the row's own rare level.
+        max_rows: The most labelled rows that a model learns from. Of more, about so many are drawn
+            by the seed. This bounds the model's lists of rates and levels, and the fit's memory.
     """
 
     max_depth: int = 3
@@ -56,8 +55,8 @@ class BoostingSettings:
     seed: int = DEFAULT_SEED
     step_size: float = 0.25
     smoothing: float = 100.0
-    min_share: float = 0.0005
     min_level_rows: int = 30
+    max_rows: int = 10_000_000
 
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -67,16 +66,13 @@ DEFAULT_SETTINGS = BoostingSettings()
 class Encoder:
     """Turns feature rows into weighted vectors, by what was learned from some training rows.
 
-    Spark's trees work on dense rows, so every position of the vector costs time and memory. A rate
-    that is above 0 in fewer than ``min_leaf_rows`` rows cannot be split on, and gets no position.
-    That leaves the fit as it is, and bounds the vector however long the tail of sources grows.
+    Every input has a position in the sparse vector, however few rows have it.
     """
 
     numbers: Sequence[str]
     level_bins: Mapping[str, LevelBins]
-    rows_by_rate: Mapping[Feature, int]
+    rates: Sequence[Feature]
     sizes: ClassSizes
-    min_leaf_rows: int
 
     @classmethod
     def learn(cls, train: DataFrame, numbers: Sequence[str], settings: BoostingSettings) -> Encoder:
@@ -85,50 +81,37 @@ class Encoder:
         Raises ``OneClassError`` if a class is missing.
         """
         sizes = ClassSizes.of(train).require_both()
-        min_leaf_rows = max(1, math.ceil(settings.min_share * sum(sizes)))
-        min_level_rows = max(settings.min_level_rows, min_leaf_rows)
-        bins = learn_level_bins(train, sizes, MAX_BINS, settings.smoothing, min_level_rows)
-        rates = rows_by_rate(train.select(F.inline("rates"))) if "rates" in train.columns else {}
-        return cls(numbers, bins, rates, sizes, min_leaf_rows)
+        bins = learn_level_bins(train, sizes, MAX_BINS, settings.smoothing, settings.min_level_rows)
+        rates = rate_vocabulary(train.select(F.inline("rates"))) if "rates" in train.columns else []
+        return cls(numbers, bins, rates, sizes)
 
     @property
     def features(self) -> tuple[Feature, ...]:
-        """All inputs of the model."""
-        return (*self._columns, *self.rows_by_rate)
-
-    @property
-    def positions(self) -> tuple[Feature, ...]:
-        """What each position of a vector holds."""
-        return (*self._columns, *self._splittable_rates)
-
-    @property
-    def _columns(self) -> list[Feature]:
-        numbers = [Feature(NUMERIC, name) for name in self.numbers]
-        return numbers + [Feature(CATEGORY, name) for name in CATEGORICALS]
-
-    @property
-    def _splittable_rates(self) -> list[Feature]:
-        return [rate for rate, rows in self.rows_by_rate.items() if rows >= self.min_leaf_rows]
+        """The inputs of the model, in the order of their positions."""
+        numbers = (Feature(NUMERIC, name) for name in self.numbers)
+        return (*numbers, *(Feature(CATEGORY, name) for name in CATEGORICALS), *self.rates)
 
     def encode(self, rows: DataFrame, key: str, *kept: str) -> DataFrame:
         """A checkpoint of ``key``, ``kept``, ``is_action``, ``weight`` and ``vector``.
 
         Rows are laid out by their unique ``key``, so that a fit does not depend on their arrival.
         """
-        cells = sum(self.sizes) * len(self.positions)
-        tasks = task_count(rows, cells, _MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK)
-        rates = F.col("rates") if self.rows_by_rate else F.array().cast(RATE_LIST)
-        compact = rows.select(
-            key, *kept, "is_action", self._column_values().alias("values"), rates.alias("rates")
+        width = len(self.features)
+        entries = F.transform(
+            self._column_values(),
+            lambda value, at: F.struct(at.alias("position"), value.alias("value")),
         )
-        laid_out = compact.repartition(tasks, key).sortWithinPartitions(key)
-        encoded = with_dense_rates(laid_out, self._splittable_rates).withColumns(
+        if self.rates:
+            entries = F.concat(entries, positioned_rates(self.rates, width - len(self.rates)))
+        tasks = task_count(rows, sum(self.sizes) * width, _MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK)
+        compact = rows.select(key, *kept, "is_action", entries.alias("entries"))
+        encoded = compact.repartition(tasks, key).sortWithinPartitions(key).withColumns(
             {
                 "weight": by_class(self.sizes.weights),
-                "vector": array_to_vector(F.concat("values", "rate_values")),
+                "vector": sparse_vector(width, F.col("entries")),
             }
         )
-        return checkpoint(encoded.drop("values", "rate_values"))
+        return checkpoint(encoded.drop("entries"))
 
     def _column_values(self) -> Column:
         values = [F.coalesce(F.col(name), F.lit(_NULL_NUMBER)) for name in self.numbers]
@@ -158,7 +141,6 @@ class Booster:
             maxIter=settings.tree_count,
             stepSize=settings.step_size,
             maxBins=MAX_BINS,
-            minInstancesPerNode=encoder.min_leaf_rows,
             seed=settings.seed,
         )
         return cls(encoder, classifier.fit(encoded))
@@ -185,7 +167,7 @@ class Booster:
 
     def to_model(self) -> TreeModel:
         """The same classifier over raw feature rows, with the encoder folded into its splits."""
-        trees = symmetric_trees(self._trees, self.encoder.positions, self.encoder.level_bins)
+        trees = symmetric_trees(self._trees, self.encoder.features, self.encoder.level_bins)
         return TreeModel(self.encoder.features, trees)
 
     @cached_property

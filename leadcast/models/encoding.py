@@ -12,12 +12,10 @@ from leadcast.config import CATEGORICALS
 from leadcast.functions.events import category_levels
 from leadcast.functions.metrics import ratio
 from leadcast.models.sampling import ClassSizes
-from leadcast.operators.bounded import collect_bounded
 from leadcast.operators.sequences import SLICE, slice_by_range
 from leadcast.session import materialize
 
 DEFAULT_SMOOTHING = 10.0
-MAX_NAMED_LEVELS = 200_000
 
 # Before any session of a value has been seen, half a conversion in one visit is assumed.
 _ORDERED_PRIOR = 0.5
@@ -79,10 +77,10 @@ def learn_level_bins(
     """Order each categorical's levels by smoothed conversion rate and bin them for the trees.
 
     Levels with fewer than ``min_rows`` rows are pooled, so that no tree can learn a row's label
-    from the row's own rare value, and a saved model need not list them.
+    from the row's own rare value, and a saved model need not list them. A categorical thus has
+    at most one named level for every ``min_rows`` rows.
     """
-    common = level_counts(train).where(F.col("train_rows") >= min_rows)
-    named = collect_bounded(common, MAX_NAMED_LEVELS, f"levels with at least {min_rows} rows")
+    named = level_counts(train).where(F.col("train_rows") >= min_rows).collect()
     return {
         name: _bin_levels([r for r in named if r.feature_name == name], sizes, bin_count, smoothing)
         for name in CATEGORICALS

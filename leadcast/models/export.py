@@ -37,7 +37,10 @@ class Node:
 
 def read_trees(fitted: GBTClassificationModel) -> list[Node]:
     """The trees of a fitted model, which PySpark shows only in the model's description."""
-    described = _NODE.finditer(fitted.toDebugString)
+    nodes = list(_NODE.finditer(fitted.toDebugString))
+    if len(nodes) != fitted.totalNumNodes:
+        raise RuntimeError(f"Found {len(nodes)} of a model's {fitted.totalNumNodes} nodes")
+    described = iter(nodes)
 
     def read(scale: float) -> Node:
         found = next(described)

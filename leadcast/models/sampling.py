@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadcast.operators.sequences import shuffled_position
+from leadcast.operators.sequences import seeded_hash, shuffled_position
 
 DEFAULT_TEST_SHARE = 0.2
 DEFAULT_SEED = 42
@@ -68,18 +68,21 @@ def stratified_split(
     """Add ``split_name``: ``test`` for exactly ``test_share`` of each class, else ``train``.
 
     The choice follows a seeded hash of the unique column ``key``, so it is the same on any cluster.
-    ``labelled`` is read more than once.
+    ``labelled`` is read right away to find each class's last test row, so that the result is a
+    plain projection that need not be stored.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"The test share must lie between 0 and 1, not at {test_share}")
     share, half = Fraction(str(test_share)), Fraction(1, 2)
     test_rows = [math.floor(share * size + half) for size in ClassSizes.of(labelled)]
-    is_test = F.col("_position") < by_class(test_rows)
-    return (
-        shuffled_position(labelled, "_position", [key], by=["is_action"], seed=seed)
-        .withColumn("split_name", F.when(is_test, "test").otherwise("train"))
-        .drop("_position")
-    )
+    draw = seeded_hash(seed, [key])
+    positions = shuffled_position(labelled, "_position", [key], by=["is_action"], seed=seed)
+    last_rows = positions.where(F.col("_position") == by_class(test_rows) - 1)
+    is_test = F.lit(False)
+    for label, last_draw, last_key in last_rows.select("is_action", draw, key).collect():
+        is_reached = (draw < last_draw) | ((draw == last_draw) & (F.col(key) <= last_key))
+        is_test |= (F.col("is_action") == label) & is_reached
+    return labelled.withColumn("split_name", F.when(is_test, "test").otherwise("train"))
 
 
 def stratified_folds(

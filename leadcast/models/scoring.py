@@ -2,7 +2,7 @@
 
 A model becomes column expressions, so scoring is a projection in the JVM: it needs no shuffle, no
 Python workers and no wide table of zeros. Inputs are matched by name. A rate that a row lacks is 0,
-and whatever the model does not name is ignored.
+and whatever the model does not name is ignored. Features are built by the model's own rules.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadcast.config import DEFAULT_RULES, FeatureRules
+from leadcast.config import DEFAULT_RULES
 from leadcast.features.sessions import attach, require_session_inputs, session_facts
-from leadcast.features.wide import attach_dense_rates
+from leadcast.features.wide import with_dense_rates
 from leadcast.functions.events import filled
 from leadcast.models.leaves import LeafFinder
 from leadcast.models.trees import CATEGORY, TreeModel
@@ -35,12 +35,10 @@ def score_features(features: DataFrame, model: TreeModel) -> DataFrame:
     return _predicted(with_score(finder.locate(features), finder), features.columns)
 
 
-def predict(
-    sessions: DataFrame, hits: DataFrame, model: TreeModel, rules: FeatureRules = DEFAULT_RULES
-) -> DataFrame:
+def predict(sessions: DataFrame, hits: DataFrame, model: TreeModel) -> DataFrame:
     """Every ``sessions`` row, with or without hits, with its ``score`` and ``prediction``."""
     finder = LeafFinder(model)
-    located = locate_sessions(sessions, hits, [finder], rules)
+    located = locate_sessions(sessions, hits, [finder])
     return _predicted(with_score(located, finder), sessions.columns)
 
 
@@ -48,7 +46,6 @@ def labelled_scores(
     sessions: DataFrame,
     hits: DataFrame,
     models: Mapping[str, TreeModel],
-    rules: FeatureRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The ``sessions`` rows that have hits, with ``is_action`` and a column of scores per model.
 
@@ -56,7 +53,7 @@ def labelled_scores(
         models: The models, by the names of their columns.
     """
     finders = [LeafFinder(model, column) for column, model in models.items()]
-    rows = locate_sessions(sessions, hits, finders, rules, labelled=True)
+    rows = locate_sessions(sessions, hits, finders, labelled=True)
     for finder in finders:
         rows = with_score(rows, finder)
     return rows.select(*sessions.columns, "is_action", *models)
@@ -66,7 +63,6 @@ def locate_sessions(
     sessions: DataFrame,
     hits: DataFrame,
     finders: Sequence[LeafFinder],
-    rules: FeatureRules = DEFAULT_RULES,
     labelled: bool = False,
 ) -> DataFrame:
     """``sessions`` with their leaves; if ``labelled``, only those with hits, and their label.
@@ -75,6 +71,9 @@ def locate_sessions(
     the caller selects them, and a session's rates are tested once however many rows it has.
     """
     require_session_inputs(sessions)
+    rules, *others = {finder.model.rules for finder in finders} or {DEFAULT_RULES}
+    if others:
+        raise ValueError("Models with different feature rules cannot be scored side by side")
     wanted = [feature for finder in finders for feature in finder.model.rate_features]
     facts = session_facts(hits, rules, with_label=labelled, wanted=wanted)
     for finder in finders:
@@ -90,20 +89,16 @@ def with_score(located: DataFrame, finder: LeafFinder) -> DataFrame:
     return computed_once(located, finder.name, F.round(F.expr(finder.raw_score()), SCORE_DECIMALS))
 
 
-def align_features(
-    sessions: DataFrame, hits: DataFrame, model: TreeModel, rules: FeatureRules = DEFAULT_RULES
-) -> DataFrame:
+def align_features(sessions: DataFrame, hits: DataFrame, model: TreeModel) -> DataFrame:
     """``sessions`` with ``category_values`` and ``rate_values`` in the model's order of inputs.
 
     Scoring here does not need this. It is for handing rows to a scorer that reads by position.
     """
     require_session_inputs(sessions)
     categories = F.array(*map(filled, model.columns(CATEGORY))).cast("array<string>")
-    return attach_dense_rates(
-        sessions.withColumn("category_values", categories),
-        session_facts(hits, rules, with_label=False, wanted=model.rate_features),
-        model.rate_features,
-    )
+    facts = session_facts(hits, model.rules, with_label=False, wanted=model.rate_features)
+    listed = attach(sessions, facts).withColumn("category_values", categories)
+    return with_dense_rates(listed, model.rate_features)
 
 
 def _predicted(scored: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -11,13 +11,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadcast import filesystem
-from leadcast.config import DEFAULT_MODEL
+from leadcast.config import DEFAULT_MODEL, FeatureRules
 from leadcast.features.vocabulary import Feature
 from leadcast.models.trees import Split, Tree, TreeModel
 from leadcast.operators.bounded import collect_bounded
@@ -137,6 +138,7 @@ def _to_document(model: TreeModel) -> dict:
     """Trees share many splits, and a list of levels can be long, so each is written once."""
     place = {split: at for at, split in enumerate(model.splits)}
     return {
+        "rules": asdict(model.rules),
         "features": model.features,
         "splits": [{"feature": s.feature, "border": s.border, "levels": s.levels} for s in place],
         "trees": [
@@ -152,4 +154,5 @@ def _from_document(document: dict) -> TreeModel:
         Tree(tree["number"], tuple(splits[at] for at in tree["splits"]), tuple(tree["leaves"]))
         for tree in document["trees"]
     )
-    return TreeModel(tuple(Feature(*feature) for feature in document["features"]), tuple(trees))
+    features = tuple(Feature(*feature) for feature in document["features"])
+    return TreeModel(features, tuple(trees), FeatureRules.from_document(document.get("rules", {})))

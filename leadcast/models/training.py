@@ -15,17 +15,18 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadcast import schemas
 from leadcast.config import DEFAULT_MODEL, DEFAULT_RULES, FeatureRules
-from leadcast.features.sessions import session_features
+from leadcast.features.sessions import require_session_inputs, session_features
 from leadcast.functions.metrics import confusion_counts, f1_score
 from leadcast.models.boosting import DEFAULT_SETTINGS, Booster, BoostingSettings, Encoder
+from leadcast.models.robots import detect_robots, without_robots
 from leadcast.models.sampling import DEFAULT_TEST_SHARE, stratified_folds, stratified_split
 from leadcast.models.scoring import predicted_class
 from leadcast.models.store import check_model_name, save_model
 from leadcast.models.trees import TreeModel
 from leadcast.operators.bounded import local_table
-from leadcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, fields_of, require_columns, schema_of
+from leadcast.operators.sequences import seeded_hash, shuffled_position
+from leadcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from leadcast.session import materialize, run_together
 
 NUMBERS = ("visit_number",)
@@ -101,15 +102,24 @@ def train(
     settings: BoostingSettings = DEFAULT_SETTINGS,
     rules: FeatureRules = DEFAULT_RULES,
     notes: Mapping[str, str] | None = None,
+    leave_out_robots: bool = False,
 ) -> Training:
     """Train the classifier on raw sessions and hits, and save it with its scores under a name.
 
-    ``notes`` are saved with the scores. Raises ``OneClassError`` unless there are both converting
-    and other sessions.
+    The model keeps its ``rules``, and is always scored by them. Raises ``OneClassError`` unless
+    there are both converting and other sessions.
+
+    Args:
+        notes: Saved with the scores.
+        leave_out_robots: Learn only from the sessions that ``detect_robots`` takes for people.
     """
     check_model_name(model_name)
-    rows = labelled_features(sessions, hits, rules)
-    training = fit_best(rows, NUMBERS, test_share, settings)
+    if leave_out_robots:
+        sessions = _with_row_numbers(sessions)
+        verdicts = materialize(detect_robots(sessions, hits))
+        sessions, hits = without_robots(sessions, verdicts), without_robots(hits, verdicts)
+    training = fit_best(labelled_features(sessions, hits, rules), NUMBERS, test_share, settings)
+    training = replace(training, model=replace(training.model, rules=rules))
     scores = {**training.scores, **(notes or {})}
     save_model(sessions.sparkSession, training.model, scores, model_folder, model_name)
     return training
@@ -118,9 +128,12 @@ def train(
 def labelled_features(
     sessions: DataFrame, hits: DataFrame, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The rows of the feature table that have a label, stored for the many passes of training."""
-    require_columns(sessions, "sessions", fields_of(schemas.SESSIONS, ["row_no"]))
-    return materialize(session_features(sessions, hits, rules).dropna(subset=["is_action"]))
+    """The rows of the feature table that have a label, stored for the many passes of training.
+
+    Sessions without a ``row_no``, such as ingested ones, are numbered by their content.
+    """
+    features = session_features(_with_row_numbers(sessions), hits, rules)
+    return materialize(features.dropna(subset=["is_action"]))
 
 
 def fit_best(
@@ -129,14 +142,17 @@ def fit_best(
     test_share: float = DEFAULT_TEST_SHARE,
     settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> Training:
-    """Choose the tree count on held-out rows, then fit that many trees to all rows.
+    """Choose the tree count on held-out rows, and fit that many trees to all rows.
+
+    A tree depends only on those before it. So the refit runs beside the trial, filling the waits
+    between its many short jobs, and has its surplus trees cut off afterwards.
 
     Args:
         rows: Stored, labelled rows with a unique ``row_no``.
         numbers: The numeric input columns. The categoricals, and ``rates`` if the rows have
             them, are inputs too.
     """
-    split = materialize(stratified_split(rows, test_share, settings.seed))
+    split = stratified_split(_within_bound(rows, settings), test_share, settings.seed)
     encoder = Encoder.learn(_part(split, "train"), numbers, settings)
     encoded = encoder.encode(split, "row_no", "session_id", "split_name")
     if _part(encoded, "test").isEmpty():
@@ -146,23 +162,15 @@ def fit_best(
         booster = Booster.fit(encoder, _part(encoded, "train"), settings)
         return Trial(booster, encoded, booster.losses(_part(encoded, "test")))
 
-    def refit(tree_count: int) -> TreeModel:
-        return fit(rows, numbers, replace(settings, tree_count=tree_count))
-
-    spark = rows.sparkSession
-    if encoded.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism:
-        # A fit of this size mostly waits between its many short jobs. A tree depends only on those
-        # before it, so the refit can run alongside and have its surplus trees cut off afterwards.
-        trial, model = run_together(spark, [try_out, partial(refit, settings.tree_count)])
-        return Training(model.first_trees(trial.best_tree_count), trial)
-    trial = try_out()
-    return Training(refit(trial.best_tree_count), trial)
+    trial, model = run_together(rows.sparkSession, [try_out, partial(fit, rows, numbers, settings)])
+    return Training(model.first_trees(trial.best_tree_count), trial)
 
 
 def fit(
     rows: DataFrame, numbers: Sequence[str] = NUMBERS, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> TreeModel:
-    """Fit exactly ``settings.tree_count`` trees to all of the given rows."""
+    """Fit exactly ``settings.tree_count`` trees to the given rows, with none held out."""
+    rows = _within_bound(rows, settings)
     encoder = Encoder.learn(rows, numbers, settings)
     return Booster.fit(encoder, encoder.encode(rows, "row_no"), settings).to_model()
 
@@ -181,7 +189,7 @@ def tune(
     equals the simplest setting.
     """
     spark = rows.sparkSession
-    folded = materialize(stratified_folds(rows, folds, settings.seed))
+    folded = materialize(stratified_folds(_within_bound(rows, settings), folds, settings.seed))
 
     def prepare(fold: int) -> tuple[Encoder, DataFrame]:
         encoder = Encoder.learn(folded.where(F.col("fold") != fold), NUMBERS, settings)
@@ -214,5 +222,18 @@ def tune(
     return local_table(spark, marked, schema_of(*outcomes.schema, is_best=BOOLEAN))
 
 
+def _with_row_numbers(sessions: DataFrame) -> DataFrame:
+    require_session_inputs(sessions)
+    if "row_no" in sessions.columns:
+        return sessions
+    return materialize(shuffled_position(sessions, "row_no", sorted(sessions.columns)))
+
+
+def _within_bound(rows: DataFrame, settings: BoostingSettings) -> DataFrame:
+    """All rows if there are at most ``settings.max_rows``, and else about that many."""
+    draw = F.pmod(seeded_hash(settings.seed, ["row_no"]), F.lit(max(rows.count(), 1)))
+    return rows.where(draw < settings.max_rows)
+
+
 def _part(rows: DataFrame, split_name: str) -> DataFrame:
     return rows.where(F.col("split_name") == split_name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from leadcast.config import MISSING, RATE_FAMILIES
+from leadcast.config import DEFAULT_RULES, MISSING, RATE_FAMILIES, FeatureRules
 from leadcast.features.vocabulary import Feature
 
 NUMERIC = "numeric"
@@ -58,10 +58,15 @@ class Tree:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A classifier whose score, the log-odds of converting, is the sum of its trees."""
+    """A classifier whose score, the log-odds of converting, is the sum of its trees.
+
+    Its inputs mean what they meant in training only under its ``rules``, which scoring therefore
+    takes from the model.
+    """
 
     features: tuple[Feature, ...]
     trees: tuple[Tree, ...]
+    rules: FeatureRules = DEFAULT_RULES
 
     @property
     def rate_features(self) -> list[Feature]:

@@ -95,7 +95,12 @@ def test_the_wide_table_keeps_similar_names_apart(spark, sessions, tmp_path):
     hits = hits_table(
         spark, [hit(f"s{n}", item=name, converts=True) for n, name in enumerate(names)]
     )
-    table, mapping = wide.write_wide_table(sessions, hit_features(hits), str(tmp_path))
+    tables, mapping = wide.write_wide_table(sessions, hit_features(hits), str(tmp_path), 4)
+    table = tables["wide_sessions"].join(tables["wide_sessions_1"], ["row_no", "session_id"])
+    described = wide.describe_rate_columns(tables, mapping)
+    assert_same_rows(
+        described.selectExpr("count(*)", "min(row_count)", "sum(rate_sum)"), [(7, 6, 8.0)]
+    )
 
     columns = {(row.feature_family, row.feature_name): row.column_name for row in mapping.collect()}
     assert len({name.lower() for name in columns.values()}) == 7
@@ -109,9 +114,18 @@ def test_the_wide_table_keeps_similar_names_apart(spark, sessions, tmp_path):
 
 def test_a_wide_table_can_have_no_rate_columns(spark, sessions, tmp_path):
     rates = hit_features(hits_table(spark, [hit("s1")]))
-    table, mapping = wide.write_wide_table(sessions, rates, str(tmp_path))
-    assert table.count() == 6
-    assert wide.describe_rate_columns(table, mapping).isEmpty()
+    tables, mapping = wide.write_wide_table(sessions, rates, str(tmp_path))
+    assert tables["wide_sessions"].count() == 6
+    assert wide.describe_rate_columns(tables, mapping).isEmpty()
+
+
+def test_a_session_with_very_many_items_gets_a_full_mapping(spark):
+    items = sorted(f"junk/car{n}" for n in range(20_001))
+    mapping = wide.column_mapping(
+        hit_features(hits_table(spark, [hit("s", item=i) for i in items]))
+    )
+    assert_same_rows(mapping.select("feature_no", "feature_name"), enumerate([*items, "junk"]))
+    assert mapping.select("table_name").distinct().count() == 21
 
 
 def test_the_wide_table_holds_every_rate_of_the_supplied_tables(spark):

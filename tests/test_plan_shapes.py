@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 from pyspark.sql import DataFrame
 
 from leadcast import hit_features, load_model, predict
+from leadcast.features import queries as features
+from leadcast.features import rates
 from leadcast.features.hits import item_hits
+from leadcast.operators import cooccurrence
 from leadcast.reports import queries as reports
 from leadcast.sources.drop_folder import unpack_envelopes
 from leadcast.sources.tables import read_history, read_table
@@ -18,8 +22,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_all_rate_families_share_one_narrow_scan_and_one_shuffle(spark):
-    plan = plan_of(hit_features(read_table(spark, data_dir("sf0.01"), "hits")))
+def test_all_rate_families_share_one_narrow_scan_and_one_shuffle(spark, monkeypatch):
+    store = Mock(wraps=rates.materialize)
+    monkeypatch.setattr(rates, "materialize", store)
+    result = hit_features(read_table(spark, data_dir("sf0.01"), "hits"))
+    assert "hit_page_path" not in plan_of(result)
+    (plan,) = [plan_of(*call.args) for call in store.call_args_list]
     assert re.findall(r"ReadSchema: (\S+)", plan) == [
         "struct<session_id:string,hit_page_path:string,event_action:string>"
     ]
@@ -27,6 +35,23 @@ def test_all_rate_families_share_one_narrow_scan_and_one_shuffle(spark):
     assert "partial_sum" in plan
 
 
+def test_dense_rates_are_filled_in_after_the_last_shuffle(spark, as_if_large):
+    plan = plan_of(features.densify_rates(spark, data_dir("sf0.001")))
+    above, below = plan.split("Exchange", 1)
+    assert "rate_values" in above and "rate_values" not in below
+    described = plan_of(features.enrich_sessions(spark, data_dir("sf0.001")))
+    assert not re.search(r"hashpartitioning\([^)]*(array|cells)", described)
+
+
+def test_no_row_holds_a_whole_basket(spark, monkeypatch):
+    store = Mock(wraps=cooccurrence.materialize)
+    monkeypatch.setattr(cooccurrence, "materialize", store)
+    entries = spark.range(1000).selectExpr("0 AS basket", "string(id) AS item")
+    plan = plan_of(cooccurrence.pair_counts(entries, "basket", 1000, 1000, items_per_block=20))
+    assert store.call_args.args[0].selectExpr("max(size(items))").first()[0] < 40
+    assert "collect_list(item" not in plan
+
+
 def test_scoring_is_one_projection_in_the_jvm_made_of_short_methods(spark):
     folder = data_dir("sf0.001")
     scored = predict(*read_history(spark, folder), load_model(spark, folder))

@@ -6,13 +6,16 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leadcast import BoostingSettings, OneClassError, load_model, load_scores, score_features, train
 from leadcast.features.vocabulary import rate_vocabulary
 from leadcast.models import boosting, forecast, queries, training
 from leadcast.models.queries import TEST_FROM
+from leadcast.models.robots import detect_robots
 from leadcast.plans import retraining
 from leadcast.plans.queries import RUN_TIME
+from leadcast.session import materialize
 from leadcast.sinks.predictions import read_daily_json
 from leadcast.sources.tables import read_history, read_table
 from leadcast.sql_twins import load_sql
@@ -105,25 +108,42 @@ def test_cutting_off_trees_equals_fitting_fewer(trained, features):
     )
 
 
-def test_the_first_model_learns_nothing_from_the_test_rows(trained):
-    train_rows = trained.trial.encoded.where("split_name = 'train'")
-    counts = dict(train_rows.groupBy("is_action").count().collect())
-    assert trained.trial.booster.encoder.sizes == (counts[0], counts[1])
+def test_the_first_model_learns_nothing_from_the_test_rows(trained, features, monkeypatch):
+    split = materialize(training.stratified_split(features))
+    flipped = split.withColumn(
+        "is_action", F.expr("if(split_name = 'test', 1 - is_action, is_action)")
+    )
+    monkeypatch.setattr(training, "stratified_split", Mock(return_value=flipped))
+    booster = training.fit_best(features, settings=replace(SMALL, tree_count=1)).trial.booster
+    assert booster.encoder == trained.trial.booster.encoder
+
+
+def test_a_rate_in_a_few_rows_has_its_position_and_is_learned(spark):
+    names = [f"s{n}" for n in range(10_000)]
+    hits = [hit(name, item="rare/car", converts=True) for name in names[:3]]
+    hits += [hit(name, converts=n % 10 == 0) for n, name in enumerate(names[3:])]
+    sessions = sessions_table(spark, [{"session_id": name} for name in names])
+    rows = training.labelled_features(sessions, hits_table(spark, hits))
+
+    model = training.fit(rows, settings=replace(SMALL, tree_count=2))
+    encoder = boosting.Encoder.learn(rows, training.NUMBERS, SMALL)
+    assert encoder.encode(rows, "row_no").first().vector.size == len(model.features) == 16
+    assert_same_rows(
+        score_features(rows, model).where("score > 1").select("session_id"), zip(names[:3])
+    )
 
 
-def test_a_table_too_large_for_two_fits_at_once_is_refitted_afterwards(features, monkeypatch):
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    monkeypatch.setattr(boosting, "task_count", Mock(return_value=cores + 1))
-    monkeypatch.setattr(training, "run_together", Mock(side_effect=AssertionError("at once")))
-    trained = training.fit_best(features, settings=replace(SMALL, tree_count=2))
-    assert trained.model.tree_count == trained.trial.best_tree_count
+def test_the_bound_on_labelled_rows_is_kept(features):
+    trained = training.fit_best(features, settings=replace(SMALL, tree_count=1, max_rows=1000))
+    assert 900 < trained.trial.encoded.count() < 1100
 
 
-def test_a_rate_too_rare_for_a_leaf_is_an_input_without_a_position(features):
-    encoder = boosting.Encoder.learn(features, training.NUMBERS, replace(SMALL, min_share=0.004))
-    rare = {rate for rate, rows in encoder.rows_by_rate.items() if rows < 0.004 * features.count()}
-    assert 0 < len(rare) < len(encoder.rows_by_rate)
-    assert set(encoder.features) - set(encoder.positions) == rare
+def test_robots_can_be_left_out(history, features, tmp_path):
+    settings = replace(SMALL, tree_count=1)
+    used = train(*history, str(tmp_path), settings=settings, leave_out_robots=True).trial.encoded
+    people = features.join(detect_robots(*history).where("verdict = 'human'"), "session_id")
+    assert people.count() < features.count()
+    assert_same_rows(used.select("row_no"), people.select("row_no"))
 
 
 def test_the_training_query_reports_the_split_and_its_f1(spark):
