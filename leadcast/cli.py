@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from leadcast.config import DEFAULT_MODEL
+from leadcast.config import DEFAULT_MODEL, DEFAULT_RULES, FeatureRules
 from leadcast.models import scoring, training
 from leadcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from leadcast.models.sampling import DEFAULT_TEST_SHARE, OneClassError
@@ -19,14 +19,26 @@ from leadcast.models.store import UnknownModelError, load_model
 from leadcast.plans import csv_pair, daily, retraining, upserts
 from leadcast.registry import all_queries
 from leadcast.schemas import SchemaError
-from leadcast.session import build_session, scratch_folder, temporary_tables
+from leadcast.session import build_session, temporary_tables
+from leadcast.sinks.predictions import publish_daily_json
 from leadcast.sinks.stages import replace_table
-from leadcast.sources.drop_folder import watch_drop_folder
+from leadcast.sources.drop_folder import read_drop_folder, watch_drop_folder
 from leadcast.streaming.backfill import await_all
 from leadcast.streaming.daily_files import DailyScoring
 
 Arguments = argparse.Namespace
 
+# Where bad CSV lines go in the quarantine of daily files. Readers of that table pass over the name.
+BAD_LINES = "_lines"
+
+
+def feature_rules(text: str) -> FeatureRules:
+    """The rules that a JSON object states."""
+    return FeatureRules.from_document(json.loads(text))
+
+
+_DATE = {"type": datetime.date.fromisoformat, "default": None}
+
 # Every option, by the name under which commands ask for it. One without a default is required.
 OPTIONS = {
     "sessions": {"help": "a Parquet table of sessions, or a raw export ending in .csv"},
@@ -34,8 +46,17 @@ OPTIONS = {
     "sessions-csv": {"help": "the raw export of sessions: a file or a folder of files"},
     "hits-csv": {"help": "the raw export of hits: a file or a folder of files"},
     "drop": {"help": "the folder below which the daily JSON files land"},
+    "first-date": {**_DATE, "help": "leave the daily files of earlier dates unread"},
+    "last-date": {**_DATE, "help": "leave the daily files of later dates unread"},
+    "rules": {
+        "type": feature_rules,
+        "default": DEFAULT_RULES,
+        "help": 'changes to the feature rules as JSON, such as {"denied_sources": ["dzen"]}',
+    },
+    "without-robots": {"action": "store_true", "default": False, "help": "learn from people only"},
     "kind": {"choices": list(daily.RECORD_SCHEMAS), "help": "which records to read"},
     "output": {"help": "the folder to write results into"},
+    "stored": {"help": "the output folder of json-to-json"},
     "table": {"help": "the folder of the table to keep; created if absent"},
     "log": {"help": "the prediction log: a folder, table:NAME or a JDBC URL; created if absent"},
     "staging": {"help": "the folder for finished stages, from which a restart resumes"},
@@ -60,25 +81,38 @@ OPTIONS = {
 def train(spark: SparkSession, given: Arguments) -> None:
     """Train the classifier, save it under a name and print its scores."""
     trained = training.train(
-        *_history(spark, given), given.models, given.model, given.test_share, _settings(given)
+        *_history(spark, given, f"{given.models}/{given.model}/quarantine"),
+        given.models,
+        given.model,
+        given.test_share,
+        _settings(given),
+        given.rules,
+        leave_out_robots=given.without_robots,
     )
     print(json.dumps(trained.scores))
 
 
 def predict(spark: SparkSession, given: Arguments) -> None:
     """Score sessions and hits into the Parquet table 'predictions'."""
-    scored = scoring.predict(*_history(spark, given), load_model(spark, given.models, given.model))
+    model = load_model(spark, given.models, given.model)
+    scored = scoring.predict(*_history(spark, given, f"{given.output}/quarantine"), model)
     replace_table(scored.select("session_id", "score", "prediction"), given.output, "predictions")
 
 
 def json_to_json(spark: SparkSession, given: Arguments) -> None:
     """Score the daily files into one JSON object per date."""
-    daily.json_to_json(spark, given.drop, given.output, given.quarantine, given.models, given.model)
+    folders = _files(spark, given), given.output, given.quarantine
+    daily.json_to_json(spark, *folders, given.models, given.model)
+
+
+def publish_json(spark: SparkSession, given: Arguments) -> None:
+    """Deliver each stored date's predictions as one named JSON file."""
+    publish_daily_json(spark, given.stored, given.output)
 
 
 def json_to_log(spark: SparkSession, given: Arguments) -> None:
     """Score the daily files into the prediction log."""
-    folders = given.drop, given.log, given.quarantine
+    folders = _files(spark, given), given.log, given.quarantine
     daily.json_to_log(spark, *folders, given.run_time, given.models, given.model)
 
 
@@ -96,26 +130,28 @@ def csv_to_log(spark: SparkSession, given: Arguments) -> None:
 
 def retrain(spark: SparkSession, given: Arguments) -> None:
     """Train a new model, then score the daily files with it."""
-    folders = given.drop, given.output, given.quarantine
-    model = given.models, given.model, _settings(given)
-    retraining.retrain_and_score(*_history(spark, given), *folders, given.run_time, *model)
+    folders = _files(spark, given), given.output, given.quarantine
+    model = given.models, given.model, _settings(given), given.rules
+    history = _history(spark, given, f"{given.quarantine}/{BAD_LINES}")
+    retraining.retrain_and_score(*history, *folders, given.run_time, *model)
 
 
 def ingest(spark: SparkSession, given: Arguments) -> None:
     """Store the daily records of one kind as a typed table by date."""
-    daily.ingest(spark, given.drop, given.kind, given.table, given.quarantine)
+    daily.ingest(spark, _files(spark, given), given.kind, given.table, given.quarantine)
 
 
 def merge_sessions(spark: SparkSession, given: Arguments) -> None:
     """Upsert the daily session records into the table of current sessions."""
-    history = _read(spark, given.sessions, "sessions")
-    upserts.merge_daily_sessions(history, given.drop, given.table, given.quarantine)
+    history = _read(spark, given.sessions, "sessions", f"{given.quarantine}/{BAD_LINES}")
+    upserts.merge_daily_sessions(history, _files(spark, given), given.table, given.quarantine)
 
 
 def refresh_rates(spark: SparkSession, given: Arguments) -> None:
-    """Add new dates' hits to the stored counts, and write the Parquet table 'hit_features'."""
-    history = _read(spark, given.hits, "hits")
-    features = upserts.refresh_hit_features(history, given.drop, given.table, given.quarantine)
+    """Add new files' hits to the stored counts, and write the Parquet table 'hit_features'."""
+    history = _read(spark, given.hits, "hits", f"{given.quarantine}/{BAD_LINES}")
+    folders = _files(spark, given), given.table, given.quarantine
+    features = upserts.refresh_hit_features(history, *folders, given.rules)
     replace_table(features, given.output, "hit_features", "feature_family")
 
 
@@ -134,17 +170,21 @@ def query(spark: SparkSession, given: Arguments) -> None:
         result.show(truncate=60)
 
 
+_DROP = "drop first-date last-date"
+_FIT = "seed depth trees rules"
+
 COMMANDS = {
-    train: "sessions hits models model test-share seed depth trees",
+    train: f"sessions hits models model test-share {_FIT} without-robots",
     predict: "sessions hits output models model",
-    json_to_json: "drop output quarantine models model",
-    json_to_log: "drop log quarantine run-time models model",
+    json_to_json: f"{_DROP} output quarantine models model",
+    publish_json: "stored output",
+    json_to_log: f"{_DROP} log quarantine run-time models model",
     csv_to_csv: "sessions-csv hits-csv staging output models model",
     csv_to_log: "sessions-csv hits-csv staging log run-time models model",
-    retrain: "sessions hits drop output quarantine run-time models model seed depth trees",
-    ingest: "drop kind table quarantine",
-    merge_sessions: "sessions drop table quarantine",
-    refresh_rates: "hits drop table quarantine output",
+    retrain: f"sessions hits {_DROP} output quarantine run-time models model {_FIT}",
+    ingest: f"{_DROP} kind table quarantine",
+    merge_sessions: f"sessions {_DROP} table quarantine",
+    refresh_rates: f"hits {_DROP} table quarantine output rules",
     watch: "drop output models model interval",
     query: "name data save-to",
 }
@@ -188,13 +228,16 @@ def _settings(given: Arguments) -> BoostingSettings:
     return BoostingSettings(max_depth=given.depth, tree_count=given.trees, seed=given.seed)
 
 
-def _history(spark: SparkSession, given: Arguments) -> tuple[DataFrame, DataFrame]:
-    return _read(spark, given.sessions, "sessions"), _read(spark, given.hits, "hits")
+def _files(spark: SparkSession, given: Arguments) -> DataFrame:
+    return read_drop_folder(spark, given.drop, given.first_date, given.last_date)
+
+
+def _history(spark: SparkSession, given: Arguments, bad_lines: str) -> list[DataFrame]:
+    return [_read(spark, getattr(given, kind), kind, bad_lines) for kind in ("sessions", "hits")]
 
 
-def _read(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, kind: str, bad_lines: str) -> DataFrame:
     if not path.endswith(".csv"):
         return spark.read.parquet(path)
-    quarantine_folder = scratch_folder(spark, "quarantine")
-    print(f"Bad lines of {path}, if any, go to {quarantine_folder}", file=sys.stderr)
-    return csv_pair.read_export(spark, path, kind, quarantine_folder)
+    print(f"Bad lines of {path}, if any, go to {bad_lines}/{kind}", file=sys.stderr)
+    return csv_pair.read_export(spark, path, kind, bad_lines)

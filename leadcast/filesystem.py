@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -26,10 +30,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """As ``rows.inputFiles()``, but with one call into the JVM instead of one for each file."""
-    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join(" ", rows._jdf.inputFiles()).split()
+def input_files(rows: DataFrame) -> DataFrame:
+    """``rows.inputFiles()`` as a table of ``file_path``, made without passing through Python."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_path")
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
+    """What Spark's listing passes over for a leading ``_`` or ``.``, and whether it is a folder."""
+    filesystem, level = resolve(spark, folder)
+    while len(filesystem.globStatus(level.suffix("/*")) or ()):
+        for found in filesystem.globStatus(level.suffix("/[_.]*")):
+            yield found.getPath().toString(), found.isDirectory()
+        level = level.suffix("/*")
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -52,6 +67,46 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, location: str, note: str) -> bool:
+    """Try to be the one writer who creates the folder ``location``, with a file ``note`` in it.
+
+    The folder is prepared aside and renamed, which HDFS and local disks do in one step.
+    """
+    filesystem, path = resolve(spark, location)
+    with own_folder(spark, path.getParent().toString()) as prepared:
+        _, source = resolve(spark, prepared)
+        proof = f"owner{source.getName()}"
+        create_text(spark, f"{prepared}/note", note)
+        create_text(spark, f"{prepared}/{proof}", "")
+        # Onto a folder that exists, a rename fails or ends up one level further down.
+        filesystem.rename(source, path)
+        return exists(spark, f"{location}/{proof}")
+
+
+def replace_file(spark: SparkSession, finished: str, location: str) -> None:
+    """Move a finished file into place, so that no reader ever finds a part of it there."""
+    (filesystem, source), (_, target) = resolve(spark, finished), resolve(spark, location)
+    if filesystem.getScheme() == "file":
+        # The raw file system leaves no checksum file beside it.
+        filesystem = filesystem.getRawFileSystem()
+    if not filesystem.rename(source, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(filesystem, source, target, options)
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden location inside ``parent``, which is removed at the end of the block."""
+    folder = f"{parent}/_{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        filesystem, path = resolve(spark, folder)
+        filesystem.delete(path, True)
+
+
 def resolve(spark: SparkSession, location: str):
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

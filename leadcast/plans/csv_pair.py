@@ -17,6 +17,7 @@ from leadcast.features.rates import hit_features
 from leadcast.features.sessions import features_from_stored
 from leadcast.models.scoring import score_features
 from leadcast.models.store import load_model
+from leadcast.models.trees import TreeModel
 from leadcast.operators.latest import latest_per_key
 from leadcast.sinks.prediction_log import open_log
 from leadcast.sinks.predictions import write_csv
@@ -78,9 +79,8 @@ class StagedPair:
 
         return self._staging.stage("features", self._all_inputs, compute)
 
-    def predictions(self, model_folder: str, model_name: str) -> DataFrame:
+    def predictions(self, model: TreeModel) -> DataFrame:
         """Stage three: the ``row_no``, ``session_id`` and ``prediction`` of each feature row."""
-        model = load_model(self._spark, model_folder, model_name)
 
         def compute() -> DataFrame:
             scored = score_features(self.features(), model)
@@ -106,14 +106,14 @@ def csv_to_csv(
     output_folder: str,
     model_folder: str,
     model_name: str = DEFAULT_MODEL,
-    rules: FeatureRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Replace ``prediction.csv`` in the output folder, with a row for each good line of sessions.
 
     Returns the staged predictions, which also have the lines' ``row_no``.
     """
-    pair = StagedPair(spark, sessions_csv, hits_csv, staging_folder, rules)
-    predictions = pair.predictions(model_folder, model_name)
+    model = load_model(spark, model_folder, model_name)
+    pair = StagedPair(spark, sessions_csv, hits_csv, staging_folder, model.rules)
+    predictions = pair.predictions(model)
     write_csv(predictions, output_folder)
     return predictions
 
@@ -127,7 +127,6 @@ def csv_to_log(
     run_time: datetime.datetime,
     model_folder: str,
     model_name: str = DEFAULT_MODEL,
-    rules: FeatureRules = DEFAULT_RULES,
 ) -> None:
     """Write ``prediction.csv`` to the staging folder, then log one prediction per session."""
     log = open_log(spark, log_location)
@@ -140,6 +139,5 @@ def csv_to_log(
             output_folder=staging_folder,
             model_folder=model_folder,
             model_name=model_name,
-            rules=rules,
         )
         log.append(last_prediction_per_session(predictions, "row_no"), LOG_JOB, run_time)

@@ -46,10 +46,10 @@ def open_drop(
     fields: Iterable[str] = SCORING_FIELDS,
     only_kind: str | None = None,
 ) -> Drop:
-    """Parse the files, and store the rejected files and records by date with their reasons."""
+    """Parse the files, and store the rejected files and records by kind and date, with reasons."""
     listed = read_drop_folder(spark, files) if isinstance(files, str) else files
     drop = parse_drop(listed, fields, only_kind)
-    replace_dates(drop.rejects, quarantine_folder, drop.dates)
+    replace_dates(drop.rejects, quarantine_folder, drop.files.select("file_kind", "batch_date"))
     return drop
 
 
@@ -66,7 +66,7 @@ def ingest(
     """
     drop = open_drop(spark, files, quarantine_folder, RECORD_SCHEMAS[kind].names, kind)
     records = drop.sessions if kind == "sessions" else drop.hits
-    return replace_dates(records, table_folder, drop.dates)
+    return replace_dates(records, table_folder, drop.files.select("batch_date"))
 
 
 def skip_empty_batches(records: DataFrame, drop: Drop) -> DataFrame:
@@ -92,9 +92,9 @@ def batch_features(drop: Drop, rules: FeatureRules = DEFAULT_RULES) -> DataFrame
     )
 
 
-def score_batches(drop: Drop, model: TreeModel, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+def score_batches(drop: Drop, model: TreeModel) -> DataFrame:
     """The ``prediction`` for each date and session, beside the label that the date's hits give."""
-    scored = score_features(batch_features(drop, rules), model)
+    scored = score_features(batch_features(drop, model.rules), model)
     return scored.select(*BATCH_SESSION, "is_action", "prediction")
 
 
@@ -112,12 +112,11 @@ def json_to_json(
     quarantine_folder: str,
     model_folder: str,
     model_name: str = DEFAULT_MODEL,
-    rules: FeatureRules = DEFAULT_RULES,
 ) -> None:
     """Score every date in the drop folders, and replace its JSON object of predictions."""
     model = load_model(spark, model_folder, model_name)
     drop = open_drop(spark, files, quarantine_folder)
-    publish_json(score_batches(drop, model, rules), drop, output_folder)
+    publish_json(score_batches(drop, model), drop, output_folder)
 
 
 def json_to_log(
@@ -128,7 +127,6 @@ def json_to_log(
     run_time: datetime.datetime,
     model_folder: str,
     model_name: str = DEFAULT_MODEL,
-    rules: FeatureRules = DEFAULT_RULES,
 ) -> None:
     """Score every date in the drop folders, and append the predictions to the log once per run.
 
@@ -138,4 +136,4 @@ def json_to_log(
     if not log.is_finished(LOG_JOB, run_time):
         model = load_model(spark, model_folder, model_name)
         drop = open_drop(spark, files, quarantine_folder)
-        log.append(score_batches(drop, model, rules), LOG_JOB, run_time)
+        log.append(score_batches(drop, model), LOG_JOB, run_time)

@@ -8,12 +8,15 @@ Raw input comes from the folder's archive tables: ``daily_files`` for the drop f
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadcast.config import DEFAULT_RULES, TARGET_ACTIONS, FeatureRules
 from leadcast.features.sessions import current_sessions
 from leadcast.plans import csv_pair, daily, retraining, upserts
-from leadcast.session import scratch_folder
+from leadcast.schemas import SESSION_RECORD
+from leadcast.session import materialize, run_together, scratch_folder
 from leadcast.sinks import predictions
 from leadcast.sinks.prediction_log import open_log, stamp
 from leadcast.sinks.stages import replace_table
@@ -21,6 +24,18 @@ from leadcast.sources.drop_folder import pair_batches, parse_drop
 from leadcast.sources.tables import read_history, read_table
 
 RUN_TIME = datetime.datetime(2024, 8, 1, tzinfo=datetime.timezone.utc)
+CSV_RUN_TIME = RUN_TIME + datetime.timedelta(minutes=5)
+
+# Rules under which opening the dialog is no conversion yet, and more sources are kept.
+REQUEST_RULES = FeatureRules(
+    target_actions=tuple(action for action in TARGET_ACTIONS if action != "sub_open_dialog_click"),
+    source_aliases=(
+        *DEFAULT_RULES.source_aliases,
+        ("yandex_poisk", "yandex"),
+        ("yandex_poisk_web", "yandex"),
+    ),
+    denied_sources=("dzen",),
+)
 
 
 def scan_sessions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +74,7 @@ def pair_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skip_empty_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session records of the dates that also have hits."""
-    drop = parse_drop(_files(spark, data_dir), fields=())
+    drop = parse_drop(_files(spark, data_dir), SESSION_RECORD.names)
     return daily.skip_empty_batches(drop.sessions, drop)
 
 
@@ -70,6 +85,14 @@ def job_json_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.read_daily_json(spark, output)
 
 
+def publish_daily_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's stored predictions, delivered as one named JSON file and read back."""
+    stored, output = scratch_folder(spark, "predictions"), scratch_folder(spark, "published")
+    daily.json_to_json(spark, _files(spark, data_dir), stored, _quarantine(spark), data_dir)
+    predictions.publish_daily_json(spark, stored, output)
+    return predictions.read_published_json(spark, output)
+
+
 def job_json_to_table(
     spark: SparkSession, data_dir: str, run_time: datetime.datetime = RUN_TIME
 ) -> DataFrame:
@@ -101,6 +124,23 @@ def job_csv_to_table(
     return open_log(spark, log).read()
 
 
+def job_shared_prediction_log(
+    spark: SparkSession,
+    data_dir: str,
+    daily_time: datetime.datetime = RUN_TIME,
+    csv_time: datetime.datetime = CSV_RUN_TIME,
+) -> DataFrame:
+    """Let the daily job and the CSV job append to one copy of the prediction log at once."""
+    log, staging = _copy_log(spark, data_dir), scratch_folder(spark, "staging")
+    files, exports = _files(spark, data_dir), _exports(spark, data_dir)
+    writers = [
+        partial(daily.json_to_log, spark, files, log, _quarantine(spark), daily_time, data_dir),
+        partial(csv_pair.csv_to_log, spark, *exports, staging, log, csv_time, data_dir),
+    ]
+    run_together(spark, writers)
+    return open_log(spark, log).read()
+
+
 def dedupe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction that was logged last for each session."""
     log = read_table(spark, data_dir, "prediction_log").dropna(subset=["session_id", "prediction"])
@@ -131,12 +171,23 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_daily_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last logged predictions, exported as one JSON object per date of visit."""
-    dates = current_sessions(read_table(spark, data_dir, "sessions"), "visit_date").dropna()
-    dated = dedupe_predictions(spark, data_dir).join(dates, "session_id")
+    """The last logged predictions, as JSON by date of visit, or from quarantine without one."""
+    dates = current_sessions(read_table(spark, data_dir, "sessions"), "visit_date")
+    dated = dedupe_predictions(spark, data_dir).join(dates, "session_id", "left")
+    dated = materialize(dated.withColumnRenamed("visit_date", "batch_date"))
     output = scratch_folder(spark, "predictions")
-    predictions.write_daily_json(dated.withColumnRenamed("visit_date", "batch_date"), output)
-    return predictions.read_daily_json(spark, output)
+    predictions.write_daily_json(dated.where("batch_date IS NOT NULL"), output)
+    undated = replace_table(dated.where("batch_date IS NULL"), _quarantine(spark), "undated")
+    return predictions.read_daily_json(spark, output).unionByName(undated)
+
+
+def job_ingest_train_predict(
+    spark: SparkSession, data_dir: str, rules: FeatureRules = REQUEST_RULES
+) -> DataFrame:
+    """Train on the ingested daily files, and score the two exports by the model's own rules."""
+    inputs = _files(spark, data_dir), *_exports(spark, data_dir)
+    folders = scratch_folder(spark, "work"), scratch_folder(spark, "models")
+    return retraining.ingest_train_predict(spark, *inputs, *folders, rules=rules)
 
 
 def retrain_and_score_daily(spark: SparkSession, data_dir: str) -> DataFrame:

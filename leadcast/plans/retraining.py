@@ -1,18 +1,21 @@
-"""The job that trains a fresh model and puts it to work on the daily files."""
+"""Jobs that train a fresh model and put it to work."""
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from leadcast.config import DEFAULT_MODEL, DEFAULT_RULES, FeatureRules
 from leadcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
+from leadcast.models.scoring import score_features
 from leadcast.models.store import load_model, load_scores
 from leadcast.models.training import train
-from leadcast.plans.daily import open_drop, publish_json, score_batches
+from leadcast.plans.csv_pair import StagedPair
+from leadcast.plans.daily import ingest, open_drop, publish_json, score_batches
 from leadcast.session import materialize
 from leadcast.sinks.prediction_log import run_name
+from leadcast.sinks.stages import replace_table
 
 
 def retrain_and_score(
@@ -40,6 +43,36 @@ def retrain_and_score(
 
     model = load_model(spark, model_folder, model_name)
     drop = open_drop(spark, files, quarantine_folder)
-    predictions = materialize(score_batches(drop, model, rules))
+    predictions = materialize(score_batches(drop, model))
     publish_json(predictions, drop, output_folder)
     return predictions
+
+
+def ingest_train_predict(
+    spark: SparkSession,
+    files: str | DataFrame,
+    sessions_csv: str | DataFrame,
+    hits_csv: str | DataFrame,
+    work_folder: str,
+    model_folder: str,
+    model_name: str = DEFAULT_MODEL,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    rules: FeatureRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Ingest the daily files, train on the stored tables, and score a pair of CSV exports.
+
+    Scoring takes its rules from the saved model. The work folder gets the tables ``sessions``,
+    ``hits`` and ``predictions``, and the rejects in ``quarantine`` and ``staging/quarantine``.
+    Returns each good line of sessions with its label, its rates and its prediction.
+    """
+    sessions, hits = (
+        ingest(spark, files, kind, f"{work_folder}/{kind}", f"{work_folder}/quarantine")
+        for kind in ("sessions", "hits")
+    )
+    train(sessions, hits, model_folder, model_name, settings=settings, rules=rules)
+
+    model = load_model(spark, model_folder, model_name)
+    pair = StagedPair(spark, sessions_csv, hits_csv, f"{work_folder}/staging", model.rules)
+    scored = score_features(pair.features(), model)
+    columns = ["row_no", "session_id", "is_action", "rates", "prediction"]
+    return replace_table(scored.select(*columns), work_folder, "predictions")

@@ -1,5 +1,4 @@
 -- uses: dedupe_predictions, current_sessions
 SELECT visit_date AS batch_date, session_id, prediction
 FROM dedupe_predictions
-JOIN current_sessions USING (session_id)
-WHERE visit_date IS NOT NULL
+LEFT JOIN current_sessions USING (session_id)

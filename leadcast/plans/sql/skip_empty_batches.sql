@@ -1,4 +1,4 @@
 -- uses: ingest_daily_sessions, ingest_daily_hits
-SELECT file_path, record_no, batch_date, session_id
+SELECT *
 FROM ingest_daily_sessions
 SEMI JOIN ingest_daily_hits USING (batch_date)

@@ -16,7 +16,9 @@ from leadcast import schemas
 from leadcast.config import DEFAULT_MODEL, DEFAULT_RULES, FeatureRules
 from leadcast.features import rates
 from leadcast.models.store import load_model
+from leadcast.operators.bounded import CALENDAR_DAYS, collect_bounded
 from leadcast.operators.latest import latest_per_key
+from leadcast.operators.skew import lookup_join
 from leadcast.plans.daily import BATCH, RECORD_ORDER, open_drop, score_batches
 from leadcast.schemas import INT, STRING, TIMESTAMP, schema_of
 from leadcast.session import materialize
@@ -25,6 +27,9 @@ from leadcast.sinks.prediction_log import run_name, stamp
 
 HISTORY = "history"
 
+# The family under which the count table lists the files that it has taken.
+FILE_FAMILY = "file"
+
 CURRENT_SESSIONS = schema_of(*schemas.DAILY_SESSIONS, change_kind=STRING)
 CURRENT_PREDICTIONS = schema_of(*schemas.PREDICTIONS, date_time=TIMESTAMP, previous_prediction=INT)
 
@@ -35,7 +40,7 @@ def session_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def count_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that :func:`refresh_hit_features` keeps. Its upserts are named after dates."""
+    """The table that :func:`refresh_hit_features` keeps."""
     return KeyedTable(spark, folder, rates.COUNTS, rates.sum_counts)
 
 
@@ -77,26 +82,32 @@ def refresh_hit_features(
     quarantine_folder: str,
     rules: FeatureRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Add each new date's hits to the stored counts, and return the hit features of all of them.
+    """Add each new file's hits to the stored counts, and return the hit features of all of them.
 
     The table holds counts from before any pruning. They simply add up, so earlier raw hits are
     never read again, and a source that was too weak can return with the rates of its old sessions.
-    A date is applied once: run the job when a date's files have all landed.
+
+    Each date's counts are stored in one write with the paths of their files. So a file counts once
+    however often it is offered, and one that lands days late is still added.
     """
     spark = history.sparkSession
     table = count_table(spark, table_folder)
     table.upsert(HISTORY, rates.sum_counts(rates.mentions(history, rules, (), rates.ALL_FAMILIES)))
 
     drop = open_drop(spark, files, quarantine_folder, schemas.HIT_INPUTS, "hits")
-    applied = table.applied()
-    dates = [b.date for b in drop.batches if b.hit_records and str(b.date) not in applied]
-    if dates:
-        hits = drop.hits.where(F.col("batch_date").isin(dates))
-        counts = rates.sum_counts(rates.mentions(hits, rules, BATCH, rates.ALL_FAMILIES), BATCH)
-        by_date = materialize(counts, partition_by=BATCH)
-        for date in dates:
-            table.upsert(str(date), by_date.where(F.col("batch_date") == date))
-    return rates.features_from_counts(table.read_uncombined(), rules)
+    is_file = F.col("feature_family") == FILE_FAMILY
+    taken = table.read_uncombined().where(is_file).select(F.col("feature_name").alias("file_path"))
+    hits = lookup_join(drop.hits, taken, ["file_path"], "left_anti", ["record_no"])
+    receipts = hits.select(
+        *BATCH, F.lit(FILE_FAMILY).alias("feature_family"), F.col("file_path").alias("feature_name")
+    )
+    named = rates.mentions(hits, rules, BATCH, rates.ALL_FAMILIES)
+    counts = rates.sum_counts(named.unionByName(receipts, allowMissingColumns=True), BATCH)
+    by_date = materialize(counts, partition_by=BATCH)
+    dates = collect_bounded(by_date.select(*BATCH).distinct(), CALENDAR_DAYS, "dates")
+    for (date,) in sorted(dates):
+        table.upsert(f"{date}.{uuid.uuid4().hex}", by_date.where(F.col("batch_date") == date))
+    return rates.features_from_counts(table.read_uncombined().where(~is_file), rules)
 
 
 def upsert_predictions(
@@ -107,7 +118,6 @@ def upsert_predictions(
     run_time: datetime.datetime,
     model_folder: str,
     model_name: str = DEFAULT_MODEL,
-    rules: FeatureRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score the daily files into a table with one current prediction per session, and return it.
 
@@ -123,7 +133,7 @@ def upsert_predictions(
     run = run_name("run", run_time)
     if run not in table.applied():
         model = load_model(spark, model_folder, model_name)
-        scored = score_batches(open_drop(spark, files, quarantine_folder), model, rules)
+        scored = score_batches(open_drop(spark, files, quarantine_folder), model)
         fresh = stamp(latest_per_key(scored, ["session_id"], BATCH, ["prediction"]), run_time)
         stored = table.read().selectExpr(
             "session_id", "prediction AS previous_prediction", "date_time AS stored_at"

@@ -2,7 +2,8 @@
 
 Every batch is a folder of its own, and counts from the moment that Spark marks its write as
 successful. Readers never see half a batch, nothing is overwritten, and a restarted job can tell
-from the names what it has done already. A table expects one writer at a time.
+from the names what it has done already. Writers of different batches may overlap, as long as none
+of them compacts.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from leadcast.sinks.stages import MARK_SUCCESS
 
 _BATCH_FOLDER = re.compile(r"(?P<number>[0-9]{8})-(?P<name>[A-Za-z0-9_.-]+)")
 _SNAPSHOT = "snapshot."
+_MERGED = re.compile(r"merged\.(?P<level>[0-9]+)\.(?P<count>[0-9]+)\.[0-9]+")
 
 
 class BatchTable:
@@ -76,6 +78,55 @@ class BatchTable:
         return [found for name in names if (found := _BATCH_FOLDER.fullmatch(name))]
 
 
+class DatedTable(BatchTable):
+    """An append-only table that stays cheap to read by date, however many batches it has taken.
+
+    Rows are laid out so that each file covers few dates. Once ``merge_count`` batches of one size
+    class have gathered, they are merged into one of the next. A reader thus opens a logarithmic
+    number of folders, and a row is rewritten a logarithmic number of times. The newest batch is
+    never merged, so that a restarted job can still read the table without it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: T.StructType,
+        date_column: str,
+        merge_count: int = 16,
+    ):
+        super().__init__(spark, folder, schema)
+        self.date_column = date_column
+        self._merge_count = merge_count
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        if name not in self.batches():
+            self._compact()
+        return super().append(name, self._by_date(rows))
+
+    def _compact(self) -> None:
+        count = self._merge_count
+        while len(newest := self._live()[-count:]) == count and newest[0][0] == newest[-1][0]:
+            name = f"merged.{newest[0][0] + 1}.{count}.{len(self.batches())}"
+            super().append(name, self._by_date(self.scan([path for _, _, path in newest])))
+
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.date_column).sortWithinPartitions(self.date_column)
+
+    def _live(self) -> list[tuple[int, str, str]]:
+        """The size class, name and location of each batch that no merged one has replaced."""
+        live = []
+        for name, path in self.batches().items():
+            if merged := _MERGED.fullmatch(name):
+                live[-int(merged["count"]) :] = [(int(merged["level"]), name, path)]
+            else:
+                live.append((0, name, path))
+        return live
+
+    def _paths(self, without: str | None) -> list[str]:
+        return [path for _, name, path in self._live() if name != without]
+
+
 class KeyedTable:
     """A table with one current row per key, whose upserts cost only as much as their changes.
 

@@ -1,17 +1,19 @@
 """The prediction log: an append-only table of each run's numbered and stamped predictions.
 
 All rows of a run share its time. A restart of a run, which gives the same time, adds nothing twice,
-while a run with another time adds its sessions again. A log expects one writer at a time.
+while a run with another time adds its sessions again.
 """
 
 from __future__ import annotations
 
 import datetime
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadcast import filesystem
 from leadcast.operators.bounded import local_table
 from leadcast.operators.sequences import shuffled_position
 from leadcast.schemas import PREDICTION_LOG, PREDICTIONS
@@ -37,7 +39,11 @@ def stamp(predictions: DataFrame, run_time: datetime.datetime) -> DataFrame:
 
 
 class FolderLog:
-    """A log kept as Parquet in a folder. A run's rows arrive together or not at all."""
+    """A log kept as Parquet in a folder. A run's rows arrive together or not at all.
+
+    Writers may overlap without knowing of each other. Each first reserves its ids, by being the one
+    to create the next numbered folder in ``ids``. One that stops after that only leaves a gap.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = BatchTable(spark, folder, PREDICTION_LOG)
@@ -54,19 +60,33 @@ class FolderLog:
     def append(self, predictions: DataFrame, job: str, run_time: datetime.datetime) -> None:
         """Append a run's predictions with the next free ids, creating the log if it is absent."""
         if not self.is_finished(job, run_time):
-            entries = _as_entries(predictions, self.read(), run_time)
+            entries = _as_entries(predictions, self._reserve, run_time)
             self._table.append(run_name(job, run_time), entries)
 
     def read(self) -> DataFrame:
         """The whole log."""
         return self._table.read()
 
+    def _reserve(self, count: int) -> int:
+        """Take the next ``count`` ids, and return the one before them."""
+        spark, folder = self._table.spark, f"{self._table.folder}/ids"
+        while True:
+            made = [name for name in filesystem.list_names(spark, folder) if name.isdigit()]
+            newest = max(map(int, made), default=0)
+            if newest:
+                last_id = int(filesystem.read_text(spark, f"{folder}/{newest:08d}/note"))
+            else:
+                last_id = _last_id(self.read())
+            if filesystem.claim(spark, f"{folder}/{newest + 1:08d}", str(last_id + count)):
+                return last_id
+
 
 class TableLog(ABC):
     """A log in a table that can be left with a part of a write.
 
     Such a table knows a run only by its time, and a restart appends the rows that are still
-    missing. Two jobs that share the table must therefore not share a run time.
+    missing. Two jobs that share the table must therefore not share a run time. Unless the table
+    gives the ids itself, they must not overlap either.
     """
 
     def __init__(self, spark: SparkSession):
@@ -78,11 +98,17 @@ class TableLog(ABC):
 
     def append(self, predictions: DataFrame, job: str, run_time: datetime.datetime) -> None:
         """Append a run's predictions with the next free ids, creating the log if it is absent."""
-        self._write(local_table(self.spark, [], PREDICTION_LOG))
+        self._create()
         logged = self.read().where(F.col("date_time") == as_utc(run_time))
         columns = PREDICTIONS.names
         missing = predictions.select(*columns).exceptAll(logged.select(*columns))
-        self._write(_as_entries(missing, self.read(), run_time))
+        self._write(self._entries(missing, run_time))
+
+    def _create(self) -> None:
+        self._write(local_table(self.spark, [], PREDICTION_LOG))
+
+    def _entries(self, predictions: DataFrame, run_time: datetime.datetime) -> DataFrame:
+        return _as_entries(predictions, lambda count: _last_id(self.read()), run_time)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -108,23 +134,59 @@ class CatalogLog(TableLog):
 
 
 class DatabaseLog(TableLog):
-    """A log kept in a database that all executors can reach. Spark needs its JDBC jar."""
+    """A log kept in a database that all executors can reach. Spark needs its JDBC jar.
+
+    Args:
+        connections: How many tasks read, each a range of ids, and how many write at once.
+        assigns_ids: Whether the table fills ``id`` itself, which lets writers overlap. Such a table
+            must exist already, since Spark cannot create an identity column.
+    """
 
     def __init__(
-        self, spark: SparkSession, url: str, table: str = "predictions", connections: int = 8
+        self,
+        spark: SparkSession,
+        url: str,
+        table: str = "predictions",
+        connections: int = 8,
+        assigns_ids: bool = False,
     ):
         super().__init__(spark)
         self._options = {"url": url, "dbtable": table, "numPartitions": connections}
+        self._assigns_ids = assigns_ids
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(format="jdbc", **self._options)
+        first, last = self._id_range()
+        ranges = {"partitionColumn": "id", "lowerBound": first, "upperBound": last + 1}
+        return self.spark.read.load(format="jdbc", **self._options, **ranges)
+
+    def _id_range(self) -> tuple[int, int]:
+        """The smallest and largest id, which the database finds in its index."""
+        url, table = self._options["url"], self._options["dbtable"]
+        key = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier("id")
+        query = f"SELECT MIN({key}) AS first_id, MAX({key}) AS last_id FROM {table}"
+        first, last = self.spark.read.load(format="jdbc", url=url, query=query).first()
+        return int(first or 0), int(last or 0)
+
+    def _create(self) -> None:
+        if not self._assigns_ids:
+            super()._create()
+
+    def _entries(self, predictions: DataFrame, run_time: datetime.datetime) -> DataFrame:
+        if self._assigns_ids:
+            return stamp(materialize(predictions), run_time)
+        return _as_entries(predictions, lambda count: self._id_range()[1], run_time)
 
     def _write(self, entries: DataFrame) -> None:
         entries.write.save(format="jdbc", mode="append", **self._options)
 
 
 def open_log(spark: SparkSession, location: str) -> FolderLog | TableLog:
-    """The log at a JDBC URL, at ``table:<name>`` in the catalog, or else in a folder."""
+    """The log at a JDBC URL, at ``table:<name>`` in the catalog, or else in a folder.
+
+    ``identity:`` before a JDBC URL says that the database gives the ids.
+    """
+    if location.startswith("identity:jdbc:"):
+        return DatabaseLog(spark, location.removeprefix("identity:"), assigns_ids=True)
     if location.startswith("jdbc:"):
         return DatabaseLog(spark, location)
     if location.startswith("table:"):
@@ -132,10 +194,20 @@ def open_log(spark: SparkSession, location: str) -> FolderLog | TableLog:
     return FolderLog(spark, location)
 
 
-def _as_entries(predictions: DataFrame, log: DataFrame, run_time: datetime.datetime) -> DataFrame:
-    """Stamp predictions and number them on from the log's last id, the same in any retried task."""
-    last_id = log.agg(F.max("id")).first()[0] or 0
+def _last_id(log: DataFrame) -> int:
+    return log.agg(F.max("id")).first()[0] or 0
+
+
+def _as_entries(
+    predictions: DataFrame, reserve: Callable[[int], int], run_time: datetime.datetime
+) -> DataFrame:
+    """Stamp predictions and number them, the same in any retried task.
+
+    Args:
+        reserve: Given their number, returns the id after which theirs begin.
+    """
     rows = materialize(predictions.select(*PREDICTIONS.names))
+    last_id = reserve(rows.count())
     numbered = shuffled_position(rows, "position", PREDICTIONS.names)
     entries = stamp(numbered.withColumn("id", F.col("position") + last_id + 1), run_time)
     return entries.select(*PREDICTION_LOG.names)

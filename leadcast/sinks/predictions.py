@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadcast import filesystem, schemas
@@ -31,7 +31,8 @@ def write_daily_json(predictions: DataFrame, folder: str) -> None:
 
     The object goes to ``file=prediction_new_<date>.json`` inside ``folder``, one entry per line.
     A large day is written by many tasks, and its part files, joined in the order of their names,
-    are that one object. Dates that are not in ``predictions`` are left alone.
+    are that one object, which :func:`publish_daily_json` delivers as one file. Dates that are not
+    in ``predictions`` are left alone.
 
     Args:
         predictions: One row per date and session. A date whose only row has a null ``session_id``
@@ -63,14 +64,48 @@ def write_daily_json(predictions: DataFrame, folder: str) -> None:
 
 def read_daily_json(spark: SparkSession, folder: str) -> DataFrame:
     """What :func:`write_daily_json` wrote, with a null session and prediction for each ``{}``."""
-    lines = local_table(spark, [], _JSON_LINES)
-    if any(name.startswith("file=") for name in filesystem.list_names(spark, folder)):
-        lines = spark.read.schema(_JSON_LINES).text(folder)
     entry = F.col("value").substr(F.lit(2), F.length("value") - 2)
     parsed = F.from_json(F.concat(F.lit("{"), entry, F.lit("}")), "map<string, int>")
-    return lines.select(
-        F.regexp_extract("file", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).cast("date").alias("batch_date"),
-        F.explode_outer(parsed).alias("session_id", "prediction"),
+    return _stored_lines(spark, folder).select(
+        _date_in("file"), F.explode_outer(parsed).alias("session_id", "prediction")
+    )
+
+
+def publish_daily_json(spark: SparkSession, stored_folder: str, output_folder: str) -> None:
+    """Deliver each date of :func:`write_daily_json` as one plain ``prediction_new_<date>.json``.
+
+    One task per date streams its lines into a hidden file, which then takes the name in one step.
+    Files of other dates are left alone.
+    """
+    line = F.col("value")
+    with filesystem.own_folder(spark, output_folder) as prepared:
+        (
+            _stored_lines(spark, stored_folder)
+            .repartition("file")
+            .sortWithinPartitions("file", ~line.startswith("{"), line.endswith("}"), line)
+            .write.option("maxRecordsPerFile", 0)
+            .partitionBy("file")
+            .text(prepared, compression="none")
+        )
+        for day in _days(spark, prepared):
+            (part,) = filesystem.list_names(spark, f"{prepared}/{day}")
+            published = f"{output_folder}/{day.removeprefix('file=')}"
+            filesystem.replace_file(spark, f"{prepared}/{day}/{part}", published)
+
+
+def read_published_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Each published file with its date, its numbers of entries and of ones, and its whole text."""
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=JSON_NAME % "*")
+    texts = files.selectExpr(
+        "substring_index(path, '/', -1) AS file_name", "string(content) AS body"
+    )
+    values = F.map_values(F.from_json("body", "map<string, int>"))
+    return texts.select(
+        "file_name",
+        _date_in("file_name"),
+        F.size(values).cast("bigint").alias("entry_count"),
+        F.size(F.array_remove(values, 0)).cast("bigint").alias("positives"),
+        "body",
     )
 
 
@@ -83,3 +118,18 @@ def write_csv(predictions: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """What :func:`write_csv` wrote."""
     return spark.read.options(**_CSV_OPTIONS).csv(f"{folder}/{CSV_NAME}", schemas.PREDICTIONS)
+
+
+def _days(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in filesystem.list_names(spark, folder) if name.startswith("file=")]
+
+
+def _stored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    if not _days(spark, folder):
+        return local_table(spark, [], _JSON_LINES)
+    return spark.read.schema(_JSON_LINES).text(folder)
+
+
+def _date_in(name: str) -> Column:
+    date = F.regexp_extract(name, "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+    return date.try_cast("date").alias("batch_date")

@@ -9,6 +9,7 @@ stream or from an archive table alike.
 from __future__ import annotations
 
 import datetime
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -39,8 +40,11 @@ _BINARY_FILE = schema_of(
 )
 _COLON = r"[ \t\r\n]*+:[ \t\r\n]*+"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_RECORDS_KEY = "leadcast_records"
+_RECORDS_KEY = "leadcast_records_"
 _END_KEY = "leadcast_end"
+# Leads the text of a value that was no JSON string. Unicode reserves it for a program's own use.
+_NO_STRING = "\ufdd0\ufdd1"
+_LARGEST_FILE = "spark.sql.sources.binaryFile.maxLength"
 
 
 @dataclass(frozen=True)
@@ -105,14 +109,40 @@ class Drop:
         return rows.select(*(name for name in schema.names if name in parsed))
 
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``, as ``file_path``, ``modified_at`` and ``body``."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = _as_files(found)
+def read_drop_folder(
+    spark: SparkSession,
+    folder: str,
+    first_date: datetime.date | None = None,
+    last_date: datetime.date | None = None,
+) -> DataFrame:
+    """Every file below ``folder``, hidden ones too, as ``file_path``, ``modified_at`` and ``body``.
+
+    Names are looked at first. Data files outside the given dates are left out, and only the other
+    data files are opened. ``body`` is null for the rest, and for a file too large for one row.
+    """
+    hidden = dict(filesystem.hidden_entries(spark, folder))
+    roots = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in hidden if hidden[path]]
+    found = spark.read.format("binaryFile").load([folder, *roots], recursiveFileLookup=True)
+
+    def is_wanted(path: str) -> Column:
+        date = _date_in_name(F.col(path))
+        return date.between(F.lit(first_date or date), F.lit(last_date or date))
+
+    # These conditions are on file metadata alone, so Spark applies them before it opens anything.
+    fits = F.col("_metadata.file_size") <= int(spark.conf.get(_LARGEST_FILE))
+    is_read = (is_wanted("_metadata.file_name") & fits).eqNullSafe(True)
+    named = _as_files(found.withColumn("content", F.lit(None)).where(~is_read))
     # Spark lists files of length 0 but gives them no row, and an empty delivery must be reported.
-    listed = local_table(spark, zip(filesystem.input_files(found)), schema_of(file_path=STRING))
-    empty = listed.select(_plain_uri(F.col("file_path"))).join(files, "file_path", "left_anti")
-    return files.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+    listed = filesystem.input_files(found).select(_plain_uri(F.col("file_path")))
+    empty = listed.join(_as_files(found), "file_path", "left_anti").withColumn("body", F.lit(""))
+    unlisted = local_table(
+        spark, [[p] for p in hidden if not hidden[p]], schema_of(file_path=STRING)
+    )
+
+    files = _as_files(found.where(is_read))
+    for more in (named, empty, unlisted):
+        files = files.unionByName(more, allowMissingColumns=True)
+    return files.where(F.coalesce(is_wanted("file_path"), F.lit(True)))
 
 
 def watch_drop_folder(
@@ -139,7 +169,8 @@ def unpack_envelopes(
 
     A data file is accepted if it is one complete JSON object with an array of objects under its
     own date, and is otherwise rejected as a whole. A value that is absent, a bare ``NaN`` or unfit
-    for its type becomes null, while the rest of its record stays.
+    for its type becomes null, while the rest of its record stays. A number is unfit for a text
+    field, except that an id keeps its every digit.
 
     Args:
         fields: The record fields to keep. The parser skips all others.
@@ -167,15 +198,16 @@ def unpack_envelopes(
         records.alias("records"),
     )
 
-    record = F.col("record")
-    lacks_id = record.isNotNull() & record["session_id"].isNull()
+    typed = {field.name: _typed(F.col("record")[field.name], field) for field in record_schema}
+    lacks_id = F.col("record").isNotNull() & F.col("session_id").isNull()
+    as_json = F.to_json(F.struct(*typed))
     return (
         per_file.select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .withColumns(typed)
         .withColumns(
             {
                 "reason": F.when(lacks_id, "record without session_id").otherwise(F.col("reason")),
-                "content": F.when(lacks_id, F.to_json(record)).otherwise(F.col("content")),
-                **{f.name: parse_as(record[f.name], f.dataType) for f in record_schema},
+                "content": F.when(lacks_id, as_json).otherwise(F.col("content")),
             }
         )
         .drop("records", "record")
@@ -247,10 +279,20 @@ def _is_first_of_file() -> Column:
 
 def _identify(files: DataFrame) -> DataFrame:
     """Add ``file_kind`` and ``batch_date``, both null unless the name is that of a data file."""
-    name = F.substring_index("file_path", "/", -1)
-    date = parse_as(F.regexp_extract(name, DATA_FILE_NAME, 2), DATE)
-    kind = F.when(date.isNotNull(), F.regexp_extract(name, DATA_FILE_NAME, 1))
-    return files.withColumns({"file_kind": kind, "batch_date": date})
+    date = _date_in_name(F.col("file_path"))
+    kind = F.regexp_extract(F.substring_index("file_path", "/", -1), DATA_FILE_NAME, 1)
+    return files.withColumns({"file_kind": F.when(date.isNotNull(), kind), "batch_date": date})
+
+
+def _date_in_name(path: Column) -> Column:
+    return parse_as(F.regexp_extract(F.substring_index(path, "/", -1), DATA_FILE_NAME, 2), DATE)
+
+
+def _typed(value: Column, field: T.StructField) -> Column:
+    takes_numbers = field.dataType != STRING or field.name.endswith("_id")
+    digits = F.nullif(F.substr(value, F.lit(len(_NO_STRING) + 1)), F.lit(""))
+    text = F.when(~value.startswith(_NO_STRING), value).when(F.lit(takes_numbers), digits)
+    return parse_as(text, field.dataType)
 
 
 def _parse_envelope(fields: Iterable[str]) -> Column:
@@ -267,21 +309,21 @@ def _parse_envelope(fields: Iterable[str]) -> Column:
 
 
 def _normalized_body() -> Column:
-    """Edit the keys of ``body`` so that one declared schema reads every envelope exactly.
+    """Edit ``body`` so that one declared schema, with every field as text, reads it exactly.
 
     A quote inside a JSON string always follows a backslash, so these patterns match real keys
     only. No edit makes a broken document whole or a whole one broken.
     """
-    # NaN, booleans, objects and arrays fit no field, but would be read as their JSON text.
-    # Renaming their keys makes them absent. Date keys end in a digit and are left alone.
-    body = F.regexp_replace("body", rf'"(?<=[a-z]")(?={_COLON}[NItf\[{{])', '?"')
-    # An id written as a number would pass through a double and lose digits.
-    body = F.regexp_replace(body, rf'_id"{_COLON}({_JSON_NUMBER})', '_id":"$1"')
     # The records stand under the file's date, each character of which may be a \u escape.
     date = F.regexp_replace(F.col("batch_date").cast("string"), "[0-9]", r"(?:\\\\u003)?$0")
     date = F.replace(date, F.lit("-"), F.lit(r"(?:-|\\u002[dD])"))
     date_key = F.concat(F.lit('"'), date, F.lit(f'"{_COLON}'))
-    return F.regexp_replace(body, date_key, F.lit(f'"{_RECORDS_KEY}":'))
+    body = F.regexp_replace("body", date_key, F.lit(f'"{_RECORDS_KEY}":'))
+    # As text, NaN could not be told from "NaN", and a number would pass through a double. So a key
+    # whose value is no string or null gets a marked string, with the digits if it is a number, and
+    # the value moves on to a spare key. A field's key, escaped or not, ends in a letter or digit.
+    before_other_value = rf'"(?<=[A-Za-z0-9]")(?={_COLON}(?:({_JSON_NUMBER})|[^"n]))'
+    return F.regexp_replace(body, before_other_value, f'":"{_NO_STRING}$1","?"')
 
 
 def _envelope_records() -> Column:
@@ -291,6 +333,8 @@ def _envelope_records() -> Column:
 def _envelope_problem() -> Column:
     is_whole = (F.array_size("envelope") == 2) & F.get("envelope", 1)[_END_KEY]
     holds_records = F.forall(_envelope_records(), lambda record: record.isNotNull())
-    return F.when(~F.coalesce(is_whole, F.lit(False)), "not one complete JSON object").when(
-        ~F.coalesce(holds_records, F.lit(False)), "no array of records under the file's date"
+    return (
+        F.when(F.col("body").isNull(), "too large to be read")
+        .when(~F.coalesce(is_whole, F.lit(False)), "not one complete JSON object")
+        .when(~F.coalesce(holds_records, F.lit(False)), "no array of records under the file's date")
     )

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from leadcast.config import DEFAULT_MODEL
 from leadcast.models.store import load_model
 from leadcast.plans.daily import publish_json, score_batches
-from leadcast.sinks.batch_table import BatchTable
+from leadcast.sinks.batch_table import BatchTable, DatedTable
 from leadcast.sinks.predictions import read_daily_json
 from leadcast.sources import drop_folder
 from leadcast.sources.drop_folder import SCORING_FIELDS, Drop, unpack_envelopes
-from leadcast.streaming.job import StreamJob, by_date
+from leadcast.streaming.job import StreamJob
 
 
 class DailyScoring(StreamJob):
@@ -46,8 +46,8 @@ class DailyScoring(StreamJob):
         return self._table("quarantine", drop_folder.REJECTS)
 
     @cached_property
-    def _entries(self) -> BatchTable:
-        return self._table("records", drop_folder.entry_schema(SCORING_FIELDS))
+    def _entries(self) -> DatedTable:
+        return self._dated_table("records", drop_folder.entry_schema(SCORING_FIELDS), "batch_date")
 
     def start(self, files: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of ``file_path`` and ``body``, such as that of ``watch_drop_folder``."""
@@ -58,8 +58,7 @@ class DailyScoring(StreamJob):
         return read_daily_json(self.spark, self.output_folder)
 
     def _take(self, batch: str, files: DataFrame) -> None:
-        entries = by_date(unpack_envelopes(files, SCORING_FIELDS), "batch_date")
-        arrived = Drop(self._entries.append(batch, entries))
+        arrived = Drop(self._entries.append(batch, unpack_envelopes(files, SCORING_FIELDS)))
         self.quarantine.append(batch, arrived.rejects)
         dates = [b.date for b in arrived.batches if b.session_files or b.hit_files]
         if dates:

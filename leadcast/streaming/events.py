@@ -19,8 +19,8 @@ from leadcast.functions import urls
 from leadcast.functions.events import filled, is_clock_time, utc_hour
 from leadcast.operators.skew import salted_join
 from leadcast.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, fields_of, schema_of
-from leadcast.sinks.batch_table import BatchTable, KeyedTable
-from leadcast.streaming.job import StreamJob, by_date, first_missing, on_dates_of
+from leadcast.sinks.batch_table import BatchTable, DatedTable, KeyedTable
+from leadcast.streaming.job import StreamJob, first_missing, on_dates_of
 
 
 class DistinctHits(StreamJob):
@@ -36,8 +36,8 @@ class DistinctHits(StreamJob):
         return self._table("quarantine", schema_of(*schemas.HITS, reason=STRING))
 
     @cached_property
-    def _events(self) -> BatchTable:
-        return self._table("events", self.EVENT)
+    def _events(self) -> DatedTable:
+        return self._dated_table("events", self.EVENT, "hit_date")
 
     def start(self, hits: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of hits."""
@@ -50,7 +50,7 @@ class DistinctHits(StreamJob):
 
     def _take(self, batch: str, hits: DataFrame) -> None:
         self.quarantine.append(batch, hits.where(F.col("reason").isNotNull()))
-        _append_unseen(self._events, batch, hits.where(F.col("reason").isNull()), "hit_date")
+        _append_unseen(self._events, batch, hits.where(F.col("reason").isNull()))
 
 
 class HourlyTraffic(StreamJob):
@@ -76,8 +76,8 @@ class HourlyTraffic(StreamJob):
         return self._table("quarantine", schema_of(*schemas.SESSIONS, reason=STRING))
 
     @cached_property
-    def _counted(self) -> BatchTable:
-        return self._table("counted", self._COUNTED)
+    def _counted(self) -> DatedTable:
+        return self._dated_table("counted", self._COUNTED, "visit_date")
 
     @cached_property
     def _counts(self) -> KeyedTable:
@@ -107,7 +107,7 @@ class HourlyTraffic(StreamJob):
             "session_id",
             F.explode(roles).alias("as_first_visit"),
         )
-        new = _append_unseen(self._counted, batch, to_count, "visit_date")
+        new = _append_unseen(self._counted, batch, to_count)
         added = new.groupBy("hour_start", "utm_medium").agg(
             F.count_if(~F.col("as_first_visit")).alias("session_count"),
             F.count_if("as_first_visit").alias("first_visits"),
@@ -133,12 +133,12 @@ class SessionConversions(StreamJob):
     )
 
     @cached_property
-    def _actions(self) -> BatchTable:
-        return self._table("actions", self._ACTIONS)
+    def _actions(self) -> DatedTable:
+        return self._dated_table("actions", self._ACTIONS, "visit_date")
 
     @cached_property
-    def _visits(self) -> BatchTable:
-        return self._table("visits", self._VISITS)
+    def _visits(self) -> DatedTable:
+        return self._dated_table("visits", self._VISITS, "visit_date")
 
     @cached_property
     def _leads(self) -> BatchTable:
@@ -164,8 +164,8 @@ class SessionConversions(StreamJob):
 
     def _take(self, batch: str, rows: DataFrame) -> None:
         is_action = F.col("hit_row_no").isNotNull()
-        new_actions = self._actions.append(batch, by_date(rows.where(is_action), "visit_date"))
-        new_visits = self._visits.append(batch, by_date(rows.where(~is_action), "visit_date"))
+        new_actions = self._actions.append(batch, rows.where(is_action))
+        new_visits = self._visits.append(batch, rows.where(~is_action))
         all_visits = on_dates_of(self._visits.read(), new_actions, "visit_date")
         old_actions = on_dates_of(self._actions.read(without=batch), new_visits, "visit_date")
 
@@ -177,10 +177,10 @@ class SessionConversions(StreamJob):
         self._leads.append(batch, leads)
 
 
-def _append_unseen(table: BatchTable, batch: str, rows: DataFrame, date_column: str) -> DataFrame:
+def _append_unseen(table: DatedTable, batch: str, rows: DataFrame) -> DataFrame:
     """Append the distinct rows that the table lacks, with null equal to null, and return them."""
     columns = table.schema.names
-    seen = on_dates_of(table.read(without=batch), rows, date_column)
+    seen = on_dates_of(table.read(without=batch), rows, table.date_column)
     # One aggregate does the work of a distinct and an anti join, and collapses copies early.
     unseen = (
         seen.select(*columns, F.lit(False).alias("is_new"))
@@ -189,4 +189,4 @@ def _append_unseen(table: BatchTable, batch: str, rows: DataFrame, date_column:
         .agg(F.bool_and("is_new").alias("is_new"))
         .where("is_new")
     )
-    return table.append(batch, by_date(unseen, date_column))
+    return table.append(batch, unseen)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadcast.operators.bounded import CALENDAR_DAYS, collect_bounded
 from leadcast.session import temporary_tables
-from leadcast.sinks.batch_table import BatchTable
+from leadcast.sinks.batch_table import BatchTable, DatedTable
 
 
 class StreamJob(ABC):
@@ -42,6 +42,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: T.StructType) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema)
 
+    def _dated_table(self, name: str, schema: T.StructType, date_column: str) -> DatedTable:
+        return DatedTable(self.spark, f"{self.folder}/{name}", schema, date_column)
+
     def _start(
         self,
         stream: DataFrame,
@@ -69,11 +72,6 @@ def first_missing(*columns: str) -> Column:
     return F.coalesce(*(F.when(F.col(name).isNull(), f"{name} is missing") for name in columns))
 
 
-def by_date(rows: DataFrame, column: str) -> DataFrame:
-    """Lay rows out so that each file covers few dates, which lets :func:`on_dates_of` skip most."""
-    return rows.hint("rebalance", column).sortWithinPartitions(column)
-
-
 def on_dates_of(stored: DataFrame, arrived: DataFrame, column: str) -> DataFrame:
     """The stored rows of an increment's dates, by a filter that reaches the scan."""
     dates = collect_bounded(arrived.select(column).distinct(), CALENDAR_DAYS, "dates")

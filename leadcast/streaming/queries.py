@@ -62,9 +62,18 @@ def stream_score_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each increment of daily files: whether it drifted, and which model scored it."""
+    return _drift_decisions(spark, data_dir, "daily_files")
+
+
+def stream_retrain_in_drift_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same decisions for ``drift_files``, a week in which the audience and the URLs change."""
+    return _drift_decisions(spark, data_dir, "drift_files")
+
+
+def _drift_decisions(spark: SparkSession, data_dir: str, files: str) -> DataFrame:
     history = read_history(spark, data_dir)
     job = DriftRetraining(spark, scratch_folder(spark, "retraining"), history, data_dir)
-    _backfill(job, (read_table(spark, data_dir, "daily_files"), "modified_at"))
+    _backfill(job, (read_table(spark, data_dir, files), "modified_at"))
     return job.decisions.read()
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from leadcast.config import DEFAULT_MODEL
+from leadcast.config import DEFAULT_MODEL, FeatureRules
 from leadcast.features.sessions import attach
 from leadcast.models import drift, training
 from leadcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
@@ -79,14 +80,19 @@ class DriftRetraining(DailyScoring):
     def _baselines(self) -> BatchTable:
         return self._table("baselines", schema_of(*drift.PROFILE, f1=DOUBLE))
 
+    @cached_property
+    def _rules(self) -> FeatureRules:
+        """Those of the first model, which every challenger keeps."""
+        return self._load(self.model_name).rules
+
     @cached_property
     def _history(self) -> DataFrame:
         staging = Staging(self.spark, self.folder)
-        compute = partial(training.labelled_features, *self._raw_history)
-        return staging.stage("history", None, compute)
+        compute = partial(training.labelled_features, *self._raw_history, self._rules)
+        return staging.stage("history", self._rules, compute)
 
     def _update(self, batch: str, changed_dates: Drop) -> None:
-        features = materialize(_keyed(batch_features(changed_dates)))
+        features = materialize(_keyed(batch_features(changed_dates, self._rules)))
         if batch not in self.decisions.batches():
             decision = self._decide(batch, features.dropna(subset=["is_action"]), changed_dates)
             row = [decision.get(name) for name in DECISIONS.names]
@@ -134,13 +140,13 @@ class DriftRetraining(DailyScoring):
         split = materialize(stratified_split(recent, share, self.settings.seed))
         held_out = split.where(F.col("split_name") == "test")
         is_recent = F.col("batch_date").isin(changed_dates.dates)
-        other_dates = Drop(self._entries.read().where(~is_recent))
-        daily = recent.unionByName(_keyed(batch_features(other_dates)).dropna(subset=["is_action"]))
+        other_dates = batch_features(Drop(self._entries.read().where(~is_recent)), self._rules)
+        daily = recent.unionByName(_keyed(other_dates).dropna(subset=["is_action"]))
         # A held-out visit may be restated in the history or on another date, and must stay unseen.
         known = self._history.unionByName(daily.drop("batch_date"))
         rows = materialize(attach(known, held_out.select("session_id"), "left_anti"))
 
-        challenger = training.fit(rows, settings=self.settings)
+        challenger = replace(training.fit(rows, settings=self.settings), rules=self._rules)
         contest = {
             "held_out_f1": drift.f1_of(held_out, model),
             "challenger_f1": drift.f1_of(held_out, challenger),

@@ -8,7 +8,7 @@ from leadcast.cli import main
 from leadcast.registry import all_queries
 from leadcast.sinks.prediction_log import open_log
 from leadcast.sinks.predictions import read_csv, read_daily_json
-from tests.support import assert_same_rows, data_dir, sql_result, tuples, write_files
+from tests.support import assert_same_rows, data_dir, envelope, hit, sql_result, tuples, write_files
 
 
 @pytest.fixture
@@ -44,12 +44,33 @@ def test_a_trained_model_scores_exports_alike_by_every_command(spark, run, tmp_p
     assert_same_rows(logged.select("session_id"), written.select("session_id").distinct())
 
 
+def test_a_model_is_trained_on_ingested_tables_and_scores_by_its_own_rules(spark, run, tmp_path):
+    # Made up for the test: under the default rules, none of these sessions would convert.
+    visits = [{"session_id": str(n)} for n in range(60)]
+    events = [hit(str(n), "vk", event_action="call" if n < 30 else "view") for n in range(60)]
+    write_files(tmp_path, [envelope("sessions", 20, visits), envelope("hits", 20, events)])
+    for kind in ("sessions", "hits"):
+        dates = "--first-date 2024-07-20 --last-date 2024-07-20"
+        assert run(
+            f"ingest --drop @drop {dates} --kind {kind} --table @{kind} --quarantine @bad"
+        ) == 0
+    tables = "--sessions @sessions --hits @hits --models @m"
+    rules = '{"target_actions":["call"],"denied_sources":[]}'
+    assert run(f"train {tables} --trees 1 --rules {rules}") == 0
+    assert run(f"predict {tables} --output @out") == 0
+    predicted = spark.read.parquet(str(tmp_path / "out/predictions")).drop("score")
+    assert_same_rows(predicted, [(str(n), int(n < 30)) for n in range(60)])
+
+
 def test_watching_a_folder_gives_the_same_json_as_the_batch_command(spark, run, tmp_path):
     assert run("json-to-json --drop @drop --output @out --quarantine @bad --models DATA") == 0
     assert run("watch --drop @drop --output @job --models DATA") == 0
     written = read_daily_json(spark, str(tmp_path / "out"))
     assert not written.isEmpty()
     assert_same_rows(written, read_daily_json(spark, str(tmp_path / "job/predictions")))
+    assert run("publish-json --stored @out --output @site") == 0
+    dates = written.select("batch_date").distinct().count()
+    assert len(list(tmp_path.glob("site/*.json"))) == dates
 
 
 def test_queries_are_listed_and_run_by_name(spark, run, tmp_path, capsys):

@@ -108,6 +108,20 @@ def test_a_value_that_does_not_fit_becomes_null_and_its_record_stays(spark):
     )
 
 
+def test_the_type_of_a_value_counts_however_its_key_is_spelled(spark):
+    body = r"""{"2024-07-01": [
+        {"session_i\u0064": NaN},
+        {"session_i\u0064": 1.50, "hit_typ\u0065": NaN, "event_labe\u006C": [1], "hit_number": "7"},
+        {"session_id": ":5", "hit_type": 1.50, "event_label": "1.50", "hit_numbe\u0072" : -2},
+        {"session_id": "a\\", "hit_type": -Infinity, "event_label": "b\":1", "hit_number": null}
+    ]}"""
+    hits = parse(spark, [body], ["hit_number", "hit_type", "event_label"]).hits
+    assert_same_rows(
+        hits.drop("file_path", "batch_date"),
+        [(1, "1.50", 7, None, None), (2, ":5", -2, None, "1.50"), (3, "a\\", None, None, 'b":1')],
+    )
+
+
 def test_files_pair_by_date_across_folders(spark):
     a, b = {"session_id": "a"}, {"session_id": "b"}
     files = [
@@ -134,3 +148,28 @@ def test_a_real_folder_is_listed_with_its_empty_files(spark, tmp_path):
         found.select("status", "record_count"),
         [("accepted", 1), ("rejected", None), ("ignored", None)],
     )
+
+
+def test_hidden_and_oversized_files_are_reported_and_stop_nothing(spark, configure, tmp_path):
+    configure("spark.sql.sources.binaryFile.maxLength", 100)
+    files = [
+        envelope("hits", 1, [{}], "_eu [1]/.deep"),
+        envelope("hits", 2, [{}] * 100),
+        (f"drop/{NAME}.bak", "x" * 1000),
+        ("drop/_eu [1]/_SUCCESS", ""),
+    ]
+    drop = parse_drop(read_drop_folder(spark, write_files(tmp_path, files)), ())
+    assert_same_rows(
+        drop.files.select("batch_date", "status"),
+        [(july(1), "accepted"), (july(2), "rejected"), (None, "ignored"), (None, "ignored")],
+    )
+    assert drop.rejects.where("reason = 'too large to be read'").count() == 1
+
+
+def test_a_date_range_opens_only_its_own_files(spark, tmp_path):
+    folder = write_files(tmp_path, [envelope("hits", day, [{}]) for day in (1, 2, 3, 4)])
+    # A checksum file damaged on purpose, which fails any attempt to read the first date's file.
+    (tmp_path / f"drop/a/.{NAME}.crc").write_bytes(b"crc\0\0\0\2\0none")
+    assert parse_drop(
+        read_drop_folder(spark, folder, july(2), july(3)), ()
+    ).dates == [july(2), july(3)]

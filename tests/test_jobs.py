@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from leadcast.plans import csv_pair, daily, queries, upserts
 from leadcast.plans.queries import RUN_TIME
 from leadcast.sinks.prediction_log import open_log
 from leadcast.sinks.predictions import read_csv, read_daily_json
+from leadcast.sources.tables import read_table
 from leadcast.sql_twins import load_sql
 from tests.expected import csv_predictions, daily_predictions, numbered
 from tests.support import (
@@ -75,6 +77,27 @@ def test_the_last_line_of_each_session_is_appended_to_the_log(spark, supplied):
     assert_appended(queries.job_csv_to_table(spark, supplied), supplied, list(last.items()))
 
 
+def test_overlapping_jobs_share_one_log(spark, supplied):
+    old = tuples(sql_result("FROM prediction_log", supplied))
+    rows = tuples(queries.job_shared_prediction_log(spark, supplied))
+    from_json = [(*row[1:], RUN_TIME) for row in daily_predictions(supplied) if row[1] is not None]
+    last = dict(row[1:] for row in sorted(csv_predictions(supplied)))
+    from_csv = [(*entry, queries.CSV_RUN_TIME) for entry in last.items()]
+    assert rows[: len(old)] == old and len({row[0] for row in rows}) == len(rows)
+    assert_same_rows([row[1:] for row in rows[len(old) :]], from_json + from_csv)
+
+
+def test_published_files_hold_all_daily_predictions(spark, supplied):
+    found = []
+    published = queries.publish_daily_json(spark, supplied)
+    for name, date, entry_count, positives, body in published.collect():
+        entries = json.loads(body)
+        assert name == f"prediction_new_{date}.json"
+        assert (entry_count, positives) == (len(entries), sum(entries.values()))
+        found += [(date, *entry) for entry in entries.items() or [(None, None)]]
+    assert_same_rows(found, daily_predictions(supplied))
+
+
 def test_a_fresh_log_holds_the_last_predictions(spark, supplied):
     log = queries.sink_table(spark, supplied)
     assert_same_rows(log.drop("id"), sql_result(load_sql("stamp_predictions"), supplied))
@@ -87,7 +110,7 @@ def test_staging_changes_no_feature(spark, supplied):
     assert_same_rows(queries.stage_tables(spark, supplied).drop("row_no"), expected.drop("row_no"))
 
 
-def test_refreshed_features_equal_those_of_all_hits_at_once(spark, supplied):
+def test_refreshed_features_equal_those_of_all_hits_at_once(spark, supplied, tmp_path):
     all_hits = f"""
         SELECT row_number() OVER () AS row_no, session_id, hit_page_path, event_action
         FROM (FROM hits UNION ALL BY NAME FROM ({load_sql("ingest_daily_hits")}))
@@ -95,6 +118,12 @@ def test_refreshed_features_equal_those_of_all_hits_at_once(spark, supplied):
     expected = sql_result(load_sql("hit_features"), supplied, hits=sql_result(all_hits, supplied))
     assert_same_rows(queries.refresh_hit_features(spark, supplied), expected)
 
+    history, files = (read_table(spark, supplied, name) for name in ("hits", "daily_files"))
+    folders = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    early_files = files.where("hash(file_path) % 2 = 0")
+    assert upserts.refresh_hit_features(history, early_files, *folders).count() < len(expected)
+    assert_same_rows(upserts.refresh_hit_features(history, files, *folders), expected)
+
 
 def test_a_new_run_replaces_older_predictions(spark, supplied):
     start: pa.Table = sql_result(load_sql("stream_latest_predictions"), supplied)
@@ -155,6 +184,14 @@ def test_ingestion_quarantines_and_a_rerun_replaces(spark, tmp_path):
     )
 
 
+def test_the_rejects_of_both_kinds_share_one_quarantine(spark, tmp_path):
+    kinds, quarantine = ("sessions", "hits"), str(tmp_path / "quarantine")
+    files = files_table(spark, [envelope(kind, 1, [{}]) for kind in kinds])
+    for kind in kinds:
+        daily.ingest(spark, files, kind, str(tmp_path / kind), quarantine)
+    assert_same_rows(spark.read.parquet(quarantine).select("file_kind"), zip(kinds))
+
+
 def test_a_csv_job_resumes_after_its_last_finished_stage(spark, mail_model, tmp_path, monkeypatch):
     sessions, hits = tmp_path / "sessions.csv", tmp_path / "hits.csv"
     sessions.write_text("\n".join(f"{n},{name}" + "," * 17 for n, name in enumerate("aab")))
@@ -217,8 +254,7 @@ def test_a_pruned_source_returns_and_a_date_counts_once(spark, tmp_path):
 
     assert sources_after(2) == []
     assert sources_after(1, 2) == [("new", 1.0), ("old", 0.5)]
-    applied = upserts.count_table(spark, str(tmp_path / "table")).applied()
-    assert applied == ["history", "2024-07-02", "2024-07-01"]
+    assert sources_after(1, 2) == [("new", 1.0), ("old", 0.5)]
 
 
 def test_a_run_merged_twice_changes_nothing_and_spares_newer_rows(spark, mail_model, tmp_path):

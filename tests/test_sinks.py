@@ -2,14 +2,18 @@ from __future__ import annotations
 
 import datetime
 import json
+from functools import partial
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from leadcast import schemas
+from leadcast import filesystem, schemas
 from leadcast.schemas import BIGINT, STRING, schema_of
+from leadcast.session import run_together
 from leadcast.sinks import predictions
-from leadcast.sinks.batch_table import BatchTable, KeyedTable
+from leadcast.sinks.batch_table import BatchTable, DatedTable, KeyedTable
 from leadcast.sinks.dated import replace_dates
 from leadcast.sinks.prediction_log import open_log
 from leadcast.sinks.stages import Staging, fingerprint
@@ -60,12 +64,22 @@ def test_compaction_changes_no_row_and_forgets_no_upsert(spark, tmp_path):
     assert all("snapshot" in path for path in keyed.read().inputFiles())
 
 
+def test_a_dated_table_merges_old_batches_and_still_takes_each_once(spark, tmp_path):
+    rows = [(july(1 + n % 3), str(n), 0) for n in range(8)]
+    dated = DatedTable(spark, str(tmp_path), table(spark, DATED, []).schema, "batch_date", 2)
+    for n in [*range(8), 0, 7]:
+        dated.append(f"batch-{n}", table(spark, DATED, rows[n : n + 1]))
+    assert_same_rows(dated.read(), rows)
+    assert_same_rows(dated.read(without="batch-7"), rows[:7])
+    assert len({path.rpartition("/")[0] for path in dated.read().inputFiles()}) == 4
+
+
 def test_a_run_replaces_its_own_dates_even_with_nothing(spark, tmp_path):
     first = [(july(day), "old", 0) for day in (1, 2, 3)]
-    replace_dates(table(spark, DATED, first), str(tmp_path), map(july, (1, 2, 3)))
-    again = replace_dates(
-        table(spark, DATED, [(july(2), "new", 1)]), str(tmp_path), map(july, (2, 3))
-    )
+    dates = table(spark, DATED, first).select("batch_date")
+    replace_dates(table(spark, DATED, first), str(tmp_path), dates)
+    later = dates.where(F.col("batch_date") > july(1))
+    again = replace_dates(table(spark, DATED, [(july(2), "new", 1)]), str(tmp_path), later)
     assert_same_rows(again, [first[0], (july(2), "new", 1)])
 
 
@@ -111,6 +125,22 @@ def test_a_day_written_by_many_tasks_is_one_json_object(spark, as_if_large, tmp_
     assert_same_rows(predictions.read_daily_json(spark, str(tmp_path)), [emptied, *rows[-2:]])
 
 
+def test_a_published_day_is_one_plain_file_and_a_rerun_spares_other_days(
+    spark, as_if_large, tmp_path
+):
+    def publish(stored: str, rows: list[tuple]) -> dict[str, dict]:
+        predictions.write_daily_json(table(spark, DATED, rows), str(tmp_path / stored))
+        predictions.publish_daily_json(spark, str(tmp_path / stored), str(tmp_path / "out"))
+        return {path.name: json.loads(path.read_bytes()) for path in (tmp_path / "out").iterdir()}
+
+    busy = {name: len(name) % 2 for name in [*AWKWARD_IDS, "", *map(str, range(300))]}
+    first, second = (predictions.JSON_NAME % july(day) for day in (1, 2))
+    rows = [*((july(1), *entry) for entry in busy.items()), (july(2), None, None)]
+    assert publish("none", []) == {}
+    assert publish("all", rows) == {first: busy, second: {}}
+    assert publish("late", [(july(2), "x", 1)]) == {first: busy, second: {"x": 1}}
+
+
 def test_a_run_without_any_date_reads_back_as_nothing(spark, tmp_path):
     predictions.write_daily_json(table(spark, DATED, []), str(tmp_path))
     assert_same_rows(predictions.read_daily_json(spark, str(tmp_path)), table(spark, DATED, []))
@@ -151,3 +181,49 @@ def test_a_restart_completes_a_run_of_which_a_table_took_only_a_part(spark):
         log.append(table(spark, schemas.PREDICTIONS, arrived), "job", datetime.datetime(2024, 8, 1))
     assert_same_rows(log.read().select("session_id", "prediction"), rows)
     assert_same_rows(log.read().select("id"), zip([1, 2, 3]))
+
+
+def test_only_one_of_many_rivals_wins_a_claim(spark, tmp_path):
+    for place in (str(tmp_path / str(n)) for n in range(10)):
+        won = run_together(
+            spark, [partial(filesystem.claim, spark, place, str(n)) for n in range(6)]
+        )
+        assert sum(won) == 1
+        assert filesystem.read_text(spark, f"{place}/note") == str(won.index(True))
+
+
+def test_a_writer_that_is_overtaken_takes_later_ids(spark, tmp_path, monkeypatch):
+    def append(job: str) -> None:
+        rows = table(spark, schemas.PREDICTIONS, [(job, 0), (job, 1)])
+        open_log(spark, str(tmp_path)).append(rows, job, datetime.datetime(2024, 8, 1))
+
+    def claim_after_a_rival(*arguments) -> bool:
+        monkeypatch.undo()
+        append("fast")
+        return filesystem.claim(*arguments)
+
+    monkeypatch.setattr(filesystem, "claim", claim_after_a_rival)
+    append("slow")
+    append("slow")
+    logged = open_log(spark, str(tmp_path)).read().select("id", "session_id")
+    assert_same_rows(logged, enumerate(["fast", "fast", "slow", "slow"], 1))
+
+
+@pytest.mark.parametrize(("prefix", "new_id"), [("", [91]), ("identity:", [])])
+def test_a_database_is_read_by_id_ranges_and_may_give_the_ids(spark, monkeypatch, prefix, new_id):
+    moment = datetime.datetime(2024, 8, 1, tzinfo=datetime.timezone.utc)
+    stored = table(spark, schemas.PREDICTION_LOG, [(11, "a", 1, moment), (90, "x", 0, None)])
+    bounds, written = stored.selectExpr("min(id)", "max(id)"), []
+    load = Mock(side_effect=lambda **options: bounds if "query" in options else stored)
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **_: written.append(writer._df))
+
+    # The address is made up for the test, and nothing connects to it.
+    log = open_log(spark, f"{prefix}jdbc:postgresql://db.example/leads")
+    log.append(table(spark, schemas.PREDICTIONS, [("a", 1), ("b", 0)]), "job", moment)
+
+    assert_same_rows(written[-1], [(*new_id, "b", 0, moment)])
+    asked, scan = (call.kwargs for call in load.call_args_list[:2])
+    assert asked["query"] == 'SELECT MIN("id") AS first_id, MAX("id") AS last_id FROM predictions'
+    ranges = {"partitionColumn": "id", "lowerBound": 11, "upperBound": 91, "numPartitions": 8}
+    assert ranges.items() <= scan.items()
