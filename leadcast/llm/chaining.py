@@ -210,7 +210,8 @@ def align_chain(
             last.start, piece.end, last.source_start, piece.source_end,
             last.matches + piece.matches, last.edits + gap + piece.edits,
         )
-        if last.matches and gap <= settings.max_gap and joined.similarity >= settings.min_similarity:
+        is_near = last.matches and gap <= settings.max_gap
+        if is_near and joined.similarity >= settings.min_similarity:
             found[-1] = joined
         else:
             found.append(piece)

@@ -164,7 +164,7 @@ def _directions(vectors: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
 
 
 def _search(nodes: DataFrame, plan: CollisionPlan) -> DataFrame:
-    """Per tile, each linked ``node`` with its number of ``neighbours`` and the ``root`` it reaches."""
+    """Per tile, each linked ``node`` with its number of ``neighbours`` and its ``root``."""
 
     @F.arrow_udf("array<long>")
     def cells_of(vectors: pa.Array) -> pa.Array:

@@ -18,6 +18,6 @@ def clean_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFr
 
     Rows with a null id, or with a label that is neither 0 nor 1, are ignored.
     """
-    given = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("y"))
+    given = labels.select(id_column, F.col(label_column).cast("double")).toDF("id", "y")
     usable = given.where(F.col("id").isNotNull() & F.col("y").isin(0, 1))
     return usable.groupBy("id").agg((F.avg("y") >= 0.5).cast("double").alias("label"))

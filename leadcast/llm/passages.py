@@ -46,12 +46,10 @@ _RUN = pa.struct({name: pa.int32() for name in Run._fields})
 _CHAINS = pa.list_(
     pa.struct({"source_doc": pa.int64(), "source_variant": pa.int64(), "runs": pa.list_(_RUN)})
 )
-_PASSAGES = pa.list_(
-    pa.struct(
-        {"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "similarity": pa.float64()}
-    )
+_PASSAGE = pa.struct(
+    {"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "similarity": pa.float64()}
 )
-_CUT = pa.struct({"text": pa.string(), "removed_words": pa.int32(), "passages": _PASSAGES})
+_CUT = pa.struct({"text": pa.string(), "removed_words": pa.int32(), "passages": pa.list_(_PASSAGE)})
 
 
 def remove_repeated_passages(
@@ -103,8 +101,9 @@ def _shared_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = pa.table(find_seeds(batch["text"].to_pylist(), settings))
-            per_text = seeds.group_by(["text", "short"], use_threads=False).aggregate([([], "count_all")])
-            yield from per_text.select(["short", "count_all"]).to_batches()
+            per_text = seeds.group_by(["text", "short"], use_threads=False)
+            counted = per_text.aggregate([([], "count_all")])
+            yield from counted.select(["short", "count_all"]).to_batches()
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +173,7 @@ def _chain_text(matches: np.ndarray, settings: PassageSettings) -> Iterator[tupl
 
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each document's ``chains``, with the source's words along each and a passage to either side."""
+    """Each document's ``chains``, each with the source's words along and around it."""
 
     @F.arrow_udf("binary")
     def words_of(originals: pa.Array) -> pa.Array:
@@ -205,7 +204,7 @@ def _cut(original: bytes, chains: list[dict], settings: PassageSettings) -> dict
     found: list[tuple[Alignment, int]] = []
     for chain in chains:
         shift = chain["excerpt_start"]
-        runs = [Run(run["start"], run["source_start"] - shift, run["length"]) for run in chain["runs"]]
+        runs = [Run(r["start"], r["source_start"] - shift, r["length"]) for r in chain["runs"]]
         source = memoryview(np.frombuffer(chain["excerpt"], "<u4"))
         for alignment in align_chain(runs, words, source, settings):
             if not removed[alignment.start : alignment.end].all():

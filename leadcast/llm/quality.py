@@ -67,7 +67,7 @@ class QualitySettings:
     """
 
     features: int = 384
-    bandwidth: float = 1.0
+    bandwidth: float = 3.0
     ridge: float = 0.05
     seed: int = 42
 
@@ -234,7 +234,11 @@ def _normal_equations(examples: DataFrame, features: FourierMap, prior: float) -
 
 
 def _calibration(
-    examples: DataFrame, features: FourierMap, prior: float, weights: np.ndarray, inverse: np.ndarray
+    examples: DataFrame,
+    features: FourierMap,
+    prior: float,
+    weights: np.ndarray,
+    inverse: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     @F.arrow_udf("double")
     def left_out_score(statistics: pa.Array, labels: pa.Array) -> pa.Array:

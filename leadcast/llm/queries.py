@@ -69,7 +69,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has, and where they were."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeated_passages(docs.select("doc_id", "text"))
 
 
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,8 @@ def encode_and_verify(docs: DataFrame) -> DataFrame:
     tokenizer = Tokenizer.load()
     decoded = tokenizer.decode(tokenizer.encode(docs), text_column="round_trip")
     is_intact = F.col("round_trip") == F.coalesce("text", F.lit(""))
-    return decoded.withColumns({"round_trip": is_intact, "n_tokens": F.size("token_ids")}).drop("text")
+    checked = decoded.withColumns({"round_trip": is_intact, "n_tokens": F.size("token_ids")})
+    return checked.drop("text")
 
 
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:

@@ -100,7 +100,7 @@ def drop_near_duplicates(
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in over half the XXH64 hashes of a text's shingles, as a signed long."""
+    """The bits set in over half the XXH64 hashes of a text's shingles, as a signed long."""
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[n:] for n in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
@@ -109,7 +109,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Links ``a``, ``b`` that connect the distinct fingerprints in ``node`` as all close pairs do."""
+    """Links ``a``, ``b`` that connect distinct fingerprints (``node``) as all close pairs do."""
     steps = _steps(settings)
 
     def entries(nodes: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class Tokenizer:
 
     @classmethod
     def load(cls, path: str | None = None) -> Tokenizer:
-        """The model in a local file; by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``."""
+        """The model in a local file; by default ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``."""
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL), "rb") as file:
             return cls(PieceModel.parse(file.read()))
 

@@ -81,7 +81,9 @@ def top_inner_products(
 
     distinct_items = store(_measured(items, id_column, vector_column, kind))
     bucket_count = 1 + distinct_items.count() // settings.bucket_rows
-    ordered = distinct_items.withColumns({"shortness": -F.col("length"), "tie": F.hash("id", "vector")})
+    ordered = distinct_items.withColumns(
+        {"shortness": -F.col("length"), "tie": F.hash("id", "vector")}
+    )
     buckets = slice_by_range(ordered, ["shortness", "tie"], bucket_count).select(
         F.col(SLICE).alias("bucket"), *distinct_items.columns
     )
@@ -177,7 +179,7 @@ def _measured(rows: DataFrame, id_column: str, vector_column: str, kind: str) ->
 def _worthwhile_visits(
     queries: DataFrame, seeded: DataFrame, longest: dict[int, float], k: int
 ) -> DataFrame:
-    """Each query with its ``threshold``, once for each bucket whose local threshold is at most 1."""
+    """Each query with its ``threshold``, for each bucket whose local threshold is at most 1."""
     kth_best = F.when(F.count("*") >= k, F.min("score").cast("double"))
     thresholds = seeded.groupBy("query").agg(kth_best.alias("threshold"))
     bounds = np.array([longest.get(bucket, 0.0) for bucket in range(max(longest, default=0) + 1)])
@@ -190,7 +192,9 @@ def _worthwhile_visits(
     )
 
 
-def _search(visits: DataFrame, buckets: DataFrame, kind: str, settings: SearchSettings) -> DataFrame:
+def _search(
+    visits: DataFrame, buckets: DataFrame, kind: str, settings: SearchSettings
+) -> DataFrame:
     schema = pa.schema(
         [(name, pa.int64()) for name in ("query", "query_id", "item_id", "copies")]
         + [("score", pa.int64() if kind == "long" else pa.float64())]
@@ -204,7 +208,8 @@ def _search(visits: DataFrame, buckets: DataFrame, kind: str, settings: SearchSe
         asking, found, scores = map(np.concatenate, zip(*best))
         queries, items = queries.drop_columns("vector"), items.drop_columns("vector")
         queries, items = queries.take(asking), items.take(found)
-        return pa.table([queries["query"], queries["id"], items["id"], items["copies"], scores], schema)
+        columns = [queries["query"], queries["id"], items["id"], items["copies"], scores]
+        return pa.table(columns, schema=schema)
 
     meeting = ["bucket", "block"]
     visited = buckets.join(visits.select(*meeting).distinct(), "bucket")

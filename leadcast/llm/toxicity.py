@@ -14,16 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadcast.functions.vectors import sparse_vector
 from leadcast.llm.arrays import as_lists
 from leadcast.llm.frames import bounded_sample, in_small_batches, store, utf8
 from leadcast.llm.labels import clean_labels
+from leadcast.operators.logistic import fit_logistic
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# Copies and templates make texts depend on each other, so no count gives a surer ratio than this.
+_LEAST_VARIANCE = 0.02
+_COUNT_SHARDS = 256
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -36,16 +39,18 @@ class ToxicitySettings:
         smoothing: The texts added to each n-gram's counts, shared out like the classes' totals.
         shrinkage: The standard errors by which each ratio is moved toward 0.
         penalty: The weight of the squared coefficients against the summed log loss.
+        max_passes: The most passes over the examples that the regression makes.
         max_examples: At most so many labelled ids, drawn by hash, are learned from. It bounds the
             broadcast that picks their texts out of the corpus.
     """
 
-    shortest: int = 3
-    longest: int = 5
+    shortest: int = 4
+    longest: int = 8
     hash_bits: int = 21
     smoothing: float = 2.0
     shrinkage: float = 2.5
-    penalty: float = 10.0
+    penalty: float = 0.3
+    max_passes: int = 80
     max_examples: int = 500_000
 
 
@@ -85,11 +90,11 @@ def fit_toxicity_model(
         odds = (sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 2)
         return ToxicityModel(settings, features, np.zeros(0), math.log(odds))
 
-    regression = LogisticRegression(
-        regParam=settings.penalty / sum(sizes.values()), standardization=False, maxIter=40, tol=1e-5
-    ).fit(_scaled_vectors(examples, features, ratios[features], settings))
-    weights = regression.coefficients.toArray() * ratios[features]
-    return ToxicityModel(settings, features, weights, regression.intercept)
+    scaled = _scaled_sets(examples, features, ratios[features], settings)
+    coefficients, intercept = fit_logistic(
+        scaled, len(features), settings.penalty, _TOLERANCE, settings.max_passes
+    )
+    return ToxicityModel(settings, features, coefficients * ratios[features], intercept)
 
 
 def score_toxicity(
@@ -129,7 +134,7 @@ def log_count_ratios(counts: np.ndarray, settings: ToxicitySettings) -> np.ndarr
         return np.zeros(counts.shape[1])
     clean, toxic = counts + settings.smoothing * totals / totals.sum()
     ratios = np.log(toxic / totals[1]) - np.log(clean / totals[0])
-    errors = np.sqrt(1 / toxic + 1 / clean)
+    errors = np.sqrt(1 / toxic + 1 / clean + _LEAST_VARIANCE)
     return np.sign(ratios) * np.maximum(np.abs(ratios) - settings.shrinkage * errors, 0)
 
 
@@ -142,13 +147,18 @@ def _texts_per_feature(examples: DataFrame, settings: ToxicitySettings) -> np.nd
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
                 # An index that is repeated is still raised only once.
                 counts[int(label)][ngram_features(text, settings)] += 1
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "part": counts.ravel()[cells]})
-
-    parts = examples.mapInArrow(partition_counts, "cell long, part int")
-    summed = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
-    totals = np.zeros(shape)
-    totals.flat[summed["cell"].to_numpy()] = summed["total"].to_numpy()
+        shards = counts.reshape(_COUNT_SHARDS, -1)
+        yield pa.record_batch({"shard": range(len(shards)), "counts": list(map(bytes, shards))})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_buffer(), np.int32) for part in parts["counts"])
+        return pa.table({"shard": parts["shard"][:1], "counts": [total.tobytes()]})
+
+    schema = "shard long, counts binary"
+    by_shard = examples.mapInArrow(partition_counts, schema).groupBy("shard")
+    totals = np.zeros(shape, np.int32)
+    for shard, counts in by_shard.applyInArrow(add_up, schema).collect():
+        totals.reshape(_COUNT_SHARDS, -1)[shard] = np.frombuffer(counts, np.int32)
     return totals
 
 
@@ -160,7 +170,7 @@ def _present(texts: pa.Array, features: np.ndarray, settings: ToxicitySettings)
     return [features.searchsorted(np.unique(found[wanted.take(found)])) for found in ngrams]
 
 
-def _scaled_vectors(
+def _scaled_sets(
     examples: DataFrame, features: np.ndarray, ratios: np.ndarray, settings: ToxicitySettings
 ) -> DataFrame:
     @F.arrow_udf("array<struct<position: int, value: double>>")
@@ -170,5 +180,4 @@ def _scaled_vectors(
         entries = pa.StructArray.from_arrays([places, ratios[places]], ["position", "value"])
         return as_lists(entries, [len(found) for found in present])
 
-    stored = store(examples.select("label", scaled("text").alias("entries")))
-    return stored.select("label", sparse_vector(len(features), F.col("entries")).alias("features"))
+    return store(examples.select("label", scaled("text").alias("entries")))

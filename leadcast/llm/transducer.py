@@ -93,7 +93,7 @@ class Normaliser:
 
 
 class PairAcceptor:
-    """Which BPE pieces may follow each other, decided from how each is merged from its characters."""
+    """Which BPE pieces may follow each other, by how each is merged from its characters."""
 
     def __init__(self, ids: Mapping[str, int], scores: np.ndarray) -> None:
         if not set("".join(ids)) <= ids.keys():
@@ -158,7 +158,9 @@ class PieceTransducer:
 
         self._unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
         self._byte_ids = {
-            int(piece.text[1:-1], 16): n for n, piece in enumerate(model.pieces) if piece.kind == BYTE
+            int(
+                piece.text[1:-1], 16
+            ): n for n, piece in enumerate(model.pieces) if piece.kind == BYTE
         }
         self._weights = np.ones(len(scores)) if self._pairs else -scores.astype(float)
         self._weights[self._unknown] = self._weights[list(ids.values())].max() + _UNKNOWN_PENALTY
@@ -182,7 +184,7 @@ class PieceTransducer:
         return encoded
 
     def _shortest_paths(self, words: list[str]) -> list[bytes]:
-        """Each word's ids, as bytes. A word has a node before each character, and one at its end."""
+        """Each word's ids, as bytes. A word has a node before each character and at its end."""
         node_counts = np.fromiter(map(len, words), int) + 1
         final_nodes = np.cumsum(node_counts) - 1
         codes = _code_points(" ".join([*words, ""])).copy()
@@ -233,7 +235,7 @@ class PieceTransducer:
     def _fall_back(
         self, nodes: np.ndarray, ids: np.ndarray, codes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Spell out unknown characters as bytes; without byte pieces, a run is one unknown piece."""
+        """Spell unknown characters in bytes; without byte pieces, a run is one unknown piece."""
         unknown = np.flatnonzero(ids == self._unknown)
         if not self._byte_ids:
             following = unknown[1:][np.diff(nodes[unknown]) == 1]

@@ -45,7 +45,7 @@ def filter_urls(
             to be a page. Scheme, fragment and the host's case do not matter, and an alias with a
             null or malformed end is ignored.
     """
-    links = aliases.select(url_address(F.col("url")).alias("a"), url_address(F.col("target")).alias("b"))
+    links = aliases.select(url_address(F.col("url")), url_address(F.col("target"))).toDF("a", "b")
     members = connected_components(links).withColumn("url", F.concat(F.lit("://"), "node"))
     blocked_classes = (
         match_rules(members, rules)
@@ -53,14 +53,17 @@ def filter_urls(
         .agg(F.min("rule").alias("class_rule"), F.bool_and(F.col("verdict") == BLOCK).alias("bad"))
         .where("bad")
     )
-    blocked = salted_join(members, blocked_classes, ["component"], "inner", ["node"])
+    in_blocked_class = salted_join(members, blocked_classes, ["component"], "inner", ["node"])
+    blocked = store(in_blocked_class.select("node", "class_rule"))
 
     judged = match_rules(pages, rules, url_column).select(
         F.struct("*").alias("row"), F.col(url_column).alias("url")
     )
     # One URL may have been fetched a great many times, and then only the rest of the row varies.
-    spread = judged.withColumns({"node": url_address(F.col("url")), "draw": F.hash(F.to_json("row"))})
-    joined = lookup_join(spread, store(blocked.select("node", "class_rule")), ["node"], "left", ["draw"])
+    spread = judged.withColumns(
+        {"node": url_address(F.col("url")), "draw": F.hash(F.to_json("row"))}
+    )
+    joined = lookup_join(spread, blocked, ["node"], "left", ["draw"])
     inherited = F.when(F.col("row.rule").isNull(), F.col("class_rule"))
     by_class = F.when(inherited.isNull(), ALLOW).otherwise(BLOCK)
     return unpacked(
@@ -79,7 +82,9 @@ def match_rules(rows: DataFrame, rules: DataFrame, url_column: str = "url") -> D
     """
     host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(host, path)
-    entry = F.struct(F.length(name), F.col("verdict") == ALLOW, name.alias("rule"), path.alias("path"), "verdict")
+    entry = F.struct(
+        F.length(name), F.col("verdict") == ALLOW, name.alias("rule"), path.alias("path"), "verdict"
+    )
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     by_suffix = usable.select(host.alias("suffix"), entry.alias("entry"))
     depth = usable.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
@@ -89,8 +94,9 @@ def match_rules(rows: DataFrame, rules: DataFrame, url_column: str = "url") -> D
         F.struct("*").alias("row"), url_host(url).alias("host"), url_path(url).alias("path")
     )
     suffixes = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)))
-    hosts = parsed.select("host").distinct().withColumn("suffix", F.explode(F.array_distinct(suffixes)))
-    fitting = lookup_join(hosts, by_suffix, ["suffix"], "inner", ["host"])
+    hosts = parsed.select("host").distinct()
+    endings = hosts.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
+    fitting = lookup_join(endings, by_suffix, ["suffix"], "inner", ["host"])
     by_host = fitting.groupBy("host").agg(F.collect_set("entry").alias("entries"))
 
     best = F.array_max(F.filter("entries", lambda rule: F.col("path").startswith(rule["path"])))
@@ -99,7 +105,9 @@ def match_rules(rows: DataFrame, rules: DataFrame, url_column: str = "url") -> D
     return unpacked(matched, {added: F.col(source) for added, source in found.items()})
 
 
-def declared_aliases(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
+def declared_aliases(
+    pages: DataFrame, url_column: str = "url", html_column: str = "html"
+) -> DataFrame:
     """Each page's ``url`` with the ``target`` of each canonical link and meta refresh in its HTML.
 
     Relative targets are resolved against the page. Null HTML and empty targets declare nothing.

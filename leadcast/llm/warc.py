@@ -100,8 +100,9 @@ def write_warc(
     are ``revisit`` records that refer to it. Null ids count as the smallest, and rows that tie for
     the largest are all responses.
 
-    Null HTML is an empty payload. A null URL is written as ``about:invalid``, and spaces and control
-    characters in URLs are percent-encoded. Other columns are ignored. No rows give no archives.
+    Null HTML is an empty payload. A null URL is written as ``about:invalid``, and spaces and
+    control characters in URLs are percent-encoded. Other columns are ignored. No rows give no
+    archives.
     """
     spark = pages.sparkSession
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
