@@ -19,6 +19,7 @@ from leadcast.llm.arrays import as_lists, list_lengths
 from leadcast.llm.frames import in_small_batches, utf8
 from leadcast.llm.piece_model import BYTE, CONTROL, UNKNOWN, Piece, PieceModel
 from leadcast.llm.transducer import SPACE, PieceTransducer
+from leadcast.operators.projection import computed_once
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -53,7 +54,7 @@ class Tokenizer:
             ids = transducer.encode([_as_text(text) for text in texts.to_pylist()])
             return as_lists(np.concatenate(ids), [len(own) for own in ids])
 
-        return in_small_batches(docs).withColumn(ids_column, encode_pieces(utf8(text_column)))
+        return computed_once(in_small_batches(docs), ids_column, encode_pieces(utf8(text_column)))
 
     def decode(
         self, docs: DataFrame, ids_column: str = "token_ids", text_column: str = "text"

@@ -18,7 +18,7 @@ from leadcast.llm import piece_model, queries
 from leadcast.llm.piece_model import Piece, PieceModel
 from leadcast.llm.tokenizer import DEFAULT_MODEL, Tokenizer
 from leadcast.llm.transducer import PieceTransducer
-from tests.llm.corpus import assert_clashes_survive, documents, prose, with_clashes
+from tests.llm.corpus import assert_clashes_survive, documents, plan_of, prose, with_clashes
 from tests.support import assert_same_rows, data_dir, records, sql_result, table, tuples
 
 ODD_TEXTS = [
@@ -69,7 +69,9 @@ def transducer(public):
 def test_the_supplied_documents_encode_exactly_and_decode_back(spark, library):
     folder = data_dir("sf0.01")
     texts = dict(tuples(sql_result("SELECT doc_id, text FROM documents", folder)))
-    rows = records(queries.encoded_documents(spark, folder))
+    encoded = queries.encoded_documents(spark, folder)
+    assert plan_of(encoded).count("encode_pieces") == 1
+    rows = records(encoded)
     expected = {doc_id: library.encode(text) for doc_id, text in texts.items()}
     assert {row["doc_id"]: row["token_ids"] for row in rows} == expected
     assert all(row["round_trip"] and row["n_tokens"] == len(row["token_ids"]) for row in rows)
