@@ -210,7 +210,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = build_parser().parse_args(arguments)
     if given.run is None:
         for name, function in sorted(all_queries().items()):
-            print(f"{name:28}{function.__doc__.splitlines()[0]}")
+            print(f"{name:29} {function.__doc__.splitlines()[0]}")
         return 0
     spark = SparkSession.getActiveSession() or build_session()
     try:

@@ -32,9 +32,9 @@ DATA_FILE_NAME = r"\Aga_(sessions|hits)_new_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json\z
 ALL_FIELDS = (*schemas.SESSION_RECORD.names, *schemas.HIT_RECORD.names)
 SCORING_FIELDS = (*schemas.SESSION_INPUTS, *schemas.HIT_INPUTS)
 
-REJECTS = schema_of(*schemas.RECORD_ORIGIN, reason=STRING, content=STRING)
+REJECTS = schema_of(*schemas.RECORD_ORIGIN, file_kind=STRING, reason=STRING, content=STRING)
 
-_FILE_FACTS = schema_of(*REJECTS, file_kind=STRING, status=STRING, record_count=BIGINT)
+_FILE_FACTS = schema_of(*REJECTS, status=STRING, record_count=BIGINT)
 _BINARY_FILE = schema_of(
     path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=T.BinaryType()
 )
