@@ -1,9 +1,9 @@
 """First-order Markov chains, estimated from observed walks that end as won or lost.
 
 The shares of the moves form a matrix, which is kept as a table of square tiles. Blocks of states
-are eliminated in turn (Kleene's algorithm): each round adds to every tile the walks that pass
+are eliminated in turn (Kleene's algorithm): each step adds to every tile the walks that pass
 through one more block. In the end a cell holds the expected number of arrivals at its column in a
-walk from its row. There is one round per block however long the walks are, and since nothing is
+walk from its row. There is one step per block however long the walks are, and since nothing is
 ever subtracted, what cannot be reached stays exactly 0.
 """
 

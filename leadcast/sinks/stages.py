@@ -45,12 +45,16 @@ class Staging:
 def fingerprint(spark: SparkSession, source: str | DataFrame) -> str:
     """A digest that changes when an input does.
 
-    For a path it covers the names, sizes and times of the files, which are not opened. For a table
-    it covers the rows, in any order, and costs one scan.
+    For a path, or a table that is read from files as it is, it covers the names, sizes and times of
+    the files, whose rows are not read. For any other table it covers the rows, in any order, and
+    costs one scan.
     """
     rows = source
     if isinstance(source, str):
         rows = spark.read.format("binaryFile").load(source).drop("content")
+    elif _is_file_scan(source):
+        described = ("file_path", "file_size", "file_modification_time")
+        rows = source.select(*(source.metadataColumn("_metadata")[f].alias(f) for f in described))
     hashed = F.xxhash64(*rows.columns).cast("decimal(28, 0)")
     return digest(tuple(rows.agg(F.count("*"), F.sum(hashed)).first()))
 
@@ -58,3 +62,8 @@ def fingerprint(spark: SparkSession, source: str | DataFrame) -> str:
 def digest(value: object) -> str:
     """A short name for a value whose ``repr`` is the same in every process."""
     return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
+
+
+def _is_file_scan(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().analyzed()
+    return plan.nodeName() == "LogicalRelation" and len(rows._jdf.inputFiles()) > 0

@@ -100,9 +100,16 @@ def test_fingerprints_follow_content_and_files(spark, tmp_path):
     assert of("a", "a", "b") != of("a", "b", "b")
     export = tmp_path / "export.csv"
     export.write_text("a")
-    before = fingerprint(spark, str(export))
+
+    def by_path_and_as_table() -> set[str]:
+        return {
+            fingerprint(spark, source) for source in (str(export), spark.read.text(str(export)))
+        }
+
+    before = by_path_and_as_table()
+    assert by_path_and_as_table() == before
     export.write_text("ab")
-    assert fingerprint(spark, str(export)) != before
+    assert not by_path_and_as_table() & before
 
 
 def test_a_day_written_by_many_tasks_is_one_json_object(spark, as_if_large, tmp_path):
