@@ -17,10 +17,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadcast.llm.frames import KEY, keyed, store, unpacked
+from leadcast.operators.projection import computed_once
 from leadcast.operators.skew import lookup_join
 
 _BISECTIONS = 60
@@ -93,11 +94,10 @@ def mix_sources(
             # In a struct, a null source joins like any other.
             "origin": F.struct(row[source_column].alias("source")),
             "block": F.pmod(F.xxhash64(F.lit(settings.seed), *KEY), F.lit(block_count)),
-            "n_tokens": F.greatest(tokens.cast("long"), F.lit(0)),
         }
     )
-    summed = rows.groupBy("origin", "block").agg(F.sum("n_tokens").alias("block_tokens"))
-    blocks = store(summed.where("block_tokens > 0"))
+    rows = computed_once(rows, "n_tokens", tokens.cast("long")).where("n_tokens > 0")
+    blocks = store(rows.groupBy("origin", "block").agg(F.sum("n_tokens").alias("block_tokens")))
     exponent, sources = _weigh(
         blocks.groupBy("origin").agg(F.sum("block_tokens").alias("tokens")), settings
     )
@@ -177,7 +177,7 @@ def _draw(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
         rows.withColumn("offset", _sum_before("n_tokens", order))
         .join(plan, ["origin", "block"])
         .select("*", F.inline("visits"))
-        .where((F.col("n_tokens") > 0) & (middle < F.col("budget")))
+        .where(middle < F.col("budget"))
     )
     added = {
         "epoch": F.col("epoch"),
@@ -188,5 +188,5 @@ def _draw(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     return unpacked(drawn, added)
 
 
-def _sum_before(column: str, order) -> Column:
+def _sum_before(column: str, order: WindowSpec) -> Column:
     return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)

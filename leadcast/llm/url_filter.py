@@ -63,7 +63,7 @@ def filter_urls(
     spread = judged.withColumns(
         {"node": url_address(F.col("url")), "draw": F.hash(F.to_json("row"))}
     )
-    joined = lookup_join(spread, blocked, ["node"], "left", ["draw"])
+    joined = salted_join(spread, blocked, ["node"], "left", ["draw"])
     inherited = F.when(F.col("row.rule").isNull(), F.col("class_rule"))
     by_class = F.when(inherited.isNull(), ALLOW).otherwise(BLOCK)
     return unpacked(
