@@ -56,10 +56,8 @@ def _fit(
 ) -> tuple[np.ndarray, float]:
     """The odds ratios by the ``position`` of their level, and the odds of the intercept."""
     listed = rows.select("example", F.col("is_action").alias("label"), category_levels())
-    ones = F.collect_list(F.struct("position", F.lit(1.0).alias("value"))).alias("entries")
     positioned = lookup_join(listed, levels, _LEVEL, "inner", ["example"])
-    examples = materialize(positioned.groupBy("example", "label").agg(ones).drop("example"))
-    coefficients, intercept = fit_logistic(
-        examples, levels.count(), 2 * penalty * sum(sizes), 1e-12
-    )
+    sets = positioned.groupBy("example", "label").agg(F.collect_list("position").alias("positions"))
+    examples, unscaled = materialize(sets.drop("example")), np.ones(levels.count())
+    coefficients, intercept = fit_logistic(examples, unscaled, 2 * penalty * sum(sizes), 1e-12)
     return np.exp(coefficients), float(np.exp(intercept))

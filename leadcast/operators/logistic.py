@@ -1,4 +1,4 @@
-"""Ridge logistic regression on sparse inputs whose scale has a meaning.
+"""Ridge logistic regression on sets of features whose scale has a meaning.
 
 ``pyspark.ml`` searches in a space in which each input is divided by its standard deviation, even if
 the penalty is not. A rare input's penalty is so steep there that the fit needs thousands of passes.
@@ -8,61 +8,82 @@ tree-reduced total comes back.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from leadcast.operators.skew import task_count
 
 _REMEMBERED_STEPS = 20
+# A pass is short, so small inputs run best on few tasks.
+_ENTRIES_PER_TASK = (1_000_000, 30_000_000)
+_SUMS_PER_REDUCER = 32
 
 
 def fit_logistic(
-    examples: DataFrame, width: int, penalty: float, tolerance: float, max_passes: int = 1_000
+    examples: DataFrame,
+    scales: np.ndarray,
+    penalty: float,
+    tolerance: float,
+    max_passes: int = 1_000,
 ) -> tuple[np.ndarray, float]:
     """The coefficients and the free intercept that minimise the penalised sum of log losses.
 
     Args:
-        examples: Stored rows of both classes, with a ``label`` of 0 or 1 and ``entries``, an array
-            of ``struct<position, value>`` with positions below ``width``.
+        examples: Stored rows of both classes, with a ``label`` of 0 or 1 and the ``positions`` of
+            the features that they have.
+        scales: Each feature's value in the rows that have it. It is 0 in all others.
         penalty: The weight of half the sum of squared coefficients.
         tolerance: The fit ends when a step promises to lower the objective by less than this share.
     """
+    entries = examples.agg(F.sum(F.size("positions"))).first()[0]
+    tasks = task_count(examples, entries, *_ENTRIES_PER_TASK)
+    depth = max(1, math.ceil(math.log(tasks, _SUMS_PER_REDUCER)))
+    blocks = _blocks(examples.coalesce(tasks)).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"block": [batch.cast(layout).serialize().to_pybytes()]})
-
-    def unpack(row) -> tuple[np.ndarray, ...]:
-        labels, entries = pa.ipc.read_record_batch(row.block, layout).columns
-        parts = (labels, entries.value_parent_indices().cast("int32"), *entries.flatten().flatten())
-        return tuple(part.to_numpy() for part in parts)
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, intercept = point[:-1] * scales, point[-1]
 
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         def gradient_and_loss(block: tuple[np.ndarray, ...]) -> np.ndarray:
-            labels, rows, positions, values = block
-            margins = weights[-1] + np.bincount(rows, values * weights[positions], len(labels))
+            labels, sizes, positions = block
+            rows = np.arange(len(labels)).repeat(sizes)
+            margins = intercept + np.bincount(rows, weights[positions], len(labels))
             softplus = np.logaddexp(0, margins)
             errors = np.exp(margins - softplus) - labels
-            slopes = np.bincount(positions, values * errors[rows], width)
+            slopes = np.bincount(positions, errors[rows], len(weights))
             return np.r_[slopes, errors.sum(), (softplus - labels * margins).sum()]
 
-        summed = blocks.map(gradient_and_loss).treeReduce(operator.add)
-        pull = penalty * np.r_[weights[:-1], 0]
-        return summed[-1] + pull @ weights / 2, summed[:-1] + pull
+        summed = blocks.map(gradient_and_loss).treeReduce(operator.add, depth)
+        pull = penalty * np.r_[point[:-1], 0]
+        return summed[-1] + pull @ point / 2, summed[:-1] * np.r_[scales, 1] + pull
 
-    entry = pa.struct({"position": pa.int32(), "value": pa.float64()})
-    layout = pa.schema({"label": pa.float64(), "entries": pa.list_(entry)})
-    packed = examples.select(*layout.names).mapInArrow(pack, "block binary")
-    blocks = packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        weights = _minimise(objective, np.zeros(width + 1), tolerance, max_passes)
+        best = _minimise(objective, np.zeros(len(scales) + 1), tolerance, max_passes)
     finally:
         blocks.unpersist()
-    return weights[:-1], float(weights[-1])
+    return best[:-1], float(best[-1])
+
+
+def _blocks(examples: DataFrame) -> RDD:
+    """Batches of labels, set sizes and positions as arrays, which a pass need not convert again."""
+    layout = pa.schema({"label": pa.float64(), "positions": pa.list_(pa.int32())})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": [batch.cast(layout).serialize().to_pybytes()]})
+
+    def unpack(row: Row) -> tuple[np.ndarray, ...]:
+        labels, sets = pa.ipc.read_record_batch(row.block, layout).columns
+        return labels.to_numpy(), sets.value_lengths().to_numpy(), sets.flatten().to_numpy()
+
+    return examples.select(*layout.names).mapInArrow(pack, "block binary").rdd.map(unpack)
 
 
 def _minimise(
