@@ -24,7 +24,7 @@ from leadcast.operators.logistic import fit_logistic
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Copies and templates make texts depend on each other, so no count gives a surer ratio than this.
-_LEAST_VARIANCE = 0.02
+_LEAST_VARIANCE = 0.1
 _COUNT_SHARDS = 256
 _TOLERANCE = 1e-3
 
@@ -90,9 +90,9 @@ def fit_toxicity_model(
         odds = (sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 2)
         return ToxicityModel(settings, features, np.zeros(0), math.log(odds))
 
-    scaled = _scaled_sets(examples, features, ratios[features], settings)
+    sets = _feature_sets(examples, features, settings)
     coefficients, intercept = fit_logistic(
-        scaled, len(features), settings.penalty, _TOLERANCE, settings.max_passes
+        sets, ratios[features], settings.penalty, _TOLERANCE, settings.max_passes
     )
     return ToxicityModel(settings, features, coefficients * ratios[features], intercept)
 
@@ -155,29 +155,34 @@ def _texts_per_feature(examples: DataFrame, settings: ToxicitySettings) -> np.nd
         return pa.table({"shard": parts["shard"][:1], "counts": [total.tobytes()]})
 
     schema = "shard long, counts binary"
-    by_shard = examples.mapInArrow(partition_counts, schema).groupBy("shard")
+    # Every task sends a whole table of counts, so there is no more than one for each core.
+    per_core = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+    by_shard = per_core.mapInArrow(partition_counts, schema).groupBy("shard")
     totals = np.zeros(shape, np.int32)
-    for shard, counts in by_shard.applyInArrow(add_up, schema).collect():
+    for shard, counts in store(by_shard.applyInArrow(add_up, schema)).collect():
         totals.reshape(_COUNT_SHARDS, -1)[shard] = np.frombuffer(counts, np.int32)
     return totals
 
 
-def _present(texts: pa.Array, features: np.ndarray, settings: ToxicitySettings) -> list[np.ndarray]:
-    """For each text, the places in the sorted ``features`` of those that it has."""
-    wanted = np.zeros(2**settings.hash_bits, bool)
-    wanted[features] = True
-    ngrams = (ngram_features(text, settings) for text in texts.to_pylist())
-    return [features.searchsorted(np.unique(found[wanted.take(found)])) for found in ngrams]
+def _present(
+    texts: pa.Array, features: np.ndarray, settings: ToxicitySettings
+) -> Iterator[np.ndarray]:
+    """For each text, the places in ``features`` of those that it has, each once."""
+    places = np.full(2**settings.hash_bits, -1, np.int32)
+    places[features] = np.arange(len(features))
+    wanted = places >= 0
+    for text in texts.to_pylist():
+        ngrams = ngram_features(text, settings)
+        found = np.sort(places.take(ngrams[wanted.take(ngrams)]))
+        yield found[np.diff(found, prepend=-1) > 0]
 
 
-def _scaled_sets(
-    examples: DataFrame, features: np.ndarray, ratios: np.ndarray, settings: ToxicitySettings
+def _feature_sets(
+    examples: DataFrame, features: np.ndarray, settings: ToxicitySettings
 ) -> DataFrame:
-    @F.arrow_udf("array<struct<position: int, value: double>>")
-    def scaled(texts: pa.Array) -> pa.Array:
-        present = _present(texts, features, settings)
-        places = np.concatenate(present).astype(np.int32)
-        entries = pa.StructArray.from_arrays([places, ratios[places]], ["position", "value"])
-        return as_lists(entries, [len(found) for found in present])
-
-    return store(examples.select("label", scaled("text").alias("entries")))
+    @F.arrow_udf("array<int>")
+    def positions(texts: pa.Array) -> pa.Array:
+        present = list(_present(texts, features, settings))
+        return as_lists(np.concatenate(present), [len(found) for found in present])
+
+    return store(examples.select("label", positions("text").alias("positions")))
