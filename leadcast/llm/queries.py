@@ -90,7 +90,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
-    return encode_and_verify(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return Tokenizer.load().encode_and_verify(docs).drop("text")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,15 +120,6 @@ def judge_pages(pages: DataFrame, redirects: DataFrame | None = None) -> DataFra
     return filter_urls(pages.select("page_id", "url"), rules, aliases).drop("url")
 
 
-def encode_and_verify(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``token_ids``, ``n_tokens`` and ``round_trip`` in place of the text."""
-    tokenizer = Tokenizer.load()
-    decoded = tokenizer.decode(tokenizer.encode(docs), text_column="round_trip")
-    is_intact = F.col("round_trip") == F.coalesce("text", F.lit(""))
-    checked = decoded.withColumns({"round_trip": is_intact, "n_tokens": F.size("token_ids")})
-    return checked.drop("text")
-
-
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select(
         "doc_id",

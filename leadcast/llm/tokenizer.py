@@ -26,12 +26,34 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
+class BatchCodec:
+    """The part of a tokenizer that runs in tasks, between Arrow arrays of texts and of ids."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._transducer = PieceTransducer(model)
+        self._surfaces = pa.array([_surface(piece, model) for piece in model.pieces], pa.binary())
+        self._unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
+        repeats = "*" if model.remove_extra_spaces else f"{{0,{model.add_dummy_prefix:d}}}"
+        self._added_prefix = re.compile(SPACE + repeats)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        ids = self._transducer.encode([_as_text(text) for text in texts.to_pylist()])
+        return as_lists(np.concatenate(ids), [len(own) for own in ids])
+
+    def decode(self, id_lists: pa.ListArray) -> pa.Array:
+        ids = id_lists.flatten().fill_null(self._unknown).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
+        joined = pc.binary_join(as_lists(self._surfaces.take(ids), list_lengths(id_lists)), b"")
+        marked = map(_as_text, joined.to_pylist())
+        texts = (text[self._added_prefix.match(text).end() :] for text in marked)
+        return pa.array([text.replace(SPACE, " ") for text in texts], pa.string())
+
+
 class Tokenizer:
     """A unigram or BPE model, ready to be applied to tables."""
 
     def __init__(self, model: PieceModel) -> None:
-        self.model = model
-        self._transducer = PieceTransducer(model)
+        self._codec = BatchCodec(model)
 
     @classmethod
     def load(cls, path: str | None = None) -> Tokenizer:
@@ -47,12 +69,11 @@ class Tokenizer:
         Null and empty texts have no ids. Invalid UTF-8 is read as U+FFFD, and the names of control
         pieces are ordinary text. A column that has the new one's name already is replaced.
         """
-        transducer = self._transducer
+        codec = self._codec
 
         @F.arrow_udf("array<int>")
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            ids = transducer.encode([_as_text(text) for text in texts.to_pylist()])
-            return as_lists(np.concatenate(ids), [len(own) for own in ids])
+            return codec.encode(texts)
 
         return computed_once(in_small_batches(docs), ids_column, encode_pieces(utf8(text_column)))
 
@@ -64,23 +85,32 @@ class Tokenizer:
         A null list gives an empty text. Control pieces give nothing, an id that is null or not in
         the vocabulary reads as the unknown piece, and each byte that is no UTF-8 as U+FFFD.
         """
-        model = self.model
-        surfaces = pa.array([_surface(piece, model) for piece in model.pieces], pa.binary())
-        unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
-        repeats = "*" if model.remove_extra_spaces else f"{{0,{model.add_dummy_prefix:d}}}"
-        added_prefix = re.compile(SPACE + repeats)
+        codec = self._codec
 
         @F.arrow_udf("string")
         def decode_pieces(id_lists: pa.Array) -> pa.Array:
-            ids = id_lists.flatten().fill_null(unknown).to_numpy()
-            ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown)
-            joined = pc.binary_join(as_lists(surfaces.take(ids), list_lengths(id_lists)), b"")
-            marked = map(_as_text, joined.to_pylist())
-            texts = [text[added_prefix.match(text).end() :].replace(SPACE, " ") for text in marked]
-            return pa.array(texts, pa.string())
+            return codec.decode(id_lists)
 
         return in_small_batches(docs).withColumn(text_column, decode_pieces(ids_column))
 
+    def encode_and_verify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """As :meth:`encode`, with ``n_tokens``, and in ``round_trip`` whether the text comes back.
+
+        Both directions run in one Python worker, so the ids are handed over only once.
+        """
+        codec = self._codec
+
+        @F.arrow_udf("ids array<int>, is_intact boolean")
+        def encode_pieces(texts: pa.Array) -> pa.Array:
+            ids = codec.encode(texts)
+            is_intact = pc.equal(codec.decode(ids).cast(texts.type), texts)
+            return pa.StructArray.from_arrays([ids, is_intact], ["ids", "is_intact"])
+
+        both = encode_pieces(utf8(text_column))
+        return in_small_batches(docs).withColumns(
+            {"token_ids": both.ids, "n_tokens": F.size(both.ids), "round_trip": both.is_intact}
+        )
+
 
 def _surface(piece: Piece, model: PieceModel) -> bytes:
     if piece.kind == BYTE:

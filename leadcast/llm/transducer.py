@@ -32,6 +32,7 @@ _END_OF_WORD = 0x110000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_CHARACTERS = 3_000_000
+_WORDS_PER_LATTICE = 16_384
 
 
 class Trie:
@@ -174,9 +175,10 @@ class PieceTransducer:
         """The piece ids of each text."""
         normalised = map(self._normaliser, texts)
         words = [_WORD.findall(text) if self._by_word else [text] for text in normalised]
-        new = list(set(chain.from_iterable(words)).difference(self._paths))
-        if new:
-            self._paths.update(zip(new, self._shortest_paths(new)))
+        new = sorted(set(chain.from_iterable(words)).difference(self._paths), key=len)
+        for start in range(0, len(new), _WORDS_PER_LATTICE):
+            together = new[start : start + _WORDS_PER_LATTICE]
+            self._paths.update(zip(together, self._shortest_paths(together)))
         encoded = [np.frombuffer(b"".join(map(self._paths.get, own)), np.int32) for own in words]
         self._remembered += sum(map(len, new))
         if self._remembered > _REMEMBERED_CHARACTERS:
