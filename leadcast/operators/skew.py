@@ -42,8 +42,9 @@ def salted_join(
 ) -> DataFrame:
     """The result of ``rows.join(lookup, on, how)``, with hot keys of ``rows`` spread over tasks.
 
-    Only the lookup rows of hot keys are copied. The salt is a hash of the row's own values, so a
-    retried task sends each row to the same place again.
+    Hot keys are looked for right away, and only their lookup rows are copied. Without any, no salt
+    is added, so a side that is already partitioned by the key is not shuffled again. The salt is a
+    hash of the row's own values, so a retried task sends each row to the same place again.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -57,7 +58,12 @@ def salted_join(
     on = list(on)
     if counts is None:
         counts = _estimated_counts(rows if sized_like is None else sized_like, on, spread_by)
-    hot = F.broadcast(_largest(counts, on))
+    largest = _largest(counts, on)
+    found = largest.toArrow()
+    if not found.num_rows:
+        return rows.join(lookup, on, how)
+
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found, largest.schema))
     slices = F.coalesce(F.col("_slices"), F.lit(1))
     spread = F.xxhash64(*spread_by)
     # Rows with a null key match nothing, so they can go anywhere.

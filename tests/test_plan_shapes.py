@@ -35,6 +35,12 @@ def test_all_rate_families_share_one_narrow_scan_and_one_shuffle(spark, monkeypa
     assert "partial_sum" in plan
 
 
+def test_the_feature_table_shuffles_sessions_labels_and_rates_once_each(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(features.session_features(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_dense_rates_are_filled_in_after_the_last_shuffle(spark, as_if_large):
     plan = plan_of(features.densify_rates(spark, data_dir("sf0.001")))
     above, below = plan.split("Exchange", 1)
