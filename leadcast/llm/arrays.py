@@ -26,8 +26,3 @@ def as_matrix(lists: pa.ListArray | pa.ChunkedArray, width: int = 1) -> np.ndarr
     matrix = np.zeros((len(lists), lengths.max(initial=width)), values.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
-
-
-def offsets_within(lengths: np.ndarray) -> np.ndarray:
-    """For stretches of these lengths, laid end to end, each element's place in its stretch."""
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)

@@ -10,7 +10,8 @@ It is the cascade of three machines:
   (Berglund, Martens and van der Merwe, CIAA 2024), so every other pair weighs infinity.
 
 Composing a text with them gives a lattice, whose shortest path in the tropical semiring (min, +)
-is the encoding. The lattices of many words are built and solved together, as arrays.
+is the encoding. Every path passes through the *joints*, the nodes that no arc jumps over. So the
+stretches between them, of many words at once, are solved side by side as arrays.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 
-from leadcast.llm.arrays import offsets_within
 from leadcast.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
 
 SPACE = "▁"
@@ -33,6 +33,7 @@ _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_CHARACTERS = 3_000_000
 _WORDS_PER_LATTICE = 16_384
+_FEW_PAIRS, _REMEMBERED_PAIRS = 64, 100_000
 
 
 class Trie:
@@ -100,6 +101,7 @@ class PairAcceptor:
         if not set("".join(ids)) <= ids.keys():
             raise ValueError("Every character of a BPE piece must be a piece itself")
         self._size = len(scores)
+        self._known: dict[int, bool] = {}
         merges = {
             ids[text[:cut]] * self._size + ids[text[cut:]]: scores[piece]
             for text, piece in ids.items()
@@ -117,7 +119,19 @@ class PairAcceptor:
 
     def accepts(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether both pieces of each pair are complete before any merge across their border."""
-        occurrences, pairs = pd.factorize(left.astype(np.int64) * self._size + right)
+        pairs = left.astype(np.int64) * self._size + right
+        if len(pairs) > _FEW_PAIRS:
+            occurrences, distinct = pd.factorize(pairs)
+            return self._replay(distinct)[occurrences]
+        # A long stretch without a joint asks about the same few pairs at every character.
+        asked = pairs.tolist()
+        if not self._known.keys() >= set(asked):
+            if len(self._known) > _REMEMBERED_PAIRS:
+                self._known.clear()
+            self._known.update(zip(asked, self._replay(pairs)))
+        return np.fromiter(map(self._known.get, asked), bool)
+
+    def _replay(self, pairs: np.ndarray) -> np.ndarray:
         i, j = (piece * self._step.shape[1] for piece in np.divmod(pairs, self._size))
         accepted, undecided = np.zeros(len(pairs), bool), np.arange(len(pairs))
         while len(undecided):
@@ -130,7 +144,7 @@ class PairAcceptor:
             accepted[undecided[holds & complete]] = True
             left_first, going = on_left >= on_right, np.flatnonzero(holds & ~complete)
             undecided, i, j = undecided[going], (i + left_first)[going], (j + ~left_first)[going]
-        return accepted[occurrences]
+        return accepted
 
     def _trace(self, text: str, ids: Mapping[str, int], scores: np.ndarray) -> bool:
         """Record how a piece's characters are merged, and say whether that gives the piece."""
@@ -191,10 +205,16 @@ class PieceTransducer:
         final_nodes = np.cumsum(node_counts) - 1
         codes = _code_points(" ".join([*words, ""])).copy()
         codes[final_nodes] = _END_OF_WORD
-        came_from, piece_into = self._relax(self._lattice(codes), offsets_within(node_counts))
-
-        on_path, nodes = np.zeros(len(codes), bool), final_nodes
-        while len(nodes := nodes[came_from[nodes] >= 0]):
+        arcs = self._lattice(codes)
+        jumping = np.bincount(
+            arcs[0] + 1, None, len(codes)
+        ) - np.bincount(arcs[1], None, len(codes))
+        is_joint = np.cumsum(jumping) == 0
+        came_from, piece_into = self._relax(arcs, is_joint)
+
+        on_path = is_joint & (came_from >= 0)
+        nodes = came_from[on_path]
+        while len(nodes := nodes[~is_joint[nodes]]):
             on_path[nodes] = True
             nodes = came_from[nodes]
         nodes, ids = self._fall_back(np.flatnonzero(on_path), piece_into[on_path], codes)
@@ -211,24 +231,25 @@ class PieceTransducer:
         arcs.insert(0, (starts, starts + 1, np.full_like(starts, self._unknown)))
         return [np.concatenate(column) for column in zip(*arcs)]
 
-    def _relax(self, arcs: list[np.ndarray], depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _relax(self, arcs: list[np.ndarray], is_joint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each node, the start and piece of the last arc of its shortest path.
 
         One path per node is enough, since the pair acceptor lets only one reach it. Of equal
         paths, that with the longest last piece wins.
         """
-        end_depths = depths.astype(np.min_scalar_type(depths.max()))[arcs[1]]
-        layers = np.split(np.argsort(end_depths, kind="stable"), np.cumsum(np.bincount(end_depths)))
-        distance = np.where(depths == 0, 0.0, np.inf)
-        came_from = np.full(len(depths), -1, np.int32)
-        piece_into = np.full(len(depths), self._unknown, np.int32)
-        for layer in layers:
+        nodes = np.arange(len(is_joint))
+        since_joint = nodes - np.maximum.accumulate(nodes * is_joint)
+        depths = since_joint.astype(np.min_scalar_type(since_joint.max()))[arcs[1] - 1]
+        distance = np.full(len(nodes), np.inf)
+        came_from = np.full(len(nodes), -1, np.int32)
+        piece_into = np.full(len(nodes), self._unknown, np.int32)
+        for layer in np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))):
             starts, ends, pieces = (column[layer] for column in arcs)
-            through = distance[starts] + self._weights[pieces]
+            through, inner = self._weights[pieces], np.flatnonzero(~is_joint[starts])
+            through[inner] += distance[starts[inner]]
             if self._pairs:
-                before = piece_into[starts]
-                paired = np.flatnonzero((before != self._unknown) & (pieces != self._unknown))
-                through[paired[~self._pairs.accepts(before[paired], pieces[paired])]] = np.inf
+                is_accepted = self._pairs.accepts(piece_into[starts[inner]], pieces[inner])
+                through[inner[~is_accepted]] = np.inf
             np.minimum.at(distance, ends, through)
             best = np.flatnonzero(through == distance[ends])
             came_from[ends[best]], piece_into[ends[best]] = starts[best], pieces[best]

@@ -78,7 +78,7 @@ def test_the_supplied_documents_encode_exactly_and_decode_back(spark, library):
 
 
 def test_odd_rows_encode_and_decode_like_the_library(spark, library):
-    texts = [None, *ODD_TEXTS, "twice", "twice", prose("long", 100_000)]
+    texts = [None, *ODD_TEXTS, "twice", "twice", prose("long", 100_000), "没有空格" * 100_000]
     tokenizer = Tokenizer.load()
     encoded = tokenizer.encode(
         with_clashes(documents(spark, [(None, t) for t in texts]), "token_ids")
