@@ -37,8 +37,7 @@ class BatchCodec:
         self._added_prefix = re.compile(SPACE + repeats)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids = self._transducer.encode([_as_text(text) for text in texts.to_pylist()])
-        return as_lists(np.concatenate(ids), [len(own) for own in ids])
+        return self._transducer.encode([_as_text(text) for text in texts.to_pylist()])
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten().fill_null(self._unknown).to_numpy()

@@ -16,23 +16,24 @@ stretches between them, of many words at once, are solved side by side as arrays
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from leadcast.llm.arrays import as_lists
 from leadcast.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
 
 SPACE = "▁"
 
 _LABELS = 0x110001
 _END_OF_WORD = 0x110000
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_NO_UTF8 = b"\xff"
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_CHARACTERS = 3_000_000
-_WORDS_PER_LATTICE = 16_384
+_REMEMBERED_BYTES = 4_000_000
+_WORDS_PER_LATTICE = 12_000
 _FEW_PAIRS, _REMEMBERED_PAIRS = 64, 100_000
 
 
@@ -181,29 +182,45 @@ class PieceTransducer:
         self._weights[self._unknown] = self._weights[list(ids.values())].max() + _UNKNOWN_PENALTY
 
         # If no piece reaches into the next word, every path passes through each word's start.
-        self._by_word = all(_WORD.fullmatch(text) for text in ids) and SPACE in ids
-        self._paths: dict[str, bytes] = {}
-        self._remembered = 0
+        self._by_word = SPACE in ids and not any(SPACE in text.lstrip(SPACE) for text in ids)
+        self._known_words = pa.array([], pa.binary())
+        self._paths = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The piece ids of each text."""
-        normalised = map(self._normaliser, texts)
-        words = [_WORD.findall(text) if self._by_word else [text] for text in normalised]
-        new = sorted(set(chain.from_iterable(words)).difference(self._paths), key=len)
-        for start in range(0, len(new), _WORDS_PER_LATTICE):
-            together = new[start : start + _WORDS_PER_LATTICE]
-            self._paths.update(zip(together, self._shortest_paths(together)))
-        encoded = [np.frombuffer(b"".join(map(self._paths.get, own)), np.int32) for own in words]
-        self._remembered += sum(map(len, new))
-        if self._remembered > _REMEMBERED_CHARACTERS:
-            self._paths, self._remembered = {}, 0
-        return encoded
-
-    def _shortest_paths(self, words: list[str]) -> list[bytes]:
-        """Each word's ids, as bytes. A word has a node before each character and at its end."""
-        node_counts = np.fromiter(map(len, words), int) + 1
+        words = self._words([self._normaliser(text).encode() for text in texts])
+        uses = words.flatten().dictionary_encode()
+        paths = self._paths_of(uses.dictionary).take(uses.indices)
+        return pa.ListArray.from_arrays(paths.offsets.take(words.offsets), paths.values)
+
+    def _words(self, texts: list[bytes]) -> pa.ListArray:
+        """Each text, cut before every run of spaces."""
+        space = SPACE.encode()
+        if self._by_word:
+            texts = [
+                t.replace(space, _NO_UTF8 + space).replace(space + _NO_UTF8, space) for t in texts
+            ]
+        return pc.split_pattern(pa.array(texts, pa.binary()), _NO_UTF8)
+
+    def _paths_of(self, distinct: pa.Array) -> pa.ListArray:
+        is_needed = pc.is_in(self._known_words, distinct)
+        known, known_paths = self._known_words.filter(is_needed), self._paths.filter(is_needed)
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known)))
+        solved = [
+            self._shortest_paths(new.slice(start, _WORDS_PER_LATTICE).cast(pa.string()))
+            for start in range(0, len(new), _WORDS_PER_LATTICE)
+        ]
+        if self._known_words.nbytes < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new])
+            self._paths = pa.concat_arrays([self._paths, *solved])
+        places = pc.index_in(distinct, pa.concat_arrays([known, new]))
+        return pa.concat_arrays([known_paths, *solved]).take(places)
+
+    def _shortest_paths(self, words: pa.Array) -> pa.ListArray:
+        """Each word's ids. A word has a node before each character and at its end."""
+        node_counts = pc.utf8_length(words).to_numpy() + 1
         final_nodes = np.cumsum(node_counts) - 1
-        codes = _code_points(" ".join([*words, ""])).copy()
+        codes = _code_points(" ".join([*words.to_numpy(zero_copy_only=False), ""])).copy()
         codes[final_nodes] = _END_OF_WORD
         arcs = self._lattice(codes)
         jumping = np.bincount(
@@ -218,9 +235,7 @@ class PieceTransducer:
             on_path[nodes] = True
             nodes = came_from[nodes]
         nodes, ids = self._fall_back(np.flatnonzero(on_path), piece_into[on_path], codes)
-        ends = (ids.itemsize * nodes.searchsorted(final_nodes, "right")).tolist()
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+        return as_lists(ids, np.diff(nodes.searchsorted(final_nodes, "right"), prepend=0))
 
     def _lattice(self, codes: np.ndarray) -> list[np.ndarray]:
         """The starts, ends and pieces of all arcs. A character that is no piece gets an unknown."""
@@ -245,8 +260,10 @@ class PieceTransducer:
         piece_into = np.full(len(nodes), self._unknown, np.int32)
         for layer in np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))):
             starts, ends, pieces = (column[layer] for column in arcs)
-            through, inner = self._weights[pieces], np.flatnonzero(~is_joint[starts])
-            through[inner] += distance[starts[inner]]
+            inner = np.flatnonzero(~is_joint[starts])
+            through = np.zeros(len(layer))
+            through[inner] = distance[starts[inner]]
+            through += self._weights[pieces]
             if self._pairs:
                 is_accepted = self._pairs.accepts(piece_into[starts[inner]], pieces[inner])
                 through[inner[~is_accepted]] = np.inf

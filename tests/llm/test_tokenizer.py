@@ -48,7 +48,7 @@ def model_file(pieces: list[Piece], algorithm: int, normaliser: bytes = b"") ->
 def assert_encodes_alike(content: bytes, texts: list[str]) -> None:
     encoded = PieceTransducer(PieceModel.parse(content)).encode(texts)
     expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
-    assert [ids.tolist() for ids in encoded] == expected
+    assert encoded.to_pylist() == expected
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +113,7 @@ def test_any_ids_decode_like_the_library(spark, library):
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text() | st.text("ab e▁\n=-ation", max_size=60), min_size=1))
 def test_any_text_encodes_like_the_library(transducer, library, texts):
-    assert [ids.tolist() for ids in transducer.encode(texts)] == library.encode(texts)
+    assert transducer.encode(texts).to_pylist() == library.encode(texts)
 
 
 def test_merges_in_any_order_and_with_ties_encode_like_the_library():
