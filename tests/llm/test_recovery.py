@@ -17,7 +17,7 @@ def test_a_result_is_the_same_after_a_part_of_every_shuffle_is_lost(spark, as_if
     result = query(spark, data_dir("sf0.001"))
     earlier = shuffles()
     before = result.collect()
-    own = shuffles() - earlier
+    own = [shuffle for shuffle in shuffles() - earlier if outputs.getNumAvailableOutputs(shuffle)]
     for shuffle in own:
         outputs.unregisterMapOutput(shuffle, 0, executor)
     assert own
