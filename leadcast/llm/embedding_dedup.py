@@ -124,8 +124,8 @@ def embedding_classes(
     found = store(_search(nodes, CollisionPlan.calibrated(nodes.count(), settings)))
     links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
     neighbours = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
-    classes = class_minima(nodes.drop("vector"), links, ["component_id"])
-    classes = classes.join(neighbours, "node", "left").fillna(0, "neighbours")
+    counted = nodes.drop("vector").join(neighbours, "node", "left").fillna(0, "neighbours")
+    classes = class_minima(counted, links, ["component_id"])
 
     component_id = F.coalesce("component_id", "id")
     return salted_join(rows, classes, ["node"], "left", ["id"], counts=nodes).select(

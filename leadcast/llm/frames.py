@@ -29,7 +29,11 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write a step to the shared folder, and free the shuffle files that only it needed."""
+    """Write a step to the shared folder, and free the shuffle files that only it needed.
+
+    A join with a stored aggregate, unlike one with the aggregate itself, is also one in which
+    adaptive execution can split a key that is large but not large enough to be salted.
+    """
     with changed_settings(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(in_small_batches(rows))
 

@@ -48,7 +48,7 @@ def forest_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def class_minima(nodes: DataFrame, links: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``nodes``, with each of ``columns`` lowered to its least value in the node's class.
+    """``nodes``, stored with each of ``columns`` lowered to its least value in the node's class.
 
     Args:
         nodes: One row per ``node``.
@@ -56,7 +56,7 @@ def class_minima(nodes: DataFrame, links: DataFrame, columns: Sequence[str]) ->
     """
     linked = store(nodes.select("node", *columns).join(connected_components(links), "node"))
     least = F.struct(*(F.min(name).alias(name) for name in columns)).alias("least")
-    classes = linked.groupBy("component").agg(least)
+    classes = store(linked.groupBy("component").agg(least))
     members = salted_join(linked, classes, ["component"], "inner", ["node"]).select("node", "least")
     lowered = {name: F.coalesce(F.col("least")[name], name) for name in columns}
-    return nodes.join(members, "node", "left").withColumns(lowered).drop("least")
+    return store(nodes.join(members, "node", "left").withColumns(lowered).drop("least"))

@@ -180,7 +180,7 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, settings: PassageSetting
         return pa.array([hash_words(text).tobytes() for text in originals.to_pylist()], pa.binary())
 
     cited = chains.select(*_SOURCE).distinct().toDF(*KEY)
-    sources = (
+    sources = store(
         lookup_join(texts, cited, KEY, "left_semi", KEY)
         .select(*KEY, words_of("text"))
         .toDF(*_SOURCE, "words")

@@ -47,7 +47,7 @@ def filter_urls(
     """
     links = aliases.select(url_address(F.col("url")), url_address(F.col("target"))).toDF("a", "b")
     members = connected_components(links).withColumn("url", F.concat(F.lit("://"), "node"))
-    blocked_classes = (
+    blocked_classes = store(
         match_rules(members, rules)
         .groupBy("component")
         .agg(F.min("rule").alias("class_rule"), F.bool_and(F.col("verdict") == BLOCK).alias("bad"))
