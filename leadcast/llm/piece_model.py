@@ -50,10 +50,14 @@ class PieceModel:
         space_as_suffix, escapes_spaces = trainer.get(24, False), normaliser.get(5, True)
         if model.algorithm not in (UNIGRAM, BPE) or space_as_suffix or not escapes_spaces:
             raise ValueError("Only unigram and BPE models that mark word starts are supported")
-        if any(piece.kind in (USER_DEFINED, UNUSED) for piece in model.pieces):
-            raise ValueError("Models with user-defined or unused pieces are not supported")
+        if model.algorithm == BPE and model.ids_of(UNUSED):
+            raise ValueError("BPE models with unused pieces are not supported")
         return model
 
+    def ids_of(self, kind: int) -> dict[str, int]:
+        """The ids of the pieces of one kind, by their texts."""
+        return {piece.text: n for n, piece in enumerate(self.pieces) if piece.kind == kind}
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:
     """The numbered fields of a protocol buffer."""

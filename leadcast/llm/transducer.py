@@ -12,6 +12,9 @@ It is the cascade of three machines:
 Composing a text with them gives a lattice, whose shortest path in the tropical semiring (min, +)
 is the encoding. Every path passes through the *joints*, the nodes that no arc jumps over. So the
 stretches between them, of many words at once, are solved side by side as arrays.
+
+User-defined pieces, such as the markers of a chat format, pass the normaliser unchanged. BPE never
+splits or merges them, and a unigram model gives them a weight that their parts cannot beat.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from leadcast.llm.arrays import as_lists
-from leadcast.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
+from leadcast.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
 SPACE = "▁"
 
@@ -32,6 +35,7 @@ _LABELS = 0x110001
 _END_OF_WORD = 0x110000
 _NO_UTF8 = b"\xff"
 _UNKNOWN_PENALTY = 10.0
+_USER_BONUS_PER_BYTE = 0.1
 _REMEMBERED_BYTES = 4_000_000
 _WORDS_PER_LATTICE = 12_000
 _FEW_PAIRS, _REMEMBERED_PAIRS = 64, 100_000
@@ -65,13 +69,22 @@ class Trie:
             final = np.flatnonzero(outputs >= 0)
             yield starts[final], starts[final] + length, outputs[final]
 
+    def longest_matches(self, codes: np.ndarray) -> dict[int, tuple[int, int]]:
+        """For each place at which a key starts, the end and the output of the longest one."""
+        longest = {}
+        for starts, ends, outputs in self.compose(codes) if len(self._arcs) else ():
+            longest.update(zip(starts.tolist(), zip(ends.tolist(), outputs.tolist())))
+        return longest
+
 
 class Normaliser:
     """The model's rewriting rules and its treatment of spaces."""
 
     def __init__(self, model: PieceModel) -> None:
+        protected = list(model.ids_of(USER_DEFINED)) if model.rewrites else []
         self._rules = Trie({source: n for n, source in enumerate(model.rewrites)})
-        self._targets = list(model.rewrites.values())
+        self._protected = Trie({text: n for n, text in enumerate(protected, len(model.rewrites))})
+        self._targets = [*model.rewrites.values(), *protected]
         self._prefix = SPACE if model.add_dummy_prefix else ""
         self._trims = model.remove_extra_spaces
 
@@ -84,14 +97,11 @@ class Normaliser:
         return self._prefix + rewritten.replace(" ", SPACE)
 
     def _rewritten(self, text: str) -> Iterator[str]:
-        longest = {}
-        for starts, ends, rules in self._rules.compose(_code_points(text)):
-            longest.update(zip(starts.tolist(), zip(ends.tolist(), rules.tolist())))
-        done = 0
-        for start, (end, rule) in sorted(longest.items()):
-            if start >= done:
-                yield text[done:start] + self._targets[rule]
-                done = end
+        codes, done = _code_points(text), 0
+        matches = self._rules.longest_matches(codes) | self._protected.longest_matches(codes)
+        for start, end, rule in _leftmost(matches):
+            yield text[done:start] + self._targets[rule]
+            done = end
         yield text[done:]
 
 
@@ -166,23 +176,23 @@ class PieceTransducer:
     """The compiled cascade. It remembers the paths of a bounded number of words."""
 
     def __init__(self, model: PieceModel) -> None:
-        ids = {piece.text: n for n, piece in enumerate(model.pieces) if piece.kind == NORMAL}
+        ids, user_ids = model.ids_of(NORMAL), model.ids_of(USER_DEFINED)
         scores = np.array([piece.score for piece in model.pieces], np.float32)
         self._normaliser = Normaliser(model)
         self._pairs = PairAcceptor(ids, scores) if model.algorithm == BPE else None
-        self._lexicon = Trie(self._pairs.reachable if self._pairs else ids)
+        self._lexicon = Trie(self._pairs.reachable if self._pairs else ids | user_ids)
+        self._frozen = Trie(user_ids if self._pairs else {})
 
         self._unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
-        self._byte_ids = {
-            int(
-                piece.text[1:-1], 16
-            ): n for n, piece in enumerate(model.pieces) if piece.kind == BYTE
-        }
+        self._byte_ids = {int(text[1:-1], 16): n for text, n in model.ids_of(BYTE).items()}
         self._weights = np.ones(len(scores)) if self._pairs else -scores.astype(float)
         self._weights[self._unknown] = self._weights[list(ids.values())].max() + _UNKNOWN_PENALTY
+        for text, n in user_ids.items():
+            self._weights[n] = -_USER_BONUS_PER_BYTE * (len(text.encode()) - 1)
 
         # If no piece reaches into the next word, every path passes through each word's start.
-        self._by_word = SPACE in ids and not any(SPACE in text.lstrip(SPACE) for text in ids)
+        spans_words = any(SPACE in text.lstrip(SPACE) for text in ids | user_ids)
+        self._by_word = SPACE in ids and not spans_words
         self._known_words = pa.array([], pa.binary())
         self._paths = pa.array([], pa.list_(pa.int32()))
 
@@ -222,11 +232,9 @@ class PieceTransducer:
         final_nodes = np.cumsum(node_counts) - 1
         codes = _code_points(" ".join([*words.to_numpy(zero_copy_only=False), ""])).copy()
         codes[final_nodes] = _END_OF_WORD
-        arcs = self._lattice(codes)
-        jumping = np.bincount(
-            arcs[0] + 1, None, len(codes)
-        ) - np.bincount(arcs[1], None, len(codes))
-        is_joint = np.cumsum(jumping) == 0
+        arcs = self._freeze(self._lattice(codes), codes)
+        opened, closed = (np.bincount(at, minlength=len(codes)) for at in (arcs[0] + 1, arcs[1]))
+        is_joint = np.cumsum(opened - closed) == 0
         came_from, piece_into = self._relax(arcs, is_joint)
 
         on_path = is_joint & (came_from >= 0)
@@ -246,6 +254,15 @@ class PieceTransducer:
         arcs.insert(0, (starts, starts + 1, np.full_like(starts, self._unknown)))
         return [np.concatenate(column) for column in zip(*arcs)]
 
+    def _freeze(self, arcs: list[np.ndarray], codes: np.ndarray) -> list[np.ndarray]:
+        """Put the user-defined pieces of a BPE model in place of all arcs that overlap them."""
+        found = list(_leftmost(self._frozen.longest_matches(codes)))
+        if not found:
+            return arcs
+        starts, ends, _ = frozen = np.array(found, np.int32).T
+        is_clear = ends.searchsorted(arcs[0], "right") == starts.searchsorted(arcs[1], "left")
+        return [np.r_[own[is_clear], added] for own, added in zip(arcs, frozen)]
+
     def _relax(self, arcs: list[np.ndarray], is_joint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each node, the start and piece of the last arc of its shortest path.
 
@@ -288,5 +305,14 @@ class PieceTransducer:
         return nodes, ids
 
 
+def _leftmost(matches: Mapping[int, tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """The start, end and output of the matches that a reader takes from left to right."""
+    done = 0
+    for start, (end, output) in sorted(matches.items()):
+        if start >= done:
+            yield start, end, output
+            done = end
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -45,6 +45,24 @@ def model_file(pieces: list[Piece], algorithm: int, normaliser: bytes = b"") ->
     return b"".join(field(1, entry) for entry in entries) + field(2, trainer) + normaliser
 
 
+def rescored(content: bytes) -> list[Piece]:
+    """A model's pieces, with scores made up for the test that add up without rounding."""
+    return [
+        piece._replace(score=-round(256 * math.log(2 + n)) / 256)
+        for n, piece in enumerate(PieceModel.parse(content).pieces)
+    ]
+
+
+def compatibility_rules() -> bytes:
+    normaliser = sentencepiece.SentencePieceNormalizer(
+        rule_name="nmt_nfkc",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    return normaliser.serialized_model_proto()
+
+
 def assert_encodes_alike(content: bytes, texts: list[str]) -> None:
     encoded = PieceTransducer(PieceModel.parse(content)).encode(texts)
     expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
@@ -132,22 +150,28 @@ def test_merges_in_any_order_and_with_ties_encode_like_the_library():
 
 
 def test_a_unigram_model_with_rewriting_rules_encodes_like_the_library(public):
-    # The public pieces, with scores made up for the test that add up without rounding.
-    pieces = [
-        piece._replace(score=-round(256 * math.log(2 + n)) / 256)
-        for n, piece in enumerate(PieceModel.parse(public).pieces)
-    ]
-    normaliser = sentencepiece.SentencePieceNormalizer(
-        rule_name="nmt_nfkc",
-        add_dummy_prefix=True,
-        escape_whitespaces=True,
-        remove_extra_whitespaces=True,
-    )
-    content = model_file(pieces, piece_model.UNIGRAM, normaliser.serialized_model_proto())
+    content = model_file(rescored(public), piece_model.UNIGRAM, compatibility_rules())
     texts = sql_result("SELECT text FROM documents WHERE n_chars < 3000", data_dir("sf0.001"))
     assert_encodes_alike(content, ODD_TEXTS + texts["text"].to_pylist())
 
 
-def test_a_model_that_cannot_be_followed_is_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.parse(model_file([Piece("<x>", 0.0, piece_model.USER_DEFINED)], piece_model.BPE))
+@pytest.mark.parametrize("algorithm", [piece_model.BPE, piece_model.UNIGRAM])
+@pytest.mark.parametrize("rewrites", [False, True])
+def test_user_defined_pieces_encode_like_the_library(public, algorithm, rewrites):
+    # Markers made up for the test: nested, overlapping, inside words and open to rewriting.
+    markers = ["<turn>", "<turn>user", "n>ok", "tionx", "▁<end>", "ｆｕ", "[日本]"]
+    pieces = rescored(public) + [Piece(text, 0.0, piece_model.USER_DEFINED) for text in markers]
+    content = model_file(pieces, algorithm, compatibility_rules() if rewrites else b"")
+    parts, chance = [*markers, " ", " ", "<", "tur", "ok", "na", "<end>", "ｆ", "𝔘"], random.Random(0)
+    texts = ["".join(chance.choices(parts, k=12)) for _ in range(500)]
+    assert_encodes_alike(content, ODD_TEXTS + texts)
+
+
+def test_unused_pieces_are_passed_over_by_a_unigram_model_and_refused_for_bpe(public):
+    pieces = [
+        piece._replace(kind=piece_model.UNUSED) if piece.text in ("▁the", "ing", "q") else piece
+        for piece in rescored(public)
+    ]
+    assert_encodes_alike(model_file(pieces, piece_model.UNIGRAM), ["the zqzing thing", "q"])
+    with pytest.raises(ValueError, match="unused"):
+        PieceModel.parse(model_file(pieces, piece_model.BPE))
