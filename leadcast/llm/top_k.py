@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,16 +49,27 @@ class SearchSettings:
     Attributes:
         skip_own_id: Whether items with the query's own id are passed over.
         bucket_rows, block_rows: About how many items, and how many queries, one task holds.
+        length_bounds: At most so many lengths are collected to decide where queries are sent. If
+            there are more buckets, neighbours share the length of the longest among them.
     """
 
     k: int = 5
     skip_own_id: bool = True
     bucket_rows: int = 4096
     block_rows: int = 4096
+    length_bounds: int = 4096
 
     def __post_init__(self) -> None:
-        if min(self.k, self.bucket_rows, self.block_rows) < 1:
-            raise ValueError("k, bucket_rows and block_rows must be at least 1")
+        if min(self.k, self.bucket_rows, self.block_rows, self.length_bounds) < 1:
+            raise ValueError("k, bucket_rows, block_rows and length_bounds must be at least 1")
+
+
+class _Span(NamedTuple):
+    """Neighbouring buckets, and the length of their longest vector."""
+
+    first: int
+    last: int
+    longest: float
 
 
 def top_inner_products(
@@ -87,17 +99,17 @@ def top_inner_products(
     buckets = slice_by_range(ordered, ["shortness", "tie"], bucket_count).select(
         F.col(SLICE).alias("bucket"), *distinct_items.columns
     )
-    longest = dict(buckets.groupBy("bucket").agg(F.max("length")).collect())
+    spans = _bucket_spans(buckets, math.ceil(bucket_count / settings.length_bounds))
 
     asked = _measured(queries, id_column, vector_column, kind).drop("copies")
     asked = store(asked.withColumn("query", F.monotonically_increasing_id()))
     block_count = 1 + asked.count() // settings.block_rows
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(block_count)))
 
-    first = min(longest, default=0)
+    first = spans[0].first
     unbounded = asked.withColumns({"bucket": F.lit(first), "threshold": F.lit(-math.inf)})
     seeded = store(_search(unbounded, buckets, kind, settings))
-    visits = _worthwhile_visits(asked, seeded, longest, settings.k).where(F.col("bucket") > first)
+    visits = _worthwhile_visits(asked, seeded, spans, settings.k).where(F.col("bucket") > first)
     found = seeded.unionByName(_search(visits, buckets, kind, settings))
 
     repeats = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(settings.k))))
@@ -176,19 +188,27 @@ def _measured(rows: DataFrame, id_column: str, vector_column: str, kind: str) ->
     )
 
 
+def _bucket_spans(buckets: DataFrame, width: int) -> list[_Span]:
+    neighbours = buckets.groupBy(F.floor(F.col("bucket") / width).alias("span"))
+    spans = neighbours.agg(F.min("bucket"), F.max("bucket"), F.max("length")).drop("span")
+    return sorted(_Span(*span) for span in spans.collect()) or [_Span(0, 0, 0.0)]
+
+
 def _worthwhile_visits(
-    queries: DataFrame, seeded: DataFrame, longest: dict[int, float], k: int
+    queries: DataFrame, seeded: DataFrame, spans: list[_Span], k: int
 ) -> DataFrame:
-    """Each query with its ``threshold``, for each bucket whose local threshold is at most 1."""
+    """Each query with its ``threshold``, for each bucket of the spans that could reach it."""
     kth_best = F.when(F.count("*") >= k, F.min("score").cast("double"))
     thresholds = seeded.groupBy("query").agg(kth_best.alias("threshold"))
-    bounds = np.array([longest.get(bucket, 0.0) for bucket in range(max(longest, default=0) + 1)])
+    columns = (F.lit(np.array(values)) for values in zip(*spans))
+    numbers = F.sequence("first", "last").cast("array<int>")
     return (
         queries.join(thresholds, "query", "left")
         .fillna(-math.inf, "threshold")
-        .select("*", F.posexplode(F.lit(bounds)).alias("bucket", "longest"))
+        .select("*", F.inline(F.arrays_zip(*columns)).alias(*_Span._fields))
         .where(F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("threshold"))
-        .drop("longest")
+        .withColumn("bucket", F.explode(numbers))
+        .drop(*_Span._fields)
     )
 
 

@@ -28,13 +28,13 @@ def test_the_supplied_vectors_equal_sql(spark):
     assert_same_rows(queries.nearest_vectors(spark, folder), expected)
 
 
-@pytest.mark.parametrize("kind", ["long", "double"])
-def test_pruning_loses_nothing_among_skewed_lengths_and_ties(spark, as_if_large, kind):
+@pytest.mark.parametrize(("kind", "bounds"), [("long", 4096), ("double", 4096), ("long", 3)])
+def test_pruning_loses_nothing_among_skewed_lengths_and_ties(spark, as_if_large, kind, bounds):
     random = np.random.default_rng(0)
     matrix = (random.normal(size=(900, 4)) * random.lognormal(1, 1, (900, 1))).round()
     matrix[600:] = matrix[np.argmax((matrix**2).sum(axis=1))]
     items = list(enumerate((matrix.astype(int) if kind == "long" else matrix / 8).tolist()))
-    settings = SearchSettings(k=7, bucket_rows=100, block_rows=20)
+    settings = SearchSettings(k=7, bucket_rows=100, block_rows=20, length_bounds=bounds)
     found = top_inner_products(
         vectors(spark, items[::15], kind), vectors(spark, items, kind), settings
     )
@@ -66,9 +66,8 @@ def test_without_queries_or_items_nothing_is_found(spark):
 
 
 def test_the_local_threshold_chooses_the_kind_of_pruning():
-    angles, lengths = np.random.default_rng(1).uniform(
-        0, 2 * np.pi, 1000
-    ), np.linspace(2, 1.9, 1000)
+    angles = np.random.default_rng(1).uniform(0, 2 * np.pi, 1000)
+    lengths = np.linspace(2, 1.9, 1000)
     bucket = Bucket(np.column_stack([np.cos(angles), np.sin(angles)]) * lengths[:, None], lengths)
     thresholds = np.array([-np.inf, 1.995, 1.8, 2.1])
     tried = {
