@@ -16,6 +16,7 @@ from leadcast.features.hits import session_labels
 from leadcast.features.rates import FEATURE, hit_features
 from leadcast.features.sessions import attach_label, labelled_sessions, session_features
 from leadcast.models import (
+    audit,
     encoding,
     evaluation,
     explain,
@@ -213,6 +214,12 @@ def detect_robot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return robots.detect_robots(*read_history(spark, data_dir))
 
 
+def classify_audited_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each audited session's verdict, learned from staff reviews, beside its own review."""
+    names = ("audit_sessions", "audit_hits", "audit_reviews")
+    return audit.classify_visits(*(read_table(spark, data_dir, name) for name in names))
+
+
 def _trial(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> training.Trial:
     folder = scratch_folder(spark, "models")
     return training.train(*read_history(spark, data_dir), folder, settings=settings).trial
