@@ -124,14 +124,13 @@ def test_unshrunk_ratios_are_those_of_naive_bayes():
 
 
 @pytest.mark.parametrize(
-    ("examples", "expected"), [
-        (CLEAN[:3], (1.0, 1 / 6)), ([], (0.5, 1 / 3))
-    ], ids=["one class", "none"]
+    ("examples", "expected"),
+    [(CLEAN[:3], (1.0, 1 / 6)), ([], (0.5, 1 / 3))],
+    ids=["one class", "none"],
 )
 def test_without_two_classes_the_models_are_constant(spark, examples, expected):
-    docs, labels = documents(spark, examples), table(
-        spark, LABELS, [(n, 1, 0) for n, _ in examples]
-    )
+    docs = documents(spark, examples)
+    labels = table(spark, LABELS, [(n, 1, 0) for n, _ in examples])
     scored = documents(spark, [*examples, (0, "any text")])
     scored = quality.score_quality(
         scored, quality.fit_quality_model(docs, labels), score_column="good"

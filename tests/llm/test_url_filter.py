@@ -60,9 +60,8 @@ def test_blocks_reach_all_aliases_unless_one_is_allowed(spark, as_if_large):
     aliases = [
         *zip(chain, [*chain[1:], "http://gone.com/de/"]),
         *((mirror, "https://example.org/es/1") for mirror in mirrors),
-        (
-            "http://bad.com/de/", "http://shielded.net/"
-        ), ("http://good.org/", "http://shielded.net/"),
+        ("http://bad.com/de/", "http://shielded.net/"),
+        ("http://good.org/", "http://shielded.net/"),
         ("http://a.net/", "http://b.net/"), ("http://b.net/", "http://a.net/"),
         (None, "http://gone.com/de/"), ("no url", "http://gone.com/de/"),
     ]
