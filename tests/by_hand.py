@@ -42,8 +42,7 @@ def f1(rows: Sequence[dict]) -> float:
 
 def auc(rows: Sequence[dict]) -> float:
     negatives, positives = (
-        np.array(
-            [row["probability"] for row in rows if row["is_action"] == label]
-        ) for label in (0, 1)
+        np.array([row["probability"] for row in rows if row["is_action"] == label])
+        for label in (0, 1)
     )
     return float((np.sign(positives[:, None] - negatives).mean() + 1) / 2)

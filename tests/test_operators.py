@@ -113,11 +113,8 @@ def test_pair_counts_equal_the_listed_pairs(spark, items_per_block):
     items = [f"i{n}" for n in range(38)] + ["I1", "я"]
     baskets = [items] + [chance.sample(items, chance.randint(1, 5)) for _ in range(25_000)]
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    counted = pair_counts(
-        table(
-            spark, "basket int, item string", entries
-        ), "basket", len(items), 600_000, items_per_block
-    )
+    listed = table(spark, "basket int, item string", entries)
+    counted = pair_counts(listed, "basket", len(items), 600_000, items_per_block)
     expected = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     assert_same_rows(counted, [(*pair, count) for pair, count in expected.items()])
 

@@ -169,9 +169,8 @@ def test_recommendations_beat_the_most_popular_items(spark):
     ]
     found = sum(bool(later[c] & set(lists[c])) for c in lists)
     found_by_popularity = sum(
-        bool(
-            later[c] & set([item for item in popular if item not in earlier[c]][:10])
-        ) for c in lists
+        bool(later[c] & set([item for item in popular if item not in earlier[c]][:10]))
+        for c in lists
     )
     assert found > 1.2 * found_by_popularity
 
