@@ -162,7 +162,8 @@ def test_user_defined_pieces_encode_like_the_library(public, algorithm, rewrites
     markers = ["<turn>", "<turn>user", "n>ok", "tionx", "▁<end>", "ｆｕ", "[日本]"]
     pieces = rescored(public) + [Piece(text, 0.0, piece_model.USER_DEFINED) for text in markers]
     content = model_file(pieces, algorithm, compatibility_rules() if rewrites else b"")
-    parts, chance = [*markers, " ", " ", "<", "tur", "ok", "na", "<end>", "ｆ", "𝔘"], random.Random(0)
+    chance = random.Random(0)
+    parts = [*markers, " ", " ", "<", "tur", "ok", "na", "<end>", "ｆ", "𝔘"]
     texts = ["".join(chance.choices(parts, k=12)) for _ in range(500)]
     assert_encodes_alike(content, ODD_TEXTS + texts)
 
