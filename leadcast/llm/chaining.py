@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MATCHES_PER_STEP = 500_000
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class PassageSettings:
         passage_words: A verbatim repeat of this length is always found.
         min_similarity: The least share of matching words in an alignment. A passage needs this
             share of ``passage_words`` in matching words, so a shorter repeat is never removed.
-        seed_words: The length of the short seeds, from which edited passages are chained.
+        seed_words: The length of the seeds, from which passages are chained.
         gap_cost: What a chain pays for each word between its seeds, in either text.
         max_gap: The longest stretch of different words that is bridged inside a passage.
     """
@@ -43,13 +45,18 @@ class PassageSettings:
 
     @property
     def min_matches(self) -> int:
-        """The matching words that a passage needs, which is also the length of the long seeds."""
+        """The matching words that a passage needs."""
         return math.ceil(round(self.passage_words * self.min_similarity, 9))
 
     @property
-    def window(self) -> int:
-        """One of so many places in a row has a seed, so that a passage holds a whole long one."""
-        return self.passage_words - self.min_matches + 1
+    def reach(self) -> int:
+        """How far from a seed the rest of its passage is looked for."""
+        return 2 * self.passage_words
+
+    @property
+    def max_drift(self) -> int:
+        """The words that a similar enough text can add or drop within ``reach``."""
+        return max(math.ceil(self.reach * (1 / self.min_similarity - 1)), self.max_gap)
 
 
 class Run(NamedTuple):
@@ -108,46 +115,62 @@ def hash_words(text: bytes) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, text.lower().split()), "<u4")
 
 
-def find_seeds(texts: Sequence[bytes], settings: PassageSettings) -> dict[str, np.ndarray]:
-    """The minimizers of many texts: the places whose short k-mer has the least hash of a window.
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of many ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
-    Whether a place is chosen depends on the nearby words alone, so copies choose the same ones.
-    Each has its ``text`` and ``position``, and the hashes of the ``short`` and the ``long`` k-mer
-    that start there. The latter is 0 if the text ends before it does.
-    """
-    hashed = [hash_words(text) for text in texts]
-    counts = np.array([len(words) for words in hashed])
-    ends = np.cumsum(counts)
-    words = np.concatenate([*hashed, np.zeros(settings.passage_words, "<u4")]).astype(np.uint64)
-    factors = np.random.default_rng(0).integers(0, 2**64, settings.min_matches, np.uint64) | 1
-
-    size = len(words) - settings.seed_words + 1
-    short = sum(words[n : n + size] * factors[n] for n in range(settings.seed_words))
-    words_left = np.repeat(ends, counts) - np.arange(ends[-1])
-    windows = np.flatnonzero(words_left >= settings.window + settings.seed_words - 1)
-    chosen = windows + sliding_window_view(short, settings.window).argmin(axis=1)[windows]
-    chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-
-    long = sliding_window_view(words, settings.min_matches)[chosen] @ factors
-    long[words_left[chosen] < settings.min_matches] = 0
-    text = np.searchsorted(ends, chosen, "right")
+
+def find_seeds(texts: Sequence[np.ndarray], settings: PassageSettings) -> dict[str, np.ndarray]:
+    """Every k-mer of many texts' hashed words: its ``text``, ``position`` and ``hash``."""
+    lengths = np.array([len(words) for words in texts])
+    counts = np.maximum(lengths - settings.seed_words + 1, 0)
+    hashes = _seed_hashes(np.concatenate(texts), settings.seed_words)
     return {
-        "text": text,
-        "position": (chosen - (ends - counts)[text]).astype(np.int32),
-        "short": short[chosen].view(np.int64),
-        "long": long.view(np.int64),
+        "text": np.repeat(np.arange(len(texts)), counts),
+        "position": ranges(np.zeros_like(counts), counts),
+        "hash": hashes[ranges(np.cumsum(lengths) - lengths, counts)],
     }
 
 
-def exact_runs(matches: Iterable[tuple[int, int, int]]) -> list[Run]:
-    """Seed matches, as ``(start, source_start, length)``, joined where they overlap or touch."""
-    runs: list[list[int]] = []
-    for shift, start, length in sorted((there - here, here, n) for here, there, n in matches):
-        if runs and runs[-1][0] == shift and start <= runs[-1][2]:
-            runs[-1][2] = max(runs[-1][2], start + length)
-        else:
-            runs.append([shift, start, start + length])
-    return sorted(Run(start, start + shift, end - start) for shift, start, end in runs)
+def possible_words(words: np.ndarray, other: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """Which words lie in a stretch that could be a passage, given the ``other`` text's, sorted.
+
+    A word that the other text lacks costs an edit, so no alignment reaches beyond these.
+    """
+    present = other.take(other.searchsorted(words), mode="clip") == words
+    gain = np.zeros(len(words) + 1)
+    np.cumsum(present - settings.min_similarity + 1e-6, out=gain[1:])
+    ends = len(words) - np.maximum.accumulate(gain[::-1]).searchsorted(gain[:-1])
+    places = np.arange(len(words))
+    return np.maximum.accumulate(ends * (ends - places >= settings.min_matches)) > places
+
+
+def exact_runs(words: np.ndarray, source: np.ndarray, seed_words: int) -> list[Run]:
+    """All runs of at least ``seed_words`` that two texts share, each at its full length."""
+    ours, theirs = _seed_hashes(words, seed_words), _seed_hashes(source, seed_words)
+    order = np.argsort(theirs)
+    theirs = theirs[order]
+    low = theirs.searchsorted(ours)
+    sizes = theirs.searchsorted(ours, "right") - low
+    shared = np.flatnonzero(sizes)
+    if not len(shared):
+        return []
+
+    # Repetitive texts match in very many places, of which only the ends of runs are kept.
+    heads, tails = [], []
+    step = max(_MATCHES_PER_STEP // sizes.max(), 1)
+    for at in range(0, len(shared), step):
+        own = shared[at : at + step]
+        i, j = np.repeat(own, sizes[own]), order[ranges(low[own], sizes[own])]
+        begins = (i == 0) | (j == 0) | (words[i - 1] != source[j - 1])
+        ends = words.take(i + seed_words, mode="clip") != source.take(j + seed_words, mode="clip")
+        ends |= (i == len(ours) - 1) | (j == len(theirs) - 1)
+        heads += zip((j - i)[begins].tolist(), i[begins].tolist())
+        tails += zip((j - i)[ends].tolist(), i[ends].tolist())
+    return sorted(
+        Run(start, start + shift, last - start + seed_words)
+        for (shift, start), (_, last) in zip(sorted(heads), sorted(tails))
+    )
 
 
 def collinear_chains(runs: Sequence[Run], gap_cost: float) -> Iterator[list[Run]]:
@@ -218,6 +241,14 @@ def align_chain(
     return [alignment for alignment in found if alignment.matches >= settings.min_matches]
 
 
+def _seed_hashes(words: np.ndarray, seed_words: int) -> np.ndarray:
+    hashes = np.zeros(max(len(words) - seed_words + 1, 0), np.uint64)
+    for n in range(seed_words):
+        hashes += words[n : n + len(hashes)]
+        hashes *= _MULTIPLIER
+    return hashes
+
+
 def _extend(
     words: Sequence[int], source: Sequence[int], edit_cost: float, patience: int = 5
 ) -> Alignment:

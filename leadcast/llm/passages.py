@@ -1,21 +1,18 @@
 """Substring deduplication: cutting passages that an earlier document has, verbatim or edited.
 
-1. *Seed.* Minimizers pick about one word in six. Each starts a short and a long k-mer.
-2. *Join.* Every occurrence of a shared k-mer is matched with its first occurrence in the corpus.
-   A passage that a million documents share thus makes a million matches, not their pairs.
-3. *Chain.* A document's matches with one source are chained in order, with a cost for gaps.
+1. *Seed.* Every k-mer is a seed, and those that two texts share are kept.
+2. *Join.* A text is matched with the earlier ones that share two of its seeds, far enough apart.
+3. *Chain.* All that it shares with such a source is chained in order, with a cost for gaps.
 4. *Align.* Chains are aligned on the words themselves, and what is similar enough is cut.
 
-Short seeds find edited passages, as long as their first occurrences lie in one source. Long seeds
-make verbatim passages certain. Such a passage always holds one, and whichever document had that
-seed first, it has enough matching words to be cut. Only ends shorter than a window can then stay.
+Steps 2 to 4 run three times: with the first source of each seed, with that of each pair of seeds,
+and with all earlier sources. Only seeds that are still uncut look further. A passage that a million
+documents share thus makes a million matches, not their pairs.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,33 +20,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from leadcast.llm.arrays import list_lengths
 from leadcast.llm.chaining import (
-    Alignment,
     PassageSettings,
-    Run,
     align_chain,
     collinear_chains,
     exact_runs,
-    find_seeds,
     hash_words,
+    possible_words,
 )
 from leadcast.llm.frames import KEY, UNNUMBERED, keyed, store, unpacked, utf8
+from leadcast.llm.seeding import first_leads, paired_leads, repeated_pieces, shared_pieces
 from leadcast.operators.skew import lookup_join, salted_join
 
-_SOURCE = ["source_doc", "source_variant"]
-_PLACE = [*KEY, "position"]
 _WORD_BYTES = 4
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
-_RUN = pa.struct({name: pa.int32() for name in Run._fields})
-_CHAINS = pa.list_(
-    pa.struct({"source_doc": pa.int64(), "source_variant": pa.int64(), "runs": pa.list_(_RUN)})
-)
 _PASSAGE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "similarity": pa.float64()}
 )
-_CUT = pa.struct({"text": pa.string(), "removed_words": pa.int32(), "passages": pa.list_(_PASSAGE)})
+_PASSAGES = pa.list_(_PASSAGE)
+_CUT = pa.struct({"text": pa.string(), "removed_words": pa.int32(), "passages": _PASSAGES})
 
 
 def remove_repeated_passages(
@@ -71,19 +61,30 @@ def remove_repeated_passages(
     """
     rows = keyed(docs, id_column, text_column)
     text = F.col("row")[text_column]
-    texts = rows.select(*KEY, utf8(text).alias("text"))
+    numbers = store(
+        store(rows.select(*KEY).distinct())
+        .orderBy(*KEY)
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    texts = _hashed(rows.select(*KEY, utf8(text).alias("text")), numbers)
 
-    chains = store(_chains(_matches(_shared_seeds(texts, settings), settings), settings))
-    candidates = store(_with_excerpts(chains, texts, settings))
+    pieces = shared_pieces(texts, settings)
+    uncut = repeated_pieces(pieces)
+    spans = _aligned(first_leads(uncut, settings), texts, None, settings)
+    for earliest_only in (True, False):
+        uncut = _outside(uncut, spans, settings)
+        leads = paired_leads(pieces, uncut, settings, earliest_only)
+        spans = _aligned(leads, texts, spans, settings)
 
     @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(originals: pa.Array, chain_lists: pa.Array) -> pa.Array:
-        pairs = zip(originals.to_pylist(), chain_lists.to_pylist())
-        return pa.array([own and _cut(original, own, settings) for original, own in pairs], _CUT)
-
-    # A text without chains need not pass through Python.
-    chained_text = F.when(F.col("chains").isNotNull(), utf8(text))
-    done = rows.join(candidates, KEY, "left").withColumn("cut", cut(chained_text, "chains"))
+    def cut(originals: pa.Array, span_lists: pa.Array) -> pa.Array:
+        pairs = zip(originals.to_pylist(), span_lists.to_pylist())
+        return pa.array([_cut(original, own) if own else None for original, own in pairs], _CUT)
+
+    # A text without cuts need not pass through Python.
+    cut_text = F.when(F.size("spans") > 0, utf8(text))
+    by_key = store(spans.join(numbers, "number"))
+    done = rows.join(by_key, KEY, "left").withColumn("cut", cut(cut_text, "spans"))
     changes = {
         text_column: F.coalesce("cut.text", text),
         "removed_words": F.coalesce("cut.removed_words", F.lit(0)),
@@ -92,136 +93,115 @@ def remove_repeated_passages(
     return unpacked(done, changes)
 
 
-def _shared_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The seeds whose short k-mer is a seed of two texts or more.
+def _hashed(texts: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Each document once, with its ``number``, its hashed ``words`` and their ``size``."""
 
-    Seeds are cheaper to find twice than to store, and the first pass shuffles only their hashes.
-    """
+    @F.arrow_udf("binary")
+    def words_of(originals: pa.Array) -> pa.Array:
+        return pa.array([hash_words(text).tobytes() for text in originals.to_pylist()], pa.binary())
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seeds = pa.table(find_seeds(batch["text"].to_pylist(), settings))
-            per_text = seeds.group_by(["text", "short"], use_threads=False)
-            counted = per_text.aggregate([([], "count_all")])
-            yield from counted.select(["short", "count_all"]).to_batches()
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seeds = find_seeds(batch["text"].to_pylist(), settings)
-            text = seeds.pop("text")
-            yield pa.record_batch({name: batch[name].take(text) for name in KEY} | seeds)
-
-    shared = store(
-        texts.select("text")
-        .mapInArrow(tally, "short long, count_all long")
-        .groupBy("short")
-        .agg(F.count("*").alias("texts"), F.sum("count_all").alias("count"))
-        .where("texts > 1")
+    return store(
+        texts.select(*KEY, words_of("text").alias("words"))
+        .join(numbers, KEY)
+        .dropDuplicates(KEY)
+        .select("number", "doc", "words", F.expr(f"length(words) DIV {_WORD_BYTES} AS size"))
     )
-    seeds = texts.mapInArrow(locate, "doc long, variant long, position int, short long, long long")
-    return store(salted_join(seeds, shared, ["short"], "left_semi", _PLACE, counts=shared))
 
 
-def _matches(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each occurrence of a k-mer beside its first one, if that is in another document."""
-    kinds = F.array(
-        F.struct(F.col("short").alias("kmer"), F.lit(settings.seed_words).alias("length")),
-        F.struct(F.col("long").alias("kmer"), F.lit(settings.min_matches).alias("length")),
+def _outside(pieces: DataFrame, spans: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The pieces that have a word which no span holds."""
+    reached = F.aggregate(
+        F.coalesce("spans", F.array()),
+        F.col("start"),
+        lambda at, span: F.when(span["start"] <= at, F.greatest(at, span["end"])).otherwise(at),
     )
-    kmers = seeds.select(*_PLACE, F.inline(kinds)).where("kmer != 0")
-    firsts = store(
-        kmers.groupBy("kmer")
-        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("count"))
-        .where("count > 1")
+    return store(
+        pieces.join(spans, "number", "left")
+        .where(reached < F.col("last") + settings.seed_words)
+        .select("number", "piece", "start", "last")
     )
-    sources = firsts.select("kmer", *(F.col("first")[c].alias(f"source_{c}") for c in _PLACE))
-    matched = salted_join(kmers, sources, ["kmer"], "inner", _PLACE, counts=firsts)
-    return matched.where("doc != source_doc OR variant != source_variant")
-
-
-def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each document's chains of two seeds or more. It has at most two matches for each word."""
-
-    @F.arrow_udf(from_arrow_type(_CHAINS))
-    def chain(match_lists: pa.Array) -> pa.Array:
-        fields = np.column_stack([field.to_numpy() for field in match_lists.flatten().flatten()])
-        per_text = np.split(fields, np.cumsum(list_lengths(match_lists))[:-1])
-        return pa.array([list(_chain_text(own, settings)) for own in per_text], _CHAINS)
-
-    match = F.struct("position", "source_position", "length", *_SOURCE)
-    gathered = matches.groupBy(*KEY).agg(F.collect_set(match).alias("matches"))
-    return gathered.select(*KEY, F.inline(chain("matches")))
-
 
-def _chain_text(matches: np.ndarray, settings: PassageSettings) -> Iterator[tuple]:
-    by_source, stretches = defaultdict(list), defaultdict(list)
-    for match in matches.tolist():
-        position, _, length = match[:3]
-        if length == settings.seed_words:
-            by_source[match[3], match[4]].append(match[:3])
-        else:
-            stretches[position // length].append(match)
-    # Of long seeds that start less than their length apart, the outer two cover all.
-    for overlapping in stretches.values():
-        for match in (min(overlapping), max(overlapping)):
-            by_source[match[3], match[4]].append(match[:3])
 
-    for source, own in by_source.items():
-        for chain in collinear_chains(exact_runs(own), settings.gap_cost):
-            if sum(run.length for run in chain) >= 2 * settings.seed_words:
-                yield *source, chain
-
-
-def _with_excerpts(chains: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each document's ``chains``, each with the source's words along and around it."""
-
-    @F.arrow_udf("binary")
-    def words_of(originals: pa.Array) -> pa.Array:
-        return pa.array([hash_words(text).tobytes() for text in originals.to_pylist()], pa.binary())
-
-    cited = chains.select(*_SOURCE).distinct().toDF(*KEY)
-    sources = store(
-        lookup_join(texts, cited, KEY, "left_semi", KEY)
-        .select(*KEY, words_of("text"))
-        .toDF(*_SOURCE, "words")
-        .dropDuplicates(_SOURCE)
-    )
-    first, last = F.element_at("runs", 1), F.element_at("runs", -1)
-    start = F.greatest(first["source_start"] - settings.passage_words, F.lit(0))
-    end = last["source_start"] + last["length"] + settings.passage_words
-    excerpt = F.substring("words", start * _WORD_BYTES + 1, (end - start) * _WORD_BYTES)
-    chain = F.struct("source_doc", "runs", start.alias("excerpt_start"), excerpt.alias("excerpt"))
-    return (
-        salted_join(chains, sources, _SOURCE, "inner", KEY)
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(chain)).alias("chains"))
+def _aligned(
+    leads: DataFrame, texts: DataFrame, known: DataFrame | None, settings: PassageSettings
+) -> DataFrame:
+    """Each text's ``spans`` of words to cut, in order: those ``known`` and those of the leads."""
+
+    @F.arrow_udf(from_arrow_type(_PASSAGES))
+    def align(words: pa.Array, sources: pa.Array, spans: pa.Array) -> pa.Array:
+        each = zip(words.to_pylist(), sources.to_pylist(), spans.to_pylist())
+        return pa.array([_align_text(*own, settings) for own in each], _PASSAGES)
+
+    pairs = store(
+        leads.groupBy("number", "source").agg(
+            F.greatest(F.min("start") - settings.reach, F.lit(0)).alias("start"),
+            (F.max("last") + settings.seed_words + settings.reach).alias("end"),
+        )
     )
 
-
-def _cut(original: bytes, chains: list[dict], settings: PassageSettings) -> dict | None:
-    words = memoryview(hash_words(original))
+    def texts_of(column: str) -> DataFrame:
+        cited = pairs.select(F.col(column).alias("number")).distinct()
+        return lookup_join(texts, cited, ["number"], "left_semi", ["number"])
+
+    start, end = F.col("start") * _WORD_BYTES, F.col("end") * _WORD_BYTES
+    excerpt = F.substring("words", start + 1, end - start).alias("excerpt")
+    sources = texts_of("source").withColumnRenamed("number", "source")
+    gathered = (
+        salted_join(pairs, sources, ["source"], "inner", ["number"])
+        .groupBy("number")
+        .agg(F.sort_array(F.collect_list(F.struct("source", "doc", excerpt))).alias("sources"))
+        .join(texts_of("number"), "number")
+    )
+    if known is None:
+        gathered = gathered.withColumn("spans", F.lit(None).cast(from_arrow_type(_PASSAGES)))
+    else:
+        gathered = gathered.join(known, "number", "full")
+    return store(gathered.select("number", align("words", "sources", "spans").alias("spans")))
+
+
+def _align_text(
+    hashed: bytes | None,
+    sources: list[dict] | None,
+    known: list[dict] | None,
+    settings: PassageSettings,
+) -> list[tuple]:
+    found = [tuple(span.values()) for span in known or ()]
+    words = np.frombuffer(hashed or b"", "<u4")
     removed = np.zeros(len(words), bool)
-    found: list[tuple[Alignment, int]] = []
-    for chain in chains:
-        shift = chain["excerpt_start"]
-        runs = [Run(r["start"], r["source_start"] - shift, r["length"]) for r in chain["runs"]]
-        source = memoryview(np.frombuffer(chain["excerpt"], "<u4"))
-        for alignment in align_chain(runs, words, source, settings):
-            if not removed[alignment.start : alignment.end].all():
-                removed[alignment.start : alignment.end] = True
-                found.append((alignment, chain["source_doc"]))
-    if not found:
-        return None
-
+    for start, end, *_ in found:
+        removed[start:end] = True
+    vocabulary = np.sort(words)
+    for source in sources or ():
+        excerpt = np.frombuffer(source["excerpt"], "<u4")
+        if removed.all() or not possible_words(excerpt, vocabulary, settings).any():
+            continue
+        open_words = possible_words(words, np.sort(excerpt), settings) & ~removed
+        if not open_words.any():
+            continue
+        source_id = None if source["doc"] == UNNUMBERED else source["doc"]
+        runs = exact_runs(words, excerpt, settings.seed_words)
+        for chain in collinear_chains(runs, settings.gap_cost):
+            if not open_words[chain[0].start : chain[-1].end].any():
+                continue
+            for a in align_chain(chain, memoryview(words), memoryview(excerpt), settings):
+                if not removed[a.start : a.end].all():
+                    removed[a.start : a.end], open_words[a.start : a.end] = True, False
+                    found.append((a.start, a.end, source_id, a.similarity))
+    return sorted(found, key=lambda span: span[:2])
+
+
+def _cut(original: bytes, found: list[dict]) -> dict:
     text = original.decode(errors="replace")
     spans = np.fromiter(map(len, _WORD_AND_SPACE.findall(text)), int)
+    removed = np.zeros(len(spans), bool)
+    for own in found:
+        removed[own["start"] : own["end"]] = True
     offsets = np.cumsum(np.r_[len(text) - spans.sum(), spans])
     borders = [0, *offsets[np.flatnonzero(np.diff(np.r_[False, removed, False]))], len(text)]
     return {
         "text": "".join(text[start:end] for start, end in zip(borders[::2], borders[1::2])),
         "removed_words": removed.sum(),
         "passages": [
-            (offsets[a.start], offsets[a.end], None if doc == UNNUMBERED else doc, a.similarity)
-            for a, doc in sorted(found)
+            own | {"start": offsets[own["start"]], "end": offsets[own["end"]]} for own in found
         ],
     }

@@ -1,10 +1,17 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from leadcast.llm import queries
-from leadcast.llm.chaining import PassageSettings, Run, align_chain, collinear_chains, find_seeds
+from leadcast.llm.chaining import (
+    PassageSettings,
+    Run,
+    align_chain,
+    collinear_chains,
+    find_seeds,
+    hash_words,
+)
 from leadcast.llm.passages import remove_repeated_passages
 from tests.llm.corpus import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import assert_same_rows, data_dir, records, sql_result, tuples
@@ -64,6 +71,30 @@ def test_a_passage_is_found_although_other_documents_had_all_its_short_seeds_fir
     assert_same_rows(cleaned, [*scraps, whole[0], (101, "")])
 
 
+def test_an_edited_passage_is_found_although_other_documents_had_its_fragments_first(spark):
+    # The scraps and the edited copy are made up for the test.
+    words = prose("stolen", 50).split()
+    scraps = [(at, around(at, " ".join(words[at : at + 25]))) for at in range(50)]
+    earlier = [*scraps, (100, " ".join(words))]
+    changed = (101, " ".join([*words[:25], "other", *words[26:]]))
+    cleaned = remove_repeated_passages(documents(spark, [*earlier, changed]))
+    assert_same_rows(cleaned.select("doc_id", "text"), [*earlier, (101, "")])
+
+
+def test_a_passage_is_found_although_other_documents_had_each_pair_of_its_seeds_first(spark):
+    # The quotes and the edited copy are made up for the test.
+    words = prose("quoted", 53).split()
+
+    def quote(parts: tuple[int, ...]) -> str:
+        filler = prose(parts, len(words)).split()
+        kept = {at for part in parts for at in range(9 * part, 9 * part + 8)}
+        return " ".join(word if at in kept else filler[at] for at, word in enumerate(words))
+
+    earlier = list(enumerate([*map(quote, combinations(range(6), 2)), " ".join(words)]))
+    cleaned = remove_repeated_passages(documents(spark, [*earlier, (99, quote(tuple(range(6))))]))
+    assert_same_rows(cleaned.select("doc_id", "text"), [*earlier, (99, "")])
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long, own, chant = prose("long", 60_000), prose("own", 60), "la " * 3000
     cases = [
@@ -107,12 +138,13 @@ def test_no_long_repeat_survives_in_the_supplied_documents_and_others_are_untouc
         seen |= windows(text, 50)
 
 
-def test_any_shared_passage_has_a_shared_long_seed():
+def test_any_shared_passage_shares_a_seed_at_every_word():
     for case in range(300):
         passage = prose(case, SETTINGS.passage_words)
-        seeds = find_seeds([passage.encode(), b"", around(case, passage).encode()], SETTINGS)
-        alone, embedded = (set(seeds["long"][seeds["text"] == text]) for text in (0, 2))
-        assert alone & embedded - {0}
+        texts = [hash_words(text.encode()) for text in (passage, "", around(case, passage))]
+        seeds = find_seeds(texts, SETTINGS)
+        alone, embedded = (set(seeds["hash"][seeds["text"] == text]) for text in (0, 2))
+        assert len(alone & embedded) == SETTINGS.passage_words - SETTINGS.seed_words + 1
 
 
 def test_the_first_chain_scores_as_well_as_by_quadratic_search():
