@@ -95,6 +95,18 @@ def test_a_passage_is_found_although_other_documents_had_each_pair_of_its_seeds_
     assert_same_rows(cleaned.select("doc_id", "text"), [*earlier, (99, "")])
 
 
+def test_short_passages_with_every_seventh_word_replaced_are_all_cut(spark):
+    # The edited copies are made up for the test.
+    sources, copies = [], []
+    for n in range(100):
+        words = prose(f"dense {n}", 55).split()
+        changed = ["other" if at % 7 == 6 else word for at, word in enumerate(words)]
+        sources.append((n, around(n, " ".join(words))))
+        copies.append((n + 100, around(n + 100, " ".join(changed))))
+    cleaned = remove_repeated_passages(documents(spark, sources + copies)).select("doc_id", "text")
+    assert_same_rows(cleaned, sources + [(n, around(n, "")) for n, _ in copies])
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long, own, chant = prose("long", 60_000), prose("own", 60), "la " * 3000
     cases = [
