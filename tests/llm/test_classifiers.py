@@ -123,6 +123,12 @@ def test_unshrunk_ratios_are_those_of_naive_bayes():
     assert toxicity.log_count_ratios(counts, settings) == pytest.approx(expected)
 
 
+def test_a_mild_ratio_is_kept_if_many_texts_support_it():
+    counts = np.array([[10_000, 16_000, 10, 16], [16_000, 10_000, 16, 10]])
+    ratios = toxicity.log_count_ratios(counts, toxicity.ToxicitySettings())
+    assert np.sign(ratios).tolist() == [1, -1, 0, 0]
+
+
 @pytest.mark.parametrize(
     ("examples", "expected"),
     [(CLEAN[:3], (1.0, 1 / 6)), ([], (0.5, 1 / 3))],
