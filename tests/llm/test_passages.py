@@ -2,8 +2,9 @@ from __future__ import annotations
 
 import random
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
-from leadcast.llm import queries
+from leadcast.llm import queries, seeding
 from leadcast.llm.chaining import (
     PassageSettings,
     Run,
@@ -107,6 +108,19 @@ def test_short_passages_with_every_seventh_word_replaced_are_all_cut(spark):
     assert_same_rows(cleaned, sources + [(n, around(n, "")) for n, _ in copies])
 
 
+def test_seeds_are_shuffled_in_shares_that_give_the_same_pieces(spark, monkeypatch):
+    hashed = [hash_words(around(n, prose(n % 3, 20 + n)).encode()) for n in range(12)]
+    rows = [(n, words.tobytes(), len(words)) for n, words in enumerate(hashed)]
+    texts = spark.createDataFrame(rows, "number long, words binary, size long").coalesce(1)
+    at_once = sorted(seeding.shared_pieces(texts, SETTINGS).collect())
+    store = Mock(wraps=seeding.store)
+    monkeypatch.setattr(seeding, "store", store)
+    monkeypatch.setattr(seeding, "_SEEDS_PER_SHARE", 400)
+
+    assert at_once and sorted(seeding.shared_pieces(texts, SETTINGS).collect()) == at_once
+    assert store.call_count == 3 + 1
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long, own, chant = prose("long", 60_000), prose("own", 60), "la " * 3000
     cases = [
