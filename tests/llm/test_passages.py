@@ -4,7 +4,7 @@ import random
 from itertools import combinations, pairwise
 from unittest.mock import Mock
 
-from leadcast.llm import queries, seeding
+from leadcast.llm import passages, queries, seeding
 from leadcast.llm.chaining import (
     PassageSettings,
     Run,
@@ -108,6 +108,20 @@ def test_short_passages_with_every_seventh_word_replaced_are_all_cut(spark):
     assert_same_rows(cleaned, sources + [(n, around(n, "")) for n, _ in copies])
 
 
+def test_texts_that_share_only_a_header_and_a_footer_are_not_all_aligned(spark, monkeypatch):
+    # The pages and the edited copy, whose body keeps no whole seed, are made up for the test.
+    header, footer = prose("header", 12), prose("footer", 12)
+    pages = [(n, f"{header} {prose(f'body {n}', 31)} {footer}") for n in range(120)]
+    body = ["other" if at % 5 == 0 else word for at, word in enumerate(pages[70][1].split()[12:43])]
+    docs = documents(spark, [*pages, (999, " ".join([header, *body, footer]))])
+    aligned = Mock(wraps=passages._aligned)
+    monkeypatch.setattr(passages, "_aligned", aligned)
+    monkeypatch.setattr(seeding, "_TEXTS_PER_PART", 30)
+
+    assert_same_rows(remove_repeated_passages(docs).select("doc_id", "text"), [*pages, (999, "")])
+    assert aligned.call_args.args[0].select("number", "source").distinct().count() < len(pages)
+
+
 def test_seeds_are_shuffled_in_shares_that_give_the_same_pieces(spark, monkeypatch):
     hashed = [hash_words(around(n, prose(n % 3, 20 + n)).encode()) for n in range(12)]
     rows = [(n, words.tobytes(), len(words)) for n, words in enumerate(hashed)]
