@@ -1,38 +1,31 @@
-"""Fitting class-balanced gradient-boosted trees with ``pyspark.ml``."""
+"""Fitting class-balanced gradient-boosted trees."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadcast.config import CATEGORICALS
 from leadcast.features.vocabulary import Feature, positioned_rates, rate_vocabulary
 from leadcast.functions.events import filled
-from leadcast.functions.literals import constant, look_up
+from leadcast.functions.literals import look_up
 from leadcast.functions.vectors import sparse_vector
 from leadcast.models.encoding import LevelBins, learn_level_bins
-from leadcast.models.export import Node, read_trees, symmetric_trees
-from leadcast.models.sampling import DEFAULT_SEED, ClassSizes, by_class
+from leadcast.models.export import read_trees, symmetric_trees
+from leadcast.models.histograms import Ensemble, boost, learn_grid
+from leadcast.models.sampling import DEFAULT_SEED, ClassSizes
 from leadcast.models.scoring import SCORE_DECIMALS
 from leadcast.models.trees import CATEGORY, NUMERIC, TreeModel
-from leadcast.operators.skew import task_count
-from leadcast.session import checkpoint
+from leadcast.session import materialize
 
 MAX_BINS = 32
 
 # Stands for a null number. It lies below every border, as a null does when a model is scored.
 _NULL_NUMBER = -(2.0**64)
 
-# Every level of every tree is one pass over the rows, so small inputs run best on few tasks.
-_MIN_CELLS_PER_TASK = 3_000_000
-_MAX_CELLS_PER_TASK = 50_000_000
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -41,7 +34,7 @@ class BoostingSettings:
     Attributes:
         max_depth: The depth of each tree.
         tree_count: The number of trees; with held-out rows, the most that may be chosen.
-        seed: Seeds the split into train and test rows as well as the fit.
+        seed: Seeds the split into train and test rows. The fit itself draws nothing.
         step_size: The weight of each tree after the first. At even odds, 0.5 is a full Newton step.
         smoothing: How many rows of the prior each category level's conversion rate is mixed with.
         min_level_rows: Category levels with fewer training rows share one encoding, so that no
@@ -64,7 +57,7 @@ DEFAULT_SETTINGS = BoostingSettings()
 
 @dataclass(frozen=True)
 class Encoder:
-    """Turns feature rows into weighted vectors, by what was learned from some training rows.
+    """Turns feature rows into vectors, by what was learned from some training rows.
 
     Every input has a position in the sparse vector, however few rows have it.
     """
@@ -92,10 +85,7 @@ class Encoder:
         return (*numbers, *(Feature(CATEGORY, name) for name in CATEGORICALS), *self.rates)
 
     def encode(self, rows: DataFrame, key: str, *kept: str) -> DataFrame:
-        """A checkpoint of ``key``, ``kept``, ``is_action``, ``weight`` and ``vector``.
-
-        Rows are laid out by their unique ``key``, so that a fit does not depend on their arrival.
-        """
+        """A stored table of ``key``, ``kept``, ``is_action`` and ``vector``."""
         width = len(self.features)
         entries = F.transform(
             self._column_values(),
@@ -103,15 +93,9 @@ class Encoder:
         )
         if self.rates:
             entries = F.concat(entries, positioned_rates(self.rates, width - len(self.rates)))
-        tasks = task_count(rows, sum(self.sizes) * width, _MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK)
-        compact = rows.select(key, *kept, "is_action", entries.alias("entries"))
-        encoded = compact.repartition(tasks, key).sortWithinPartitions(key).withColumns(
-            {
-                "weight": by_class(self.sizes.weights),
-                "vector": sparse_vector(width, F.col("entries")),
-            }
-        )
-        return checkpoint(encoded.drop("entries"))
+        vector = sparse_vector(width, F.col("entries")).alias("vector")
+        listed = rows.withColumn("entries", entries)
+        return materialize(listed.select(key, *kept, "is_action", vector))
 
     def _column_values(self) -> Column:
         values = [F.coalesce(F.col(name), F.lit(_NULL_NUMBER)) for name in self.numbers]
@@ -127,49 +111,27 @@ class Booster:
     """A fitted classifier, which can be judged as it was after any number of its trees."""
 
     encoder: Encoder
-    fitted: GBTClassificationModel
+    fitted: Ensemble
 
     @classmethod
     def fit(cls, encoder: Encoder, encoded: DataFrame, settings: BoostingSettings) -> Booster:
         """Fit ``settings.tree_count`` trees to rows that ``encoder`` has encoded."""
-        classifier = GBTClassifier(
-            featuresCol="vector",
-            labelCol="is_action",
-            weightCol="weight",
-            leafCol="leaves",
-            maxDepth=settings.max_depth,
-            maxIter=settings.tree_count,
-            stepSize=settings.step_size,
-            maxBins=MAX_BINS,
-            seed=settings.seed,
-        )
-        return cls(encoder, classifier.fit(encoded))
+        grid = learn_grid(encoded, len(encoder.features), encoder.sizes, MAX_BINS)
+        shape = settings.tree_count, settings.max_depth, settings.step_size
+        return cls(encoder, boost(encoded, grid, encoder.sizes, *shape))
 
     def losses(self, encoded: DataFrame) -> list[float]:
         """The weighted mean log loss after each tree."""
-        # Spark reports twice the natural log loss.
-        return [loss / 2 for loss in self.fitted.evaluateEachIteration(encoded)]
+        return self.fitted.losses(encoded)
 
     def staged_scores(self, encoded: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
         """Each row once per ``tree_count``, with the ``score`` of that many first trees."""
-        value_at = constant([tree.leaf_values() for tree in self._trees], "array<array<double>>")
-        per_tree = F.transform(
-            vector_to_array("leaves"), lambda leaf, tree: value_at[tree][leaf.cast("int")]
-        )
-        first_trees = F.slice("per_tree", 1, F.col("tree_count"))
-        score = F.aggregate(first_trees, F.lit(0.0), lambda total, value: total + value)
-        return (
-            self.fitted.transform(encoded)
-            .withColumn("per_tree", per_tree)
-            .withColumn("tree_count", F.explode(F.lit(list(tree_counts))))
-            .select(*encoded.columns, "tree_count", F.round(score, SCORE_DECIMALS).alias("score"))
-        )
+        score = F.round(2 * F.col("rawPrediction")[1], SCORE_DECIMALS).alias("score")
+        staged = self.fitted.transform(encoded, tree_counts)
+        return staged.select(*encoded.columns, "tree_count", score)
 
     def to_model(self) -> TreeModel:
         """The same classifier over raw feature rows, with the encoder folded into its splits."""
-        trees = symmetric_trees(self._trees, self.encoder.features, self.encoder.level_bins)
+        roots = read_trees(self.fitted)
+        trees = symmetric_trees(roots, self.encoder.features, self.encoder.level_bins)
         return TreeModel(self.encoder.features, trees)
-
-    @cached_property
-    def _trees(self) -> list[Node]:
-        return read_trees(self.fitted)

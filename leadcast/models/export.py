@@ -1,4 +1,4 @@
-"""Converting a fitted ``GBTClassificationModel`` to the trees of a ``TreeModel``.
+"""Converting a fitted ``Ensemble`` to the trees of a ``TreeModel``.
 
 Unlike the fitted model, the result can be cut to its best iteration, needs no encoder beside it,
 and goes through the same scoring and explanation as models exported by other tools.
@@ -7,18 +7,14 @@ and goes through the same scoring and explanation as models exported by other to
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
-
 from leadcast.features.vocabulary import Feature
 from leadcast.models.encoding import LevelBins
+from leadcast.models.histograms import Ensemble
 from leadcast.models.trees import CATEGORY, Split, Tree
 
-_NODE = re.compile(r"If \(feature (?P<position>\d+) <= (?P<border>\S+)\)|Predict: (?P<value>\S+)")
-
 
 @dataclass(frozen=True)
 class Node:
@@ -30,26 +26,20 @@ class Node:
     low: Node | None = None
     high: Node | None = None
 
-    def leaf_values(self) -> list[float]:
-        """The leaves from low to high, which is how Spark numbers them."""
-        return self.low.leaf_values() + self.high.leaf_values() if self.low else [self.value]
-
-
-def read_trees(fitted: GBTClassificationModel) -> list[Node]:
-    """The trees of a fitted model, which PySpark shows only in the model's description."""
-    nodes = list(_NODE.finditer(fitted.toDebugString))
-    if len(nodes) != fitted.totalNumNodes:
-        raise RuntimeError(f"Found {len(nodes)} of a model's {fitted.totalNumNodes} nodes")
-    described = iter(nodes)
-
-    def read(scale: float) -> Node:
-        found = next(described)
-        if found["value"]:
-            return Node(value=scale * float(found["value"]))
-        return Node(None, int(found["position"]), float(found["border"]), read(scale), read(scale))
 
-    # Spark's weighted sum of trees is half the log-odds.
-    return [read(2 * weight) for weight in fitted.treeWeights]
+def read_trees(fitted: Ensemble) -> list[Node]:
+    """The root of each tree, put together from the leaves up."""
+    roots = []
+    for tree in fitted.trees:
+        nodes = [Node(value) for value in tree.values.tolist()]
+        for cuts in reversed(tree.levels):
+            take = iter(nodes).__next__
+            nodes = [
+                Node(None, cut.position, cut.border, take(), take()) if cut else take()
+                for cut in cuts
+            ]
+        roots += nodes
+    return roots
 
 
 def symmetric_trees(

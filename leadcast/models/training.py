@@ -59,7 +59,7 @@ class Trial:
         """Every labelled row with its ``split_name`` and the ``prediction`` of the best trees."""
         scored = self.booster.staged_scores(self.encoded, [self.best_tree_count])
         predicted = scored.withColumn("prediction", predicted_class(F.col("score")))
-        return predicted.drop("weight", "vector", "score")
+        return predicted.drop("vector", "score")
 
     @cached_property
     def f1_scores(self) -> dict[str, float]:
