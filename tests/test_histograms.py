@@ -47,3 +47,10 @@ def rows(spark):
 def test_the_trees_are_those_that_spark_ml_fits(rows):
     ours = margins(fit(rows, 7).transform(rows))
     np.testing.assert_allclose(ours, spark_ml_margins(rows, 7, 3), rtol=0, atol=1e-10)
+
+
+def test_inputs_that_no_row_has_take_no_room_and_change_no_tree(rows):
+    narrow, wide = (fit(rows, 1, width=width) for width in (4, 20_000))
+    assert narrow.trees[0].levels == wide.trees[0].levels
+    blocks = histograms._spread_blocks(rows, wide.grid, 3000).collect()
+    assert len(pickle.dumps(blocks)) < 20 * 3000
