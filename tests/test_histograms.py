@@ -54,3 +54,12 @@ def test_inputs_that_no_row_has_take_no_room_and_change_no_tree(rows):
     assert narrow.trees[0].levels == wide.trees[0].levels
     blocks = histograms._spread_blocks(rows, wide.grid, 3000).collect()
     assert len(pickle.dumps(blocks)) < 20 * 3000
+
+
+def test_a_fit_is_the_same_however_its_rows_arrive_and_leaves_nothing_cached(spark, rows):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    first, second = fit(rows, 6, depth=2), fit(rows.repartition(3), 6, depth=2)
+    for one, other in zip(first.trees, second.trees, strict=True):
+        assert one.levels == other.levels and list(one.values) == list(other.values)
+    assert set(cached()) <= before
