@@ -39,8 +39,8 @@ class BoostingSettings:
         smoothing: How many rows of the prior each category level's conversion rate is mixed with.
         min_level_rows: Category levels with fewer training rows share one encoding, so that no
             tree can read a row's label off the row's own rare level.
-        max_rows: The most labelled rows that a model learns from. Of more, about so many are drawn
-            by the seed. This bounds the model's lists of rates and levels, and the fit's memory.
+        max_rows: If set, the most labelled rows that a model learns from. Of more, about so many
+            are drawn by the seed. This bounds the model's lists of rates and levels.
     """
 
     max_depth: int = 3
@@ -49,7 +49,7 @@ class BoostingSettings:
     step_size: float = 0.25
     smoothing: float = 100.0
     min_level_rows: int = 30
-    max_rows: int = 10_000_000
+    max_rows: int | None = None
 
 
 DEFAULT_SETTINGS = BoostingSettings()

@@ -231,6 +231,8 @@ def _with_row_numbers(sessions: DataFrame) -> DataFrame:
 
 def _within_bound(rows: DataFrame, settings: BoostingSettings) -> DataFrame:
     """All rows if there are at most ``settings.max_rows``, and else about that many."""
+    if settings.max_rows is None:
+        return rows
     draw = F.pmod(seeded_hash(settings.seed, ["row_no"]), F.lit(max(rows.count(), 1)))
     return rows.where(draw < settings.max_rows)
 

@@ -63,3 +63,8 @@ def test_a_fit_is_the_same_however_its_rows_arrive_and_leaves_nothing_cached(spa
     for one, other in zip(first.trees, second.trees, strict=True):
         assert one.levels == other.levels and list(one.values) == list(other.values)
     assert set(cached()) <= before
+
+
+def test_by_default_no_labelled_row_is_left_out(spark):
+    many = spark.range(0, 11_000_000, 1, 2).toDF("row_no")
+    assert training._within_bound(many, BoostingSettings()).count() == 11_000_000
