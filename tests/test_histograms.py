@@ -68,3 +68,10 @@ def test_a_fit_is_the_same_however_its_rows_arrive_and_leaves_nothing_cached(spa
 def test_by_default_no_labelled_row_is_left_out(spark):
     many = spark.range(0, 11_000_000, 1, 2).toDF("row_no")
     assert training._within_bound(many, BoostingSettings()).count() == 11_000_000
+
+
+def test_one_deep_fit_is_scored_at_several_tree_counts(rows):
+    staged = fit(rows, 2, depth=5).transform(rows, [2, 1])
+    for count in (1, 2):
+        ours = margins(staged.where(F.col("tree_count") == count))
+        np.testing.assert_allclose(ours, spark_ml_margins(rows, count, 5), rtol=0, atol=1e-10)
