@@ -75,3 +75,9 @@ def test_one_deep_fit_is_scored_at_several_tree_counts(rows):
     for count in (1, 2):
         ours = margins(staged.where(F.col("tree_count") == count))
         np.testing.assert_allclose(ours, spark_ml_margins(rows, count, 5), rtol=0, atol=1e-10)
+
+
+def test_a_value_in_one_of_many_rows_gets_its_border(spark):
+    many = vectors(spark, 60_000, "array(if(id = 777, 0.5D, 0D))")
+    grid = histograms.learn_grid(many, 4, ClassSizes.of(many), 32)
+    assert list(grid.borders) == [0.25, *[np.inf] * 4]
