@@ -81,3 +81,9 @@ def test_a_value_in_one_of_many_rows_gets_its_border(spark):
     many = vectors(spark, 60_000, "array(if(id = 777, 0.5D, 0D))")
     grid = histograms.learn_grid(many, 4, ClassSizes.of(many), 32)
     assert list(grid.borders) == [0.25, *[np.inf] * 4]
+
+
+def test_more_rows_are_read_by_more_tasks(rows, monkeypatch):
+    grid = histograms.learn_grid(rows, 4, ClassSizes.of(rows), 32)
+    monkeypatch.setattr(histograms, "_ROWS_PER_TASK", (100, 100))
+    assert histograms._spread_blocks(rows, grid, 3000).getNumPartitions() == 30
