@@ -25,7 +25,7 @@ from leadcast.config import DEFAULT_RULES, RATE_FAMILIES, FeatureRules
 from leadcast.functions import urls
 from leadcast.functions.events import action_flag
 from leadcast.functions.metrics import ratio
-from leadcast.operators.skew import lookup_join, salted_join
+from leadcast.operators.skew import lookup_join, salted_join, task_count
 from leadcast.schemas import BIGINT, STRING, fields_of, require_columns, schema_of
 from leadcast.session import materialize
 
@@ -44,6 +44,9 @@ COUNTS = schema_of(
 # Totals are compared at this precision, so that the order of summation cannot tip the verdict.
 _TOTAL_DECIMALS = 9
 
+# The least and the most hits whose names one task sorts and counts.
+_HITS_PER_TASK = (20_000, 250_000)
+
 
 def mentions(
     hits: DataFrame,
@@ -205,8 +208,11 @@ def pre_action_features(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) ->
 
     ``hit_share`` is the name's ``hit_count`` over all those early hits. Unlike a rate, it holds
     nothing that happened at or after the conversion. Sources are left as they are.
+
+    There are nearly as many counts as hits, so the number of tasks grows with the hits.
     """
     session = ["session_id"]
+    tasks = task_count(hits, hits.count(), *_HITS_PER_TASK)
     numbered = hits.where(F.col("session_id").isNotNull() & F.col("hit_number").isNotNull())
     first_targets = (
         numbered.where(F.col("event_action").isin(*rules.target_actions))
@@ -214,15 +220,19 @@ def pre_action_features(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) ->
         .agg(F.min("hit_number").alias("first_target"))
     )
     named = mentions(numbered, rules, ["row_no", "hit_number"], ALL_FAMILIES)
-    early = salted_join(named, first_targets, session, "left", ["row_no"], numbered).where(
-        F.col("first_target").isNull() | (F.col("hit_number") < F.col("first_target"))
-    )
-    counts = materialize(sum_counts(early))
+    # A hash table of all sessions, which a broadcast would make, would grow in every task.
+    lookup = first_targets.hint("merge")
+    early = salted_join(
+        named, lookup, session, "left", ["row_no"], numbered, tasks=tasks, keep_salt=True
+    ).where(F.col("first_target").isNull() | (F.col("hit_number") < F.col("first_target")))
+    in_slices = sum_counts(early, ["_salt"] if "_salt" in early.columns else [])
+    counts = materialize(sum_counts(in_slices.repartition(tasks, *session, *FEATURE)))
 
     is_total = F.col("feature_family") == LABEL_FAMILY
     totals = counts.where(is_total).select("session_id", F.col("hit_count").alias("early_hits"))
     share = F.col("hit_count") / F.col("early_hits")
-    return salted_join(counts.where(~is_total), totals, session, "inner", FEATURE).select(
+    names = counts.where(~is_total)
+    return salted_join(names, totals.hint("merge"), session, "inner", FEATURE, tasks=tasks).select(
         "session_id", *FEATURE, "hit_count", share.alias("hit_share")
     )
 

@@ -49,6 +49,16 @@ def test_dense_rates_are_filled_in_after_the_last_shuffle(spark, as_if_large):
     assert not re.search(r"hashpartitioning\([^)]*(array|cells)", described)
 
 
+def test_early_hits_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    hits = read_table(spark, data_dir("sf0.001"), "hits")
+    store = Mock(wraps=rates.materialize)
+    monkeypatch.setattr(rates, "materialize", store)
+    monkeypatch.setattr(rates, "_HITS_PER_TASK", (hits.count() // 13 + 1,) * 2)
+    plan = plan_of(rates.pre_action_features(hits)) + plan_of(*store.call_args.args)
+    assert len(re.findall(r", 13\), REPARTITION_BY_NUM", plan)) == 5
+    assert plan.count("SortMergeJoin") == 2
+
+
 def test_no_row_holds_a_whole_basket(spark, monkeypatch):
     store = Mock(wraps=cooccurrence.materialize)
     monkeypatch.setattr(cooccurrence, "materialize", store)
