@@ -216,3 +216,28 @@ def test_alignment_trusts_the_words_and_spares_a_long_stretch_between_two_passag
         found[:2] for found in align_chain(chain, words, source, SETTINGS)
     ] == [(0, 50), (80, 130)]
     assert align_chain(chain, list(range(500, 630)), source, SETTINGS) == []
+
+
+def test_copied_texts_are_shuffled_in_bounded_shares_and_no_cut_is_lost(spark, monkeypatch):
+    # The pages and the edited copies, whose bodies keep no whole seed, are made up for the test.
+    header, footer = prose("header", 12), prose("footer", 12)
+    pages = [(n, f"{header} {prose(f'body {n}', 31)} {footer}") for n in range(60)]
+    copies = []
+    for n, text in pages[10:]:
+        body = ["other" if at % 5 == 0 else word for at, word in enumerate(text.split()[12:43])]
+        copies.append((n + 100, " ".join([header, *body, footer])))
+    in_shares, steps = seeding.in_shares, []
+
+    def watched(texts, copied_bytes, key, step):
+        steps.append(Mock(wraps=step))
+        return in_shares(texts, copied_bytes, key, steps[-1])
+
+    for module in (seeding, passages):
+        monkeypatch.setattr(module, "in_shares", watched)
+    monkeypatch.setattr(seeding, "_TEXTS_PER_PART", 60)
+    monkeypatch.setattr(seeding, "_COPIED_BYTES", (1, 30_000))
+
+    cleaned = remove_repeated_passages(documents(spark, pages + copies)).select("doc_id", "text")
+    assert_same_rows(cleaned, pages + [(n, "") for n, _ in copies])
+    assert all(step.call_count > 1 for step in steps[-2:])
+    assert all(call.args[1] <= 30_000 for step in steps for call in step.call_args_list)
