@@ -12,7 +12,6 @@ from leadcast.config import CATEGORICALS
 from leadcast.features.vocabulary import Feature, positioned_rates, rate_vocabulary
 from leadcast.functions.events import filled
 from leadcast.functions.literals import look_up
-from leadcast.functions.vectors import sparse_vector
 from leadcast.models.encoding import LevelBins, learn_level_bins
 from leadcast.models.export import read_trees, symmetric_trees
 from leadcast.models.histograms import Ensemble, boost, learn_grid
@@ -85,17 +84,20 @@ class Encoder:
         return (*numbers, *(Feature(CATEGORY, name) for name in CATEGORICALS), *self.rates)
 
     def encode(self, rows: DataFrame, key: str, *kept: str) -> DataFrame:
-        """A stored table of ``key``, ``kept``, ``is_action`` and ``vector``."""
+        """A stored table of ``key``, ``kept``, ``is_action`` and ``vector``.
+
+        That is a plain struct of ``size``, ``indices`` and ``values``, since a ``pyspark.ml``
+        vector could only be made by printing and parsing every number.
+        """
         width = len(self.features)
-        entries = F.transform(
-            self._column_values(),
-            lambda value, at: F.struct(at.alias("position"), value.alias("value")),
-        )
+        columns = width - len(self.rates)
+        indices, values = F.lit(list(range(columns))), self._column_values()
         if self.rates:
-            entries = F.concat(entries, positioned_rates(self.rates, width - len(self.rates)))
-        vector = sparse_vector(width, F.col("entries")).alias("vector")
-        listed = rows.withColumn("entries", entries)
-        return materialize(listed.select(key, *kept, "is_action", vector))
+            rows = rows.withColumn("entries", F.sort_array(positioned_rates(self.rates, columns)))
+            indices = F.concat(indices, "entries.position")
+            values = F.concat(values, "entries.value")
+        fields = F.lit(width).alias("size"), indices.alias("indices"), values.alias("values")
+        return materialize(rows.select(key, *kept, "is_action", F.struct(*fields).alias("vector")))
 
     def _column_values(self) -> Column:
         values = [F.coalesce(F.col(name), F.lit(_NULL_NUMBER)) for name in self.numbers]

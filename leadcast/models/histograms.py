@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadcast.models.sampling import ClassSizes
 from leadcast.operators.skew import task_count
@@ -149,7 +150,7 @@ class Ensemble:
             return pa.ListArray.from_arrays(offsets, flat)
 
         half = F.col("_score") / 2
-        stages = F.posexplode_outer(staged(_entries())).alias("_at", "_score")
+        stages = F.posexplode_outer(staged(_entries(rows))).alias("_at", "_score")
         return rows.select("*", stages).select(
             *rows.columns,
             F.lit(counts)[F.col("_at")].alias("tree_count"),
@@ -173,7 +174,7 @@ class Ensemble:
             F.sum(F.col(name).cast("decimal(38, 18)")).cast("double") for name in ("loss", "weight")
         )
         means = (
-            rows.select(_entries(), "is_action")
+            rows.select(_entries(rows), "is_action")
             .mapInArrow(summed, "tree long, loss double, weight double")
             .groupBy("tree")
             .agg(loss / weight)
@@ -199,7 +200,7 @@ def learn_grid(rows: DataFrame, width: int, sizes: ClassSizes, max_bins: int) ->
 
     label = F.col("is_action")
     learned = (
-        rows.select(_entries(), label)
+        rows.select(_entries(rows), label)
         .select("entries.*", label)
         .select(F.inline(F.arrays_zip("indices", "values")), label)
         .groupBy("indices", "values")
@@ -251,8 +252,11 @@ def boost(
     return Ensemble(grid, weights, trees)
 
 
-def _entries() -> Column:
-    return F.unwrap_udt("vector").dropFields("type", "size").alias("entries")
+def _entries(rows: DataFrame) -> Column:
+    """The ``indices`` and ``values`` of a ``vector``: a struct, or one of ``pyspark.ml``."""
+    is_struct = isinstance(rows.schema["vector"].dataType, StructType)
+    vector = F.col("vector") if is_struct else F.unwrap_udt("vector")
+    return vector.dropFields("type", "size").alias("entries")
 
 
 def _borders(values: np.ndarray, weights: np.ndarray, max_bins: int) -> np.ndarray:
@@ -287,7 +291,7 @@ def _spread_blocks(rows: DataFrame, grid: Grid, row_count: int) -> RDD[dict]:
             yield pa.record_batch({"block": [pickle.dumps(vars(block))]})
 
     return (
-        rows.select(_entries(), "is_action")
+        rows.select(_entries(rows), "is_action")
         .mapInArrow(packed, "block binary")
         .repartition(task_count(rows, row_count, *_ROWS_PER_TASK))
         .rdd.map(lambda row: pickle.loads(row.block))
