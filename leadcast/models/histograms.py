@@ -103,12 +103,9 @@ class Grid:
         indices = vectors.field("indices")
         positions = indices.flatten().to_numpy()
         rows = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
-        # Complex numbers sort by their real part first, so one search serves all inputs.
-        borders = self.positions.astype(complex)
-        borders.imag = self.borders
-        cells = borders.searchsorted(positions + 1j * vectors.field("values").flatten().to_numpy())
+        cells = self._cells(positions, vectors.field("values").flatten().to_numpy())
         listed = np.flatnonzero(cells != self.common[positions])
-        listed = listed[np.argsort(cells[listed], kind="stable")]
+        listed = listed[_stable_order(cells[listed])]
         starts = np.flatnonzero(np.diff(cells[listed], prepend=-1))
         return Block(
             cells[listed[starts]],
@@ -123,6 +120,16 @@ class Grid:
         """Each cell's input."""
         return np.repeat(np.arange(len(self.common)), np.diff(self.firsts))
 
+    def _cells(self, positions: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Each value's cell, searched among the few borders of its own input."""
+        order, sizes = _stable_order(positions), np.bincount(positions)
+        cells, ends = np.empty(len(values), np.intp), np.cumsum(sizes)
+        for position in np.flatnonzero(sizes):
+            own = order[ends[position] - sizes[position] : ends[position]]
+            first, end = self.firsts[position : position + 2]
+            cells[own] = first + self.borders[first : end - 1].searchsorted(values.take(own))
+        return cells
+
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -259,6 +266,11 @@ def _entries(rows: DataFrame) -> Column:
     return vector.dropFields("type", "size").alias("entries")
 
 
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    """Sorts in the narrowest type, since that takes linear time up to 16 bits."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+
+
 def _borders(values: np.ndarray, weights: np.ndarray, max_bins: int) -> np.ndarray:
     """Midpoints between sorted values: all, or those nearest to equal steps of their weights."""
     middles = (values[:-1] + values[1:]) / 2

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from leadcast import BoostingSettings
 from leadcast.config import CATEGORICALS
-from leadcast.models import boosting, training
+from leadcast.models import boosting, histograms, training
 from leadcast.session import materialize
 
 RATES = """transform(
@@ -36,3 +40,16 @@ def test_rows_are_encoded_as_plain_arrays(labelled):
     assert encoded[2].asDict() == dict(
         size=16, indices=[*range(16)], values=[2, *[0] * 13, 97 / 300, 98 / 300]
     )
+
+
+def test_values_are_placed_without_going_through_the_borders_of_other_inputs():
+    firsts = np.arange(0, 300_001, 3)
+    grid = histograms.Grid(np.tile([0.5, 1.5, np.inf], 100_000), firsts, firsts[:-1])
+    rows = pa.array([dict(indices=[0, 2], values=own) for own in ([0.5, 9.0], [1.5, 0.6])])
+    tracemalloc.start()
+    try:
+        block, peak = grid.block(rows), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (list(block.cells), list(block.rows)) == ([1, 7, 8], [1, 1, 0])
+    assert peak < grid.borders.nbytes / 4
