@@ -14,7 +14,7 @@ from leadcast.functions.events import filled
 from leadcast.functions.literals import look_up
 from leadcast.models.encoding import LevelBins, learn_level_bins
 from leadcast.models.export import read_trees, symmetric_trees
-from leadcast.models.histograms import Ensemble, boost, learn_grid
+from leadcast.models.histograms import Ensemble, Grid, boost, learn_grid
 from leadcast.models.sampling import DEFAULT_SEED, ClassSizes
 from leadcast.models.scoring import SCORE_DECIMALS
 from leadcast.models.trees import CATEGORY, NUMERIC, TreeModel
@@ -99,6 +99,10 @@ class Encoder:
         fields = F.lit(width).alias("size"), indices.alias("indices"), values.alias("values")
         return materialize(rows.select(key, *kept, "is_action", F.struct(*fields).alias("vector")))
 
+    def grid(self, encoded: DataFrame) -> Grid:
+        """The borders at which trees may split the encoded training rows."""
+        return learn_grid(encoded, len(self.features), self.sizes, MAX_BINS)
+
     def _column_values(self) -> Column:
         values = [F.coalesce(F.col(name), F.lit(_NULL_NUMBER)) for name in self.numbers]
         for name in CATEGORICALS:
@@ -116,11 +120,23 @@ class Booster:
     fitted: Ensemble
 
     @classmethod
-    def fit(cls, encoder: Encoder, encoded: DataFrame, settings: BoostingSettings) -> Booster:
-        """Fit ``settings.tree_count`` trees to rows that ``encoder`` has encoded."""
-        grid = learn_grid(encoded, len(encoder.features), encoder.sizes, MAX_BINS)
+    def fit(
+        cls,
+        encoder: Encoder,
+        encoded: DataFrame,
+        settings: BoostingSettings,
+        grid: Grid | None = None,
+        fits_at_once: int = 1,
+    ) -> Booster:
+        """Fit ``settings.tree_count`` trees to rows that ``encoder`` has encoded.
+
+        Args:
+            grid: The encoder's grid for these rows, if that is known already.
+            fits_at_once: How many fits, this one included, share the cores.
+        """
+        grid = grid or encoder.grid(encoded)
         shape = settings.tree_count, settings.max_depth, settings.step_size
-        return cls(encoder, boost(encoded, grid, encoder.sizes, *shape))
+        return cls(encoder, boost(encoded, grid, encoder.sizes, *shape, fits_at_once))
 
     def losses(self, encoded: DataFrame) -> list[float]:
         """The weighted mean log loss after each tree."""

@@ -223,15 +223,27 @@ def learn_grid(rows: DataFrame, width: int, sizes: ClassSizes, max_bins: int) ->
 
 
 def boost(
-    rows: DataFrame, grid: Grid, sizes: ClassSizes, tree_count: int, depth: int, step_size: float
+    rows: DataFrame,
+    grid: Grid,
+    sizes: ClassSizes,
+    tree_count: int,
+    depth: int,
+    step_size: float,
+    fits_at_once: int = 1,
 ) -> Ensemble:
-    """Fit a regression tree to the classes as -1 and 1, and each further one to the gradient."""
+    """Fit a regression tree to the classes as -1 and 1, and each further one to the gradient.
+
+    Args:
+        fits_at_once: How many fits share the cores. A task for every core in every pass of each
+            would spend more time on starting tasks than on rows.
+    """
     if tree_count < 1 or depth < 0 or not 0 < step_size <= 1:
         raise ValueError("A fit needs a tree or more, a depth from 0 and a step size in (0, 1]")
     weights = np.array(sizes.weights)
     # Gradients are at most 4, so in this unit their sum over all rows fits into 63 bits.
     unit = 2.0 ** (sum(sizes).bit_length() - 60)
-    cached = [_spread_blocks(rows, grid, sum(sizes)).persist(StorageLevel.MEMORY_AND_DISK)]
+    spread = _spread_blocks(rows, grid, sum(sizes), fits_at_once)
+    cached = [spread.persist(StorageLevel.MEMORY_AND_DISK)]
     trees, latest = [], []
     try:
         for _ in range(tree_count):
@@ -295,7 +307,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], grid: Grid) -> Iterator[Block]:
         yield grid.block(rows["entries"].combine_chunks(), labels)
 
 
-def _spread_blocks(rows: DataFrame, grid: Grid, row_count: int) -> RDD[dict]:
+def _spread_blocks(rows: DataFrame, grid: Grid, row_count: int, fits_at_once: int = 1) -> RDD[dict]:
     """The fields of each block, which are cached without the code of its class."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,7 +317,7 @@ def _spread_blocks(rows: DataFrame, grid: Grid, row_count: int) -> RDD[dict]:
     return (
         rows.select(_entries(rows), "is_action")
         .mapInArrow(packed, "block binary")
-        .repartition(task_count(rows, row_count, *_ROWS_PER_TASK))
+        .repartition(task_count(rows, row_count, *_ROWS_PER_TASK, fits_at_once))
         .rdd.map(lambda row: pickle.loads(row.block))
     )
 

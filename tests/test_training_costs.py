@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -53,3 +55,20 @@ def test_values_are_placed_without_going_through_the_borders_of_other_inputs():
         tracemalloc.stop()
     assert (list(block.cells), list(block.rows)) == ([1, 7, 8], [1, 1, 0])
     assert peak < grid.borders.nbytes / 4
+
+
+def test_the_fits_of_a_search_share_the_cores_and_each_folds_borders(spark, labelled, monkeypatch):
+    learn_grid = Mock(wraps=boosting.learn_grid)
+    spread_blocks, tasks = histograms._spread_blocks, []
+
+    def spread(*arguments):
+        blocks = spread_blocks(*arguments)
+        tasks.append(blocks.getNumPartitions())
+        return blocks
+
+    monkeypatch.setattr(boosting, "learn_grid", learn_grid)
+    monkeypatch.setattr(histograms, "_spread_blocks", spread)
+    monkeypatch.setattr(histograms, "_ROWS_PER_TASK", (1, 1000))
+    assert [row.f1 for row in training.tune(labelled, (1, 2), (1,), 2).collect()] == [1, 1]
+    assert learn_grid.call_count == 2
+    assert tasks == [math.ceil(spark.sparkContext.defaultParallelism / 4)] * 4
