@@ -2,14 +2,15 @@
 
 Each input's values fall into a few *cells*, and a row is listed only where it lies outside the
 input's commonest cell. A pass thus costs what the rows hold, however many inputs there are. All
-sums are integers, so a fit does not depend on the order or the partitioning of the rows.
+sums are integers, so a fit does not depend on the order or the partitioning of the rows, and only
+the smaller side of a split need be summed: the other has exactly the rest.
 """
 
 from __future__ import annotations
 
 import pickle
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -78,6 +79,16 @@ class Block:
         added = (tree.values.take(self.nodes(tree.levels)) for tree in trees)
         return replace(self, scores=sum(added, self.scores))
 
+    def only(self, is_kept: np.ndarray) -> Block:
+        """Some of these rows, in their order."""
+        if is_kept.all():
+            return self
+        kept, listed = np.flatnonzero(is_kept), np.flatnonzero(is_kept.take(self.rows))
+        numbers = np.empty(len(is_kept), self.rows.dtype)
+        numbers[kept] = np.arange(len(kept))
+        starts, rows = listed.searchsorted(self.starts), numbers.take(self.rows.take(listed))
+        return Block(self.cells, starts, rows, self.scores.take(kept), self.labels.take(kept))
+
     @property
     def margins(self) -> np.ndarray:
         """The log-odds of each row's own class."""
@@ -250,15 +261,14 @@ def boost(
             if len(latest) == _TREES_PER_CACHE:
                 scored, latest = cached[-1].map(partial(_advanced, trees=latest)), []
                 cached.append(scored.persist(StorageLevel.MEMORY_AND_DISK))
-            levels, node_count = [], 1
-            for level in range(max(depth, 1)):
-                shape = (node_count, 4, len(grid.borders) + 1)
-                count = partial(_histograms, trees=latest, levels=levels, shape=shape, unit=unit)
-                sums = np.zeros(shape, np.int64)
-                for places, own in cached[-1].mapPartitions(count).collect():
-                    sums.ravel()[places] += own
-                cuts, leaves = _best_cuts(sums, grid, weights, unit, may_split=level < depth)
-                levels, node_count = [*levels, cuts], len(leaves)
+            summed = partial(_summed_nodes, cached[-1], latest, len(grid.borders) + 1, unit)
+            sums = summed([], [0])
+            cuts, leaves = _best_cuts(sums, grid, weights, unit, may_split=depth > 0)
+            levels = [cuts]
+            while len(levels) < depth:
+                sums = _sums_below(sums, cuts, partial(summed, levels))
+                cuts, leaves = _best_cuts(sums, grid, weights, unit, may_split=True)
+                levels = [*levels, cuts]
             # At scores of 0 the gradient is twice the class, as log-odds are twice a tree's value.
             scale = 2 * step_size if trees else 1.0
             trees.append(GrownTree(levels, scale * np.array(leaves)))
@@ -326,23 +336,63 @@ def _advanced(fields: dict, trees: Sequence[GrownTree]) -> dict:
     return vars(Block(**fields).after(trees))
 
 
+def _sums_below(
+    sums: np.ndarray, cuts: Sequence[Cut | None], summed: Callable[[list[int]], np.ndarray]
+) -> np.ndarray:
+    """The histograms of the next level, for which each cut's side with fewer rows is ``summed``."""
+    parents, fewer, more = [], [], []
+    for node, cut in enumerate(cuts):
+        if cut:
+            listed, total = sums[node, :2, slice(*cut.cells)].sum(), sums[node, :2, -1].sum()
+            side = int(cut.is_high == (2 * listed <= total))
+            fewer.append(len(parents) + side)
+            more.append(len(parents) + 1 - side)
+        parents += [node] * (2 if cut else 1)
+    below = sums[parents]
+    if fewer:
+        below[fewer] = summed(fewer)
+        below[more] -= below[fewer]
+    return below
+
+
+def _summed_nodes(
+    blocks: RDD[dict],
+    trees: Sequence[GrownTree],
+    width: int,
+    unit: float,
+    levels: Sequence[Sequence[Cut | None]],
+    nodes: list[int],
+) -> np.ndarray:
+    """The :func:`_histograms` of all rows, in one pass."""
+    sums = np.zeros((len(nodes), 4, width), np.int64)
+    count = partial(_histograms, trees=trees, levels=levels, nodes=nodes, width=width, unit=unit)
+    for places, own in blocks.mapPartitions(count).collect():
+        sums.ravel()[places] += own
+    return sums
+
+
 def _histograms(
     blocks: Iterable[dict],
     trees: Sequence[GrownTree],
     levels: Sequence[Sequence[Cut | None]],
-    shape: tuple[int, int, int],
+    nodes: list[int],
+    width: int,
     unit: float,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """By node and cell, the rows of either class, and then the sizes of their gradients.
+    """For some ``nodes``, by cell, the rows of either class, and then the sizes of their gradients.
 
     The last cell is no input's and has the node's totals. Sums of 0 are left out.
     """
-    sums, width = np.zeros(np.prod(shape), np.int64), shape[2]
+    sums = np.zeros(len(nodes) * 4 * width, np.int64)
+    offsets = np.full(max(nodes) + 2, -1)
+    offsets[nodes] = np.arange(len(nodes)) * 4 * width
     for fields in blocks:
-        block = Block(**fields).after(trees)
+        block = Block(**fields)
+        origins = offsets.take(block.nodes(levels), mode="clip")
+        block, origins = block.only(origins >= 0).after(trees), origins.compress(origins >= 0)
         steepness = 4 / unit / (1 + np.exp(np.minimum(block.margins, 700)))
         gradients = np.rint(steepness).astype(np.int64)
-        origins, rows = (block.nodes(levels) * 4 + block.labels) * width, block.rows.astype(np.intp)
+        origins, rows = origins + block.labels.astype(np.intp) * width, block.rows.astype(np.intp)
         places = origins.take(rows) + np.repeat(block.cells, np.diff(block.starts))
         for own, added in ((places, gradients.take(rows)), (origins + width - 1, gradients)):
             np.add.at(sums, own, 1)

@@ -87,3 +87,17 @@ def test_more_rows_are_read_by_more_tasks(rows, monkeypatch):
     grid = histograms.learn_grid(rows, 4, ClassSizes.of(rows), 32)
     monkeypatch.setattr(histograms, "_ROWS_PER_TASK", (100, 100))
     assert histograms._spread_blocks(rows, grid, 3000).getNumPartitions() == 30
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_summed(rows, monkeypatch):
+    summed_nodes, counts = histograms._summed_nodes, []
+
+    def summed(*arguments):
+        sums = summed_nodes(*arguments)
+        counts.append(sums[:, :2, -1].sum())
+        return sums
+
+    monkeypatch.setattr(histograms, "_summed_nodes", summed)
+    fit(rows, 1, depth=4)
+    root, *below = counts
+    assert root == 3000 and len(below) == 3 and all(0 < count <= 1500 for count in below)
