@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,7 @@ from leadcast import schemas
 from leadcast.config import TARGET_ACTIONS
 from leadcast.functions import urls
 from leadcast.functions.events import filled, is_clock_time, utc_hour
+from leadcast.operators.bounded import local_table
 from leadcast.operators.skew import salted_join
 from leadcast.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, fields_of, schema_of
 from leadcast.sinks.batch_table import BatchTable, DatedTable, KeyedTable
@@ -49,8 +50,24 @@ class DistinctHits(StreamJob):
         return self._events.read()
 
     def _take(self, batch: str, hits: DataFrame) -> None:
-        self.quarantine.append(batch, hits.where(F.col("reason").isNotNull()))
-        _append_unseen(self._events, batch, hits.where(F.col("reason").isNull()))
+        dates = self._set_aside(batch, hits)
+        _append_unseen(self._events, batch, hits.where(F.col("reason").isNull()), dates)
+
+    def _set_aside(self, batch: str, hits: DataFrame) -> DataFrame:
+        """Quarantine the hits that have a ``reason``, and return the ``hit_date`` of the others.
+
+        Every action reads all columns of a micro-batch again, so the write notes the dates on its
+        way through.
+        """
+        usable = F.col("reason").isNull()
+        if batch in self.quarantine.batches():
+            # The job stopped after this write, so there is none to observe.
+            return hits.where(usable).select("hit_date")
+        noted = Observation()
+        dates = F.collect_set(F.when(usable, F.col("hit_date"))).alias("dates")
+        self.quarantine.append(batch, hits.observe(noted, dates).where(~usable))
+        rows = [(date,) for date in noted.get["dates"]]
+        return local_table(self.spark, rows, schema_of(hit_date=DATE)).coalesce(1)
 
 
 class HourlyTraffic(StreamJob):
@@ -177,10 +194,17 @@ class SessionConversions(StreamJob):
         self._leads.append(batch, leads)
 
 
-def _append_unseen(table: DatedTable, batch: str, rows: DataFrame) -> DataFrame:
-    """Append the distinct rows that the table lacks, with null equal to null, and return them."""
+def _append_unseen(
+    table: DatedTable, batch: str, rows: DataFrame, dates: DataFrame | None = None
+) -> DataFrame:
+    """Append the distinct rows that the table lacks, with null equal to null, and return them.
+
+    Args:
+        dates: A table that is cheaper to read than ``rows`` and has the same dates.
+    """
     columns = table.schema.names
-    seen = on_dates_of(table.read(without=batch), rows, table.date_column)
+    arrived = rows if dates is None else dates
+    seen = on_dates_of(table.read(without=batch), arrived, table.date_column)
     # One aggregate does the work of a distinct and an anti join, and collapses copies early.
     unseen = (
         seen.select(*columns, F.lit(False).alias("is_new"))

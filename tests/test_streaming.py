@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import time
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,8 @@ from leadcast.features.vocabulary import Feature
 from leadcast.models.drift import DEFAULT_POLICY
 from leadcast.models.sampling import ClassSizes
 from leadcast.models.trees import Split, Tree, TreeModel
+from leadcast.schemas import HITS
+from leadcast.sinks.batch_table import DatedTable
 from leadcast.sources.drop_folder import watch_drop_folder
 from leadcast.sources.tables import read_table
 from leadcast.sql_twins import load_sql
@@ -100,6 +103,45 @@ def test_a_stop_and_another_order_of_arrival_change_nothing(
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def stream_hits(job: DistinctHits, landing, hits: list[dict]) -> None:
+    """Land one increment and let the job catch up."""
+    hits_table(job.spark, hits).write.parquet(str(landing), mode="append")
+    await_all(job.start(job.spark.readStream.schema(HITS).parquet(str(landing))))
+
+
+def test_an_increment_of_hits_is_read_once_for_each_table_that_it_feeds(spark, tmp_path):
+    hits = [hit(f"s{n}" if n else None, hit_date=july(1 + n % 3)) for n in range(20)]
+    hits_table(spark, hits).write.parquet(str(tmp_path / "in"))
+    job = DistinctHits(spark, str(tmp_path / "job"))
+    (query,) = job.start(spark.readStream.schema(HITS).parquet(str(tmp_path / "in")))
+    await_all([query])
+
+    # A micro-batch's input rows are counted once for every action that reads them.
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(hits)
+    assert (job.read().count(), job.quarantine.read().count()) == (19, 1)
+
+
+def test_repeats_are_recognised_across_empty_unusable_and_half_written_increments(
+    spark, tmp_path, monkeypatch
+):
+    job, landing = DistinctHits(spark, str(tmp_path / "job")), tmp_path / "in"
+    early, later, late = (
+        {"session_id": "a", "hit_number": 1, "hit_date": july(day)} for day in (2, 3, 1)
+    )
+    unusable = [{**early, name: None} for name in early]
+    for increment in ([], [early, early], unusable, [early, later]):
+        stream_hits(job, landing, increment)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DatedTable, "append", Mock(side_effect=InterruptedError("stopped")))
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            stream_hits(job, landing, [later, late, unusable[0]])
+    stream_hits(job, landing, [late, early])
+
+    assert_same_rows(job.read(), [("a", july(day), 1, None, None) for day in (1, 2, 3)])
+    assert job.quarantine.read().count() == 4
+
+
 def test_streamed_files_end_in_the_predictions_of_the_batch_job(spark):
     folder = data_dir("sf0.01")
     assert_same_rows(queries.stream_score_daily_files(spark, folder), daily_predictions(folder))
