@@ -101,7 +101,7 @@ def ordered_target_statistics(labelled: DataFrame) -> DataFrame:
         labelled: One row per session, with ``row_no``, ``is_action`` and filled categoricals.
     """
     kept = ["session_id", "row_no", "is_action"]
-    sliced = slice_by_range(labelled.select(*kept, *CATEGORICALS), ["row_no"])
+    sliced = slice_by_range(labelled.select(*kept, *CATEGORICALS), ["row_no"], in_place=True)
     last_slice = sliced.agg(F.max(SLICE)).first()[0] or 0
     earlier = (Window.unboundedPreceding, -1)
     level = ["feature_name", "level_value"]

@@ -7,24 +7,38 @@ carries the state from each slice to the next.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from leadcast.operators.bounded import local_table
-from leadcast.operators.skew import MAX_SLICES, hot_keys
-from leadcast.session import materialize
+from leadcast.operators.skew import MAX_SLICES, hot_keys, slice_count
+from leadcast.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
+# Enough for slices at least as even as the partitions of a range shuffle.
+_SAMPLED_PER_SLICE = 500
 
-def slice_by_range(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
+
+def slice_by_range(
+    rows: DataFrame, order: Sequence[str], slices: int | None = None, in_place: bool = False
+) -> DataFrame:
     """Add a slice number that never falls along ``order``, for slices of about equal size.
 
     Spark finds the borders by sampling, so the result is stored: every reader, and every retried
     task, then sees the same slices.
+
+    Args:
+        in_place: Leave the rows in their partitions, for a caller that shuffles them by slice
+            anyway. ``order`` must then be one numeric column.
     """
+    if in_place:
+        (column,) = order
+        return _slice_by_quantiles(rows, column, slices)
     ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
@@ -125,3 +139,22 @@ def shuffled_position(
 def seeded_hash(seed: int, identity: Sequence[str]) -> Column:
     """The pseudo-random number by which :func:`shuffled_position` orders rows."""
     return F.xxhash64(F.lit(seed).cast("bigint"), *identity)
+
+
+def _slice_by_quantiles(rows: DataFrame, column: str, slices: int | None) -> DataFrame:
+    """Store the rows as they lie, and look up each one's slice among the column's quantiles."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    count = written.get["rows"]
+    slices = slices or min(slice_count(stored, count), shuffle_partitions(rows.sparkSession))
+
+    borders = []
+    if count and slices > 1:
+        sample = stored.sample(min(1.0, slices * _SAMPLED_PER_SLICE / count), seed=0)
+        shares = [number / slices for number in range(1, slices)]
+        borders = sorted(set(sample.approxQuantile(column, shares, 0.01 / slices)))
+    if not borders:
+        return stored.withColumn(SLICE, F.lit(0))
+    lookup = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=column, outputCol=SLICE)
+    # Nulls come first in the order.
+    return lookup.transform(stored).withColumn(SLICE, F.coalesce(SLICE, F.lit(0)).cast("int"))

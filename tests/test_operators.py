@@ -12,8 +12,14 @@ from leadcast.operators.bounded import TooManyRowsError, collect_bounded
 from leadcast.operators.components import connected_components
 from leadcast.operators.cooccurrence import pair_counts
 from leadcast.operators.markov import solve_chain
-from leadcast.operators.sequences import SLICE, look_back, shuffled_position, slice_hot_groups
-from leadcast.operators.skew import lookup_join, salted_join
+from leadcast.operators.sequences import (
+    SLICE,
+    look_back,
+    shuffled_position,
+    slice_by_range,
+    slice_hot_groups,
+)
+from leadcast.operators.skew import ROWS_PER_SLICE, lookup_join, salted_join
 from tests.support import assert_same_rows, table
 
 
@@ -65,6 +71,20 @@ def test_looking_back_across_slices_equals_a_plain_window(as_if_large, skewed, d
     )
 
 
+@pytest.mark.parametrize("count", [2000, 4000])
+def test_slices_in_place_stay_small_across_gaps_and_as_rows_grow(spark, configure, count):
+    configure(ROWS_PER_SLICE[0], 100)
+    configure("spark.sql.shuffle.partitions", 64)
+    numbers = [None, None, -(2**63), 2**63 - 1, *((n // 2) ** 5 for n in range(count - 4))]
+    rows = table(spark, "number bigint", [(number,) for number in numbers]).repartition(5)
+    ordered = slice_by_range(rows, ["number"], in_place=True).orderBy("number").collect()
+
+    places = [row[SLICE] for row in ordered]
+    assert places == sorted(places) and len(places) == count
+    assert len(set(ordered)) == len(set(numbers))
+    assert max(Counter(places).values()) <= 110
+
+
 def test_results_are_the_same_after_a_part_of_every_shuffle_is_lost(spark, as_if_large, skewed):
     joined = salted_join(skewed, skewed.groupBy("key").count(), ["key"], "left", ["id"])
     numbered = shuffled_position(joined, "position", ["id"])

@@ -11,7 +11,8 @@ from leadcast import hit_features, load_model, predict
 from leadcast.features import queries as features
 from leadcast.features import rates
 from leadcast.features.hits import item_hits
-from leadcast.operators import cooccurrence
+from leadcast.models import queries as models
+from leadcast.operators import cooccurrence, sequences
 from leadcast.reports import queries as reports
 from leadcast.sources.drop_folder import unpack_envelopes
 from leadcast.sources.tables import read_history, read_table
@@ -59,6 +60,15 @@ def test_early_hits_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch
     assert plan.count("SortMergeJoin") == 2
 
 
+def test_labelled_sessions_reach_their_slices_in_one_shuffle(spark, as_if_large, monkeypatch):
+    store = Mock(wraps=sequences.materialize)
+    monkeypatch.setattr(sequences, "materialize", store)
+    plan = plan_of(models.ordered_target_statistics(spark, data_dir("sf0.001")))
+    before = plan_of(*store.call_args.args)
+    assert re.findall(r"Exchange (\w+\([a-z_]+)", before) == ["hashpartitioning(session_id"] * 2
+    assert plan.count("Exchange") == 1 + plan.count("Exchange hashpartitioning(feature_name")
+
+
 def test_no_row_holds_a_whole_basket(spark, monkeypatch):
     store = Mock(wraps=cooccurrence.materialize)
     monkeypatch.setattr(cooccurrence, "materialize", store)
