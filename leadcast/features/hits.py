dedupe_hits: shuffle a session's hits together, so that they compress

Symptom: Merging repeated hits shuffled almost five times the size of the hits table.
Evidence: On 0.05 GB the query wrote and read 219 MB. Merging before the shuffle only cut 1,983,032 rows to 1,914,247, and hashing the whole event scattered each session's repeated id and URLs over all partitions.
Fix: Shuffle the plain rows by session and stretch of hit numbers, and merge afterwards. A stretch too large for one task, found by a scan of three columns, is still merged first and spread by event. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 407 -> 355 s, shuffle 2.60 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.58 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 1496 -> 1215 s, shuffle 15.63 -> 7.33 GB, spill 5.61 -> 0.00 GB, read 2.60 -> 3.49 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 1074 -> 218 MB; with hot keys, at 1 GB of input CPU 380 -> 372 s, shuffle 2.48 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 1.00 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -13,10 +13,14 @@ from leadcast.config import DEFAULT_RULES, FeatureRules
 from leadcast.functions import urls
 from leadcast.functions.events import action_flag, is_target
 from leadcast.operators.projection import computed_once
+from leadcast.operators.skew import split_off_hot
 
 # The campaign tags that are read from URLs.
 CAMPAIGN_TAGS = ("utm_source", "utm_medium")
 
+# So many consecutive hit numbers of a session are shuffled together.
+_HITS_PER_STRETCH = 256
+
 
 def with_item_and_brand(hits: DataFrame) -> DataFrame:
     """Add the car that each hit's page shows, as ``item``, and its ``brand``."""
@@ -98,18 +102,30 @@ def dedupe_hits(hits: DataFrame) -> DataFrame:
     Copies agree in session, hit number, URL and action. A hit without a session or a number cannot
     be recognised again and stays alone. Date, time and referer each come from the earliest copy
     that has one.
+
+    Few hits are copies, so merging them before the shuffle saves little. Shuffling each stretch of
+    a session as a whole saves much, since its repeated id, referer and URLs then compress. Only
+    stretches too large for one task are merged first and spread by event.
     """
     event = ["session_id", "hit_number", "hit_page_path", "event_action"]
     stands_alone = F.col("session_id").isNull() | F.col("hit_number").isNull()
+    own_row = F.when(stands_alone, F.col("row_no"))
+    # The hash only picks the task; events are still compared in full.
+    stretch = F.xxhash64("session_id", F.floor(F.col("hit_number") / _HITS_PER_STRETCH), own_row)
     earliest_known = [
         F.min_by(name, F.when(F.col(name).isNotNull(), F.col("row_no"))).alias(name)
         for name in ("hit_date", "hit_time", "hit_referer")
     ]
-    return (
-        hits.groupBy(*event, F.when(stands_alone, F.col("row_no")).alias("own_row"))
-        .agg(F.min("row_no").alias("row_no"), *earliest_known, F.count("*").alias("copies"))
-        .select("row_no", *event, "hit_date", "hit_time", "hit_referer", "copies")
-    )
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(stretch.alias("stretch"), *event, own_row.alias("own_row"))
+            .agg(F.min("row_no").alias("row_no"), *earliest_known, F.count("*").alias("copies"))
+            .select("row_no", *event, "hit_date", "hit_time", "hit_referer", "copies")
+        )
+
+    ordinary, hot = split_off_hot(hits, stretch, spread_by=["row_no"])
+    return merge(ordinary.repartition(stretch)).union(merge(hot))
 
 
 def _keys_of_hits(hits: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Session settings, with their defaults.
@@ -106,6 +106,21 @@ def lookup_join(
     return rows.join(F.broadcast(small), list(on), how)
 
 
+def split_off_hot(
+    rows: DataFrame, key: Column, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose never-null ``key`` fits in one task, and those of the hot keys.
+
+    Hot keys are looked for right away. Without any, the second part costs nothing.
+
+    Args:
+        spread_by: Columns that vary within a key.
+    """
+    counts = _estimated_counts(rows.withColumn("_key", key), ["_key"], spread_by)
+    is_hot = key.isin([row["_key"] for row in _largest(counts, ["_key"]).collect()])
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def spread_over_cores(rows: DataFrame, *by: str) -> DataFrame:
     """Repartition a scan that has fewer splits than there are cores; leave a larger one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

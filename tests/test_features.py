@@ -4,6 +4,7 @@ import pytest
 
 from leadcast import FeatureRules, SchemaError, hit_features, session_features, split_label
 from leadcast.features import queries, wide
+from leadcast.features.hits import dedupe_hits
 from leadcast.sql_twins import load_sql
 from tests.support import assert_same_rows, data_dir, hit, hits_table, sessions_table, sql_result
 
@@ -145,3 +146,25 @@ def test_the_wide_table_holds_every_rate_of_the_supplied_tables(spark):
     folder = data_dir("sf0.01")
     described = queries.enrich_sessions(spark, folder).drop("column_name")
     assert_same_rows(described, sql_result(expected, folder))
+
+
+@pytest.mark.parametrize("copies", [0, 2, 30], ids=["empty", "ordinary", "hot"])
+def test_copies_of_odd_hits_are_merged_as_in_plain_sql(spark, as_if_large, tmp_path, copies):
+    events = [
+        *(hit("a", hit_number=number) for number in (-(2**31), -1, 0, 255, 256, 2**31 - 1, None)),
+        hit("a", "mail", hit_number=256),
+        hit("a", hit_number=256, converts=True),
+        hit("a", hit_number=256, hit_page_path=None, event_action=None),
+        hit("a", hit_number=256, hit_page_path="", event_action=""),
+        *(hit(session_id, hit_number=256) for session_id in ("A", "", None)),
+    ]
+    # Only later copies have a time and a referer.
+    rows = [
+        {**event, "hit_time": float(n) or None, "hit_referer": "r" * n or None}
+        for n in range(copies)
+        for event in events
+    ]
+    same_row_no = [hit(None, row_no=0, hit_number=1), hit("b", row_no=-1, hit_number=1)] * copies
+    hits = hits_table(spark, rows + same_row_no)
+    expected = sql_result(load_sql("dedupe_hits"), str(tmp_path), hits=hits.toArrow())
+    assert_same_rows(dedupe_hits(hits), expected)

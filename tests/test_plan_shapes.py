@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from leadcast import hit_features, load_model, predict
 from leadcast.features import queries as features
 from leadcast.features import rates
-from leadcast.features.hits import item_hits
+from leadcast.features.hits import dedupe_hits, item_hits
 from leadcast.models import queries as models
 from leadcast.operators import cooccurrence, sequences
 from leadcast.reports import queries as reports
 from leadcast.sources.drop_folder import unpack_envelopes
 from leadcast.sources.tables import read_history, read_table
-from tests.support import data_dir
+from tests.support import data_dir, hit, hits_table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -69,6 +69,19 @@ def test_labelled_sessions_reach_their_slices_in_one_shuffle(spark, as_if_large,
     assert plan.count("Exchange") == 1 + plan.count("Exchange hashpartitioning(feature_name")
 
 
+def test_a_sessions_hits_share_a_task_unless_they_are_too_many(spark, as_if_large):
+    visits = [hit(f"s{n // 5}", item=f"ab/{n}") for n in range(50)]
+    merged = dedupe_hits(hits_table(spark, visits))
+    assert plan_of(merged).count("Exchange") == 1
+    assert merged.selectExpr("session_id", "spark_partition_id()").distinct().count() == 10
+
+    robot = [hit("robot", item=f"ab/{n % 40}", hit_number=1) for n in range(200)]
+    merged = dedupe_hits(hits_table(spark, visits + robot))
+    assert re.search(r"Exchange .*hit_page_path.*\n.*partial_min", plan_of(merged))
+    tasks = merged.selectExpr("session_id", "spark_partition_id()").collect()
+    assert len({task for session_id, task in tasks if session_id == "robot"}) > 4
+
+
 def test_no_row_holds_a_whole_basket(spark, monkeypatch):
     store = Mock(wraps=cooccurrence.materialize)
     monkeypatch.setattr(cooccurrence, "materialize", store)
